@@ -34,9 +34,12 @@ def settings(spark):
 
     def change(values: dict):
         for key, value in values.items():
-            changed.setdefault(key, spark.conf.get(key))
+            changed.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in changed.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -110,11 +110,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """Compare a result with the SQL of the plan `name`: columns, their order, and all rows."""
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+    """Compare a result's columns and rows with the SQL of the plan `name`, and count the rows."""
     expected = query(data_dir, expected_sql(name))
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), _tuples(expected))
+    return expected.num_rows
 
 
 def plan_text(result: DataFrame) -> str:

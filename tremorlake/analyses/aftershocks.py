@@ -12,6 +12,7 @@ from tremorlake.functions.fields import flag_strong, non_empty
 from tremorlake.functions.instants import DAY_MILLIS, SECOND_MILLIS, WEEK_MILLIS, floor_div
 from tremorlake.functions.sphere import AXES, cell_number, cube_index
 from tremorlake.operators.graphs import follow_to_root, with_components
+from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.neighbours import (
     Grid,
     Reach,
@@ -112,7 +113,7 @@ def decluster(quakes: DataFrame) -> DataFrame:
     found = find_neighbours(points, points, reach, grid=Grid(160, 180 * DAY_MILLIS))
 
     strongest = F.min("probe_number").alias("probe_number")
-    through_blocks = found.blocks.groupBy("block").agg(strongest).join(found.members, "block")
+    through_blocks = lookup_join(found.members, found.blocks.groupBy("block").agg(strongest), "block")
     # An earlier event that is no weaker always has the lesser number.
     mainshocks = (
         found.singles.select("number", "probe_number")
@@ -178,7 +179,7 @@ def sequences(quakes: DataFrame) -> DataFrame:
         F.count("*").alias("sequence_size"),
         F.max("mag").alias("max_mag"),
     )
-    return grouped.select("id", "component").join(totals, "component").drop("component")
+    return lookup_join(grouped.select("id", "component"), totals, "component").drop("component")
 
 
 def network_duplicates(quakes: DataFrame) -> DataFrame:

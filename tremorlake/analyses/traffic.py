@@ -10,6 +10,7 @@ from tremorlake.functions.instants import utc_day
 from tremorlake.functions.numbers import EXACT, parse_decimal
 from tremorlake.operators.cleaning import counted_events
 from tremorlake.operators.forms import validate_submissions
+from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.lookups import is_valid_request, validate_requests
 from tremorlake.operators.messages import distinct_records
 from tremorlake.operators.ordered import last_before, sum_before, sum_over_spans, with_running
@@ -47,7 +48,7 @@ def daily_outcomes(requests: DataFrame, stats_cells: DataFrame, speed_cells: Dat
         F.coalesce("held_by", F.lit("miss"))
     )
     return (
-        keyed.join(stored, "region_year", "left")
+        lookup_join(keyed, stored, "region_year", "left")
         .groupBy("day", outcome.alias("outcome"))
         .agg(
             F.count("*").alias("num_requests"),
@@ -150,15 +151,12 @@ def corroboration(forms: DataFrame, raw: DataFrame) -> DataFrame:
         "magnitude",
         _on_number_line("magnitude_text", "magnitude").alias("at"),
     )
-    return (
-        sum_over_spans(reported, similar, ["region_year"], "submission_id", ["num_similar"])
-        .join(totals, "region_year", "left")
-        .select(
-            "submission_id",
-            "region_year",
-            "magnitude",
-            F.coalesce("num_catalog", F.lit(0)).alias("num_catalog"),
-            "num_similar",
-            (F.col("magnitude") > F.col("max_mag")).alias("exceeds_catalog"),
-        )
+    matched = sum_over_spans(reported, similar, ["region_year"], "submission_id", ["num_similar"])
+    return lookup_join(matched, totals, "region_year", "left").select(
+        "submission_id",
+        "region_year",
+        "magnitude",
+        F.coalesce("num_catalog", F.lit(0)).alias("num_catalog"),
+        "num_similar",
+        (F.col("magnitude") > F.col("max_mag")).alias("exceeds_catalog"),
     )

@@ -1,9 +1,11 @@
 """Taking in a table of forms, and answering a table of lookups."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake.operators.forms import validate_submissions
-from tremorlake.operators.lookups import bulk_lookup, format_report, validate_requests
+from tremorlake.operators.lookups import bulk_lookup, format_report, point_lookup, validate_requests
+from tremorlake.schemas import STATS_COLUMNS
 from tremorlake.sources.topic import Topic, publish_events
 from tremorlake.sources.views import load_merged_view
 
@@ -42,3 +44,14 @@ def serve_reports(
 ) -> DataFrame:
     """`answer_requests`, with the magnitudes printed as on the result page."""
     return format_report(answer_requests(spark, requests, serving_path, speed_path, rejects_path))
+
+
+def serve_report(
+    spark: SparkSession, region: str, year: str, serving_path: str, speed_path: str
+) -> DataFrame:
+    """The report for a single lookup. Only the files that can hold its key are read."""
+    if not region or not year:
+        raise ValueError("a lookup needs both a region and a year")
+    request = spark.range(1).select(F.lit(region).alias("region"), F.lit(year).alias("year"))
+    stored = point_lookup(load_merged_view(spark, serving_path, speed_path), region, year)
+    return format_report(bulk_lookup(validate_requests(request)[0], stored)).select(*STATS_COLUMNS)

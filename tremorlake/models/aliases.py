@@ -1,8 +1,8 @@
 """Finding region names that mean the same place.
 
 Three kinds of evidence tie a name to a more frequent one: nearly the same spelling, epicenters
-in the same cells, and the same towns in their place texts. Each cell and town points to the most
-frequent name seen there, so names are never paired all with all.
+in the same cells, and the same towns in their place texts. Each kind nominates one target per
+name, and the nominees are then weighed on all three, so names are never paired all with all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +16,12 @@ from tremorlake.sources.scratch import materialize
 
 # No kind of evidence reaches the threshold alone.
 WEIGHTS = {"spelling": 0.4, "epicenter_overlap": 0.3, "town_overlap": 0.3}
-MIN_SCORE = 0.42
+MIN_SCORE = 0.45
 CELL_DEGREES = 2
 
 # Wording that place texts put around a name, and accents written as separate characters.
-_DECORATION = r"^(?:off|near) the (?:\w+ )?coast of |^(?:north|south|east|west)\w* of | region$|\p{M}"
+_DECORATION = r"^(?:off|near) the (?:\w+ )?coast of |^(?:north|south|east|west) of | region$|\p{M}"
+_PLACE_KINDS = ["epicenter_overlap", "town_overlap"]
 _PAIR = ["alias_name", "target_name"]
 
 
@@ -30,81 +31,96 @@ def discover_aliases(events: DataFrame, aliases: DataFrame) -> DataFrame:
     The three kinds of evidence and their weighted `score` run from 0 to 1. `is_listed` tells
     whether the alias list already leads both names to the same region.
     """
-    cell = F.concat_ws(" ", *[F.floor(F.col(name) / CELL_DEGREES) for name in ("latitude", "longitude")])
-    sightings = materialize(
-        events.where(non_empty(F.col("region")))
-        .groupBy(
-            F.col("region").alias("name"),
-            F.when(has_epicenter(), cell).alias("epicenter_overlap"),
-            F.nullif(derive_town(F.col("place")), F.lit("")).alias("town_overlap"),
-        )
-        .count()
-    )
+    marks = materialize(_marks(events))
     names = materialize(
-        sightings.groupBy("name").agg(F.sum("count").alias("weight")).withColumn("text", _core("name"))
+        marks.where(F.col("kind") == _PLACE_KINDS[0])
+        .groupBy("name")
+        .agg(F.sum("count").alias("weight"))
+        .withColumn("text", _core("name"))
     )
-    evidence = _shared_places(sightings, names).unionByName(_similar_spellings(names))
+    marks = marks.dropna()
+    nominees = _by_places(marks, names).unionByName(_by_spelling(names)).distinct()
 
-    def strength(kind: str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.col("strength")).otherwise(0.0)).alias(kind)
-
-    score = sum(weight * F.col(kind) for kind, weight in WEIGHTS.items())
+    distance = F.levenshtein(_core("alias_name"), _core("target_name"), MAX_EDITS)
+    spelling = F.when(distance < 0, 0.0).otherwise(1 - distance / (MAX_EDITS + 1))
     proposals = (
-        evidence.groupBy(*_PAIR, "num_quakes")
-        .agg(*[strength(kind) for kind in WEIGHTS])
-        .withColumn("score", score)
+        _overlaps(nominees, marks)
+        .withColumn("spelling", spelling)
+        .withColumn("score", sum(weight * F.col(kind) for kind, weight in WEIGHTS.items()))
         .where(F.col("score") >= MIN_SCORE)
         .groupBy("alias_name", "num_quakes")
         .agg(F.max(F.struct("score", "target_name", *WEIGHTS)).alias("best"))
-        .select("alias_name", "best.*", "num_quakes")
+        .select("alias_name", "num_quakes", "best.*")
     )
     listed = resolve_aliases(aliases).select("alias_name", "canonical_name")
     for name in _PAIR:
         proposals = proposals.join(listed.toDF(name, f"final_{name}"), name, "left")
     alias, target = (F.coalesce(f"final_{name}", name) for name in _PAIR)
-    return proposals.select(*_PAIR, "num_quakes", "score", *WEIGHTS, (alias == target).alias("is_listed"))
+    is_listed = (alias == target).alias("is_listed")
+    return proposals.select(*_PAIR, "num_quakes", "score", *WEIGHTS, is_listed)
 
 
 def _core(name: str) -> Column:
     return F.regexp_replace(F.lower(name), _DECORATION, "")
 
 
-def _shared_places(sightings: DataFrame, names: DataFrame) -> DataFrame:
-    """The share of a name's events in cells, or near towns, where another name is the largest."""
-    marks = (
-        sightings.unpivot(["name", "count"], ["epicenter_overlap", "town_overlap"], "kind", "mark")
-        .dropna()
-        .join(names.select("name", "weight"), "name")
+def _marks(events: DataFrame) -> DataFrame:
+    """The `count` of each name's events per cell and per town; `mark` is null if unknown."""
+    indices = [F.floor(F.col(degrees) / CELL_DEGREES) for degrees in ("latitude", "longitude")]
+    cell = F.when(has_epicenter(), F.concat_ws(" ", *indices))
+    town = F.nullif(derive_town(F.col("place")), F.lit(""))
+    return (
+        events.where(non_empty(F.col("region")))
+        .select("region", cell, town)
+        .toDF("name", *_PLACE_KINDS)
+        .unpivot("name", _PLACE_KINDS, "kind", "mark")
+        .groupBy("name", "kind", "mark")
+        .count()
     )
-    largest = marks.groupBy("kind", "mark").agg(F.max(F.struct("weight", "name")).alias("largest"))
-    totals = marks.groupBy("name", "kind").agg(F.sum("count").alias("total"))
+
+
+def _by_places(marks: DataFrame, names: DataFrame) -> DataFrame:
+    """Per name and kind, the name that is the largest one at most of its events' marks."""
+    weighted = marks.join(names.select("name", "weight"), "name")
+    largest = weighted.groupBy("kind", "mark").agg(F.max(F.struct("weight", "name")).alias("top"))
     return (
-        marks.join(largest, ["kind", "mark"])
-        .where(F.col("largest.weight") > F.col("weight"))
-        .groupBy("name", "weight", "kind", F.col("largest.name").alias("target_name"))
+        weighted.join(largest, ["kind", "mark"])
+        .where(F.col("top.weight") > F.col("weight"))
+        .groupBy("name", "weight", "kind", "top")
         .agg(F.sum("count").alias("shared"))
-        .join(totals, ["name", "kind"])
-        .select(
-            F.col("name").alias("alias_name"),
-            "target_name",
-            F.col("weight").alias("num_quakes"),
-            "kind",
-            (F.col("shared") / F.col("total")).alias("strength"),
-        )
+        .groupBy("name", "weight", "kind")
+        .agg(F.max(F.struct("shared", "top")).alias("best"))
+        .select("name", "best.top.name", "weight")
+        .toDF(*_PAIR, "num_quakes")
     )
 
 
-def _similar_spellings(names: DataFrame) -> DataFrame:
-    close = close_names(names.select("text").distinct(), names).distinct()
+def _by_spelling(names: DataFrame) -> DataFrame:
+    """Per name, the most frequent of the closest spellings that are more frequent than it."""
+    closest = F.min(F.struct("distance", -F.col("weight"), "name"))["name"]
     return (
         names.select("text", F.col("name").alias("alias_name"), F.col("weight").alias("num_quakes"))
-        .join(close, "text")
+        .join(close_names(names.select("text").distinct(), names).distinct(), "text")
         .where(F.col("weight") > F.col("num_quakes"))
-        .select(
-            "alias_name",
-            F.col("name").alias("target_name"),
-            "num_quakes",
-            F.lit("spelling").alias("kind"),
-            (1 - F.col("distance") / (MAX_EDITS + 1)).alias("strength"),
-        )
+        .groupBy("alias_name", "num_quakes")
+        .agg(closest.alias("target_name"))
+    )
+
+
+def _overlaps(nominees: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per kind, the share of the alias's events at marks where the target has events too."""
+    at_target = marks.select(
+        F.col("name").alias("target_name"), "kind", "mark", F.lit(True).alias("is_shared")
+    )
+
+    def share(kind: str) -> Column:
+        count = F.when(F.col("kind") == kind, F.col("count"))
+        shared = F.sum(F.when(F.col("is_shared"), count)) / F.sum(count)
+        return F.coalesce(shared, F.lit(0.0)).alias(kind)
+
+    return (
+        nominees.join(marks.withColumnRenamed("name", "alias_name"), "alias_name")
+        .join(at_target, ["target_name", "kind", "mark"], "left")
+        .groupBy(*_PAIR, "num_quakes")
+        .agg(*[share(kind) for kind in _PLACE_KINDS])
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.fields import row_key
 from tremorlake.functions.instants import utc_day
 from tremorlake.operators.earthquakes import MAX_MAGNITUDE, MIN_MAGNITUDE
+from tremorlake.operators.joins import lookup_join
 from tremorlake.sources.scratch import materialize
 
 # A magnitude is fully plausible if this share of the region's events is at least as extreme.
@@ -101,7 +102,7 @@ def _check_magnitudes(forms: DataFrame, counts: DataFrame) -> DataFrame:
         ((size + UNKNOWN_REGION) / (size + 1)).alias("region_plausibility"),
         _at_most_one(extreme / USUAL_TAIL).alias("magnitude_plausibility"),
     )
-    return forms.join(verdicts, ["region", "bin"])
+    return lookup_join(forms, verdicts, ["region", "bin"])
 
 
 def _check_years(forms: DataFrame, counts: DataFrame) -> DataFrame:
@@ -122,15 +123,13 @@ def _check_senders(checked: DataFrame, forms: DataFrame) -> DataFrame:
         .groupBy(*same_form)
         .agg(F.min("submission_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    days = firsts.groupBy(*sender).agg(F.sum("copies").alias("day_forms"))
+    days = firsts.groupBy(*sender).agg(F.sum("copies").alias("sent"))
+    checked = lookup_join(checked, firsts.where(F.col("copies") > 1), same_form, "left")
+    checked = lookup_join(checked, days.where(F.col("sent") > USUAL_FORMS_PER_DAY), sender, "left")
     is_repeat = F.col("submission_id") > F.col("first_id")
-    return (
-        checked.join(firsts.where(F.col("copies") > 1), same_form, "left")
-        .join(days.where(F.col("day_forms") > USUAL_FORMS_PER_DAY), sender, "left")
-        .withColumns(
-            {
-                "sender_plausibility": _at_most_one(USUAL_FORMS_PER_DAY / F.col("day_forms")),
-                "repeat_plausibility": F.when(is_repeat, REPEATED_FORM).otherwise(1.0),
-            }
-        )
+    return checked.withColumns(
+        {
+            "sender_plausibility": F.coalesce(USUAL_FORMS_PER_DAY / F.col("sent"), F.lit(1.0)),
+            "repeat_plausibility": F.when(is_repeat, REPEATED_FORM).otherwise(1.0),
+        }
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.fields import is_year, non_empty
 from tremorlake.operators.earthquakes import has_epicenter
+from tremorlake.operators.joins import lookup_join
 from tremorlake.sources.scratch import materialize
 
 _CELLS_PER_DEGREE = 4
@@ -71,4 +72,5 @@ def impute_regions(events: DataFrame, first_test_year: int = 2023) -> DataFrame:
         .groupBy(*_CELL)
         .agg(F.min_by("winner", "level").alias("predicted_region"))
     )
-    return wanted.join(predictions, _CELL, "left").select("id", "actual_region", "predicted_region")
+    predicted = lookup_join(wanted, predictions, _CELL, "left")
+    return predicted.select("id", "actual_region", "predicted_region")

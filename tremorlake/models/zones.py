@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.sphere import AXES, position
@@ -10,17 +10,16 @@ from tremorlake.sources.scratch import materialize, materialize_counted
 
 # Epicenters are pooled in cubes of about 13 km, of which the globe has some five million.
 _CUBES_PER_RADIUS = 500
-_CUBES_PER_TASK = 50_000
+_POOLS_PER_TASK = 20_000
 # Coordinates are added as whole millionths, so that the sums do not depend on row order.
 _STEPS = 1_000_000
-_SEEDS = (1, 2, 3)
 
 
-def epicenter_clusters(quakes: DataFrame, k: int = 20) -> DataFrame:
+def epicenter_clusters(quakes: DataFrame, k: int = 20, seed: int = 1) -> DataFrame:
     """Give each earthquake the nearest of `k` k-means centers on the unit sphere.
 
     The events are read twice, to pool them and to assign them; the iterations see only the pools.
-    The best of a few fixed starts is kept, and a rerun finds the same zones.
+    The same events and seed give the same zones, however the events are stored.
     """
     points = materialize(quakes.select("id", *position(F.col("latitude"), F.col("longitude"), 1.0)))
     cube = F.array(*[F.floor(F.col(axis) * _CUBES_PER_RADIUS) for axis in AXES]).alias("cube")
@@ -28,38 +27,28 @@ def epicenter_clusters(quakes: DataFrame, k: int = 20) -> DataFrame:
     pools, num_pools = materialize_counted(
         points.groupBy(cube).agg(F.count("*").alias("weight"), *means)
     )
-    centers = _fit_centers(pools, num_pools, k) if num_pools else [[0.0, 0.0, 0.0]]
+    centers = _fit_centers(pools, num_pools, k, seed) if num_pools else [[0.0, 0.0, 0.0]]
 
-    def squared_distance(center: list[float]):
-        return sum((F.col(axis) - at) ** 2 for axis, at in zip(AXES, center))
+    def squared_distance(center: list[float]) -> Column:
+        offsets = [F.col(axis) - at for axis, at in zip(AXES, center)]
+        return sum(offset * offset for offset in offsets)
 
-    distances = F.array(*[squared_distance(center) for center in centers])
     zone_no = (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
+    own_center = [
+        F.get(F.lit(list(values)), "zone_no").alias(f"center_{axis}")
+        for axis, values in zip(AXES, zip(*centers))
+    ]
     return (
-        points.withColumn("distances", distances)
+        points.withColumn("distances", F.array(*map(squared_distance, centers)))
         .withColumn("zone_no", zone_no)
-        .select(
-            "id",
-            "zone_no",
-            *[
-                F.get(F.lit(list(values)), "zone_no").alias(f"center_{axis}")
-                for axis, values in zip(AXES, zip(*centers))
-            ],
-        )
+        .select("id", "zone_no", *own_center)
     )
 
 
-def _fit_centers(pools: DataFrame, num_pools: int, k: int) -> list[list[float]]:
+def _fit_centers(pools: DataFrame, num_pools: int, k: int, seed: int) -> list[list[float]]:
     # The random start depends on how the rows are laid out, so that is pinned down.
-    laid_out = pools.repartition(num_pools // _CUBES_PER_TASK + 1, "cube").sortWithinPartitions("cube")
+    num_tasks = num_pools // _POOLS_PER_TASK + 1
+    laid_out = pools.repartition(num_tasks, "cube").sortWithinPartitions("cube")
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(laid_out)
-    vectors = vectors.select("features", "weight").persist()
-    try:
-        fits = [
-            KMeans(k=k, seed=seed, weightCol="weight", maxIter=30, tol=0.002).fit(vectors)
-            for seed in _SEEDS
-        ]
-    finally:
-        vectors.unpersist()
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sorted(center.round(9).tolist() for center in best.clusterCenters())
+    model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.002).fit(vectors)
+    return sorted(center.round(9).tolist() for center in model.clusterCenters())

@@ -43,7 +43,7 @@ def follow_to_root(links: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     renamed = roots.select(F.col("node").alias(column), F.col("root").alias("_label"))
     joined = rows.join(renamed, column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -63,7 +63,7 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     passes = []
     while remaining:
         links = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
-        roots = follow_to_root(links).select("node", "root")
+        roots = follow_to_root(materialize(links)).select("node", "root")
         passes.append(roots)
         edges, remaining = _distinct_edges(_relabel(_relabel(edges, "a", roots), "b", roots))
 

@@ -11,6 +11,7 @@ from tremorlake.functions.fields import (
     row_key,
     year_of_key,
 )
+from tremorlake.operators.joins import lookup_join
 from tremorlake.schemas import COUNTERS, SERVING_COLUMNS
 
 
@@ -73,8 +74,8 @@ def fill_labels_from_key(view: DataFrame) -> DataFrame:
 def bulk_lookup(requests: DataFrame, merged: DataFrame) -> DataFrame:
     """One answer per valid request. A miss has zero counts and null magnitudes.
 
-    Stored labels win over the requested ones. The view has one row per key, so the adaptive
-    skew join can spread the requests for a popular key over many tasks.
+    Stored labels win over the requested ones. The view is computed once, at this call, also if
+    the requests are a stream.
     """
     stored = merged.withColumnsRenamed({"region": "stored_region", "year": "stored_year"})
     filled = {
@@ -82,7 +83,7 @@ def bulk_lookup(requests: DataFrame, merged: DataFrame) -> DataFrame:
         "year": _label_or(F.col("stored_year"), F.col("year")),
         **{name: F.coalesce(name, F.lit(0)) for name in COUNTERS},
     }
-    answers = requests.join(stored, "region_year", "left").withColumns(filled)
+    answers = lookup_join(requests, stored, "region_year", "left").withColumns(filled)
     return answers.drop("stored_region", "stored_year")
 
 

@@ -58,15 +58,14 @@ def frequent_keys(rows: DataFrame, key: str, share: float = 0.002) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = lanes.agg(
+    # Grouped by a constant, so that no input gives no row: an empty merge would fail.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("total").alias("total"),
-    ).where(F.col("total") > 0)
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))
-    return (
-        merged.select(F.inline(top).alias(key, "estimate"), "total")
-        .where(F.col("estimate") >= 0.75 * share * F.col("total"))
     )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))
+    candidates = merged.select(F.inline(top).alias(key, "estimate"), "total")
+    return candidates.where(F.col("estimate") >= 0.75 * share * F.col("total"))
 
 
 def _word_no(key: Column, num_words: int) -> Column:

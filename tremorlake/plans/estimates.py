@@ -12,7 +12,7 @@ from tremorlake.operators.sampling import stratified_sample
 from tremorlake.sources.dataset import read_catalog, read_table, stream_table
 from tremorlake.sources.scratch import scratch_folder
 from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all
-from tremorlake.streaming.speed import counter_sketch, write_counter_sketch
+from tremorlake.streaming.speed import read_counter_sketch, write_counter_sketch
 
 
 def _saved(summary: DataFrame, label: str) -> DataFrame:
@@ -55,7 +55,7 @@ def approx_stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = stream_table(spark, data_dir, "quake_messages")
     await_all([write_counter_sketch(messages, path, trigger=AVAILABLE_NOW)])
     keys = requested_keys(read_table(spark, data_dir, "lookup_requests"))
-    estimates = sketches.estimate_counts(keys, "region_year", counter_sketch(spark, path).read())
+    estimates = sketches.estimate_counts(keys, "region_year", read_counter_sketch(spark, path))
     return estimates.select("region_year", F.col("estimate").alias("est_quakes"))
 
 

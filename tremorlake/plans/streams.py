@@ -7,7 +7,6 @@ from tremorlake.schemas import MEASURES
 from tremorlake.sources.dataset import land_downloads, read_table, stream_table, table_path
 from tremorlake.sources.downloads import stream_raw_csv
 from tremorlake.sources.scratch import scratch_folder
-from tremorlake.sources.tables import AppendTable
 from tremorlake.sources.views import keyed_view, load_merged_view
 from tremorlake.streaming import activity, forms, lookups, records
 from tremorlake.streaming.catalog import FileIngest, RevisedStats
@@ -34,14 +33,14 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages per region and hour of sending; late ones correct the hours written."""
     path = scratch_folder(spark, "hours")
     await_all([activity.write_hourly_activity(_messages(spark, data_dir), path, trigger=AVAILABLE_NOW)])
-    return activity.hourly_table(spark, path).read()
+    return activity.read_hourly_activity(spark, path)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the ten-minute windows in which a region gets 20 messages or more."""
     path = scratch_folder(spark, "surges")
     await_all([activity.write_surge_alerts(_messages(spark, data_dir), path, trigger=AVAILABLE_NOW)])
-    return activity.surge_table(spark, path).read()
+    return activity.read_surge_alerts(spark, path)
 
 
 def stream_report_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "records")
     messages, serving = _messages(spark, data_dir), _serving(spark, data_dir)
     await_all([records.write_record_alerts(messages, serving, path, trigger=AVAILABLE_NOW)])
-    return AppendTable(spark, path).read()
+    return records.read_record_alerts(spark, path)
 
 
 def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "leaderboard")
     messages, serving = _messages(spark, data_dir), _serving(spark, data_dir)
     await_all([records.write_leaderboard(messages, serving, path, trigger=AVAILABLE_NOW)])
-    return records.leaderboard_table(spark, path).read()
+    return records.read_leaderboard(spark, path)
 
 
 def stream_double_submit_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def stream_stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_folder(spark, "stale")
     requests, messages = stream_table(spark, data_dir, "lookup_requests"), _messages(spark, data_dir)
     await_all([lookups.write_stale_lookups(requests, messages, path, trigger=AVAILABLE_NOW)])
-    return lookups.stale_lookup_table(spark, path).read()
+    return lookups.read_stale_lookups(spark, path)
 
 
 def stream_catalog_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

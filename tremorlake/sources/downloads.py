@@ -15,11 +15,12 @@ _LANDED_NAME = r"/download=([^/]+)/part=\d+/[^/]+$"
 
 
 def _read_options(escape: str = '"') -> dict[str, str]:
-    """One line is one row, bound by position; no line can fail the read or affect another."""
+    """One line is one row, bound by position; surplus fields are ignored, missing ones null."""
     return {
         "header": "true",
         "escape": escape,
         "mode": "PERMISSIVE",
+        "maxColumns": "100000",
         "recursiveFileLookup": "true",
     }
 
@@ -67,6 +68,21 @@ def _download_name() -> Column:
     return F.url_decode(F.when(folder != "", F.translate(folder, "~", "%")).otherwise(plain))
 
 
+def _safe_to_read(line: Column) -> Column:
+    """The line, with quotes added in the two cases in which Spark would misread it.
+
+    Spark takes a line of control characters for blank, and it reads an opening quote at the very
+    end of a cut-off line as a field that holds a quote.
+    """
+    quote = F.lit('"')
+    ends_open = (line.endswith(',"') | (line == '"')) & (F.regexp_count(line, quote) % 2 == 1)
+    return (
+        F.when(line.rlike(r"^ *+[\x00-\x1f][\x00-\x20]*+\z"), F.concat(quote, line, quote))
+        .when(ends_open, F.concat(line, quote))
+        .otherwise(line)
+    )
+
+
 def land_lines(lines: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write captured lines (`file_name`, `line_no`, `line`) back into CSV files below `path`.
 
@@ -79,12 +95,7 @@ def land_lines(lines: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE)
         _folder_name(F.col("file_name")).alias("download"),
         F.floor((F.col("line_no") - 1) / rows_per_file).alias("part"),
         "line_no",
-        # Readers take a line of control characters for blank; in quotes it stays a row.
-        F.when(
-            line.rlike(r"^ *+[\x00-\x1f][\x00-\x20]*+\z"), F.concat(F.lit('"'), line, F.lit('"'))
-        )
-        .otherwise(line)
-        .alias("line"),
+        _safe_to_read(line).alias("line"),
     )
     headers = (
         parts.groupBy("download", "part")

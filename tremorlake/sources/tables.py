@@ -107,7 +107,7 @@ class KeyedTable(AppendTable):
         self._written: list[Commit] = []
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Upsert `rows`, which must not hold a key twice."""
+        """Upsert `rows`, whose keys must be unique and not null."""
         super().commit(rows, version)
         visible = self._visible(None)
         if sum(not commit.is_base for commit in visible) > self.max_deltas:
@@ -148,7 +148,5 @@ class KeyedTable(AppendTable):
 
 
 def overlay(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of `new`, and those of `old` whose key is not among them. Null keys match."""
-    new_keys = new.select(*[F.col(name).alias(f"new_{name}") for name in key])
-    same_key = [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in key]
-    return old.join(new_keys, same_key, "left_anti").unionByName(new)
+    """The rows of `new`, and those of `old` whose key is not among them."""
+    return old.join(new, key, "left_anti").select(new.columns).unionByName(new)

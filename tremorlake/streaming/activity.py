@@ -17,10 +17,9 @@ from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches
 SURGE_MESSAGES = 20
 BURST_GAP_SECONDS = 300
 
-
-def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `write_hourly_activity` keeps."""
-    return KeyedTable(spark, path, ["hour_start", "region"])
+_HOUR_KEY = ["hour_start", "region"]
+_SURGE_KEY = ["window_start", "region"]
+_SLOT_KEY = ["region", "slot"]
 
 
 def write_hourly_activity(
@@ -33,12 +32,12 @@ def write_hourly_activity(
         .groupBy(hour_start.alias("hour_start"), "region")
         .agg(*counters("magnitude"), F.max("magnitude").alias("max_mag"))
     )
-    return commit_batches(hours, hourly_table(messages.sparkSession, path), trigger)
+    return commit_batches(hours, KeyedTable(messages.sparkSession, path, _HOUR_KEY), trigger)
 
 
-def surge_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `write_surge_alerts` keeps."""
-    return KeyedTable(spark, path, ["window_start", "region"])
+def read_hourly_activity(spark: SparkSession, path: str) -> DataFrame:
+    """The hours written so far, the running one included."""
+    return KeyedTable(spark, path, _HOUR_KEY).read()
 
 
 def write_surge_alerts(
@@ -58,11 +57,12 @@ def write_surge_alerts(
         .where(F.col("num_messages") >= min_messages)
         .select(F.col("window.start").alias("window_start"), "region", "num_messages", "avg_mag")
     )
-    return commit_batches(surges, surge_table(messages.sparkSession, path), trigger)
+    return commit_batches(surges, KeyedTable(messages.sparkSession, path, _SURGE_KEY), trigger)
 
 
-def _burst_slots(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["region", "slot"])
+def read_surge_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts raised so far, with their latest counts."""
+    return KeyedTable(spark, path, _SURGE_KEY).read()
 
 
 def write_bursts(messages: DataFrame, path: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -82,7 +82,7 @@ def write_bursts(messages: DataFrame, path: str, trigger: str = DEFAULT_TRIGGER)
             F.max("magnitude").alias("max_mag"),
         )
     )
-    return commit_batches(slots, _burst_slots(messages.sparkSession, path), trigger)
+    return commit_batches(slots, KeyedTable(messages.sparkSession, path, _SLOT_KEY), trigger)
 
 
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +93,7 @@ def read_bursts(spark: SparkSession, path: str) -> DataFrame:
     in_time = Window.partitionBy("region").orderBy("slot")
     gap = F.unix_micros("first_sent_at") - F.unix_micros(F.lag("last_sent_at").over(in_time))
     return (
-        _burst_slots(spark, path)
+        KeyedTable(spark, path, _SLOT_KEY)
         .read()
         .withColumn("starts_burst", gap > BURST_GAP_SECONDS * SECOND_MICROS)
         .withColumn("burst_no", F.count_if("starts_burst").over(in_time))

@@ -13,6 +13,7 @@ from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches, for_each
 
 _STATS_KEY = ["region", "year"]
 _BIN_KEY = [*_STATS_KEY, "mag"]
+_LOAD_LOG = "file_name string, num_kept bigint, num_rejected bigint, max_mag double"
 
 
 class FileIngest:
@@ -33,6 +34,8 @@ class FileIngest:
 
     def load_log(self) -> DataFrame:
         """Per file, the number of kept and rejected rows and the greatest kept magnitude."""
+        if not self.log.exists():
+            return self.log.spark.createDataFrame([], _LOAD_LOG)
         return (
             self.log.read()
             .groupBy("file_name")

@@ -10,27 +10,27 @@ from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches
 
 DOUBLE_CLICK_SECONDS = 10
 
-_SLOT_KEY = ["slot", "visitor_id", "anonymous_id", "region", "year", "magnitude"]
+_SLOT_KEY = ["slot", "form"]
 
 
-def write_single_forms(forms: DataFrame, path: str, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+def write_single_forms(
+    forms: DataFrame, path: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
     """Keep the forms that do not repeat the same visitor's same form within ten seconds.
 
     Of equal forms in one ten-second slot only the first can be no double, and only the last
     one of the slot before can make it one. So each form is offered to its own slot and the next,
     and the state is two values per slot. A late form can turn a kept form into a double.
     """
-    is_anonymous = F.col("visitor_id").isNull()
+    is_known = F.col("visitor_id").isNotNull()
+    # A form without a visitor equals no other one.
+    own_id = F.when(~is_known, F.col("submission_id")).alias("own_id")
+    form = F.struct("visitor_id", own_id, "region", "year", "magnitude").alias("form")
+    slot = time_slot(F.col("received_at"), DOUBLE_CLICK_SECONDS) + F.col("slots_ahead")
     in_own_slot = F.col("slots_ahead") == 0
     slots = (
-        forms.withColumn("slots_ahead", F.explode(F.sequence(F.lit(0), (~is_anonymous).cast("int"))))
-        .withColumns(
-            {
-                "slot": time_slot(F.col("received_at"), DOUBLE_CLICK_SECONDS) + F.col("slots_ahead"),
-                "anonymous_id": F.when(is_anonymous, F.col("submission_id")),
-            }
-        )
-        .groupBy(*_SLOT_KEY)
+        forms.withColumn("slots_ahead", F.explode(F.sequence(F.lit(0), is_known.cast("int"))))
+        .groupBy(slot.alias("slot"), form)
         .agg(
             F.min(F.when(in_own_slot, F.struct("received_at", "submission_id"))).alias("first"),
             F.max(F.when(~in_own_slot, F.col("received_at"))).alias("last_before"),
@@ -46,7 +46,5 @@ def write_single_forms(forms: DataFrame, path: str, trigger: str = DEFAULT_TRIGG
 
 def read_single_forms(spark: SparkSession, path: str) -> DataFrame:
     """The forms that are no doubles, as far as the stream has got."""
-    firsts = KeyedTable(spark, path, _SLOT_KEY).read()
-    return firsts.where(~F.col("is_double")).select(
-        "submission_id", "received_at", "visitor_id", "region", "year", "magnitude"
-    )
+    singles = KeyedTable(spark, path, _SLOT_KEY).read().where(~F.col("is_double"))
+    return singles.select("submission_id", "received_at", "form.*").drop("own_id")

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.functions.fields import flag_strong
 from tremorlake.functions.instants import SECOND_MICROS, time_slot
+from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.lookups import bulk_lookup, validate_requests
 from tremorlake.operators.messages import keyed_events
 from tremorlake.operators.ordered import sum_over_spans
 from tremorlake.schemas import RECORD_KEY
-from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import AppendTable, KeyedTable
 from tremorlake.streaming.sinks import DEFAULT_TRIGGER, append_files, commit_batches
 
@@ -31,13 +31,12 @@ def write_lookup_answers(
     """
     valid, rejects = validate_requests(requests)
     return [
-        append_files(bulk_lookup(valid, materialize(merged)), answers_path, trigger),
+        append_files(bulk_lookup(valid, merged), answers_path, trigger),
         append_files(rejects, rejects_path, trigger),
     ]
 
 
-def stale_lookup_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `write_stale_lookups` keeps."""
+def _stale_lookups(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/lookups", ["request_id"])
 
 
@@ -51,7 +50,7 @@ def write_stale_lookups(
     it touched, whichever side came late.
     """
     spark = requests.sparkSession
-    log, stale = AppendTable(spark, f"{path}/arrivals"), stale_lookup_table(spark, path)
+    log, stale = AppendTable(spark, f"{path}/arrivals"), _stale_lookups(spark, path)
 
     def timed(rows: DataFrame, time: str, *columns: str) -> DataFrame:
         slot = time_slot(F.col(time), PENDING_SECONDS).alias("slot")
@@ -67,21 +66,31 @@ def write_stale_lookups(
     return commit_batches(arrivals, log, trigger, after=recount)
 
 
+def read_stale_lookups(spark: SparkSession, path: str) -> DataFrame:
+    """The requests with pending messages, as far as the streams have got."""
+    return _stale_lookups(spark, path).read()
+
+
 def _pending_counts(log: DataFrame, arrived: DataFrame) -> DataFrame:
     """The counts of all logged requests that the rows in `arrived` can have changed."""
     # A plain range lets the reader skip the old files of the log.
     first, last = arrived.agg(F.min("slot") - 1, F.max("slot") + 1).first()
     recent = log.where(F.col("slot").between(F.lit(first), F.lit(last)))
 
-    def near_arrivals(rows: DataFrame, *offsets: int) -> DataFrame:
-        slots = F.explode(F.array(*[F.col("slot") + offset for offset in offsets])).alias("slot")
-        touched = arrived.select("region_year", slots).distinct()
-        return rows.join(touched, ["region_year", "slot"], "left_semi")
+    # An arrival affects the requests of its slot and the next, and these need the slot before.
+    touched = (
+        arrived.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("region_year", (F.col("slot") + F.col("offset")).alias("slot"))
+        .agg(F.bool_or(F.col("offset") >= 0).alias("is_affected"))
+    )
+    nearby = lookup_join(recent, touched, ["region_year", "slot"])
 
     is_request = F.col("request_id").isNotNull()
-    requests = near_arrivals(recent.where(is_request), 0, 1).select("request_id", "region_year", "at")
+    requests = nearby.where(is_request & F.col("is_affected")).select(
+        "request_id", "region_year", "at"
+    )
     waiting = (
-        near_arrivals(recent.where(~is_request), -1, 0, 1)
+        nearby.where(~is_request)
         .distinct()
         .select(
             "region_year",

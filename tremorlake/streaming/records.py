@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.messages import decode_events, keyed_events, running_counters
 from tremorlake.schemas import RECORD_KEY
 from tremorlake.sources.scratch import materialize
@@ -21,10 +22,9 @@ def write_record_alerts(
     no state, and Spark may split the join for a hot key, which it never does in stateful streams.
     """
     alerts = AppendTable(messages.sparkSession, path)
-    maxima = materialize(serving.select("region_year", F.col("max_mag").alias("stored_max")))
+    maxima = serving.select("region_year", F.col("max_mag").alias("stored_max"))
     beating = (
-        keyed_events(messages)
-        .join(maxima, "region_year")
+        lookup_join(keyed_events(messages), maxima, "region_year")
         .where(F.col("magnitude") > F.col("stored_max"))
         .select(*RECORD_KEY, "region_year", "magnitude", "stored_max")
     )
@@ -38,8 +38,12 @@ def write_record_alerts(
     return for_each_batch(beating, alerts, append_new, trigger)
 
 
-def leaderboard_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The list that `write_leaderboard` keeps."""
+def read_record_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts raised so far."""
+    return AppendTable(spark, path).read()
+
+
+def _leaderboard(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/list", ["position"])
 
 
@@ -60,7 +64,7 @@ def write_leaderboard(
     is always among the last one and the keys that just changed.
     """
     spark = messages.sparkSession
-    speed, board = keyed_view(spark, f"{path}/speed"), leaderboard_table(spark, path)
+    speed, board = keyed_view(spark, f"{path}/speed"), _leaderboard(spark, path)
     stored = materialize(serving.select("region_year", F.col("num_quakes").alias("batch_quakes")))
     streamed = running_counters(decode_events(messages)).select(
         "region_year", F.col("num_quakes").alias("speed_quakes")
@@ -80,3 +84,8 @@ def write_leaderboard(
         has_ranked_all = True
 
     return commit_batches(streamed, speed, trigger, after=rank)
+
+
+def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
+    """The list as of the last micro-batch."""
+    return _leaderboard(spark, path).read()

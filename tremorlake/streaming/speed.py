@@ -81,14 +81,14 @@ def write_deduplicated_stats(
     return commit_batches(stats, keyed_view(messages.sparkSession, path), trigger)
 
 
-def counter_sketch(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `write_counter_sketch` keeps."""
-    return KeyedTable(spark, path, ["counter_no"])
-
-
 def write_counter_sketch(
     messages: DataFrame, path: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
     """Count messages in state of fixed size, however many regions people type."""
     sketch = count_min(keyed_events(messages), "region_year")
-    return commit_batches(sketch, counter_sketch(messages.sparkSession, path), trigger)
+    return commit_batches(sketch, KeyedTable(messages.sparkSession, path, ["counter_no"]), trigger)
+
+
+def read_counter_sketch(spark: SparkSession, path: str) -> DataFrame:
+    """The count-min sketch of the messages so far, for `estimate_counts`."""
+    return KeyedTable(spark, path, ["counter_no"]).read()
