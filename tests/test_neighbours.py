@@ -27,6 +27,13 @@ def swarm(chance, size, latitude, longitude, degrees, millis, start=START):
         }
 
 
+def lower_limits(monkeypatch):
+    """Make small swarms count as crowded."""
+    monkeypatch.setattr(neighbours, "CELL_LIMIT", 12)
+    monkeypatch.setattr(neighbours, "BLOCK_LIMIT", 12)
+    monkeypatch.setattr(neighbours, "PASS_COST", 1_000)
+
+
 @pytest.fixture(scope="module")
 def swarms(tmp_path_factory):
     chance = random.Random(8)
@@ -60,14 +67,14 @@ def swarms(tmp_path_factory):
     ],
 )
 def test_crowded_cells_give_exact_results(spark, swarms, monkeypatch, name):
-    monkeypatch.setattr(neighbours, "LEAF_SIZE", 12)
+    lower_limits(monkeypatch)
     assert_matches_sql(all_plans()[name](spark, swarms), name, swarms)
 
 
 @pytest.mark.parametrize("name", ["strong_followup_probability", "triggering_model_fit"])
 def test_models_see_the_same_neighbours_through_blocks(spark, swarms, monkeypatch, name):
     event_by_event = rows_of(all_plans()[name](spark, swarms))
-    monkeypatch.setattr(neighbours, "LEAF_SIZE", 12)
+    lower_limits(monkeypatch)
     assert_same_rows(rows_of(all_plans()[name](spark, swarms)), event_by_event)
 
 

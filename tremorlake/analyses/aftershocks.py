@@ -1,19 +1,20 @@
-"""Earthquakes that are close in space and time: aftershocks, sequences and double reports.
+"""What follows an earthquake, and what it follows.
 
 All functions take located earthquakes. Distances are great-circle and limits are inclusive.
 """
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.fields import flag_strong, non_empty
-from tremorlake.functions.instants import DAY_MILLIS, SECOND_MILLIS, WEEK_MILLIS, floor_div
-from tremorlake.functions.sphere import AXES, cell_number, cube_index
-from tremorlake.operators.graphs import follow_to_root, with_components
+from tremorlake.functions.fields import flag_strong
+from tremorlake.functions.instants import DAY_MILLIS, WEEK_MILLIS
+from tremorlake.operators.graphs import follow_to_root
 from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.neighbours import (
+    EventCells,
     Grid,
     Reach,
     Summary,
@@ -26,14 +27,17 @@ from tremorlake.sources.scratch import materialize
 
 FOLLOWER_KM = 50
 PARENT_KM = 20
-LINK_KM = 10
-DUPLICATE_KM, DUPLICATE_MILLIS = 100, 16 * SECOND_MILLIS
 
 # The Omori law: the rate of aftershocks falls as (t + c) ** -p, with t in days.
 OMORI_C_DAYS, OMORI_DAYS = 0.05, 30
 OMORI_P_RANGE = (0.2, 3.0)
 OMORI_MIN_FOLLOWERS = 5
 
+# These affect speed in swarms only, never the result.
+_DECLUSTER_GRID = Grid(160, 180 * DAY_MILLIS)
+_LEADER_GRID, _LEADERS_PER_CELL = Grid(20, DAY_MILLIS), 32
+_LOOK_BACK_GROWTH = 64
+
 
 def follower_counts(quakes: DataFrame) -> DataFrame:
     """For each strong earthquake, the events that follow within 50 km and a week."""
@@ -58,21 +62,30 @@ def follower_counts(quakes: DataFrame) -> DataFrame:
 def decay_exponents(quakes: DataFrame) -> DataFrame:
     """The most likely Omori exponent for the 30 days after each strong earthquake.
 
-    The likelihood depends on the followers only through their mean of log(t + c). For a block
-    whose delays differ by under 0.5%, mean and variance give that to within 4e-9.
+    The likelihood depends on the followers only through their mean of log(t + c). For a block of
+    a swarm in which t + c varies by under 5%, the first four moments give that to within 5e-9.
     """
     points = materialize(as_points(quakes))
-    events = points.withColumns({"mean": F.col("millis").cast("double"), "variance": F.lit(0.0)})
+    variance = F.var_pop("millis")
+    moments = {
+        "moment_2": variance,
+        "moment_3": F.coalesce(F.skewness("millis") * variance**1.5, F.lit(0.0)),
+        "moment_4": F.coalesce((F.kurtosis("millis") + 3) * variance**2, F.lit(0.0)),
+    }
+    events = points.withColumns(
+        {"mean": F.col("millis").cast("double")} | dict.fromkeys(moments, F.lit(0.0))
+    )
     offset = OMORI_C_DAYS * DAY_MILLIS
     summary = Summary(
-        {"mean": F.avg("millis"), "variance": F.var_pop("millis")},
-        even_in_time=F.col("max_lag") - F.col("min_lag") <= 0.005 * (F.abs("min_lag") + offset),
+        {"mean": F.avg("millis")} | moments,
+        even_in_time=F.col("max_lag") - F.col("min_lag") <= 0.05 * (F.abs("min_lag") + offset),
     )
     reach = Reach(FOLLOWER_KM, 1, OMORI_DAYS * DAY_MILLIS)
     followers = find_neighbours(points.where(flag_strong(F.col("mag"))), events, reach, summary)
 
     delay = F.col("mean") - F.col("probe_millis") + offset
-    mean_log = F.log(delay / offset) - F.col("variance") / (2 * delay * delay)
+    higher = (F.col("moment_3") / 3 - F.col("moment_4") / 4 / delay) / delay
+    mean_log = F.log(delay / offset) + (higher - F.col("moment_2") / 2) / (delay * delay)
     return (
         followers.matches.groupBy(F.col("probe_id").alias("id"))
         .agg(
@@ -102,29 +115,52 @@ def _omori_exponent(mean_log: Column) -> Column:
 
 
 def decluster(quakes: DataFrame) -> DataFrame:
-    """Mark the events that an earlier, no weaker one covers, with the strongest such `mainshock_id`.
+    """Mark the events that an earlier, no weaker one covers, and name the strongest of those.
 
-    The windows are those of Gardner and Knopoff (1974) and grow with the magnitude.
+    The windows are those of Gardner and Knopoff (1974) and grow with the magnitude. In a swarm
+    the locally strongest events go first. They settle nearly every event, and all others then
+    have to look only at the few for which they could still do better.
     """
+    # An event can only be covered by one with a lesser number, and the least such number wins.
     points = numbered(as_points(quakes), F.desc("mag"), "millis", "id")
-    mag = F.col("mag")
-    exponent = F.when(mag < 6.5, 0.5409 * mag - 0.547).otherwise(0.032 * mag + 2.7389)
-    reach = Reach(F.pow(10.0, 0.1238 * mag + 0.983), 1, F.floor(F.pow(10.0, exponent) * DAY_MILLIS))
-    found = find_neighbours(points, points, reach, grid=Grid(160, 180 * DAY_MILLIS))
-
-    strongest = F.min("probe_number").alias("probe_number")
-    through_blocks = lookup_join(found.members, found.blocks.groupBy("block").agg(strongest), "block")
-    # An earlier event that is no weaker always has the lesser number.
-    mainshocks = (
-        found.singles.select("number", "probe_number")
-        .unionByName(through_blocks.select("number", "probe_number"))
-        .where(F.col("probe_number") < F.col("number"))
-        .groupBy("number")
-        .agg(strongest)
-        .join(points.select("number", "id").toDF("probe_number", "mainshock_id"), "probe_number")
+    events = points.withColumn("grade", F.col("number"))
+    cells = EventCells(events, _DECLUSTER_GRID)
+    if cells.is_crowded:
+        strongest_first = Window.partitionBy(_LEADER_GRID.cell()).orderBy("number")
+        ranked = points.withColumn("rank", F.row_number().over(strongest_first))
+        leaders = materialize(ranked.where(F.col("rank") <= _LEADERS_PER_CELL).drop("rank"))
+        events = materialize(_after_covering(events, cells, leaders))
+        cells = EventCells(events, _DECLUSTER_GRID)
+
+    is_independent = F.col("grade") == F.col("number")
+    names = points.select(F.col("number").alias("grade"), F.col("id").alias("mainshock_id"))
+    return (
+        _after_covering(events, cells, points)
+        .join(names, "grade")
+        .select(
+            "id",
+            is_independent.alias("is_independent"),
+            F.when(~is_independent, F.col("mainshock_id")).alias("mainshock_id"),
+        )
     )
-    return points.join(mainshocks, "number", "left").select(
-        "id", F.col("mainshock_id").isNull().alias("is_independent"), "mainshock_id"
+
+
+def _after_covering(events: DataFrame, cells: EventCells, probes: DataFrame) -> DataFrame:
+    """Lower each event's `grade` to the least number among the `probes` that cover it."""
+    mag = F.col("mag")
+    days = F.pow(10.0, F.when(mag < 6.5, 0.5409 * mag - 0.547).otherwise(0.032 * mag + 2.7389))
+    km = F.pow(10.0, 0.1238 * mag + 0.983)
+    found = cells.find(probes, Reach(km, 1, F.floor(days * DAY_MILLIS), F.col("number") + 1))
+
+    least = F.min("probe_number").alias("probe_number")
+    covers = found.singles.select("number", "probe_number")
+    if cells.is_crowded:
+        in_blocks = lookup_join(found.members, found.blocks.groupBy("block").agg(least), "block")
+        covers = covers.unionByName(in_blocks.select(covers.columns))
+    return (
+        events.join(covers.groupBy("number").agg(least), "number", "left")
+        .withColumn("grade", F.least("grade", "probe_number"))
+        .drop("probe_number")
     )
 
 
@@ -133,16 +169,8 @@ def generations(quakes: DataFrame) -> DataFrame:
 
     An event's parent is the latest earlier one within 20 km and a week that is no weaker.
     """
-    points = numbered(as_points(quakes), F.desc("millis"), "id")
-    reach = Reach(PARENT_KM, -WEEK_MILLIS, -1, min_mag=F.col("mag"))
-    latest = F.min("number")
-    links = materialize(
-        find_neighbours(points, points, reach, Summary({"number": latest}))
-        .matches.groupBy(F.col("probe_id").alias("node"))
-        .agg(latest.alias("number"))
-        .join(points, "number")
-        .select("node", F.col("id").alias("parent"))
-    )
+    points = numbered(as_points(quakes, F.col("mag").alias("grade")), F.desc("millis"), "id")
+    links = _parents(points)
     lineage = links.join(follow_to_root(links), "node").withColumnRenamed("node", "id")
     return points.join(lineage, "id", "left").select(
         "id",
@@ -152,62 +180,28 @@ def generations(quakes: DataFrame) -> DataFrame:
     )
 
 
-def sequences(quakes: DataFrame) -> DataFrame:
-    """Group the events that chains of links connect, a link being within 10 km and 24 hours.
+def _parents(points: DataFrame) -> DataFrame:
+    """The `parent` of each `node` that has one: its neighbour with the least number.
 
-    All events of one day in one small cube are linked, so the graph is built on those cells.
+    In a swarm most parents are moments old. So the search first looks back only briefly, and
+    only the events that found nothing look further.
     """
-    side_km = 0.999 * LINK_KM / math.sqrt(3)
-    cubes = [cube_index(F.col(axis), side_km) for axis in AXES]
-    cell = cell_number(floor_div(F.col("millis"), DAY_MILLIS), cubes, side_km)
-    points = materialize(as_points(quakes).withColumn("cell", cell))
-    found = find_neighbours(
-        points, points, Reach(LINK_KM, 0, DAY_MILLIS), Summary({"cell": F.min("cell")})
-    )
-    # A probe that reaches a whole block ties it together. One of its cells stands for all.
-    within_blocks = (
-        found.blocks.select("block", F.col("cell").alias("probe_cell"))
-        .distinct()
-        .join(found.members, "block")
-    )
-    edges = found.matches.select("probe_cell", "cell").unionByName(
-        within_blocks.select("probe_cell", "cell")
-    )
-    grouped = with_components(points.select("id", "mag", "cell"), "cell", edges.toDF("a", "b"))
-    totals = grouped.groupBy("component").agg(
-        F.min("id").alias("sequence_id"),
-        F.count("*").alias("sequence_size"),
-        F.max("mag").alias("max_mag"),
-    )
-    return lookup_join(grouped.select("id", "component"), totals, "component").drop("component")
-
-
-def network_duplicates(quakes: DataFrame) -> DataFrame:
-    """Pairs of events from different networks within 16 seconds and 100 km of each other."""
-    points = materialize(as_points(quakes.where(non_empty(F.col("net"))), "net"))
-    found = find_neighbours(
-        points,
-        points,
-        Reach(DUPLICATE_KM, -DUPLICATE_MILLIS, DUPLICATE_MILLIS),
-        grid=Grid(20 * DUPLICATE_KM, 20 * DUPLICATE_MILLIS),
-    )
-    probe = ["probe_id", "probe_millis", "probe_mag"]
-    event = ["id", "millis", "mag"]
-    is_other_network = F.col("probe_net") < F.col("net")
-    # A block is opened network by network, so one network's swarm is never paired with itself.
-    through_blocks = (
-        found.blocks.select(*probe, "probe_net", "block")
-        .join(found.members.select("block", "net").distinct(), "block")
-        .where(is_other_network)
-        .join(found.members, ["block", "net"])
-    )
-    pairs = found.singles.where(is_other_network).select(*probe, *event)
-    ends = [F.struct(F.col(f"{p}id").alias("id"), F.col(f"{p}mag").alias("mag")) for p in ("probe_", "")]
-    a, b = F.least(*ends), F.greatest(*ends)
-    return pairs.unionByName(through_blocks.select(*probe, *event)).select(
-        a["id"].alias("id_a"),
-        b["id"].alias("id_b"),
-        F.abs(F.col("millis") - F.col("probe_millis")).alias("millis_apart"),
-        a["mag"].alias("mag_a"),
-        b["mag"].alias("mag_b"),
-    )
+    whole_week = EventCells(points, Reach(PARENT_KM, -WEEK_MILLIS, -1).grid())
+    num_shorter = math.ceil(math.log(max(whole_week.crowding, 1), _LOOK_BACK_GROWTH))
+    latest = F.min("number")
+    seeking, links = points, []
+    for shortening in range(num_shorter, -1, -1):
+        look_back = math.ceil(WEEK_MILLIS / _LOOK_BACK_GROWTH**shortening)
+        reach = Reach(PARENT_KM, -look_back, -1, min_grade=F.col("mag"))
+        cells = EventCells(points, reach.grid()) if shortening else whole_week
+        found = materialize(
+            cells.find(seeking, reach, Summary({"number": latest}))
+            .matches.groupBy(F.col("probe_id").alias("node"))
+            .agg(latest.alias("number"))
+            .join(points, "number")
+            .select("node", F.col("id").alias("parent"))
+        )
+        links.append(found)
+        if shortening:
+            seeking = materialize(seeking.join(found, F.col("id") == F.col("node"), "left_anti"))
+    return reduce(DataFrame.unionByName, links)

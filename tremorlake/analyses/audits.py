@@ -8,8 +8,8 @@ from tremorlake.operators.ordered import last_before, sum_before, with_running
 from tremorlake.operators.statistics import counters, measures
 from tremorlake.schemas import COUNTERS, MEASURES, RECORD_KEY
 
-# Offsets are first joined into runs within stretches of 2 ** 16, which bounds every window.
-_STRETCH_BITS = 16
+# Offsets are first joined into runs within stretches of 2 ** 12, which bounds every window.
+_STRETCH_BITS = 12
 
 
 def _counters_as(view: DataFrame, side: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tremorlake.operators.cleaning import cast_declared_types
 from tremorlake.schemas import HEADER_TIME, RAW, RAW_COLUMNS
 
 HEADER_LINE = ",".join([HEADER_TIME, *RAW_COLUMNS[1:]])
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 250_000
 
 _LANDED_NAME = r"/download=([^/]+)/part=\d+/[^/]+$"
 
