@@ -6,10 +6,15 @@ import struct
 
 from tests.support import at, instant, raw_row
 
-REGIONS = ["Velmora", "Velmora", "Velmora", "velmora", " Velmora", "Tarn_Hollow", "Tarn", "Île", "😀", "￿"]
+REGIONS = ["Velmora"] * 3 + ["velmora", " Velmora", "Tarn_Hollow", "Tarn", "Île", "😀", "\uffff"]
 YEARS = ["2019", "2019", "2024", "02019", "Hollow_2019"]
-MAGNITUDES = ["4.3", "4.4", "4.5", "4.55", "4.99", "5", "5.0", " 6.1 ", "+0.52e1", "-0.55", "10", "-9.99"]
-UPDATES = ["2021-12-31T23:59:59.999Z", "2022-01-01T00:00:00.000Z", "2025-03-04T05:06:07.089Z", "2022-01-01"]
+MAGNITUDES = "4.3|4.4|4.5|4.55|4.99|5|5.0| 6.1 |+0.52e1|-0.55|10|-9.99".split("|")
+UPDATES = [
+    "2021-12-31T23:59:59.999Z",
+    "2022-01-01T00:00:00.000Z",
+    "2025-03-04T05:06:07.089Z",
+    "2022-01-01",
+]
 DAY = 86_400_000
 MOMENTS = [1_546_300_800_000, 1_735_689_599_999, -30_636_403_200_000]
 
@@ -25,7 +30,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return chance.sample(rows, len(rows))
 
     def event() -> tuple:
-        times = [instant(moment + chance.choice([0, 1, 16_000, DAY, 7 * DAY])) for moment in MOMENTS]
+        delays = [0, 1, 16_000, DAY, 7 * DAY]
+        times = [instant(moment + chance.choice(delays)) for moment in MOMENTS]
         towns = ["25 km N of Town,", "26km SSW of  Town ,\t", "3 km N of ,", "a, b,", '"x", ', ""]
         return raw_row(
             id=mostly([f"e{chance.randint(0, 150)}"], ["hot"] * 20),
@@ -69,7 +75,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
             "max_mag": [struct.pack(">d", x) for x in (4.25, 7.2, 5.0, -0.25)] + [b""],
         }
         counts = [struct.pack(">q", n) for n in (0, 3, 2033, -1)] + [b"\0" * 4]
-        keys = {f"{region}_{year}" for region in REGIONS for year in YEARS[1:3]} | {"plain", "_", ""}
+        keys = {f"{region}_{year}" for region in REGIONS for year in YEARS[1:3]}
+        keys |= {"plain", "_", ""}
         return [
             (key, f"q:{column}", chance.choice(values.get(column, counts)), at(version))
             for key in sorted(keys)
@@ -81,7 +88,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     offsets = sorted(chance.sample(range(65_400, 65_660), 200))
     return {
         "quake_catalog": repeated([event() for _ in range(500)] + [(None,) * 22]),
-        "catalog_lines": [(name, n, line()) for name in ("a.csv", "b c+é%.csv") for n in range(1, 90)],
+        "catalog_lines": [
+            (name, n, line()) for name in ("a.csv", "b c+é%.csv") for n in range(1, 90)
+        ],
         "quake_submissions": [
             (
                 n,

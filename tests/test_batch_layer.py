@@ -127,7 +127,9 @@ def test_only_strictly_later_revisions_replace_an_event(spark, tmp_path):
         return frame(spark, [raw_row(id=i, updated=u, mag=m) for i, u, m in rows], RAW)
 
     events = CurrentEvents(spark, str(tmp_path))
-    events.create(versions(("tie", "2", "1"), ("old", "2", "1"), ("undated", None, "1"), ("", "1", "1")))
+    events.create(
+        versions(("tie", "2", "1"), ("old", "2", "1"), ("undated", None, "1"), ("", "1", "1"))
+    )
     later = versions(
         ("tie", "2", "9"),
         ("old", None, "9"),

@@ -22,7 +22,8 @@ def test_all_layers_from_the_command_line(spark, run, tmp_path):
     lines = [f'2019-01-01T00:00:00.000Z,,,,{mag},,,,,,,,,"Town, Arda"' for mag in (2, 4, 5)]
     (tmp_path / "downloads" / "a.csv").write_text("\n".join(["time", *lines]))
     forms = [("Arda", "2019", "6"), ("Arda", "", "6")]
-    write_rows(tmp_path / "forms" / "a.parquet", forms, "region string, year string, magnitude string")
+    fields = "region string, year string, magnitude string"
+    write_rows(tmp_path / "forms" / "a.parquet", forms, fields)
 
     run("extract @downloads @raw")
     top = run(f"batch @raw --table {unique_name('stats')} --table-path @view --serving @serving")

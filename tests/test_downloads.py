@@ -94,7 +94,7 @@ def test_registering_never_replaces_another_kind_of_table(spark, tmp_path):
 
 def test_extract_keeps_text_and_replaces_its_slices(spark, tmp_path):
     places = [" padded ", 'say "a", b', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "#é\t"]
-    places += ['"', '""', "\x00", "﻿x", " "]
+    places += ['"', '""', "\x00", "\ufeffx", " "]
     kept = [raw_row(place=place, magsource=place, mag=" 3e0") for place in places]
     kept += [raw_row(event_time="2024-12-31T23:59:59.999Z")] * 2 + [raw_row(event_time="2015")]
     dropped = [raw_row(event_time=time) for time in ("2014", "2025", "201x", "time", None)]

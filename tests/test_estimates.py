@@ -64,12 +64,13 @@ def test_distinct_events_on_the_sample_data(spark, data_dir):
 def test_frequent_keys_among_far_more_keys_than_are_tracked(spark):
     sizes = {f"hot{n}": 150 + 25 * n for n in range(40)}
     # The frequent keys come first, which is when they are most likely to be pushed out again.
-    keys = [key for key, size in sizes.items() for _ in range(size)] + [f"k{n}" for n in range(200_000)]
+    keys = [*Counter(sizes).elements(), *[f"k{n}" for n in range(200_000)]]
     rows = frame(spark, [(key,) for key in keys], "key string")
     total = len(keys)
     for layout in (rows.coalesce(1), rows.repartition(100)):
         found = rows_of(sketches.frequent_keys(layout, "key"))
-        assert {key for key, size in sizes.items() if size > 0.002 * total} <= {row[0] for row in found}
+        frequent = {key for key, size in sizes.items() if size > 0.002 * total}
+        assert frequent <= {row[0] for row in found}
         for key, estimate, reported_total in found:
             assert sizes[key] >= 0.001 * total and reported_total == total
             assert abs(estimate - sizes[key]) <= 0.00025 * total
@@ -80,7 +81,8 @@ def test_the_key_filter_is_small_and_never_denies_a_stored_key(spark, tmp_path):
         return spark.range(first, last).select(F.format_string("Region %d_2019", "id").alias("key"))
 
     size = 100_000
-    sketches.build_key_filter(keys(0, size).union(keys(0, 500)), "key").write.orc(str(tmp_path / "f"))
+    stored = keys(0, size).union(keys(0, 500))
+    sketches.build_key_filter(stored, "key").write.orc(str(tmp_path / "f"))
     assert sum(file.stat().st_size for file in Path(tmp_path / "f").glob("*.orc")) < 2.5 * size
 
     def share_passing(asked):
@@ -94,10 +96,12 @@ def test_the_key_filter_is_small_and_never_denies_a_stored_key(spark, tmp_path):
 def test_count_min_never_undercounts_and_has_a_fixed_size(spark):
     chance = random.Random(11)
     counts = Counter(f"k{int(chance.paretovariate(0.2))}" for _ in range(400_000))
-    sketch = sketches.count_min(frame(spark, [(key,) for key in counts.elements()], "key string"), "key")
+    sent = frame(spark, [(key,) for key in counts.elements()], "key string")
+    sketch = sketches.count_min(sent, "key")
     assert sketch.count() <= sketches.COUNTER_ROWS * sketches.COUNTER_COLUMNS < 2 * len(counts)
     asked = frame(spark, [(key,) for key in [*counts, "never sent"]], "key string")
-    excess = [found - counts[key] for key, found in rows_of(sketches.estimate_counts(asked, "key", sketch))]
+    estimated = rows_of(sketches.estimate_counts(asked, "key", sketch))
+    excess = [found - counts[key] for key, found in estimated]
     assert min(excess) >= 0
     assert fmean(error <= 0.0005 * counts.total() for error in excess) > 0.999
 
@@ -105,7 +109,7 @@ def test_count_min_never_undercounts_and_has_a_fixed_size(spark):
 def test_copies_have_the_same_chance_as_other_rows(spark):
     # Each stratum has 60 copies of one row, 30 single rows and 10 copies of a row of nulls.
     values = [0] * 60 + list(range(1, 31)) + [None] * 10
-    rows = frame(spark, [(n, value) for n in range(300) for value in values], "stratum int, value int")
+    rows = frame(spark, [(n, v) for n in range(300) for v in values], "stratum int, value int")
     sample = rows_of(stratified_sample(rows, ["stratum"], 20))
     assert set(Counter(row[0] for row in sample).values()) == {20}
     assert {row[2] for row in sample} == {5.0}
@@ -117,7 +121,9 @@ def test_copies_have_the_same_chance_as_other_rows(spark):
 
 
 def test_the_sample_covers_the_sample_data(spark, data_dir):
-    population = query_common(data_dir, "SELECT region, year, id, event_time, mag_number FROM counted")
+    population = query_common(
+        data_dir, "SELECT region, year, id, event_time, mag_number FROM counted"
+    )
     sample = rows_of(estimates.catalog_stratified_sample(spark, data_dir))
     assert not Counter(row[:5] for row in sample) - Counter(population)
 

@@ -22,7 +22,8 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_only_finite_decimal_text_is_a_number(spark):
-    valid = {"4.5": 4.5, " \t+4.5\x0b\r\n": 4.5, "5.": 5.0, "-.5": -0.5, "0.52E+1": 5.2, "1e-999": 0.0}
+    valid = {"4.5": 4.5, " \t+4.5\x0b\r\n": 4.5, "5.": 5.0, "-.5": -0.5, "0.52E+1": 5.2}
+    valid["1e-999"] = 0.0
     invalid = [None, "", " ", ".", "NaN", "Infinity", "1e999", "4,5", "M4.5", "4.5f", "4.5d", "1e"]
     invalid += ["0x1p3", "４", "\xa04", "\x004", "4 5", "--4", "1" * 5000 + "x"]
     check(spark, numbers.parse_number, valid | dict.fromkeys(invalid))
@@ -90,7 +91,8 @@ def test_only_real_utc_instants_are_times(spark):
 def test_days_and_slots_ignore_the_session_zone(spark):
     days = apply(spark, instants.utc_day, [at(-0.000001), at(0), at(86_399.999999)], "timestamp")
     assert [day.isoformat() for day in days] == ["2025-02-28", "2025-03-01", "2025-03-01"]
-    check(spark, lambda n: instants.floor_div(n, 10), {-11: -2, -10: -1, -1: -1, 0: 0, 19: 1}, "long")
+    tens = {-11: -2, -10: -1, -1: -1, 0: 0, 19: 1}
+    check(spark, lambda n: instants.floor_div(n, 10), tens, "long")
 
 
 def test_longs_survive_as_eight_bytes(spark):
@@ -108,7 +110,8 @@ def test_doubles_survive_bit_for_bit(spark):
     values = [value for value in values if not math.isnan(value)] + [math.nan]
     packed = [struct.pack(">d", value) for value in values]
     assert apply(spark, binary.encode_double, values + [None], "double") == packed + [None]
-    decoded = apply(spark, lambda b: binary.double_from_bits(binary.decode_long(b)), packed, "binary")
+    bits = apply(spark, binary.decode_long, packed, "binary")
+    decoded = apply(spark, binary.double_from_bits, bits, "long")
     assert [struct.pack(">d", value) for value in decoded] == packed
 
 

@@ -27,7 +27,8 @@ def test_components_match_a_flood_fill(spark):
             least[a] = least[b] = min(least[a], least[b])
 
     rows = frame(spark, [(node,) for node in nodes], "node int")
-    assert dict(rows_of(with_components(rows, "node", frame(spark, edges, "a int, b int")))) == least
+    components = with_components(rows, "node", frame(spark, edges, "a int, b int"))
+    assert dict(rows_of(components)) == least
 
 
 def test_aliases_with_several_targets_loops_and_missing_names(spark):

@@ -50,7 +50,8 @@ def test_zones_are_tight_and_repeatable(spark, data_dir):
 def test_imputed_regions_beat_a_fixed_grid(spark, data_dir):
     events = query_common(
         data_dir,
-        "SELECT id, year, nullif(region, ''), floor(latitude_number / 2), floor(longitude_number / 2) "
+        "SELECT id, year, nullif(region, ''), "
+        "floor(latitude_number / 2), floor(longitude_number / 2) "
         "FROM current_events WHERE year IS NOT NULL AND abs(latitude_number) <= 90 "
         "AND abs(longitude_number) <= 180",
     )
@@ -121,7 +122,8 @@ def test_followups_are_predicted_better_than_by_their_share(spark, data_dir):
     larger = os.path.join(os.path.dirname(data_dir), "sf0.1")
     predicted = rows_of(learning.strong_followup_probability(spark, larger))
     share = fmean(row[1] for row in predicted)
-    assert fmean((followed - chance) ** 2 for _, followed, chance in predicted) < share * (1 - share)
+    squared_error = fmean((followed - chance) ** 2 for _, followed, chance in predicted)
+    assert squared_error < share * (1 - share)
 
 
 def test_the_triggering_model_recovers_a_made_up_catalog(spark, tmp_path):
@@ -138,9 +140,11 @@ def test_the_triggering_model_recovers_a_made_up_catalog(spark, tmp_path):
             add("background", region, millis, lat, lon, 6 if is_large else 4)
             for _ in range(aftershocks * is_large):
                 delay = int(chance.expovariate(2) * DAY_MILLIS) + 1
-                add("triggered", region, millis + delay, chance.gauss(lat, 0.03), chance.gauss(lon, 0.03), 4)
+                nearby = chance.gauss(lat, 0.03), chance.gauss(lon, 0.03)
+                add("triggered", region, millis + delay, *nearby, 4)
 
-    fitted = rows_of(learning.triggering_model_fit(spark, write_dataset(tmp_path, quake_catalog=rows)))
+    folder = write_dataset(tmp_path, quake_catalog=rows)
+    fitted = rows_of(learning.triggering_model_fit(spark, folder))
     assert len(fitted) == len(rows) and all(0 < row[2] <= 1 for row in fitted)
     chances = ([row[2] for row in fitted if row[0].startswith(kind)] for kind in "bt")
     assert area_under_curve(*chances) > 0.99
@@ -162,9 +166,10 @@ def test_each_kind_of_implausible_form_is_named(spark, tmp_path):
         "sender": [(2, "Arda", "2019", f"{4.3 + n / 100}") for n in range(40)],
     }
     reasons = [reason for reason, rows in forms.items() for _ in rows]
-    rows = [(n, at(n), *row) for n, row in enumerate(row for rows in forms.values() for row in rows)]
+    fields = [row for rows in forms.values() for row in rows]
+    rows = [(n, at(n), *row) for n, row in enumerate(fields)]
     folder = write_dataset(tmp_path, quake_catalog=catalog, quake_submissions=rows)
-    scored = learning.submission_plausibility_scores(spark, folder).orderBy("submission_id").collect()
+    scored = sorted(learning.submission_plausibility_scores(spark, folder).collect())
     assert [row.reason for row in scored] == reasons
     assert all(0 <= row.score <= 1 and (row.score > 0.8) == bool(row.reason) for row in scored)
 

@@ -5,7 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, instant, raw_row, rows_of, write_dataset
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    instant,
+    raw_row,
+    rows_of,
+    write_dataset,
+)
 from tremorlake.functions.instants import DAY_MILLIS, HOUR_MILLIS, WEEK_MILLIS
 from tremorlake.operators import neighbours
 from tremorlake.operators.earthquakes import located_earthquakes
@@ -84,7 +91,8 @@ def test_a_swarm_is_not_paired_with_itself(spark, tmp_path):
     rows = [raw_row(id=n, **event) for n, event in enumerate(events)]
     quakes = located_earthquakes(read_catalog(spark, write_dataset(tmp_path, quake_catalog=rows)))
     points = neighbours.as_points(quakes)
-    found = neighbours.find_neighbours(points, points, neighbours.Reach(50, -WEEK_MILLIS, WEEK_MILLIS))
+    reach = neighbours.Reach(50, -WEEK_MILLIS, WEEK_MILLIS)
+    found = neighbours.find_neighbours(points, points, reach)
     num_matches, num_pairs = found.matches.agg(F.count("*"), F.sum("size")).first()
     assert num_pairs == size * size
     assert num_matches < 10 * size

@@ -55,14 +55,15 @@ def test_percentiles_interpolate_like_numpy(spark):
         (key, len(group), *np.quantile(group, list(shares.values())).tolist())
         for key, group in sorted(groups.items())
     ]
-    assert_same_rows(rows_of(ordered.exact_percentiles(values, ["key"], "value", **shares)), expected)
+    percentiles = ordered.exact_percentiles(values, ["key"], "value", **shares)
+    assert_same_rows(rows_of(percentiles), expected)
 
 
 def test_spans_include_both_ends(spark):
     chance = random.Random(5)
     points = [(key, n, chance.randint(0, 40)) for n, key in enumerate(skewed_keys(chance, 300))]
     starts = [(key, chance.randint(0, 40)) for key in skewed_keys(chance, 300)]
-    spans = [(key, start, start + chance.randint(0, 3), chance.randint(0, 2)) for key, start in starts]
+    spans = [(key, at, at + chance.randint(0, 3), chance.randint(0, 2)) for key, at in starts]
     result = ordered.sum_over_spans(
         frame(spark, points, "key string, n int, at int"),
         frame(spark, spans, "key string, start int, end int, weight int"),

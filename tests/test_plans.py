@@ -1,26 +1,53 @@
-"""Every plan against its SQL, and on input without rows."""
+"""Every plan on the sample data, on odd rows and on no rows."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.odd_data import odd_tables
-from tests.support import assert_matches_sql, plan_text, write_dataset
+from tests.support import assert_matches_sql, plan_text, write_dataset, write_rows
 from tremorlake.plans import all_plans
 from tremorlake.plans.expected import names_with_sql
+from tremorlake.schemas import MESSAGES
+from tremorlake.sources.dataset import table_path
 
 PLANS = all_plans()
-SLOW_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
+UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
+CASES = [(name, "sample") for name in names_with_sql()]
+CASES += [(name, dataset) for dataset in ("odd", "empty") for name in PLANS]
+
+
+def check(spark, name: str, dataset: str, folder: str) -> None:
+    result = PLANS[name](spark, folder)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_text(result)]
+    if dataset == "empty":
+        assert len(result.collect()) == (22 if name == "catalog_column_profile" else 0)
+    elif name in names_with_sql():
+        num_rows = assert_matches_sql(result, name, folder)
+        assert num_rows > 0 or dataset == "odd"
+    else:
+        result.collect()
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables())
+def checks(request, spark, data_dir, tmp_path_factory):
+    """Runs the selected cases four at a time, since each mostly waits for small Spark jobs."""
+    folders = {
+        "sample": data_dir,
+        "odd": write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(check, spark, *case, folders[case[1]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+@pytest.mark.parametrize("name, dataset", CASES)
+def test_result(checks, name, dataset):
+    checks[name, dataset].result()
 
 
 def test_every_statement_belongs_to_a_documented_plan():
@@ -28,22 +55,18 @@ def test_every_statement_belongs_to_a_documented_plan():
     assert all(inspect.getdoc(plan) for plan in PLANS.values())
 
 
-@pytest.mark.parametrize("name", names_with_sql())
-def test_result_on_the_sample_data(spark, data_dir, name):
-    result = PLANS[name](spark, data_dir)
-    assert assert_matches_sql(result, name, data_dir) > 0
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan_text(result)]
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_result_on_odd_rows(spark, odd_dir, name):
-    result = PLANS[name](spark, odd_dir)
-    if name in names_with_sql():
-        assert_matches_sql(result, name, odd_dir)
-    else:
-        result.collect()
+def test_the_comparison_notices_a_wrong_value_and_a_missing_row(spark, data_dir):
+    result = PLANS["stats_rollup"](spark, data_dir)
+    for wrong in (result.withColumn("avg_mag", result.avg_mag + 1e-6), result.offset(1)):
+        with pytest.raises(AssertionError):
+            assert_matches_sql(wrong, "stats_rollup", data_dir)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_no_rows_in_gives_no_rows_out(spark, empty_dir, name):
-    assert len(PLANS[name](spark, empty_dir).collect()) == {"catalog_column_profile": 22}.get(name, 0)
+def test_a_table_may_be_a_folder_of_files(spark, tmp_path):
+    messages = odd_tables()["quake_messages"]
+    folder = table_path(str(tmp_path / "split"), "quake_messages")
+    for part in range(3):
+        write_rows(f"{folder}/{part}.parquet", messages[part::3], MESSAGES)
+    whole = write_dataset(tmp_path / "whole", quake_messages=messages)
+    result = PLANS["speed_view_stream"](spark, str(tmp_path / "split"))
+    assert_matches_sql(result, "speed_view_stream", whole)

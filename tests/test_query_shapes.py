@@ -15,6 +15,8 @@ from tremorlake.schemas import SERVING, SPEED
 from tremorlake.sources.dataset import read_catalog, read_table
 from tremorlake.sources.views import keyed_view, load_keyed_view
 
+ONE_KEY = [("A_1", "A", "1", 1, 4.0, 4.0, 0)]
+
 
 @pytest.fixture(autouse=True)
 def whole_plan_text(settings):
@@ -44,8 +46,9 @@ def test_a_message_is_parsed_once(spark, data_dir):
 
 
 def test_a_key_reaches_every_scan_of_the_merged_tables(spark, tmp_path):
-    stored = load_keyed_view(frame(spark, [("A_1", "A", "1", 1, 4.0, 4.0, 0)], SERVING), f"{tmp_path}/a")
-    speed, counters = keyed_view(spark, f"{tmp_path}/b"), frame(spark, [("A_1", "A", "1", 1, 0)], SPEED)
+    stored = load_keyed_view(frame(spark, ONE_KEY, SERVING), f"{tmp_path}/a")
+    speed = keyed_view(spark, f"{tmp_path}/b")
+    counters = frame(spark, [("A_1", "A", "1", 1, 0)], SPEED)
     speed.replace(counters)
     speed.commit(counters)
     plan = plan_text(point_lookup(merge_views(stored, speed.read()), "A", 1))
@@ -58,7 +61,8 @@ def test_a_key_reaches_the_scans_of_cell_dumps(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "plan", [catalog.strongest_events, catalog.top_regions_per_year, estimates.catalog_stratified_sample]
+    "plan",
+    [catalog.strongest_events, catalog.top_regions_per_year, estimates.catalog_stratified_sample],
 )
 def test_rankings_cut_each_group_before_the_shuffle(spark, data_dir, plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan_text(plan(spark, data_dir)))
@@ -76,7 +80,7 @@ def test_lookups_of_a_hot_key_are_spread_over_tasks(spark, settings):
     requests = spark.range(20_000, numPartitions=8).select(
         "id", region.alias("region"), F.lit("1").alias("year")
     )
-    merged = merge_views(frame(spark, [("A_1", "A", "1", 1, 4.0, 4.0, 0)], SERVING), frame(spark, [], SPEED))
+    merged = merge_views(frame(spark, ONE_KEY, SERVING), frame(spark, [], SPEED))
     answers = bulk_lookup(validate_requests(requests)[0], merged)
     assert len(answers.collect()) == 20_000
     assert "skew=true" in plan_text(answers)

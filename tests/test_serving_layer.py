@@ -47,7 +47,8 @@ def test_each_valid_request_gets_a_report(spark, stores, tmp_path):
     requests = frame(spark, [*REPORTS, *REPORTS, *incomplete], "region string, year string")
     reports = serve_reports(spark, requests, *stores, str(tmp_path))
     assert rows_of(reports.select(*STATS_COLUMNS)) == sorted([*REPORTS.values()] * 2)
-    assert rows_of(spark.read.parquet(str(tmp_path))) == [("", "2019", "region"), ("Arda", None, "year")]
+    rejects = spark.read.parquet(str(tmp_path))
+    assert rows_of(rejects) == [("", "2019", "region"), ("Arda", None, "year")]
 
 
 @pytest.mark.parametrize("request_", [("Arda", "2019"), ("arda", "2019")])
@@ -103,7 +104,7 @@ def test_only_the_newest_cell_counts_even_if_it_is_unreadable(spark, tmp_path):
     ]
     write_rows(tmp_path / "cells.parquet", cells, CELLS)
     assert rows_of(import_cells(spark.read.parquet(str(tmp_path)))) == [
-        ("a", "", "�", 1, None, None, None),
+        ("a", "", "\ufffd", 1, None, None, None),
         ("b", None, None, None, None, None, None),
     ]
 

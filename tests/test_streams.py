@@ -59,7 +59,7 @@ class Feed:
 
     def __init__(self, spark, folder: Path, *tables: str):
         self.spark, self.folder, self.out = spark, folder, str(folder / "out")
-        self.rows = {name: random.Random(name).sample(ROWS[name], len(ROWS[name])) for name in tables}
+        self.rows = {n: random.Random(n).sample(ROWS[n], len(ROWS[n])) for n in tables}
 
     def inbox(self, table: str) -> str:
         return str(self.folder / table)
@@ -101,7 +101,7 @@ def test_speed_layer(spark, tmp_path, whole):
 def test_forms_to_counters(spark, tmp_path, whole):
     feed = Feed(spark, tmp_path, "quake_submissions")
     topic = Topic.folder(str(tmp_path / "topic"))
-    producer, rejects, quarantine = (str(tmp_path / name) for name in ("producer", "rejects", "bad"))
+    producer, rejects, quarantine = (f"{tmp_path}/{name}" for name in ("sent", "rejects", "bad"))
 
     def start():
         submitted = feed.stream("quake_submissions")
@@ -117,10 +117,25 @@ def test_forms_to_counters(spark, tmp_path, whole):
 @pytest.mark.parametrize(
     "name, table, write, read",
     [
-        ("stream_hourly_activity", "quake_messages", activity.write_hourly_activity, activity.read_hourly_activity),
-        ("stream_surge_alerts", "quake_messages", activity.write_surge_alerts, activity.read_surge_alerts),
+        (
+            "stream_hourly_activity",
+            "quake_messages",
+            activity.write_hourly_activity,
+            activity.read_hourly_activity,
+        ),
+        (
+            "stream_surge_alerts",
+            "quake_messages",
+            activity.write_surge_alerts,
+            activity.read_surge_alerts,
+        ),
         ("stream_report_bursts", "quake_messages", activity.write_bursts, activity.read_bursts),
-        ("stream_double_submit_filter", "quake_submissions", forms.write_single_forms, forms.read_single_forms),
+        (
+            "stream_double_submit_filter",
+            "quake_submissions",
+            forms.write_single_forms,
+            forms.read_single_forms,
+        ),
     ],
 )
 def test_late_rows_correct_what_was_written(spark, tmp_path, whole, name, table, write, read):
@@ -140,7 +155,8 @@ def test_redelivering_everything_changes_no_statistic(spark, tmp_path, whole, se
 def test_counter_sketch(spark, tmp_path, whole):
     feed = Feed(spark, tmp_path, "quake_messages")
     feed.run(lambda: speed.write_counter_sketch(feed.stream("quake_messages"), feed.out, **NOW))
-    at_once = sketches.count_min(keyed_events(read_table(spark, whole, "quake_messages")), "region_year")
+    events = keyed_events(read_table(spark, whole, "quake_messages"))
+    at_once = sketches.count_min(events, "region_year")
     assert rows_of(speed.read_counter_sketch(spark, feed.out)) == rows_of(at_once)
 
 
@@ -160,7 +176,8 @@ def test_messages_against_the_batch_store(spark, tmp_path, whole, name, write, r
 
 def test_each_lookup_is_answered_once(spark, tmp_path, whole):
     feed, rejects = Feed(spark, tmp_path, "lookup_requests"), str(tmp_path / "rejects")
-    merged = load_merged_view(spark, table_path(whole, "stats_cells"), table_path(whole, "speed_cells"))
+    stores = [table_path(whole, name) for name in ("stats_cells", "speed_cells")]
+    merged = load_merged_view(spark, *stores)
     paths = (feed.out, rejects)
     feed.run(lambda: lookups.write_lookup_answers(feed.stream(*feed.rows), merged, *paths, **NOW))
     answers = spark.read.parquet(feed.out).select("request_id", "region_year", *MEASURES)
@@ -212,7 +229,8 @@ def test_each_file_is_loaded_once(spark, tmp_path, whole):
         await_all([ingest.start(stream_raw_csv(spark, inbox, max_files=2), **NOW)])
         forget_last_commits(tmp_path)
     assert_matches_sql(ingest.load_log(), "stream_catalog_file_ingest", whole)
-    sizes = "SELECT count(*) FILTER (is_counted), count(*) FILTER (NOT is_counted) FROM download_rows"
+    sizes = "SELECT count(*) FILTER (is_counted), count(*) FILTER (NOT is_counted) "
+    sizes += "FROM download_rows"
     stored = (ingest.events.read().count(), ingest.quarantine.read().count())
     assert [stored] == query_common(whole, sizes)
 
@@ -262,7 +280,8 @@ def test_a_table_is_never_continued_from_the_wrong_checkpoint(tmp_path, speed_la
 
 
 def test_the_speed_table_follows_a_running_stream(spark, tmp_path, speed_layer):
-    queries, table = speed_layer("a", trigger="200 milliseconds"), keyed_view(spark, str(tmp_path / "speed"))
+    queries = speed_layer("a", trigger="200 milliseconds")
+    table = keyed_view(spark, str(tmp_path / "speed"))
     try:
         write_rows(tmp_path / "next", [(0, 1, at(1), MESSAGE)], MESSAGES)
         (tmp_path / "next").rename(tmp_path / "topic" / "b")

@@ -36,7 +36,7 @@ OMORI_MIN_FOLLOWERS = 5
 # These affect speed in swarms only, never the result.
 _DECLUSTER_GRID = Grid(160, 180 * DAY_MILLIS)
 _LEADER_GRID, _LEADERS_PER_CELL = Grid(20, DAY_MILLIS), 32
-_LOOK_BACK_GROWTH = 64
+_LOOK_BACK_GROWTH, _MAX_SHORTER_LOOKS = 64, 3
 
 
 def follower_counts(quakes: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def _parents(points: DataFrame) -> DataFrame:
     num_shorter = math.ceil(math.log(max(whole_week.crowding, 1), _LOOK_BACK_GROWTH))
     latest = F.min("number")
     seeking, links = points, []
-    for shortening in range(num_shorter, -1, -1):
+    for shortening in range(min(num_shorter, _MAX_SHORTER_LOOKS), -1, -1):
         look_back = math.ceil(WEEK_MILLIS / _LOOK_BACK_GROWTH**shortening)
         reach = Reach(PARENT_KM, -look_back, -1, min_grade=F.col("mag"))
         cells = EventCells(points, reach.grid()) if shortening else whole_week

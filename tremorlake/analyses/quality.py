@@ -50,7 +50,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 
 def overcount(raw: DataFrame) -> DataFrame:
-    """Per region and year, the rows that the batch view counts against the earthquakes behind them."""
+    """Per region and year, the rows that the batch view counts and the earthquakes behind them."""
     key = ["region", "year"]
     rows = counted_events(raw).groupBy(*key).agg(F.count("*").alias("num_rows"))
     events = (
@@ -87,5 +87,6 @@ def review_lag(raw: DataFrame) -> DataFrame:
     counts = events.groupBy(*key).agg(
         F.count("*").alias("num_events"), F.count_if("is_reviewed").alias("num_reviewed")
     )
-    lags = exact_percentiles(events.where(lag >= 0), key, "lag", median_lag_days=0.5, max_lag_days=1.0)
+    shares = {"median_lag_days": 0.5, "max_lag_days": 1.0}
+    lags = exact_percentiles(events.where(lag >= 0), key, "lag", **shares)
     return counts.join(lags.drop("size"), key, "left")

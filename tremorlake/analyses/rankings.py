@@ -14,10 +14,8 @@ NEAR_TOWN_KM = 25
 def rollup(stats: DataFrame) -> DataFrame:
     """The four measures per region and year, per region, per year and overall, named in `level`."""
     levels = F.lit(["region_year", "region", "year", "total"])
-    return (
-        stats.cube("region", "year")
-        .agg(F.get(levels, F.grouping_id().cast("int")).alias("level"), *combined_measures())
-    )
+    level = F.get(levels, F.grouping_id().cast("int")).alias("level")
+    return stats.cube("region", "year").agg(level, *combined_measures())
 
 
 def yearly_counts(stats: DataFrame, first_year: int, last_year: int) -> DataFrame:

@@ -29,10 +29,12 @@ def requested_keys(requests: DataFrame) -> DataFrame:
     return valid.groupBy("region_year").agg(F.count("*").alias("num_requests"))
 
 
-def daily_outcomes(requests: DataFrame, stats_cells: DataFrame, speed_cells: DataFrame) -> DataFrame:
+def daily_outcomes(
+    requests: DataFrame, stats_cells: DataFrame, speed_cells: DataFrame
+) -> DataFrame:
     """Per UTC day, how many lookups were rejected, missed, or were served by which stores."""
     in_batch, in_speed = F.bool_or("is_batch"), F.bool_or(~F.col("is_batch"))
-    held_by = F.when(in_batch & in_speed, "both").when(in_batch, "batch_only").otherwise("speed_only")
+    held_by = F.when(~in_speed, "batch_only").when(~in_batch, "speed_only").otherwise("both")
     stored = (
         stats_cells.select("row_key", F.lit(True).alias("is_batch"))
         .unionByName(speed_cells.select("row_key", F.lit(False).alias("is_batch")))

@@ -27,7 +27,7 @@ def batch_pipeline(
     serving_path: str,
     view_path: str | None = None,
 ) -> DataFrame:
-    """Read a folder of CSV downloads, replace the batch view and upsert it into the serving table."""
+    """Replace the batch view from a folder of downloads, and upsert it into the serving table."""
     stats = catalog_stats(read_raw_csv(spark, raw_path))
     return publish_serving(save_batch_view(stats, view_table, view_path), serving_path)
 

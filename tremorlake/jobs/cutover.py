@@ -21,7 +21,7 @@ def _both_views(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def cut_over(raw: DataFrame, messages: DataFrame, cutoff: datetime, path: str) -> None:
-    """Write a batch view of the catalog and the messages before `cutoff`, and a speed view of the rest.
+    """Write the catalog and the messages before `cutoff` as batch view, the rest as speed view.
 
     Both views are one commit, so no reader sees a message in both or in neither.
     """

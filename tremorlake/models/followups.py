@@ -41,7 +41,7 @@ def followup_probabilities(quakes: DataFrame, first_test_year: int = 2023) -> Da
         "last_day": log_count(day_before, "size"),
         "last_month": log_count(before, "size"),
         "strong_last_month": log_count(before, "num_strong"),
-        "mag_last_day": F.max(F.when(day_before, F.greatest(F.col("mag") - 4, F.lit(0))).otherwise(0)),
+        "mag_last_day": F.greatest(F.max(F.when(day_before, F.col("mag"))), F.lit(4.0)),
     }
     # Every strong event is its own neighbour, so none is lost here.
     rows = materialize(

@@ -15,8 +15,8 @@ def _forecast(history: Column, decay: Column) -> Column:
     """The typical count at the exponentially weighted rate of `history`.
 
     The median of a Poisson count, about its rate plus a third rounded down, has the least absolute
-    error; for a region that is quiet in most years it is 0. One that has been silent for two years
-    despite a rate of several events a year has been renamed, and gets 0 too.
+    error; for a region that is quiet in most years it is 0. So it is for one that has been silent
+    for two years, whatever its earlier rate: that name has gone out of use.
     """
     zero = F.lit(0.0)
     total = F.aggregate(history, zero, lambda so_far, count: so_far * decay + count)
@@ -42,8 +42,9 @@ def forecast_counts(stats: DataFrame, first_year: int = 2015, target_year: int =
     best_decay = (
         regions.withColumn("decay", F.explode(F.lit(DECAYS)))
         .withColumn("years_used", F.explode(F.lit(list(range(1, known))[-BACKTEST_YEARS:])))
+        .withColumn("forecast", _forecast(F.slice(counts, 1, cut), F.col("decay")))
         .groupBy("decay")
-        .agg(F.sum(F.abs(_forecast(F.slice(counts, 1, cut), F.col("decay")) - counts[cut])).alias("error"))
+        .agg(F.sum(F.abs(F.col("forecast") - counts[cut])).alias("error"))
         .agg(F.min(F.struct("error", "decay"))["decay"])
     )
     return regions.select(

@@ -45,7 +45,8 @@ def plausibility_scores(submitted: DataFrame, events: DataFrame) -> DataFrame:
 
     values = [F.col(f"{check}_plausibility") for check in CHECKS]
     score = 1 - F.aggregate(F.array(*values), F.lit(1.0), lambda product, value: product * value)
-    worst = F.least(*[F.struct(v.alias("value"), F.lit(c).alias("check")) for v, c in zip(values, CHECKS)])
+    named = zip(values, map(F.lit, CHECKS))
+    worst = F.least(*[F.struct(value.alias("value"), name.alias("check")) for value, name in named])
     return checked.select(
         "submission_id",
         row_key(),
@@ -75,7 +76,7 @@ def _check_magnitudes(forms: DataFrame, counts: DataFrame) -> DataFrame:
         total = F.aggregate(
             bins,
             F.lit(0.0),
-            lambda so_far, entry: so_far + F.when(condition(entry["bin"]), entry["count"]).otherwise(0),
+            lambda so_far, entry: so_far + entry["count"] * condition(entry["bin"]).cast("int"),
         )
         return F.coalesce(total, F.lit(0.0))
 

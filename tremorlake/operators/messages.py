@@ -59,8 +59,9 @@ def keyed_events(messages: DataFrame) -> DataFrame:
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """Key, time and magnitude of each record of a captured topic, however often it was delivered."""
-    return keyed_events(messages).select(*RECORD_KEY, "region_year", "sent_at", "magnitude").distinct()
+    """Key, time and magnitude of each record of a captured topic, however often it came."""
+    records = keyed_events(messages).select(*RECORD_KEY, "region_year", "sent_at", "magnitude")
+    return records.distinct()
 
 
 def running_counters(events: DataFrame, threshold: float = STRONG_MAGNITUDE) -> DataFrame:

@@ -68,7 +68,7 @@ def last_before(column: str) -> Running:
 
 def following(column: str) -> Running:
     """The value in the group's next row, for a column without nulls."""
-    return Running(column, summarize=F.min_by, over=lambda value, window: F.lead(value).over(window))
+    return Running(column, F.min_by, over=lambda value, window: F.lead(value).over(window))
 
 
 def with_running(
@@ -121,13 +121,17 @@ def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumn("number", F.monotonically_increasing_id()))
 
 
-def exact_percentiles(values: DataFrame, keys: list[str], column: str, **shares: float) -> DataFrame:
+def exact_percentiles(
+    values: DataFrame, keys: list[str], column: str, **shares: float
+) -> DataFrame:
     """Per group, its `size` and the named percentiles, interpolated between neighbouring values.
 
     Spark's `percentile` holds all of a group's distinct values in one task; this does not.
     """
     counts = values.groupBy(*keys, column).agg(F.count("*").alias("copies"))
-    ranked = with_running(counts, keys, [column], rank=sum_before("copies"), size=group_sum("copies"))
+    ranked = with_running(
+        counts, keys, [column], rank=sum_before("copies"), size=group_sum("copies")
+    )
 
     def value_at(position: Column) -> Column:
         holds = (F.col("rank") <= position) & (position < F.col("rank") + F.col("copies"))

@@ -16,7 +16,8 @@ _HLL_BITS = 12
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 
-# The count-min table. With probability above 99.9% an estimate is at most 0.0005 N too high.
+# The count-min table. Whatever the keys, an estimate is more than 0.05% of all rows too high
+# with a probability below 0.03%.
 COUNTER_ROWS = 4
 COUNTER_COLUMNS = 16_384
 
@@ -75,13 +76,9 @@ def _word_no(key: Column, num_words: int) -> Column:
 def _bit_mask(key: Column) -> Column:
     """The key's bits within its word. Each six bits of a second hash choose one."""
     choices = F.xxhash64(F.lit("bits"), key)
-    bits = [
-        F.call_function(
-            "shiftleft", F.lit(1).cast("bigint"), F.shiftright(choices, 6 * n).bitwiseAND(63).cast("int")
-        )
-        for n in range(_BITS_PER_KEY)
-    ]
-    return reduce(Column.bitwiseOR, bits)
+    places = [F.shiftright(choices, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    one = F.lit(1).cast("bigint")
+    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
 
 
 def build_key_filter(rows: DataFrame, key: str) -> DataFrame:

@@ -22,6 +22,7 @@ def all_plans() -> dict[str, Plan]:
         module = importlib.import_module(f"{__name__}.{module_info.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_public = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            parameters = list(inspect.signature(function).parameters)
+            if is_public and parameters[:2] == ["spark", "data_dir"]:
                 plans[name] = function
     return dict(sorted(plans.items()))

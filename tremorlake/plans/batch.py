@@ -50,7 +50,8 @@ def batch_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the batch view: count, mean, maximum and strong count per region and year."""
     raw_table = unique_name("raw")
     read_catalog(spark, data_dir).createTempView(raw_table)
-    return refresh_batch_view(spark, raw_table, unique_name("stats"), scratch_folder(spark, "stats"))
+    view_path = scratch_folder(spark, "stats")
+    return refresh_batch_view(spark, raw_table, unique_name("stats"), view_path)
 
 
 def top_region_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def catalog_files_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch layer, from CSV downloads to the batch view and the serving table."""
     folder = scratch_folder(spark, "batch")
     downloads = land_downloads(spark, data_dir)
-    return batch_pipeline(spark, downloads, unique_name("stats"), f"{folder}/serving", f"{folder}/stats")
+    serving_path, view_path = f"{folder}/serving", f"{folder}/stats"
+    return batch_pipeline(spark, downloads, unique_name("stats"), serving_path, view_path)
 
 
 def batch_view_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

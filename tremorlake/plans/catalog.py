@@ -13,7 +13,8 @@ from tremorlake.sources.dataset import read_catalog, read_table
 
 def stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the four measures per region and year, per region, per year and overall."""
-    return rankings.rollup(catalog_stats(read_catalog(spark, data_dir))).select("level", *STATS_COLUMNS)
+    levels = rankings.rollup(catalog_stats(read_catalog(spark, data_dir)))
+    return levels.select("level", *STATS_COLUMNS)
 
 
 def region_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:

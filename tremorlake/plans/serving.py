@@ -57,7 +57,8 @@ def merged_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reports(spark: SparkSession, data_dir: str, speed_path: str) -> DataFrame:
     requests = read_table(spark, data_dir, "lookup_requests")
     serving_path = table_path(data_dir, "stats_cells")
-    reports = serve_reports(spark, requests, serving_path, speed_path, scratch_folder(spark, "rejects"))
+    rejects_path = scratch_folder(spark, "rejects")
+    reports = serve_reports(spark, requests, serving_path, speed_path, rejects_path)
     return reports.select("request_id", *STATS_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from tremorlake.operators.cells import export_speed_cells
 from tremorlake.operators.forms import validate_submissions
 from tremorlake.operators.messages import decode_events, running_counters
 from tremorlake.schemas import COUNTERS, RECORD_KEY
-from tremorlake.sources.dataset import read_table, stream_table, table_glob
+from tremorlake.sources.dataset import read_catalog, read_table, stream_table, table_glob
 from tremorlake.sources.scratch import scratch_folder
 from tremorlake.sources.topic import Topic, read_messages
 from tremorlake.sources.views import keyed_view
@@ -54,7 +54,8 @@ def message_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every undecodable message with its payload and a reason while the stream carries on."""
     path = scratch_folder(spark, "quarantine")
-    await_all([write_quarantine(stream_table(spark, data_dir, "quake_messages"), path, AVAILABLE_NOW)])
+    messages = stream_table(spark, data_dir, "quake_messages")
+    await_all([write_quarantine(messages, path, AVAILABLE_NOW)])
     return spark.read.parquet(path).select(*RECORD_KEY, "value", "reason")
 
 
@@ -64,7 +65,9 @@ def speed_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_topic(spark, topic, scratch_folder(spark, "speed"))
 
 
-def speed_view_restart(spark: SparkSession, data_dir: str, stop_at: datetime = MID_MARCH) -> DataFrame:
+def speed_view_restart(
+    spark: SparkSession, data_dir: str, stop_at: datetime = MID_MARCH
+) -> DataFrame:
     """Stop the speed layer at a given time, restart it twice, and show the counters then and now.
 
     The first restart finds nothing new, and the second finds all later messages.
@@ -90,14 +93,17 @@ def forms_to_speed_view(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "speed")
     topic = Topic.folder(f"{folder}/topic")
     forms = stream_table(spark, data_dir, "quake_submissions")
-    await_all(publish_form_stream(forms, topic, f"{folder}/producer", f"{folder}/rejects", AVAILABLE_NOW))
+    checkpoint, rejects_path = f"{folder}/producer", f"{folder}/rejects"
+    await_all(publish_form_stream(forms, topic, checkpoint, rejects_path, AVAILABLE_NOW))
     return _count_topic(spark, topic, folder)
 
 
-def speed_view_cutover(spark: SparkSession, data_dir: str, cutoff: datetime = MID_MARCH) -> DataFrame:
-    """Absorb the messages before a cutoff into the batch view and trim the speed view to the rest."""
+def speed_view_cutover(
+    spark: SparkSession, data_dir: str, cutoff: datetime = MID_MARCH
+) -> DataFrame:
+    """Absorb the messages before a cutoff into the batch view, and trim the speed view."""
     path = scratch_folder(spark, "views")
-    raw, messages = (read_table(spark, data_dir, name) for name in ("quake_catalog", "quake_messages"))
+    raw, messages = read_catalog(spark, data_dir), read_table(spark, data_dir, "quake_messages")
     cut_over(raw, messages, cutoff, path)
     return cutover_sides(*read_views(spark, path))
 

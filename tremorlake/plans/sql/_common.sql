@@ -146,7 +146,7 @@ newest_cells AS (
         UNION ALL
         SELECT 'speed', * FROM speed_cells
     )
-    QUALIFY row_number() OVER (PARTITION BY store, row_key, column_name ORDER BY written_at DESC) = 1
+    QUALIFY written_at = max(written_at) OVER (PARTITION BY store, row_key, column_name)
 ),
 stores AS (
     SELECT store, row_key AS region_year,

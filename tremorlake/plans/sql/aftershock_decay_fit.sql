@@ -10,7 +10,8 @@ WITH RECURSIVE search AS (
     SELECT id, num_followers, mean_log, if(rises, p, low), if(rises, high, p), step + 1
     FROM (
         SELECT *, (low + high) / 2 AS p, 1 - p AS q,
-            (30.05 ^ q * ln(30.05) - 0.05 ^ q * ln(0.05)) / (30.05 ^ q - 0.05 ^ q) - 1 / q > mean_log
+            (30.05 ^ q * ln(30.05) - 0.05 ^ q * ln(0.05)) / (30.05 ^ q - 0.05 ^ q) - 1 / q
+                > mean_log
                 AS rises
         FROM search
         WHERE step < 45

@@ -8,6 +8,7 @@ SELECT region_year,
 FROM (
     SELECT region_year, mag_number AS mag, true AS is_batch FROM counted
     UNION ALL
-    SELECT region_year, magnitude, epoch_us(sent_at) < epoch_us(TIMESTAMP '2025-03-15') FROM messages
+    SELECT region_year, magnitude, epoch_us(sent_at) < epoch_us(TIMESTAMP '2025-03-15')
+    FROM messages
 )
 GROUP BY region_year

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT *,
-        epoch_us(sent_at) - epoch_us(lag(sent_at) OVER (PARTITION BY region ORDER BY sent_at)) AS gap
+        epoch_us(sent_at) - epoch_us(lag(sent_at) OVER (PARTITION BY region ORDER BY sent_at))
+            AS gap
     FROM messages
 ), bursts AS (
     SELECT *, count(*) FILTER (gap > 300000000) OVER (PARTITION BY region ORDER BY sent_at) AS burst

@@ -2,7 +2,8 @@ WITH runs AS (
     SELECT partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
         count(*) - count(DISTINCT msg_offset) AS num_redelivered
     FROM (
-        SELECT *, msg_offset - dense_rank() OVER (PARTITION BY partition_id ORDER BY msg_offset) AS run
+        SELECT *,
+            msg_offset - dense_rank() OVER (PARTITION BY partition_id ORDER BY msg_offset) AS run
         FROM quake_messages
     )
     GROUP BY partition_id, run

@@ -32,14 +32,15 @@ def stream_deduplicated_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages per region and hour of sending; late ones correct the hours written."""
     path = scratch_folder(spark, "hours")
-    await_all([activity.write_hourly_activity(_messages(spark, data_dir), path, trigger=AVAILABLE_NOW)])
+    await_all([activity.write_hourly_activity(_messages(spark, data_dir), path, AVAILABLE_NOW)])
     return activity.read_hourly_activity(spark, path)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the ten-minute windows in which a region gets 20 messages or more."""
     path = scratch_folder(spark, "surges")
-    await_all([activity.write_surge_alerts(_messages(spark, data_dir), path, trigger=AVAILABLE_NOW)])
+    messages = _messages(spark, data_dir)
+    await_all([activity.write_surge_alerts(messages, path, trigger=AVAILABLE_NOW)])
     return activity.read_surge_alerts(spark, path)
 
 
@@ -77,7 +78,8 @@ def stream_double_submit_filter(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of lookups from the batch and speed stores."""
     folder = scratch_folder(spark, "lookups")
-    merged = load_merged_view(spark, table_path(data_dir, "stats_cells"), table_path(data_dir, "speed_cells"))
+    stores = [table_path(data_dir, name) for name in ("stats_cells", "speed_cells")]
+    merged = load_merged_view(spark, *stores)
     requests = stream_table(spark, data_dir, "lookup_requests")
     await_all(
         lookups.write_lookup_answers(
@@ -90,7 +92,8 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lookups that may have missed a message sent in the ten seconds before them."""
     path = scratch_folder(spark, "stale")
-    requests, messages = stream_table(spark, data_dir, "lookup_requests"), _messages(spark, data_dir)
+    requests = stream_table(spark, data_dir, "lookup_requests")
+    messages = _messages(spark, data_dir)
     await_all([lookups.write_stale_lookups(requests, messages, path, trigger=AVAILABLE_NOW)])
     return lookups.read_stale_lookups(spark, path)
 

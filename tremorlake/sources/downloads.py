@@ -131,7 +131,8 @@ def extract_catalog(
     )
     dialect = {"header": True, "escape": '"', "lineSep": "\n"}
     (
-        selected.select(F.col("event_time").alias(HEADER_TIME), *RAW_COLUMNS[1:], year.alias("year"))
+        selected.select(*RAW_COLUMNS, year.alias("year"))
+        .withColumnRenamed("event_time", HEADER_TIME)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy("year")
