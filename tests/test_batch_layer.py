@@ -1,6 +1,7 @@
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, raw_row, rows_of
 from tremorlake.jobs.batch import (
@@ -88,6 +89,18 @@ def test_the_view_is_replaced_but_the_serving_table_is_upserted(spark, tmp_path)
         publish_serving(view, serving, mode="append")
 
 
+def test_a_failed_refresh_leaves_the_view_and_no_refresh_removes_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    table = unique_name("stats")
+    first = save_batch_view(counts(spark, A=1), table, str(tmp_path)).inputFiles()
+    failing = counts(spark, B=1).withColumn("max_mag", F.raise_error("lost").cast("double"))
+    with pytest.raises(Exception, match="lost"):
+        save_batch_view(failing, table, str(tmp_path))
+    assert spark.table(table).first().region == "A"
+    assert save_batch_view(counts(spark, C=1), table, str(tmp_path)).first().region == "C"
+    assert (tmp_path / "notes.txt").exists() and spark.read.orc(first).count() == 1
+
+
 def test_the_batch_layer_gives_the_same_table_twice(spark, tmp_path):
     download(tmp_path / "raw" / "a.csv", ALL_ROWS)
     paths = [str(tmp_path / name) for name in ("raw", "serving", "view")]
@@ -99,14 +112,15 @@ def test_the_batch_layer_gives_the_same_table_twice(spark, tmp_path):
 
 def test_reloading_a_year_leaves_the_others(spark, tmp_path):
     table = unique_name("stats")
-    save_batch_view(frame(spark, STATS_ROWS, STATS), table, str(tmp_path / "view"))
+    save_batch_view(frame(spark, STATS_ROWS, STATS), table, str(tmp_path / "the view"))
     download(tmp_path / "raw" / "a.csv", [raw_row(place="New"), raw_row(event_time="2021")])
     others = [row for row in STATS_ROWS if row[1] != "2019"]
     for _ in range(2):
         view = reload_year(spark, str(tmp_path / "raw"), table, "2019")
         assert rows_of(view) == sorted(others + [("New", "2019", 1, 4.5, 4.5, 0)])
+    reload_year(spark, str(tmp_path / "raw"), table, "2021")
     emptied = reload_year(spark, str(tmp_path / "raw"), table, "2020")
-    assert [row[1] for row in rows_of(emptied)] == ["0999", "2019"]
+    assert [row[1] for row in rows_of(emptied)] == ["0999", "2021", "2019"]
     with pytest.raises(ValueError, match="four-digit"):
         replace_batch_year(emptied, table, "2019') --")
 

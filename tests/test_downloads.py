@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, raw_row, rows_of
 from tremorlake.schemas import LINES, RAW
@@ -106,10 +107,21 @@ def test_extract_keeps_text_and_replaces_its_slices(spark, tmp_path):
 
     expected = [(row[0][:4], *row) for row in kept + [raw_row(net=None)]]
     assert in_order(rows_of(result)) == in_order(expected)
-    assert {folder.name for folder in Path(path).glob("year=*")} == {
-        "year=2015",
-        "year=2019",
-        "year=2024",
-    }
-    for file in Path(path).glob("*/*.csv"):
-        assert file.read_text().startswith(HEADER_LINE + "\n")
+    latest = Path(path) / "run-000002"
+    years = {folder.name.removeprefix("year=") for folder in latest.glob("year=*")}
+    assert years == {"2015", "2019", "2024"}
+    assert all(f.read_text().startswith(HEADER_LINE + "\n") for f in latest.glob("*/*.csv"))
+
+
+def test_readers_see_the_last_finished_extract_and_nothing_is_removed(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours\nand not a row")
+    for year in ("2016", "2017"):
+        extract_catalog(frame(spark, [raw_row(event_time=year)], RAW), str(tmp_path))
+    failing = frame(spark, [raw_row()], RAW).withColumn("net", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        extract_catalog(failing, str(tmp_path))
+
+    table = register_raw_table(spark, unique_name("raw"), str(tmp_path))
+    assert rows_of(read_raw_csv(spark, str(tmp_path))) == rows_of(table)
+    assert rows_of(table) == [raw_row(event_time="2017")]
+    assert (tmp_path / "notes.txt").exists() and list(tmp_path.glob("run-000001/year=2016/*.csv"))

@@ -22,6 +22,13 @@ def test_upserts_replace_rows_and_old_versions_stay_readable(spark, tmp_path):
     assert rows_of(table.changes(1)) == [("b", 2), ("c", 2)]
 
 
+def test_versions_are_ordered_as_numbers(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for version in (1, 9, 10):
+        table.commit(pairs(spark, a=version), version)
+    assert (rows_of(table.read()), rows_of(table.changes(1))) == ([("a", 10)], [("a", 1)])
+
+
 def test_a_version_is_written_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.commit(pairs(spark, a=1), version=1)
@@ -50,7 +57,7 @@ def test_compaction_keeps_the_content_and_removes_only_own_folders(spark, tmp_pa
         table.commit(pairs(spark, last=step, **{f"k{step}": step}))
     assert dict(rows_of(table.read())) == {"old": 0, "last": 6} | {f"k{n}": n for n in range(1, 7)}
     assert dict(rows_of(table.read(before=6)))["last"] == 5
-    folders = {f"{path.parent.name}{path.name[-1]}" for path in tmp_path.glob("*/version=*")}
+    folders = {path.parent.name + path.name[len("step=")] for path in tmp_path.glob("*/step=*")}
     assert folders == {"base0", "base4", "delta5", "delta6", "base6"}
 
 

@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(extract)
     options.add_argument("downloads", help="a folder of CSV files")
-    options.add_argument("output", help="the folder to replace")
+    options.add_argument("output", help="the folder in which a new run is written")
     options.add_argument("--first-year", type=int, default=2015)
     options.add_argument("--last-year", type=int, default=2024)
     options.add_argument("--min-mag", type=float, default=3.0)

@@ -39,8 +39,8 @@ def reload_year(spark: SparkSession, raw_path: str, view_table: str, year: str)
 
 
 def quarantine_dropped_rows(raw: DataFrame, path: str) -> DataFrame:
-    """Replace `path` by the rows that the batch view drops, and count the rows of each outcome."""
-    dropped_rows(raw).write.mode("overwrite").parquet(path)
+    """Write the rows that the batch view drops to the new folder `path`; count all outcomes."""
+    dropped_rows(raw).write.parquet(path)
     outcomes = raw.groupBy(row_outcome()).agg(F.count("*").alias("num_rows"))
     return outcomes.withColumn("share", F.col("num_rows") / raw.agg(F.count("*")).scalar())
 

@@ -10,29 +10,33 @@ from pyspark.sql import functions as F
 
 from tremorlake.sources.scratch import materialize, materialize_counted
 
+_JUMPS_PER_PASS = 3
+
+
+def _jump(walking: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Move each node on to where the node that it points to has got."""
+    onward = ahead.toDF("root", "next_root", "next_steps", "next_arrived")
+    return walking.join(onward, "root", "left").select(
+        "node",
+        F.coalesce("next_root", "root").alias("root"),
+        (F.col("steps") + F.coalesce("next_steps", F.lit(0))).alias("steps"),
+        F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
+    )
+
 
 def follow_to_root(links: DataFrame) -> DataFrame:
     """Follow `links` (one `parent` per `node`) to their end: `node`, `root` and `steps`.
 
     A root is a node without a parent. Nodes that are on a loop or lead into one are left out.
-    Each pass doubles the distance that the unfinished nodes have covered.
+    Each pass quadruples the distance that the unfinished nodes have covered.
     """
     walking = links.select(
         "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("steps")
     ).withColumn("arrived", F.lit(False))
     arrived: list[DataFrame] = []
     while True:
-        ahead = reduce(DataFrame.unionByName, [walking, *arrived]).toDF(
-            "root", "next_root", "next_steps", "next_arrived"
-        )
-        walked = materialize(
-            walking.join(ahead, "root", "left").select(
-                "node",
-                F.coalesce("next_root", "root").alias("root"),
-                (F.col("steps") + F.coalesce("next_steps", F.lit(0))).alias("steps"),
-                F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
-            )
-        )
+        ahead = reduce(DataFrame.unionByName, [walking, *arrived])
+        walked = materialize(reduce(_jump, [ahead] * _JUMPS_PER_PASS, walking))
         arrived.append(walked.where(F.col("arrived")))
         walking = walked.where(~F.col("arrived"))
         # Done if all arrived, or if none did: chain lengths have no gaps, so only loops are left.

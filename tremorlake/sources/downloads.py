@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tremorlake.functions.fields import derive_magnitude, derive_year, is_year
 from tremorlake.operators.cleaning import cast_declared_types
 from tremorlake.schemas import HEADER_TIME, RAW, RAW_COLUMNS
+from tremorlake.sources.folders import drop_external_table, latest_run, marked_writer, next_run
 
 HEADER_LINE = ",".join([HEADER_TIME, *RAW_COLUMNS[1:]])
 ROWS_PER_FILE = 250_000
@@ -28,12 +29,12 @@ def _read_options(escape: str = '"') -> dict[str, str]:
 def read_raw_csv(
     spark: SparkSession, path: str, typed: bool = False, escape: str = '"'
 ) -> DataFrame:
-    """Read a folder of downloads, skipping one header line per file.
+    """Read a folder of downloads, or the last extract in it, skipping one header line per file.
 
     All columns are text unless `typed` is set. Quotes inside a field are doubled; pass a
     backslash as `escape` for feeds that escape them that way.
     """
-    raw = spark.read.schema(RAW).options(**_read_options(escape)).csv(path)
+    raw = spark.read.schema(RAW).options(**_read_options(escape)).csv(latest_run(spark, path))
     return cast_declared_types(raw) if typed else raw
 
 
@@ -48,11 +49,9 @@ def stream_raw_csv(spark: SparkSession, path: str, max_files: int | None = None)
 
 def register_raw_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Expose a folder of downloads as an external table. Dropping the table leaves the files."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.catalog.createTable(name, path, "csv", StructType.fromDDL(RAW), **_read_options())
+    drop_external_table(spark, name)
+    folder = latest_run(spark, path)
+    spark.catalog.createTable(name, folder, "csv", StructType.fromDDL(RAW), **_read_options())
     return spark.table(name)
 
 
@@ -119,10 +118,13 @@ def land_lines(lines: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE)
 def extract_catalog(
     raw: DataFrame, path: str, first_year: int = 2015, last_year: int = 2024, min_mag: float = 3.0
 ) -> DataFrame:
-    """Replace `path` by one folder of CSV files per year, and return the rows read back.
+    """Land one folder of CSV files per year below `path`, and return the rows read back.
 
-    Whole years are selected, and all text is kept as it is. Nothing is shuffled.
+    Whole years are selected, and all text is kept as it is. Nothing is shuffled. Each call writes
+    a new run, which takes the place of the earlier ones for `read_raw_csv` once it is complete.
     """
+    spark = raw.sparkSession
+    folder = next_run(spark, path)
     year = derive_year(F.col("event_time"))
     selected = raw.where(
         year.between(f"{first_year:04d}", f"{last_year:04d}")
@@ -130,13 +132,12 @@ def extract_catalog(
         & (derive_magnitude(F.col("mag")) >= min_mag)
     )
     dialect = {"header": True, "escape": '"', "lineSep": "\n"}
+    rows = selected.select(*RAW_COLUMNS, year.alias("year"))
     (
-        selected.select(*RAW_COLUMNS, year.alias("year"))
-        .withColumnRenamed("event_time", HEADER_TIME)
-        .write.mode("overwrite")
+        marked_writer(rows.withColumnRenamed("event_time", HEADER_TIME))
         .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy("year")
-        .csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
+        .csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **dialect)
     )
-    slices = raw.sparkSession.read.csv(path, f"{RAW}, year string", multiLine=True, **dialect)
+    slices = spark.read.csv(folder, f"{RAW}, year string", multiLine=True, **dialect)
     return slices.select("year", *RAW_COLUMNS)

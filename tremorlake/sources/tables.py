@@ -5,28 +5,24 @@ Every step is an ordinary ORC write into a new numbered folder, and it counts on
 and a step whose number is already taken is skipped. Each table has one writer at a time.
 """
 
+import re
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorlake.sources.folders import SUCCESS, locate, marked_writer, matching
+
+_MARKER = re.compile(rf"/(base|delta)/step=(\d+)-(\w+)/{SUCCESS}$")
+
 
 class Commit(NamedTuple):
     """One finished step. A base holds the whole table, a delta only the rows of its step."""
 
     version: int
     is_base: bool
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`, on any file system that Spark can reach."""
-    location, file_system = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+    attempt: str
 
 
 class AppendTable:
@@ -50,25 +46,22 @@ class AppendTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that step `version` committed."""
-        return self._scan([Commit(version, False)]).drop("version")
+        return self._scan(self._commits(version)[:1]).drop("step")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the steps before a given one."""
-        return self._scan(self._visible(before)).drop("version")
+        return self._scan(self._visible(before)).drop("step")
 
     def _kind_folder(self, is_base: bool) -> str:
         return f"{self.path}/{'base' if is_base else 'delta'}"
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self._kind_folder(commit.is_base)}/version={commit.version}"
+        return f"{self._kind_folder(commit.is_base)}/step={commit.version}-{commit.attempt}"
 
-    def _commits(self) -> list[Commit]:
-        pattern, file_system = _locate(self.spark, f"{self.path}/{{base,delta}}/version=*/_SUCCESS")
-        commits = []
-        for marker in file_system.globStatus(pattern) or []:
-            kind, folder, _ = marker.getPath().toString().split("/")[-3:]
-            commits.append(Commit(int(folder.removeprefix("version=")), kind == "base"))
-        return sorted(commits)
+    def _commits(self, version: int | str = "*") -> list[Commit]:
+        markers = matching(self.spark, f"{self.path}/{{base,delta}}/step={version}-*/{SUCCESS}")
+        parts = (_MARKER.search(marker).groups() for marker in markers)
+        return sorted(Commit(int(n), kind == "base", attempt) for kind, n, attempt in parts)
 
     def _visible(self, before: int | None) -> list[Commit]:
         """The newest base, if there is one, and the deltas after it."""
@@ -78,6 +71,7 @@ class AppendTable:
         return commits[max((i for i, c in enumerate(commits) if c.is_base), default=0) :]
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
+        """The rows of some commits of one kind, with the name of their folder in `step`."""
         reader = self.spark.read.option("basePath", self._kind_folder(commits[0].is_base))
         return reader.orc([self._folder(commit) for commit in commits])
 
@@ -86,11 +80,12 @@ class AppendTable:
         if version is None:
             version = 0 if latest is None else latest + 1
         if latest is None or version > latest:
-            self._write(rows, Commit(version, is_base))
+            self._write(rows, version, is_base)
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").orc(self._folder(commit))
+    def _write(self, rows: DataFrame, version: int, is_base: bool) -> Commit:
+        commit = Commit(version, is_base, uuid.uuid4().hex)
+        marked_writer(rows).orc(self._folder(commit))
+        return commit
 
 
 class KeyedTable(AppendTable):
@@ -111,7 +106,7 @@ class KeyedTable(AppendTable):
         super().commit(rows, version)
         visible = self._visible(None)
         if sum(not commit.is_base for commit in visible) > self.max_deltas:
-            self._write(self.read(), Commit(visible[-1].version, True))
+            self._write(self.read(), visible[-1].version, is_base=True)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -121,29 +116,31 @@ class KeyedTable(AppendTable):
         """The current row of every key, or the one that was current before a given step."""
         visible = self._visible(before)
         if len(visible) == 1:
-            return self._scan(visible).drop("version")
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+            return self._scan(visible).drop("step")
+        version = F.substring_index("step", "-", 1).cast("bigint")
+        newest_first = Window.partitionBy(*self.key).orderBy(version.desc())
         changed = (
             self._scan([commit for commit in visible if not commit.is_base])
             .withColumn("age", F.row_number().over(newest_first))
             .where(F.col("age") == 1)
-            .drop("age", "version")
+            .drop("age", "step")
         )
         if not visible[0].is_base:
             return changed
-        return overlay(self._scan(visible[:1]).drop("version"), changed, self.key)
+        return overlay(self._scan(visible[:1]).drop("step"), changed, self.key)
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        super()._write(rows.sortWithinPartitions(*self.key), commit)
+    def _write(self, rows: DataFrame, version: int, is_base: bool) -> Commit:
+        commit = super()._write(rows.sortWithinPartitions(*self.key), version, is_base)
         self._written.append(commit)
-        if commit.is_base:
+        if is_base:
             self._remove_superseded()
+        return commit
 
     def _remove_superseded(self) -> None:
-        """Remove what this writer wrote before its previous base, which readers may still use."""
+        """Remove what this object wrote before its previous base, which readers may still use."""
         bases = [commit for commit in self._written if commit.is_base]
         while len(bases) > 1 and self._written[0] < bases[-2]:
-            location, file_system = _locate(self.spark, self._folder(self._written.pop(0)))
+            location, file_system = locate(self.spark, self._folder(self._written.pop(0)))
             file_system.delete(location, True)
 
 

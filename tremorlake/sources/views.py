@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorlake.operators.cells import import_cells
 from tremorlake.operators.lookups import merge_views
 from tremorlake.operators.statistics import with_row_key
-from tremorlake.schemas import COUNTERS, SERVING_COLUMNS, STATS_COLUMNS
+from tremorlake.schemas import COUNTERS, SERVING_COLUMNS, STATS, STATS_COLUMNS
+from tremorlake.sources.folders import drop_external_table, marked_writer, next_run
 from tremorlake.sources.tables import KeyedTable, overlay
 
 log = logging.getLogger(__name__)
@@ -19,12 +20,22 @@ log = logging.getLogger(__name__)
 def save_batch_view(stats: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Replace the named ORC table by `stats` and return its rows.
 
-    The table lies at `path`, or else in the warehouse. It has one partition per year.
+    The files go into a new folder below `path`, or else below the warehouse, with one partition
+    per year. The name moves over only once they are complete.
     """
-    by_year = stats.select(*STATS_COLUMNS).hint("rebalance", "year")
-    writer = by_year.write.mode("overwrite").format("orc").partitionBy("year")
-    writer.saveAsTable(table, **({"path": path} if path else {}))
-    return read_batch_view(stats.sparkSession, table)
+    spark = stats.sparkSession
+    folder = next_run(spark, path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}")
+    marked_writer(stats.select(*STATS_COLUMNS).hint("rebalance", "year")).orc(
+        folder, partitionBy="year"
+    )
+    drop_external_table(spark, table)
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:table) ({STATS}) USING orc PARTITIONED BY (year) "
+        "LOCATION :folder",
+        args={"table": table, "folder": folder},
+    )
+    spark.catalog.recoverPartitions(table)
+    return read_batch_view(spark, table)
 
 
 def read_batch_view(spark: SparkSession, table: str) -> DataFrame:
@@ -33,16 +44,24 @@ def read_batch_view(spark: SparkSession, table: str) -> DataFrame:
 
 
 def replace_batch_year(stats: DataFrame, table: str, year: str) -> DataFrame:
-    """Replace one year of a saved batch view by that year's rows in `stats`, even if by none."""
+    """Replace one year of a saved batch view by that year's rows in `stats`, even if by none.
+
+    The rows go into a new folder next to the table's, and the year's partition is moved there.
+    """
     if not re.fullmatch(r"[0-9]{4}", year):
         raise ValueError(f"not a four-digit year: {year!r}")
     spark = stats.sparkSession
-    spark.sql(
-        f"INSERT OVERWRITE TABLE IDENTIFIER(:table) PARTITION (year = '{year}') "
-        "SELECT * FROM {rows}",
-        args={"table": table},
-        rows=stats.select(*STATS_COLUMNS).where(stats["year"] == year).drop("year"),
-    )
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", args={"table": table})
+    location = next(row.data_type for row in details.collect() if row.col_name == "Location")
+    folder = next_run(spark, f"{location}-reloads")
+    stats.select(*STATS_COLUMNS).where(stats["year"] == year).drop("year").write.orc(folder)
+
+    partition = f"PARTITION (year = '{year}')"
+    for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+        spark.sql(
+            f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :folder",
+            args={"table": table, "folder": folder},
+        )
     return read_batch_view(spark, table)
 
 

@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tremorlake.sources.tables import AppendTable, path_exists
+from tremorlake.sources.folders import matching
+from tremorlake.sources.tables import AppendTable
 
 DEFAULT_TRIGGER = "10 seconds"
 # Instead of an interval: process what has arrived so far, then stop.
@@ -45,7 +46,7 @@ def for_each_batch(
     micro-batch that is replayed gets the same version, so tables that have it already skip it.
     """
     checkpoint = checkpoint or checkpoint_in(table.path)
-    if table.version() and not path_exists(table.spark, f"{checkpoint}/offsets"):
+    if table.version() and not matching(table.spark, f"{checkpoint}/offsets"):
         raise ValueError(f"{table.path} was written with another checkpoint than {checkpoint}")
 
     def apply_in_sequence(batch: DataFrame, batch_id: int) -> None:
