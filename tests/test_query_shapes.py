@@ -71,6 +71,7 @@ def test_rankings_cut_each_group_before_the_shuffle(spark, data_dir, plan):
 def test_lookups_of_a_hot_key_are_spread_over_tasks(spark, settings):
     settings(
         {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",

@@ -41,11 +41,11 @@ def daily_outcomes(
         .groupBy(F.col("row_key").alias("region_year"))
         .agg(held_by.alias("held_by"))
     )
-    keyed = requests.select(
+    keyed = requests.groupBy(
         utc_day(F.col("requested_at")).alias("day"),
         F.when(is_valid_request(), row_key()).alias("region_year"),
         "visitor_id",
-    )
+    ).count()
     outcome = F.when(F.col("region_year").isNull(), "rejected").otherwise(
         F.coalesce("held_by", F.lit("miss"))
     )
@@ -53,7 +53,7 @@ def daily_outcomes(
         lookup_join(keyed, stored, "region_year", "left")
         .groupBy("day", outcome.alias("outcome"))
         .agg(
-            F.count("*").alias("num_requests"),
+            F.sum("count").alias("num_requests"),
             F.count_distinct("region_year").alias("num_keys"),
             F.count_distinct("visitor_id").alias("num_visitors"),
         )

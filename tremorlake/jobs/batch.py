@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.cleaning import dropped_rows, row_outcome
-from tremorlake.operators.statistics import catalog_stats, combined_measures
+from tremorlake.operators.statistics import catalog_stats, fold_in
 from tremorlake.operators.versions import latest_versions, newer_versions, without_headers
 from tremorlake.schemas import RAW_COLUMNS, STATS_COLUMNS
 from tremorlake.sources.downloads import read_raw_csv, stream_raw_csv
 from tremorlake.sources.tables import KeyedTable
 from tremorlake.sources.views import publish_serving, replace_batch_year, save_batch_view
-from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all, for_each_batch
+from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all, commit_batches
 
 
 def refresh_batch_view(
@@ -62,26 +62,16 @@ class IncrementalView:
     def add_downloads(self, raw_path: str) -> None:
         """Fold in the files of `raw_path` that no earlier call has. It must be the same folder."""
         files = stream_raw_csv(self._table.spark, raw_path).select("event_time", "mag", "place")
-        await_all([for_each_batch(files, self._table, self._fold, AVAILABLE_NOW)])
+        await_all([commit_batches(files, self._table, AVAILABLE_NOW, prepare=self._fold)])
 
     def read(self) -> DataFrame:
         """The view, which equals a full recompute over the catalog and all downloads."""
         return self._table.read().select(*STATS_COLUMNS, "num_added")
 
-    def _fold(self, rows: DataFrame, version: int) -> None:
-        added = catalog_stats(rows).withColumns(
-            {"num_added": F.col("num_quakes"), "is_changed": F.lit(True)}
-        )
-        folded = (
-            added.unionByName(self._table.read(before=version), allowMissingColumns=True)
-            .groupBy("region", "year")
-            .agg(
-                *combined_measures(),
-                F.sum("num_added").alias("num_added"),
-                F.bool_or("is_changed").alias("is_changed"),
-            )
-        )
-        self._table.commit(folded.where(F.col("is_changed")).drop("is_changed"), version)
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        added = catalog_stats(rows).withColumn("num_added", F.col("num_quakes"))
+        num_added = F.sum("num_added").alias("num_added")
+        return fold_in(self._table.read(), added, self._table.key, num_added)
 
 
 class CurrentEvents:

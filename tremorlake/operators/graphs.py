@@ -72,6 +72,10 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         edges, remaining = _distinct_edges(_relabel(_relabel(edges, "a", roots), "b", roots))
 
     rows = rows.withColumn("component", F.col(node))
-    for roots in passes:
-        rows = _relabel(rows, "component", roots)
-    return rows
+    if not passes:
+        return rows
+    # The passes are joined with each other first, so that the rows are joined only once.
+    labels = passes.pop()
+    for roots in reversed(passes):
+        labels = materialize(_relabel(roots, "root", labels).unionByName(labels))
+    return _relabel(rows, "component", labels)

@@ -45,6 +45,18 @@ def combined_measures() -> list[Column]:
     ]
 
 
+def fold_in(stored: DataFrame, added: DataFrame, key: list[str], *others: Column) -> DataFrame:
+    """The measures of the keys in `added`, combined with those `stored`, and any `others`."""
+    return (
+        added.withColumn("is_added", F.lit(True))
+        .unionByName(stored.withColumn("is_added", F.lit(False)))
+        .groupBy(*key)
+        .agg(*combined_measures(), *others, F.bool_or("is_added").alias("is_added"))
+        .where(F.col("is_added"))
+        .drop("is_added")
+    )
+
+
 def region_year_stats(
     events: DataFrame, threshold: float = STRONG_MAGNITUDE, exact_avg: bool = False
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from tremorlake.schemas import RECORD_KEY
 from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import AppendTable, KeyedTable, overlay
 from tremorlake.sources.views import keyed_view
-from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches, for_each_batch
+from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches
 
 
 def write_record_alerts(
@@ -29,13 +29,11 @@ def write_record_alerts(
         .select(*RECORD_KEY, "region_year", "magnitude", "stored_max")
     )
 
-    def append_new(batch: DataFrame, version: int) -> None:
-        new = batch.distinct()
-        if alerts.exists():
-            new = new.join(alerts.read(), RECORD_KEY, "left_anti")
-        alerts.commit(new, version)
+    def not_yet_raised(batch: DataFrame) -> DataFrame:
+        records = batch.distinct()
+        return records.join(alerts.read(), RECORD_KEY, "left_anti") if alerts.exists() else records
 
-    return for_each_batch(beating, alerts, append_new, trigger)
+    return commit_batches(beating, alerts, trigger, prepare=not_yet_raised)
 
 
 def read_record_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -62,12 +62,14 @@ def commit_batches(
     stream: DataFrame,
     table: AppendTable,
     trigger: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
     after: Callable[[int], None] | None = None,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Commit each micro-batch to `table`, then call `after` with its version.
+    """Commit each micro-batch to `table`, or what `prepare` makes of it, exactly once.
 
-    A failed write stops the stream, and the restart repeats that micro-batch.
+    `after` is then called with its version, also when a micro-batch is replayed. A failed write
+    stops the stream, and the restart repeats that micro-batch.
     """
 
     def commit(batch: DataFrame, version: int) -> None:
@@ -75,7 +77,7 @@ def commit_batches(
             # Spark saves the stream's state only as the rows of a micro-batch are computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.commit(batch, version)
+            table.commit(prepare(batch) if prepare else batch, version)
         if after:
             after(version)
 

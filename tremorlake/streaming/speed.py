@@ -1,6 +1,7 @@
 """The speed layer: forms become messages, and messages become counters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.forms import validate_submissions
@@ -12,7 +13,7 @@ from tremorlake.operators.messages import (
     running_counters,
 )
 from tremorlake.operators.sketches import count_min
-from tremorlake.operators.statistics import measures
+from tremorlake.operators.statistics import fold_in, measures
 from tremorlake.schemas import RECORD_KEY
 from tremorlake.sources.tables import KeyedTable
 from tremorlake.sources.topic import Topic, read_event_stream
@@ -74,11 +75,24 @@ def write_deduplicated_stats(
 ) -> StreamingQuery:
     """Keep all four measures per key, counting a record once however late it is delivered again.
 
-    The state holds the partition and offset of every record, evenly spread over the tasks.
+    The state has a row for every record. It is kept by an aggregate, since `dropDuplicates` would
+    send all copies of a record to one task: a record is new if the first micro-batch that held it
+    is also the last.
     """
-    records = keyed_events(messages).select(*RECORD_KEY, "region_year", "magnitude")
-    stats = records.dropDuplicates(RECORD_KEY).groupBy("region_year").agg(*measures("magnitude"))
-    return commit_batches(stats, keyed_view(messages.sparkSession, path), trigger)
+    table = keyed_view(messages.sparkSession, path)
+    new_records = (
+        keyed_events(messages)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*RECORD_KEY, "region_year", "magnitude")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where(F.col("is_new"))
+    )
+
+    def new_totals(records: DataFrame) -> DataFrame:
+        added = records.groupBy("region_year").agg(*measures("magnitude"))
+        return fold_in(table.read(), added, table.key) if table.exists() else added
+
+    return commit_batches(new_records, table, trigger, prepare=new_totals)
 
 
 def write_counter_sketch(
