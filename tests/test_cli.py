@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tests.support import rows_of, write_rows
@@ -7,11 +9,11 @@ from tremorlake.sources.scratch import unique_name
 
 @pytest.fixture
 def run(spark, monkeypatch, capsys, tmp_path):
-    """Runs a command line in which "@" stands for the test's folder, and returns its output."""
+    """Runs a command line in which "@" is the test's folder, as a relative path; returns output."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run_line(line: str) -> str:
-        cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+        cli.main([word.replace("@", f"{os.path.relpath(tmp_path)}/") for word in line.split()])
         return capsys.readouterr().out.replace(" ", "")
 
     return run_line

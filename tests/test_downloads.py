@@ -1,5 +1,6 @@
 import csv
 import io
+import os
 import random
 from pathlib import Path
 
@@ -81,7 +82,7 @@ def test_plain_downloads_with_types_and_backslash_escapes(spark, tmp_path):
 def test_dropping_the_raw_table_leaves_the_files(spark, tmp_path):
     path, name = landed(spark, tmp_path / "raw", {"a.csv": ["header", "a"]}), unique_name("raw")
     register_raw_table(spark, name, path)
-    assert rows_of(register_raw_table(spark, name, path)) == [padded(["a"])]
+    assert rows_of(register_raw_table(spark, name, os.path.relpath(path))) == [padded(["a"])]
     spark.sql(f"DROP TABLE {name}")
     assert read_raw_csv(spark, path).count() == 1
 

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from tests.support import at, frame, rows_of
 from tremorlake.jobs.serving import publish_forms
 from tremorlake.operators.forms import validate_submissions
@@ -103,6 +105,8 @@ def test_kafka_settings_start_at_the_earliest_message_and_hide_the_password():
     assert topic.options["kafka.sasl.jaas.config"].endswith('"ann" password="se\\"cr\\\\et";')
     assert "cr" not in repr(topic)
     assert "kafka.sasl.mechanism" not in Topic.kafka("quakes", {"KAFKA_BROKERS": "a:1"}).options
+    with pytest.raises(ValueError, match="KAFKA_BROKERS"):
+        Topic.kafka("quakes", {})
 
 
 def test_kafka_records_become_messages(spark):

@@ -18,6 +18,12 @@ def locate(spark: SparkSession, path: str):
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _absolute(spark: SparkSession, path: str) -> str:
+    """The full form of a path. A table would look for a relative one in the warehouse."""
+    location, file_system = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
     location, file_system = locate(spark, pattern)
@@ -32,13 +38,13 @@ def marked_writer(rows: DataFrame) -> DataFrameWriter:
 def next_run(spark: SparkSession, path: str) -> str:
     """A new folder below `path`, numbered after all earlier runs, finished or not."""
     numbers = [int(run[-_RUN_DIGITS:]) for run in matching(spark, f"{path}/{_RUN_PATTERN}")]
-    return f"{path}/{_RUN_PREFIX}{max(numbers, default=0) + 1:0{_RUN_DIGITS}d}"
+    return _absolute(spark, f"{path}/{_RUN_PREFIX}{max(numbers, default=0) + 1:0{_RUN_DIGITS}d}")
 
 
 def latest_run(spark: SparkSession, path: str) -> str:
     """The folder of the last finished run below `path`, or `path` itself if it has none."""
     markers = matching(spark, f"{path}/{_RUN_PATTERN}/{SUCCESS}")
-    return markers[-1].removesuffix(f"/{SUCCESS}") if markers else path
+    return markers[-1].removesuffix(f"/{SUCCESS}") if markers else _absolute(spark, path)
 
 
 def drop_external_table(spark: SparkSession, name: str) -> None:

@@ -25,6 +25,8 @@ class Topic:
         `settings` holds KAFKA_BROKERS, and KAFKA_USERNAME and KAFKA_PASSWORD if the brokers
         ask for a SCRAM login.
         """
+        if not settings.get("KAFKA_BROKERS"):
+            raise ValueError("set KAFKA_BROKERS to the brokers' addresses")
         options = {
             "kafka.bootstrap.servers": settings["KAFKA_BROKERS"],
             "subscribe": name,
