@@ -6,7 +6,7 @@ from tests.support import at, frame, rows_of
 from tremorlake.jobs.serving import publish_forms
 from tremorlake.operators.forms import validate_submissions
 from tremorlake.operators.messages import decode_events, quarantine_events, running_counters
-from tremorlake.sources.topic import Topic, as_messages, read_messages
+from tremorlake.sources.topic import Topic, from_kafka, read_messages
 
 FIELDS = "region string, year string, magnitude string"
 ACCEPTED = {
@@ -112,4 +112,4 @@ def test_kafka_settings_start_at_the_earliest_message_and_hide_the_password():
 def test_kafka_records_become_messages(spark):
     layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
     records = frame(spark, [(None, GOOD.encode(), 3, 17, at(5))], layout)
-    assert rows_of(as_messages(records, "kafka")) == [(3, 17, at(5), GOOD)]
+    assert rows_of(from_kafka(records)) == [(3, 17, at(5), GOOD)]

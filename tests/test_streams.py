@@ -5,7 +5,7 @@ import time
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.odd_data import odd_tables
 from tests.support import (
@@ -25,7 +25,7 @@ from tremorlake.session import LARGE_STATE_SETTINGS
 from tremorlake.sources.dataset import TABLES, read_table, table_path
 from tremorlake.sources.downloads import land_lines, stream_raw_csv
 from tremorlake.sources.tables import AppendTable, KeyedTable
-from tremorlake.sources.topic import Topic
+from tremorlake.sources.topic import Topic, read_event_stream
 from tremorlake.sources.views import keyed_view, load_merged_view
 from tremorlake.streaming import activity, forms, lookups, records, speed
 from tremorlake.streaming.catalog import FileIngest, RevisedStats
@@ -152,6 +152,13 @@ def test_redelivering_everything_changes_no_statistic(spark, tmp_path, whole, se
     assert_matches_sql(keyed_view(spark, feed.out).read(), "stream_deduplicated_stats", whole)
 
 
+@pytest.mark.parametrize("write", [speed.write_deduplicated_stats, activity.write_hourly_activity])
+def test_jobs_that_need_offsets_or_times_refuse_lines_of_text(spark, tmp_path, write):
+    lines = read_event_stream(spark, Topic.folder(str(tmp_path)))
+    with pytest.raises(AnalysisException, match="partition_id|sent_at"):
+        write(lines, str(tmp_path / "out"), **NOW)
+
+
 def test_counter_sketch(spark, tmp_path, whole):
     feed = Feed(spark, tmp_path, "quake_messages")
     feed.run(lambda: speed.write_counter_sketch(feed.stream("quake_messages"), feed.out, **NOW))

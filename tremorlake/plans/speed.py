@@ -34,7 +34,7 @@ def submission_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "forms")
     topic = Topic.folder(f"{folder}/topic")
     publish_forms(read_table(spark, data_dir, "quake_submissions"), topic, f"{folder}/rejects")
-    return decode_events(read_messages(spark, topic)).select("region", "year", "magnitude")
+    return decode_events(read_messages(spark, topic))
 
 
 def submission_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def _safe_to_read(line: Column) -> Column:
 
 
 def land_lines(lines: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write captured lines (`file_name`, `line_no`, `line`) back into CSV files below `path`.
+    """Write captured lines (`file_name`, `line_no`, `line`) as new CSV files below `path`.
 
     A long download is cut into parts, which separate tasks write. Readers skip the first
     non-blank line of each, so a header is put before every part but a download's first, and before
@@ -122,6 +122,7 @@ def extract_catalog(
 
     Whole years are selected, and all text is kept as it is. Nothing is shuffled. Each call writes
     a new run, which takes the place of the earlier ones for `read_raw_csv` once it is complete.
+    That reader goes by lines, so it would split a field that holds a line break.
     """
     spark = raw.sparkSession
     folder = next_run(spark, path)

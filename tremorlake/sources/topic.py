@@ -4,8 +4,9 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tremorlake.operators.messages import encode_events
 from tremorlake.schemas import MESSAGES
@@ -60,33 +61,28 @@ def _quoted(text: str) -> str:
     return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
 
 
-def as_messages(records: DataFrame, topic_format: str) -> DataFrame:
-    """Give a source's records the columns `partition_id`, `msg_offset`, `sent_at` and `value`."""
-    if topic_format == "kafka":
-        return records.select(
-            F.col("partition").cast("bigint").alias("partition_id"),
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("sent_at"),
-            F.col("value").cast("string"),
-        )
-    if topic_format == "text":
-        return records.select(
-            F.lit(None).cast("bigint").alias("partition_id"),
-            F.lit(None).cast("bigint").alias("msg_offset"),
-            F.lit(None).cast("timestamp").alias("sent_at"),
-            "value",
-        )
-    return records
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Kafka's records as `partition_id`, `msg_offset`, `sent_at` and `value`."""
+    return records.select(
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("sent_at"),
+        F.col("value").cast("string"),
+    )
 
 
-def _load(reader, topic: Topic) -> DataFrame:
-    if topic.format not in ("kafka", "text"):
-        reader = reader.schema(MESSAGES)
-    return as_messages(reader.format(topic.format).options(**topic.options).load(), topic.format)
+def _load(reader: DataFrameReader | DataStreamReader, topic: Topic) -> DataFrame:
+    reader = reader.format(topic.format).options(**topic.options)
+    if topic.format == "kafka":
+        return from_kafka(reader.load())
+    return reader.load() if topic.format == "text" else reader.schema(MESSAGES).load()
 
 
 def read_event_stream(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The topic as a stream of messages. Lines of text have no partition, offset or time."""
+    """The topic as a stream of messages.
+
+    Lines of text have only a `value`, so the jobs that need an offset or a time refuse them.
+    """
     return _load(spark.readStream, topic)
 
 

@@ -46,7 +46,8 @@ def _leaderboard(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _busiest(counts: DataFrame, k: int) -> DataFrame:
-    batch, speed = (F.coalesce(name, F.lit(0)).alias(name) for name in counts.columns[1:])
+    batch = F.coalesce("batch_quakes", F.lit(0)).alias("batch_quakes")
+    speed = F.coalesce("speed_quakes", F.lit(0)).alias("speed_quakes")
     order = [F.desc("num_quakes"), "region_year"]
     top = counts.select("region_year", (batch + speed).alias("num_quakes"), batch, speed)
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
