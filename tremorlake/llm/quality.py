@@ -40,6 +40,7 @@ _TALLY_ENTRIES = 1 << 22
 _CHUNK_BYTES = 1 << 18
 
 _SYMBOLS = byte_set(rb"[#*$%&|<>]")
+_DIGITS = byte_set(rb"[0-9]")
 _IN_LINE = byte_set(rb"[^\n]")
 _LETTERS = byte_set(rb"[a-z\x80-\xFF]")
 
@@ -93,9 +94,13 @@ def _histograms(bins: np.ndarray, owners: np.ndarray, n_texts: int, n_bins: int)
 
 
 def _class_counts(texts: Texts) -> np.ndarray:
+    """Characters per class. A run of digits counts once, as prose may well hold a long number."""
     points, positions = texts.code_points()
     owners = owners_of(np.searchsorted(positions, texts.offsets))
-    return _histograms(character_classes(*_CLASSES)[points], owners, len(texts), _N_CLASSES)
+    counts = _histograms(character_classes(*_CLASSES)[points], owners, len(texts), _N_CLASSES)
+    numbers = texts.words(_DIGITS)
+    counts[:, _CLASSES.index(r"\p{N}")] -= sums(numbers.ends - numbers.starts - 1, numbers.bounds)
+    return counts
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -113,9 +118,9 @@ def jensen_shannon(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _excess(counts: np.ndarray, reference: np.ndarray, limit: float) -> tuple[np.ndarray, ...]:
-    """The distances, and their ratio to the limit plus what chance gives a text of that length."""
+    """The distances, and their ratio to the limit plus twice what chance gives at that length."""
     distance = jensen_shannon(_shares(counts), reference)
-    chance = len(reference) / (2 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
+    chance = len(reference) / (4 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
     return distance, distance / np.sqrt(limit**2 + chance)
 
 
