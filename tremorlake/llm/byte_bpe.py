@@ -116,21 +116,26 @@ def _shared(spark: SparkSession, ranks_path: str):
     return spark.sparkContext.broadcast(ByteBpe(ranks))
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per row: `doc_id`, `n_tokens`, the `ids`, and the `offsets` of their first bytes in the text.
+def encode_documents(docs: DataFrame, ranks_path: str, with_offsets: bool = False) -> DataFrame:
+    """Per row: `doc_id`, `n_tokens` and `ids`; if wanted, also the byte `offsets` of the tokens.
 
     `ranks_path` is a `.tiktoken` file. There are no special tokens: their strings are plain text.
+    The ids are decoded again, and the job fails rather than return any that lose a byte.
+
     Null is the empty text, which has no ids. Each row is encoded alone, whatever its id.
     """
     bpe = _shared(docs.sparkSession, ranks_path)
 
     def work(texts: Texts) -> list:
         ids = bpe.value.encode(texts)
-        bounds, (_, offsets) = ids.offsets // 4, bpe.value.decode(ids)
-        lists = (pa.LargeListArray.from_arrays(bounds, v) for v in (ids.data.view("<u4"), offsets))
-        return [np.diff(bounds), *lists]
-
-    return annotate(docs, work, "n_tokens bigint, ids array<int>, offsets array<int>")
+        decoded, offsets = bpe.value.decode(ids)
+        if not decoded.to_arrow().equals(texts.to_arrow()):
+            raise ValueError(f"the ids of {ranks_path} do not decode to their text")
+        bounds, values = ids.offsets // 4, [ids.data.view("<u4"), offsets][: 1 + with_offsets]
+        return [np.diff(bounds), *(pa.LargeListArray.from_arrays(bounds, v) for v in values)]
+
+    fields = "n_tokens bigint, ids array<int>" + ", offsets array<int>" * with_offsets
+    return annotate(docs, work, fields)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:

@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 from tremorlake.llm import (
     byte_bpe,
     decontamination,
+    language_id,
+    language_model,
+    near_duplicates,
     quality,
     repeats,
     token_counts,
     token_files,
+    toxicity,
 )
+from tremorlake.llm.minhash import Similarity
 from tremorlake.llm.pieces import vocabulary_path
+from tremorlake.llm.tasks import in_fold
 from tremorlake.sources.dataset import table_path
 from tremorlake.sources.scratch import scratch_folder
 
 CONTEXT_TOKENS = 4096
 END_ID = 2
+TOXIC_FROM = 0.7
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
@@ -77,6 +84,13 @@ def token_store_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter is held out of training, to measure on."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
+    predicted = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
     found = repeats.find_repeats(read_corpus_table(spark, data_dir))
@@ -87,3 +101,36 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. A third of the labels is held out, to measure on."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(3, 1)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability with and without context. A fifth is held out of training."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 1)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by pairs of words and a similarity of 0.8."""
+    docs = read_corpus_table(spark, data_dir)
+    return near_duplicates.group_near_duplicates(docs, Similarity(shingle_words=2))
