@@ -12,7 +12,8 @@ windows are dealt out in such a way that equal ones meet, and each task indexes
    and the windows that come first in their slice are compared by a 128-bit fingerprint.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from tremorlake.llm.arrays import (
     true_runs,
 )
 from tremorlake.llm.packing import PARCELS, pack, unpack
-from tremorlake.llm.tasks import Batches, map_batches, map_groups, text_chunks
+from tremorlake.llm.tasks import Batches, map_batches, map_groups, text_chunks, whole_groups
 from tremorlake.llm.texts import Texts
 
 MIN_LENGTH = 100
@@ -42,6 +43,7 @@ SLICE_COPIES = 64
 _BLOCK_BYTES = 1 << 16
 _HELD_RECORDS = 1 << 19
 _TEXT_PER_BUCKET = 1 << 22
+_BUCKET_BYTES = 1 << 24
 _INDEX_BYTES = 1 << 17
 _LAST_RANK = (1 << 63) - 1
 
@@ -121,12 +123,12 @@ def _routed(records: np.ndarray, slice_copies: int, partial: bool) -> np.ndarray
     return routed[records["kind"] == _OPEN]
 
 
-def _joined(records: np.ndarray, *same: str) -> np.ndarray:
-    """Sort records by place, and merge those that touch and agree in the `same` fields."""
+def _joined(records: np.ndarray) -> np.ndarray:
+    """Sort records by place, and merge those that touch and are otherwise equal."""
     records = records[np.lexsort([records[name] for name in ("first", "variant", "rank")])]
     ends = records["first"] + records["count"]
     gaps = np.cumsum(records["first"] != np.roll(ends, 1))
-    bounds = run_bounds(gaps, *(records[name] for name in ("rank", "variant", *same)))
+    bounds = run_bounds(gaps, *(records[name] for name in ("rank", "variant", "key", "kind")))
     merged = records[bounds[:-1]]
     merged["count"] = ends[bounds[1:] - 1] - merged["first"]
     return merged
@@ -139,67 +141,73 @@ def _parcels(records: np.ndarray, n_buckets: int) -> list:
     return pack(records, keys % np.uint64(n_buckets))
 
 
-def _by_document(records: np.ndarray) -> list:
-    bounds = run_bounds(records["rank"], records["variant"])
-    heads = records[bounds[:-1]]
-    blobs = Texts(records.view(np.uint8), bounds * records.itemsize)
-    return [heads["rank"].copy(), heads["variant"].copy(), blobs.to_arrow()]
+def _in_lots(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Records in lots that are large enough to fill their parcels."""
+    held, n_held = [], 0
+    for records in arrays:
+        held.append(records)
+        n_held += len(records)
+        if n_held >= _HELD_RECORDS:
+            yield np.concatenate(held)
+            held, n_held = [], 0
+    if n_held:
+        yield np.concatenate(held)
 
 
-def _attach(keyed: DataFrame, records: DataFrame) -> DataFrame:
-    """Each document with its records in one byte string, which is null if it has none."""
-    gathered = records.groupBy("rank", "variant").agg(F.listagg("records").alias("records"))
-    return keyed.join(gathered.hint("shuffle_hash"), ["rank", "variant"], "left")
+def _by_document(parcels: DataFrame) -> DataFrame:
+    """One row for each document that has settled records, with these merged into one byte string."""
 
+    def gather(table: pa.Table):
+        records = _joined(unpack(table, _RECORD))
+        bounds = run_bounds(records["rank"], records["variant"])
+        heads = records[bounds[:-1]]
+        blobs = Texts(records.view(np.uint8), bounds * records.itemsize)
+        yield [heads["rank"].copy(), heads["variant"].copy(), blobs.to_arrow()]
 
-def _attached(chunk: pa.RecordBatch, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    return map_groups(parcels, "bucket", gather, _BY_DOCUMENT, limit=_BUCKET_BYTES)
+
+
+def _attach(keyed: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Each document with its `records`, which are null if it has none."""
+    return keyed.join(_by_document(parcels).hint("shuffle_hash"), ["rank", "variant"], "left")
+
+
+def _attached(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The records that `_attach` added to a chunk, and the row of each."""
     blobs = Texts.of(chunk["records"])
-    return np.frombuffer(blobs.data, dtype).copy(), owners_of(blobs.offsets // dtype.itemsize)
+    return blobs.data.view(_RECORD), owners_of(blobs.offsets // _RECORD.itemsize)
 
 
 def _route_windows(keyed: DataFrame, length: int, slice_copies: int, n_buckets: int) -> DataFrame:
     """The windows whose anchor occurs more than once, with their routes."""
 
-    def send(held: list[np.ndarray]) -> list:
-        records = np.concatenate(held)
+    def send(records: np.ndarray) -> list:
         # An anchor that is frequent even here is sliced at once, and sends a single record.
         frequent, others = _with_copies(records, max(2, slice_copies // 2))
         notices = frequent[run_bounds(frequent["key"])[:-1]]
         notices["kind"] = _FREQUENT
-        routed = _joined(_routed(frequent, slice_copies, partial=True), "key")
+        routed = _joined(_routed(frequent, slice_copies, partial=True))
         return _parcels(np.concatenate([records[np.sort(others)], notices, routed]), n_buckets)
 
     def find_anchors(batches: Batches):
-        held, n_held = [], 0
-        for chunk, texts in text_chunks(batches):
-            for records in _anchor_records(chunk, texts, length):
-                held.append(records)
-                n_held += len(records)
-                if n_held >= _HELD_RECORDS:
-                    yield send(held)
-                    held, n_held = [], 0
-        if n_held:
-            yield send(held)
+        found = (_anchor_records(chunk, texts, length) for chunk, texts in text_chunks(batches))
+        return map(send, _in_lots(chain.from_iterable(found)))
 
     def route(table: pa.Table):
         records = unpack(table, _RECORD)
         is_open = records["kind"] <= _FREQUENT
         repeated, _ = _with_copies(records[is_open], 2)
         routed = np.append(_routed(repeated, slice_copies, partial=False), records[~is_open])
-        yield _by_document(_joined(routed, "key", "kind"))
+        yield _parcels(_joined(routed), n_buckets)
 
     parcels = map_batches(keyed.select("rank", "variant", "text"), find_anchors, PARCELS)
-    return map_groups(parcels, "bucket", route, _BY_DOCUMENT, limit=1 << 24)
+    return map_groups(parcels, "bucket", route, PARCELS, limit=_BUCKET_BYTES)
 
 
 def _cut_segments(keyed: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     def run(batches: Batches):
         for chunk, texts in text_chunks(batches):
-            records, rows = _attached(chunk, _RECORD)
-            records["rank"] = rows
-            records = _joined(records, "key", "kind")
-            rows = records["rank"].copy()
+            records, rows = _attached(chunk)
             starts = texts.offsets[rows] + records["first"]
             ends = starts + records["count"] + length - 1
             yield [
@@ -244,8 +252,10 @@ def _index_segments(table: pa.Table, length: int) -> np.ndarray:
 
 
 def _removed_windows(segments: DataFrame, length: int, n_buckets: int) -> DataFrame:
-    def index(table: pa.Table):
-        yield _parcels(_index_segments(table, length), n_buckets)
+    def index(batches: Batches):
+        tables = whole_groups(batches, "route", _INDEX_BYTES)
+        for records in _in_lots(_index_segments(table, length) for table in tables):
+            yield _parcels(records, n_buckets)
 
     def settle(table: pa.Table):
         records = unpack(table, _FINGERPRINT)
@@ -255,10 +265,15 @@ def _removed_windows(segments: DataFrame, length: int, n_buckets: int) -> DataFr
         earliest = copies[bounds[:-1]][owners_of(bounds)]
         place = ["rank", "variant", "first"]
         later = copies[copies[place] != earliest[place]]
-        yield _by_document(_joined(np.append(records[records["kind"] == _REMOVED], later)))
+        settled = np.append(records[records["kind"] == _REMOVED], later)
+        removed = np.zeros(len(settled), _RECORD)
+        for name, _ in _WINDOWS:
+            removed[name] = settled[name]
+        removed["kind"] = _REMOVED
+        yield _parcels(_joined(removed), n_buckets)
 
-    parcels = map_groups(segments, "route", index, PARCELS, limit=_INDEX_BYTES)
-    return map_groups(parcels, "bucket", settle, _BY_DOCUMENT, limit=1 << 24)
+    parcels = map_batches(segments.repartition("route").sortWithinPartitions("route"), index, PARCELS)
+    return map_groups(parcels, "bucket", settle, PARCELS, limit=_BUCKET_BYTES)
 
 
 def _with_removed_windows(docs: DataFrame, length: int, slice_copies: int) -> DataFrame:
@@ -279,7 +294,7 @@ def _with_removed_windows(docs: DataFrame, length: int, slice_copies: int) -> Da
 
 def _removal(chunk: pa.RecordBatch, texts: Texts, length: int) -> tuple[Texts, np.ndarray, ...]:
     """What is left of each text, and the rows, starts and ends of the removed runs."""
-    records, rows = _attached(chunk, _FINGERPRINT)
+    records, rows = _attached(chunk)
     starts = texts.offsets[rows] + records["first"]
     order = np.argsort(starts)
     rows, starts = rows[order], starts[order]

@@ -129,7 +129,6 @@ def map_groups(
     work: Callable[[pa.Table], Iterable[Sequence]],
     schema: str,
     limit: int = CHUNK_BYTES,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Run `work` on tables of whole groups, sorted by their integer `key`.
 
@@ -140,8 +139,7 @@ def map_groups(
         for table in whole_groups(batches, key, limit):
             yield from work(table)
 
-    dealt = rows.repartition(partitions, key) if partitions else rows.repartition(key)
-    return map_batches(dealt.sortWithinPartitions(key), run, schema)
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
 def broadcast_if_few(ids: DataFrame, n_rows: int) -> DataFrame:
