@@ -46,7 +46,7 @@ def corpus(spark):
     junk = [
         " ".join(word + "$$$" for word in words),
         " ".join(words).upper(),
-        " | ".join(words),
+        " | ".join(word for word in words if len(word) > 3),
         " ".join(word for word in words if len(word) > 4),
         " ".join(f"{rng.random():.3f}" for _ in words),
     ]
