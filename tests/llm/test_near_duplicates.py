@@ -32,7 +32,7 @@ def edited(rng, text, n_edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("task_members", [2048, 12])
+@pytest.mark.parametrize("task_members", [1024, 12])
 def test_components_equal_brute_force(spark, task_members):
     rng = random.Random(9)
     base, link = prose(rng, 120), prose(rng, 120)

@@ -6,8 +6,10 @@
    a large group of near copies with as many comparisons as it has members.
 3. A node is finished once all its members are connected. The others branch on, across the cluster
    while they are large and then within a task, and small ones are compared exhaustively.
+4. A set that resembles members of another component visits that component, once, and is compared
+   with its members there. So the stray copies around a large group are never listed in pairs with it.
 
-Signatures only propose links. Every link is confirmed on the full shingle sets.
+Signatures only propose visits. Every link is confirmed on the full shingle sets.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import cut_by_weight, ranges, reduce_groups, run_bounds
+from tremorlake.llm.arrays import cut_by_weight, dense_ids, ranges, reduce_groups, run_bounds, sums
 from tremorlake.llm.minhash import MAX_DEPTH, SIGNATURE_LENGTH, Similarity, shingle_sets, signatures
 from tremorlake.llm.tasks import (
     CHUNK_BYTES,
@@ -34,7 +36,7 @@ from tremorlake.llm.texts import Texts
 from tremorlake.operators.graphs import follow_to_root, with_components
 from tremorlake.sources.scratch import materialize, materialize_counted
 
-TASK_MEMBERS = 2048
+TASK_MEMBERS = 1024
 
 _TOP_DEPTH = 5
 _LEAF_MEMBERS = 48
@@ -82,24 +84,57 @@ def _descend(sets: DataFrame, similarity: Similarity, levels: int) -> DataFrame:
     return map_batches(sets.select(needed), run, "node bigint, id bigint")
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `a`, `b` whose full shingle sets are similar enough."""
-
-    def run(batches: Batches):
-        for batch in batches:
-            sizes = sum(Texts.of(batch[name]).lengths for name in ("text_a", "text_b"))
-            for start, end in cut_by_weight(sizes, 2 * CHUNK_BYTES):
-                some = batch.slice(start, end - start)
-                both = pa.concat_arrays([some["text_a"], some["text_b"]]).dictionary_encode()
-                shingles, bounds = shingle_sets(Texts.of(both.dictionary), similarity.shingle_words)
-                sets, linked = np.split(shingles, bounds[1:-1]), []
-                for a, b in both.indices.to_numpy().reshape(2, -1).T:
-                    n_common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                    linked.append(n_common > 0 and similarity.links(n_common, len(sets[a]), len(sets[b])))
-                yield some.select(["a", "b"]).filter(pa.array(linked)).columns
+def _compare_tiles(rows: pa.Table, similarity: Similarity) -> Iterator[list]:
+    """The `label` of each visitor that is linked with a resident in its tile, and their `node`."""
+    rows = rows.sort_by([("tile", "ascending"), ("outside", "ascending")])
+    shingles, bounds = shingle_sets(Texts.of(rows["text"]), similarity.shingle_words)
+    shingles, sizes, outside = dense_ids(shingles), np.diff(bounds), rows["outside"].to_numpy()
+    marked, linked = np.zeros(len(shingles), bool), np.zeros(len(rows), bool)
+
+    def overlaps(first: int, end: int, other_first: int, other_end: int) -> np.ndarray:
+        """For each set in one range of rows, its shingles that occur in the other range."""
+        others = shingles[bounds[other_first] : bounds[other_end]]
+        marked[others] = True
+        found = marked[shingles[bounds[first] : bounds[end]]]
+        marked[others] = False
+        return sums(found, bounds[first : end + 1] - bounds[first])
+
+    tiles = run_bounds(rows["tile"].to_numpy())
+    for start, end in zip(tiles, tiles[1:]):
+        split = end - outside[start:end].sum()
+        if not start < split < end:
+            continue
+        # No resident shares more with a visitor than all of them together do.
+        most = overlaps(split, end, start, split)
+        smallest = np.maximum(most, sizes[start:split].min())
+        possible = (most > 0) & similarity.links(most, sizes[split:end], smallest)
+        for visitor in split + np.flatnonzero(possible):
+            common = overlaps(start, split, visitor, visitor + 1)
+            linked[visitor] = similarity.links(common, sizes[visitor], sizes[start:split]).any()
+    yield [rows[name].to_numpy()[linked] for name in ("node", "label")]
+
+
+def _confirm(
+    visits: DataFrame, labels: DataFrame | None, texts: DataFrame, similarity: Similarity, limit: int
+) -> DataFrame:
+    """The edges `a`, `b` between components that the `visits` (`node`, `id`, `label`) prove.
 
-    paired = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    return map_batches(paired, run, "a bigint, b bigint")
+    `node` names the component that is visited: that set, and those that `labels` gives its name.
+    """
+    residents = hosts = visits.select("node", F.col("node").alias("id")).distinct()
+    if labels is not None:
+        residents = hosts.unionByName(labels.toDF("id", "node").join(hosts, "node", "left_semi"))
+    present = visits.withColumn("outside", F.lit(True)).unionByName(
+        residents.withColumns({"label": F.col("node"), "outside": F.lit(False)})
+    )
+    present = materialize(present)
+    sizes = present.groupBy("node").agg(
+        F.count_if("outside").alias("n_outside"), F.count_if(~F.col("outside")).alias("n_inside")
+    )
+    tiles = _tiles(present.join(sizes, "node"), limit, among_outsiders=False)
+    rows = tiles.select("id", "tile", "node", "label", "outside").join(texts.toDF("id", "text"), "id")
+    edges = map_groups(rows, "tile", lambda table: _compare_tiles(table, similarity), "a long, b long")
+    return materialize(edges.distinct())
 
 
 def _leaf_pairs(
@@ -115,12 +150,17 @@ def _leaf_pairs(
 
 
 def _search_nodes(members: pa.Table, similarity: Similarity) -> Iterator[list]:
-    """Branch nodes until they are small, and propose the similar pairs that are not connected."""
+    """Branch nodes until they are small, and list for each set the components that it should visit.
+
+    Of two similar sets, the one in the component with the greater label visits the other.
+    """
     ids, labels, sizes, outside, depths = (
         members[name].to_numpy() for name in ("id", "label", "n_shingles", "outside", "depth")
     )
     minima, paths = _signatures_in(members), members["node"].to_numpy().view(np.uint64)
     tiles, rows, descended = members["tile"].to_numpy(), np.arange(len(members)), 0
+    hosts, host_numbers = np.unique(labels, return_inverse=True)
+    visits = np.zeros(0, np.int64)
     while len(rows):
         order = np.lexsort([~outside[rows], paths, tiles[rows]])
         paths, rows = paths[order], rows[order]
@@ -137,12 +177,17 @@ def _search_nodes(members: pa.Table, similarity: Similarity) -> Iterator[list]:
             possible = (labels[a] != labels[b]) & similarity.links(overlap, sizes[a], sizes[b])
             a, b = a[possible], b[possible]
             alike = (minima[a] == minima[b]).sum(axis=1) >= similarity.min_agreeing
-            pairs = np.sort(np.stack([ids[a[alike]], ids[b[alike]]]), axis=0)
-            yield list(np.unique(pairs, axis=1))
+            a, b = np.where(labels[a] > labels[b], (a, b), (b, a))[:, alike]
+            visits = np.union1d(visits, a * len(hosts) + host_numbers[b])
         going = is_open & ~is_leaf
         paths, rows = similarity.branch(paths[going], rows[going], minima)
         descended += 1
 
+    visitors, visited = np.divmod(visits, len(hosts))
+    bounds = run_bounds(visitors)
+    visitors = visitors[bounds[:-1]]
+    yield [ids[visitors], labels[visitors], pa.LargeListArray.from_arrays(bounds, hosts[visited])]
+
 
 def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of the nodes that span several components. Outsiders are not in the largest."""
@@ -169,8 +214,8 @@ def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, task_members: int) -> DataFrame:
-    """Copy members into bounded tiles, so that each outsider meets every member of its node once.
+def _tiles(members: DataFrame, task_members: int, among_outsiders: bool = True) -> DataFrame:
+    """Copy members into bounded tiles, so that each outsider meets every member of its node.
 
     Members are hashed into blocks, those of the outsiders first. A tile is a pair of blocks.
     """
@@ -178,18 +223,17 @@ def _tiles(members: DataFrame, task_members: int) -> DataFrame:
     own = F.when(F.col("outside"), F.pmod(F.xxhash64("id"), n_out))
     own = own.otherwise(n_out + F.pmod(F.xxhash64("id"), n_in))
     last = F.when(F.col("outside"), n_out + n_in).otherwise(n_out) - 1
-    paired = members.select(
-        "*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("other")
-    )
+    first = F.when(F.col("outside") & F.lit(not among_outsiders), n_out).otherwise(0)
+    paired = members.select("*", own.alias("own"), F.explode(F.sequence(first, last)).alias("other"))
     # A block of outsiders meets itself in any of its other tiles.
     tile = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
     return paired.where("own != other").withColumn("tile", tile)
 
 
-def _candidates(
+def _visits(
     members: DataFrame, sets: DataFrame, labels: DataFrame, similarity: Similarity, task_members: int
 ) -> DataFrame:
-    """Pairs from different components that share a leaf and have similar signatures."""
+    """Sets (`id`, `label`) with the other components (`node`) that have a similar set in a leaf."""
     ready, depth = [], _TOP_DEPTH
     while True:
         members = materialize(_open_members(members, labels).join(sets, "id"))
@@ -200,10 +244,11 @@ def _candidates(
             break
         members, depth = _descend(members, similarity, 1), depth + 1
     tiles = _tiles(reduce(DataFrame.unionByName, ready), task_members)
-    proposed = map_groups(
-        tiles, "tile", lambda table: _search_nodes(table, similarity), "a bigint, b bigint"
-    )
-    return proposed.distinct()
+    fields = "id bigint, label bigint, nodes array<bigint>"
+    proposed = map_groups(tiles, "tile", lambda table: _search_nodes(table, similarity), fields)
+    nodes = F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes")
+    merged = proposed.groupBy("id", "label").agg(nodes)
+    return materialize(merged.select(F.explode("nodes").alias("node"), "id", "label"))
 
 
 def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity, task_members: int):
@@ -218,15 +263,12 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity, task_m
     )
     shared = broadcast_if_few(stars.select(F.col("id").alias("doc_id")), n_shared)
     texts = materialize(id_and_text(docs).join(shared, "doc_id", "left_semi").dropna())
-    links = _confirm(stars.select("pivot", "id").toDF("a", "b"), texts, similarity)
-    parents = materialize(links.toDF("parent", "node").distinct())
+    to_pivots = stars.dropna().select("pivot", "id", "id").toDF("node", "id", "label")
+    parents = _confirm(to_pivots, None, texts, similarity, task_members).toDF("parent", "node")
     labels = follow_to_root(parents).select(F.col("node").alias("id"), F.col("root").alias("label"))
 
-    pairs = _candidates(members.drop("pivot"), sets, labels, similarity, task_members)
-    edges = materialize(_confirm(pairs, texts, similarity))
-    for end in ("a", "b"):
-        relabelled = edges.join(labels.toDF(end, "label"), end, "left")
-        edges = relabelled.withColumn(end, F.coalesce("label", end)).select("a", "b")
+    visits = _visits(members.drop("pivot"), sets, labels, similarity, task_members)
+    edges = _confirm(visits, labels, texts, similarity, task_members)
     labelled = stars.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     return with_components(labelled, "label", edges).select("id", "component")
 
