@@ -36,10 +36,27 @@ def test_integers_must_fit_32_bits(spark):
 
 
 def test_decimals_are_exact(spark):
-    cases = {" 4.3 ": Decimal("4.3"), "43e-1": Decimal("4.3"), "1e-999999999": 0, "1e16": None}
+    cases = {" 4.3 ": Decimal("4.3"), "43e-1": Decimal("4.3"), "0e-999999999": 0, "1e16": None}
+    check(spark, numbers.parse_decimal, cases | {"1e999999999999": None, "x" * 30: None})
+
+
+def test_long_decimals_stay_on_their_side_of_shorter_ones(spark):
+    cases = {
+        "4." + "9" * 22: Decimal("4." + "9" * 19 + "5"),
+        "-4." + "0" * 3000 + "1": Decimal("-4." + "0" * 19 + "5"),
+        "0" * 50 + "4.5" + "0" * 50: Decimal("4.5"),
+        "45" + "0" * 50 + "e-51": Decimal("4.5"),
+        "-1e-999999999": Decimal("-5e-20"),
+    }
     check(spark, numbers.parse_decimal, cases)
 
 
+def test_huge_numbers_are_printed_with_all_their_digits(spark):
+    values = [2.0**63, 1e23, -1e23, 1.7976931348623157e308, 2.0**63 - 1024]
+    printed = apply(spark, lambda value: to_fixed(value, 2), values, "double")
+    assert printed == [f"{value:.2f}" for value in values]
+
+
 def test_leading_numbers(spark):
     years = {"2022abc": 2022, " 2022.9": 2022, "-7": -7, "02019": 2019, "2e3": 2}
     check(spark, numbers.leading_integer, years | dict.fromkeys(["", "abc", "99999999999", None]))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 # Spark's own cast also takes "NaN", "4.5f" and hexadecimal, so the form is checked first.
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_PARTS = r"^\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
 
 # Leaves two spare digits, so that sums and small multiples keep all twenty decimals.
-EXACT = "decimal(36, 20)"
+_DECIMALS = 20
+EXACT = f"decimal(36, {_DECIMALS})"
 
 
 def is_finite(number: Column) -> Column:
@@ -32,11 +34,24 @@ def parse_integer(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """The decimal value of a valid number, for arithmetic in which 4.3 must be exactly 4.3.
 
-    Null from 1e16 upward. Zero is settled first, since "1e-999999999" is slow to rescale.
+    Digits past the nineteenth decimal are never rounded up: unless all are zero, they become a 5
+    in the twentieth. The value thus stays on its own side of every shorter number. Null from 1e16.
     """
-    return F.when(text.try_cast("double") == 0, F.lit(0).cast(EXACT)).otherwise(
-        text.try_cast(EXACT)
-    )
+    is_plain = (F.length(text) < _DECIMALS) & ~text.rlike("[eE]")
+    return F.when(is_plain, text).otherwise(_shortened(text)).try_cast(EXACT)
+
+
+def _shortened(text: Column) -> Column:
+    sign, before, after, exponent = (F.regexp_extract(text, _PARTS, n) for n in (1, 2, 3, 4))
+    all_digits = F.concat(before, after)
+    digits = F.ltrim(all_digits, F.lit("0"))
+    # No text is long enough to make up for an exponent of ten digits.
+    shift = F.greatest(F.least(F.coalesce(exponent.try_cast("double"), F.lit(0)), F.lit(1e10)), F.lit(-1e10))
+    n_whole = F.length(digits) - F.length(after) + shift
+    n_kept = F.greatest(F.least(n_whole, F.lit(_DECIMALS)) + _DECIMALS - 1, F.lit(0)).cast("int")
+    last = F.when(F.length(F.rtrim(digits, F.lit("0"))) > n_kept, "5").otherwise("0")
+    kept = F.concat(sign, F.rpad(digits, n_kept, "0"), last, F.lit(f"E-{_DECIMALS}"))
+    return F.when(text.rlike(_PARTS), F.when(digits == "", "0").otherwise(kept))
 
 
 def leading_integer(text: Column) -> Column:

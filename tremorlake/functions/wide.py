@@ -1,0 +1,66 @@
+"""Whole numbers beyond the 38 digits of a Spark decimal, as every large double is one.
+
+Such a number is a list of limbs of 24 bits. Limbs add up exactly and in any order, and carries are
+settled only when the number is written out.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tremorlake.functions.instants import floor_div
+
+_LIMB_BITS, _N_LIMBS = 24, 43
+# Decimal digits come in groups of nine. A negative number is kept as its ten's complement.
+_GROUP_DIGITS, _N_GROUPS = 9, 38
+_GROUP = 10**_GROUP_DIGITS
+_DECIMALS = 6
+
+
+def limbs(whole: Column) -> list[Column]:
+    """The signed limbs of a double without a fraction, the most significant first."""
+    scaled = [whole / 2.0 ** (_LIMB_BITS * n) for n in reversed(range(_N_LIMBS))]
+    return [(value % 2**_LIMB_BITS).cast("bigint") for value in scaled]
+
+
+def _times_plus(groups: Column, factor: int, addend: Column) -> Column:
+    """Multiply and add, and carry so that every group, the least first, has nine digits again."""
+
+    def step(state: Column, group: Column) -> Column:
+        value = group * factor + state["carry"]
+        done = F.array_append(state["done"], F.pmod(value, F.lit(_GROUP)))
+        return F.struct(floor_div(value, _GROUP).alias("carry"), done.alias("done"))
+
+    nothing = F.array().cast("array<bigint>").alias("done")
+    return F.aggregate(groups, F.struct(addend.cast("bigint").alias("carry"), nothing), step)["done"]
+
+
+def _groups(number: Column) -> Column:
+    zero = F.array_repeat(F.lit(0).cast("bigint"), _N_GROUPS)
+    return F.aggregate(number, zero, lambda groups, limb: _times_plus(groups, 2**_LIMB_BITS, limb))
+
+
+def _text(groups: Column) -> Column:
+    def digits(positive: Column) -> Column:
+        padded = F.transform(positive, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+        return F.regexp_replace(F.array_join(F.reverse(padded), ""), r"^0+(?=\d)", "")
+
+    negative = F.concat(F.lit("-"), digits(_times_plus(groups, -1, F.lit(0))))
+    return F.when(F.element_at(groups, -1) >= _GROUP // 2, negative).otherwise(digits(groups))
+
+
+def whole_text(number: Column) -> Column:
+    """All decimal digits of an array of limbs."""
+    return _text(_groups(number))
+
+
+def nearest_double(number: Column, rest: Column) -> Column:
+    """The double nearest to an array of limbs plus `rest`, a decimal with six places."""
+    millionths = F.translate(F.abs(rest).cast("string"), ".", "")
+    padded = F.lpad(millionths, _N_GROUPS * _GROUP_DIGITS, "0")
+
+    def with_rest(group: Column, n: Column) -> Column:
+        digits = F.substring(padded, -_GROUP_DIGITS * (n + 1), _GROUP_DIGITS).cast("bigint")
+        return group * 10**_DECIMALS + F.when(rest < 0, -digits).otherwise(digits)
+
+    total = _times_plus(F.transform(_groups(number), with_rest), 1, F.lit(0))
+    return F.concat(_text(total), F.lit(f"E-{_DECIMALS}")).cast("double")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.fields import STRONG_MAGNITUDE, flag_strong, row_key
+from tremorlake.functions.wide import limbs, nearest_double
 from tremorlake.operators.cleaning import counted_events
 from tremorlake.schemas import STATS_COLUMNS
 
@@ -30,9 +31,12 @@ def measures(
 
 
 def _repeatable_mean(mag: Column) -> Column:
-    exact = mag.try_cast("decimal(28, 6)")
-    all_fit = F.count(exact) == F.count("*")
-    return F.when(all_fit, F.sum(exact).cast("double") / F.count("*")).otherwise(F.avg(mag))
+    """Doubles from 2**53 on are whole numbers, too long for a decimal. They add up as limbs."""
+    is_large = F.abs(mag) >= 2.0**53
+    small = F.sum(F.when(is_large, 0.0).otherwise(mag).cast("decimal(28, 6)"))
+    large = F.array(*[F.sum(F.when(is_large, limb)) for limb in limbs(mag)])
+    total = F.when(F.bool_or(is_large), nearest_double(large, small)).otherwise(small.cast("double"))
+    return total / F.count("*")
 
 
 def combined_measures() -> list[Column]:
@@ -46,15 +50,12 @@ def combined_measures() -> list[Column]:
 
 
 def fold_in(stored: DataFrame, added: DataFrame, key: list[str], *others: Column) -> DataFrame:
-    """The measures of the keys in `added`, combined with those `stored`, and any `others`."""
-    return (
-        added.withColumn("is_added", F.lit(True))
-        .unionByName(stored.withColumn("is_added", F.lit(False)))
-        .groupBy(*key)
-        .agg(*combined_measures(), *others, F.bool_or("is_added").alias("is_added"))
-        .where(F.col("is_added"))
-        .drop("is_added")
-    )
+    """The measures of the keys in `added`, combined with those `stored`, and any `others`.
+
+    `added` is read twice. If it is a small stored table, the `stored` rows are not shuffled.
+    """
+    touched = stored.join(added, key, "left_semi")
+    return added.unionByName(touched).groupBy(*key).agg(*combined_measures(), *others)
 
 
 def region_year_stats(
