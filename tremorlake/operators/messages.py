@@ -9,7 +9,12 @@ from tremorlake.functions.numbers import is_finite
 from tremorlake.operators.statistics import counters
 from tremorlake.schemas import COUNTERS, EVENT, RECORD_KEY
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # No message is long enough to reach these limits.
+    **dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1)),
+}
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -20,14 +25,15 @@ def encode_events(events: DataFrame) -> DataFrame:
 def _parse(messages: DataFrame) -> DataFrame:
     """Add the struct `event`, and the `reason` why it is unusable, if it is."""
     # `from_json` stops after the first object and accepts anything behind it. In a list that
-    # ends with a known marker, the message only parses if it is exactly one JSON value.
-    marker = F.octet_length("value")
-    listed = F.concat(F.lit("["), "value", F.lit(',{"year":'), marker.cast("string"), F.lit("}]"))
+    # ends with a marker, the message only parses if it is exactly one JSON value. The marker is
+    # the message's own digest, which it cannot contain.
+    marker = F.sha2("value", 256)
+    listed = F.concat(F.lit("["), "value", F.lit(',{"region":"'), marker, F.lit('"}]'))
     items = F.from_json(listed, f"array<struct<{EVENT}>>", _STRICT_JSON).alias("items")
-    is_one_value = (F.size("items") == 2) & (F.get("items", 1)["year"] == marker)
+    is_one_value = (F.size("items") == 2) & (F.get("items", 1)["region"] == marker)
     event = F.get("items", 0)
     reason = (
-        F.when(F.coalesce(marker, F.lit(0)) == 0, "empty message")
+        F.when(F.coalesce("value", F.lit("")) == "", "empty message")
         .when(~(is_one_value & event.isNotNull()).eqNullSafe(True), "not a JSON object")
         .when(event["region"].isNull(), "region is missing")
         .when(event["year"].isNull(), "year is missing or not a 32-bit integer")
