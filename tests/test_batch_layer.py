@@ -1,4 +1,5 @@
 import csv
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,14 @@ from tremorlake.jobs.batch import (
 )
 from tremorlake.operators.statistics import catalog_stats, top_region_years
 from tremorlake.schemas import RAW, STATS
+from tremorlake.sources import views
 from tremorlake.sources.scratch import unique_name
-from tremorlake.sources.views import publish_serving, replace_batch_year, save_batch_view
+from tremorlake.sources.views import (
+    open_batch_view,
+    publish_serving,
+    replace_batch_year,
+    save_batch_view,
+)
 
 COUNTED = [
     raw_row(mag="4.5", place="10 km N of Town, Arda"),
@@ -65,11 +72,22 @@ def test_the_exact_mean_ignores_row_order_and_survives_huge_values(spark):
         assert [row[3] for row in rows_of(stats)] == [0.6 / 3, 1e30]
 
 
+def test_the_exact_mean_cancels_huge_values_in_any_order(spark):
+    groups = {"A": [1e30, 4.5, -1e30], "B": [-1e300, 3e299, -0.25], "C": [2.0**53, 1.0, -9e15]}
+    rows = [raw_row(mag=mag, place=place) for place, mags in groups.items() for mag in mags]
+    expected = [float(sum(map(Fraction, mags))) / 3 for mags in groups.values()]
+    for ordering in (rows, rows[::-1]):
+        stats = catalog_stats(frame(spark, ordering, RAW), exact_avg=True)
+        assert [row[3] for row in rows_of(stats)] == expected
+
+
 def test_dropped_rows_are_kept_for_repair(spark, tmp_path):
-    outcomes = quarantine_dropped_rows(frame(spark, ALL_ROWS, RAW), str(tmp_path / "dropped"))
+    for _ in range(2):
+        outcomes = quarantine_dropped_rows(frame(spark, ALL_ROWS, RAW), str(tmp_path / "dropped"))
     sizes = {name: len(rows) for name, rows in DROPPED.items()} | {"kept": len(COUNTED)}
     assert rows_of(outcomes) == sorted((name, n, n / len(ALL_ROWS)) for name, n in sizes.items())
     stored = rows_of(spark.read.parquet(str(tmp_path / "dropped")))
+    assert len(stored) == len(ALL_ROWS) - len(COUNTED)
     assert set(stored) == {(*row, name) for name, rows in DROPPED.items() for row in rows}
 
 
@@ -101,6 +119,30 @@ def test_a_failed_refresh_leaves_the_view_and_no_refresh_removes_files(spark, tm
     assert (tmp_path / "notes.txt").exists() and spark.read.orc(first).count() == 1
 
 
+@pytest.mark.parametrize("step", ["latest_run", "matching", "point_view", "drop_external_table"])
+def test_a_stop_at_any_step_leaves_the_old_or_the_new_view(spark, tmp_path, monkeypatch, step):
+    def stop(*_):
+        raise InterruptedError
+
+    table = unique_name("stats")
+    save_batch_view(counts(spark, A=1), table, str(tmp_path))
+    monkeypatch.setattr(views, step, stop)
+    with pytest.raises(InterruptedError):
+        save_batch_view(counts(spark, B=1), table, str(tmp_path))
+    expected = "B" if step == "drop_external_table" else "A"
+    assert [row.region for row in spark.table(table).collect()] == [expected]
+
+
+def test_a_view_is_reopened_from_its_folder_with_its_reloaded_years(spark, tmp_path):
+    table, path = unique_name("stats"), str(tmp_path / "view")
+    with pytest.raises(FileNotFoundError):
+        open_batch_view(spark, table, path)
+    save_batch_view(frame(spark, STATS_ROWS, STATS), table, path)
+    replace_batch_year(counts(spark, Old=1), table, "2019")
+    reloaded = rows_of(replace_batch_year(counts(spark, New=1), table, "2019"))
+    assert rows_of(open_batch_view(spark, unique_name("unknown"), path)) == reloaded
+
+
 def test_the_batch_layer_gives_the_same_table_twice(spark, tmp_path):
     download(tmp_path / "raw" / "a.csv", ALL_ROWS)
     paths = [str(tmp_path / name) for name in ("raw", "serving", "view")]

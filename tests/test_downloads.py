@@ -15,6 +15,7 @@ from tremorlake.sources.downloads import (
     land_lines,
     read_raw_csv,
     register_raw_table,
+    stream_downloads,
 )
 from tremorlake.sources.scratch import unique_name
 
@@ -67,11 +68,27 @@ def test_exactly_the_first_line_of_each_download_is_skipped(spark, tmp_path):
 
 
 def test_a_line_with_very_many_fields_harms_no_other(spark, tmp_path):
-    path = landed(spark, tmp_path / "raw", {"a.csv": ["header", "a" + ",x" * 30_000, "b"]})
+    path = landed(spark, tmp_path / "raw", {"a.csv": ["header", "a" + ",x" * 200_000, "b"]})
     expected = [padded(["a"] + ["x"] * 21), padded(["b"])]
     assert rows_of(read_raw_csv(spark, path)) == expected
 
 
+@pytest.mark.parametrize("is_landed", [False, True])
+def test_damaged_lines_read_alike_from_plain_and_landed_files(spark, tmp_path, settings, is_landed):
+    # Deliberately corrupted lines, made up for the test.
+    lines = ["", "first", "wide" + "," * 100_001, 'a,"b\rc"', 'cut,"', "  ", "\uffff,\x00,#"]
+    expected = [["first"], ["wide"], ["a", "b\rc"], ["cut"], ["\uffff", "\x00", "#"]]
+    if is_landed:
+        landed(spark, tmp_path / "raw", {"a.csv": lines})
+    else:
+        (tmp_path / "raw").mkdir()
+        (tmp_path / "raw" / "a.csv").write_bytes("\r\n".join(lines).encode())
+    settings({"spark.sql.files.maxPartitionBytes": "30000"})
+    path = str(tmp_path / "raw")
+    for raw in (read_raw_csv(spark, path), register_raw_table(spark, unique_name("raw"), path)):
+        assert in_order(rows_of(raw)) == in_order(map(padded, expected))
+
+
 def test_plain_downloads_with_types_and_backslash_escapes(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'header\r\n2019,1e1, 2 ,NaN,"4,5",mb,12.5,,,,"a\\"b"\r\n')
     (row,) = read_raw_csv(spark, str(tmp_path), typed=True, escape="\\").collect()
@@ -83,7 +100,8 @@ def test_dropping_the_raw_table_leaves_the_files(spark, tmp_path):
     path, name = landed(spark, tmp_path / "raw", {"a.csv": ["header", "a"]}), unique_name("raw")
     register_raw_table(spark, name, path)
     assert rows_of(register_raw_table(spark, name, os.path.relpath(path))) == [padded(["a"])]
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP VIEW {name}")
+    spark.sql(f"DROP TABLE {name}_lines")
     assert read_raw_csv(spark, path).count() == 1
 
 
@@ -125,4 +143,6 @@ def test_readers_see_the_last_finished_extract_and_nothing_is_removed(spark, tmp
     table = register_raw_table(spark, unique_name("raw"), str(tmp_path))
     assert rows_of(read_raw_csv(spark, str(tmp_path))) == rows_of(table)
     assert rows_of(table) == [raw_row(event_time="2017")]
+    with pytest.raises(ValueError, match="single run"):
+        stream_downloads(spark, str(tmp_path))
     assert (tmp_path / "notes.txt").exists() and list(tmp_path.glob("run-000001/year=2016/*.csv"))

@@ -44,6 +44,8 @@ INVALID = {
     GOOD + "}": "not a JSON",
     GOOD + "]": "not a JSON",
     GOOD + ",{}]": "not a JSON",
+    '{"region":"Bel","year":2022,"magnitude":5},{"year":60}] junk': "not a JSON",
+    GOOD + ',{"region":"Bel"}]': "not a JSON",
     f"{GOOD},{GOOD}": "not a JSON",
     f"[{GOOD}]": "not a JSON",
     GOOD.replace('"', "'"): "not a JSON",
@@ -87,6 +89,25 @@ def test_every_message_is_decoded_or_quarantined(spark):
     assert {value: reasons[value][: len(start)] for value, start in INVALID.items()} == INVALID
 
 
+def test_long_numbers_and_deep_fields_do_not_spoil_a_message(spark):
+    values = [
+        GOOD.replace("5}", "5." + "0" * 1200 + "1}"),
+        GOOD.replace("5}", '5,"extra":' + "7" * 1200 + "}"),
+        GOOD.replace("5}", '5,"extra":' + "[" * 1200 + "]" * 1200 + "}"),
+    ]
+    messages = frame(spark, [(value,) for value in values], "value string")
+    assert rows_of(decode_events(messages)) == [("Bel", 2022, 5.0)] * 3
+
+
+def test_publishing_the_same_forms_again_adds_nothing(spark, tmp_path):
+    topic, rejects = Topic.folder(str(tmp_path / "topic")), str(tmp_path / "rejects")
+    forms = [*ACCEPTED, *REJECTED]
+    for rows in (forms, forms[::-1], forms[:1]):
+        publish_forms(frame(spark, rows, FIELDS), topic, rejects)
+    assert read_messages(spark, topic).count() == len(ACCEPTED) + 1
+    assert spark.read.parquet(rejects).count() == len(REJECTED)
+
+
 def test_counters_count_repeats_and_include_the_threshold(spark):
     messages = frame(spark, [(value,) for value in [*VALID, *VALID]], "value string")
     assert rows_of(running_counters(decode_events(messages))) == [

@@ -3,8 +3,8 @@ import struct
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import at, frame, rows_of, write_rows
-from tremorlake.jobs.cutover import cut_over, read_views
+from tests.support import at, frame, raw_row, rows_of, write_rows
+from tremorlake.jobs.cutover import cut_over, read_views, resume_speed_view
 from tremorlake.jobs.serving import serve_report, serve_reports
 from tremorlake.operators.cells import (
     export_cells,
@@ -14,7 +14,9 @@ from tremorlake.operators.cells import (
 )
 from tremorlake.operators.lookups import merge_views
 from tremorlake.schemas import CELLS, MESSAGES, RAW, SERVING, SPEED, STATS_COLUMNS
+from tremorlake.sources import scratch
 from tremorlake.sources.views import load_keyed_view
+from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all
 
 SERVING_ROWS = [
     ("Arda_2019", "Arda", "2019", 2033, 4.54, 7.2, 284),
@@ -118,3 +120,17 @@ def test_merged_counts_do_not_depend_on_the_cutoff(spark, tmp_path):
         assert (merged.num_quakes, merged.num_strong_quakes, merged.max_mag) == (7, 3, batch_max)
     with pytest.raises(ValueError, match="time zone"):
         cut_over(frame(spark, [], RAW), messages, at(0).replace(tzinfo=None), str(tmp_path))
+
+
+def test_totals_survive_a_cutover_and_a_single_lookup_writes_nothing(spark, tmp_path, monkeypatch):
+    message = '{"region":"Arda","year":2019,"magnitude":6}'
+    records = [(0, 1, at(1), message), (0, 2, at(9), message)]
+    views, speed, topic = (str(tmp_path / name) for name in ("views", "speed", "topic"))
+    cut_over(frame(spark, [raw_row(mag=4)], RAW), frame(spark, records, MESSAGES), at(5), views)
+    write_rows(f"{topic}/0.parquet", [*records, (0, 3, at(10), message)], MESSAGES)
+    stream = spark.readStream.schema(MESSAGES).parquet(topic)
+    await_all([resume_speed_view(stream, views, speed, AVAILABLE_NOW)])
+
+    monkeypatch.delattr(scratch, "scratch_folder")
+    answers = [serve_report(spark, "Arda", "2019", views, path).first() for path in (views, speed)]
+    assert [answer[2:] for answer in answers] == [(3, "5.00", "6.0", 2), (4, "5.00", "6.0", 3)]

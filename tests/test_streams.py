@@ -20,13 +20,12 @@ from tests.support import (
 from tremorlake.operators import sketches
 from tremorlake.operators.cells import import_cells
 from tremorlake.operators.messages import keyed_events
-from tremorlake.schemas import LINES, MEASURES, MESSAGES, RECORD_KEY
-from tremorlake.session import LARGE_STATE_SETTINGS
+from tremorlake.schemas import LINES, MEASURES, MESSAGES, RECORD_KEY, SERVING, SPEED
 from tremorlake.sources.dataset import TABLES, read_table, table_path
-from tremorlake.sources.downloads import land_lines, stream_raw_csv
+from tremorlake.sources.downloads import land_lines, stream_downloads
 from tremorlake.sources.tables import AppendTable, KeyedTable
 from tremorlake.sources.topic import Topic, read_event_stream
-from tremorlake.sources.views import keyed_view, load_merged_view
+from tremorlake.sources.views import keyed_view, load_keyed_view, load_merged_view
 from tremorlake.streaming import activity, forms, lookups, records, speed
 from tremorlake.streaming.catalog import FileIngest, RevisedStats
 from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all
@@ -144,12 +143,33 @@ def test_late_rows_correct_what_was_written(spark, tmp_path, whole, name, table,
     assert assert_matches_sql(read(spark, feed.out), name, whole) > 0
 
 
-def test_redelivering_everything_changes_no_statistic(spark, tmp_path, whole, settings):
-    settings(LARGE_STATE_SETTINGS)
+def test_redelivering_everything_changes_no_statistic(spark, tmp_path, whole):
     feed = Feed(spark, tmp_path, "quake_messages")
     feed.rows["quake_messages"] += ROWS["quake_messages"]
     feed.run(lambda: speed.write_deduplicated_stats(feed.stream("quake_messages"), feed.out, **NOW))
     assert_matches_sql(keyed_view(spark, feed.out).read(), "stream_deduplicated_stats", whole)
+    assert "RocksDB" in Path(feed.out, "_checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_live_answers_follow_the_speed_table_without_a_restart(spark, tmp_path):
+    serving, counted, inbox, out = (str(tmp_path / name) for name in ("a", "b", "inbox", "out"))
+    stored = [("Arda_2019", "Arda", "2019", 2033, 4.54, 7.2, 284)]
+    load_keyed_view(frame(spark, stored, SERVING), serving)
+    layout = TABLES["lookup_requests"]
+    write_rows(f"{inbox}/1.parquet", [(1, at(1), None, "Arda", "2019")], layout)
+    requests = spark.readStream.schema(layout).parquet(inbox)
+    query = lookups.write_live_answers(requests, serving, counted, out, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        load_keyed_view(frame(spark, [("Arda_2019", "Arda", "2019", 12, 3)], SPEED), counted)
+        write_rows(tmp_path / "2.parquet", [(2, at(2), None, "Arda", "2019")], layout)
+        (tmp_path / "2.parquet").rename(f"{inbox}/2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    answers = lookups.read_live_answers(spark, out).select("request_id", "num_quakes")
+    assert rows_of(answers) == [(1, 2033), (2, 2045)]
 
 
 @pytest.mark.parametrize("write", [speed.write_deduplicated_stats, activity.write_hourly_activity])
@@ -233,7 +253,7 @@ def test_each_file_is_loaded_once(spark, tmp_path, whole):
     for name in sorted({row[0] for row in ROWS["catalog_lines"]}):
         lines = [row for row in ROWS["catalog_lines"] if row[0] == name]
         land_lines(frame(spark, lines, LINES), inbox, rows_per_file=40)
-        await_all([ingest.start(stream_raw_csv(spark, inbox, max_files=2), **NOW)])
+        await_all([ingest.start(stream_downloads(spark, inbox, max_files=2), **NOW)])
         forget_last_commits(tmp_path)
     assert_matches_sql(ingest.load_log(), "stream_catalog_file_ingest", whole)
     sizes = "SELECT count(*) FILTER (is_counted), count(*) FILTER (NOT is_counted) "
@@ -246,7 +266,7 @@ def test_plain_downloads_are_logged_under_their_names(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a b+c%.csv").write_text("header\nerror\n")
     ingest = FileIngest(spark, str(tmp_path / "out"))
-    await_all([ingest.start(stream_raw_csv(spark, str(tmp_path / "inbox")), **NOW)])
+    await_all([ingest.start(stream_downloads(spark, str(tmp_path / "inbox")), **NOW)])
     assert rows_of(ingest.load_log()) == [("a b+c%.csv", 0, 1, None)]
 
 

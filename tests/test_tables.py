@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tremorlake.sources.scratch import materialize, shared_folder
+from tremorlake.sources import tables
+from tremorlake.sources.folders import matching
+from tremorlake.sources.scratch import materialize, shared_folder, temporary_steps
 from tremorlake.sources.tables import AppendTable, KeyedTable
 
 
@@ -77,3 +79,21 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_an_append_table_keeps_few_folders_and_all_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_FAN_IN", 4)
+    table, folders = AppendTable(spark, str(tmp_path), order=["id"]), []
+    for version in range(1, 53):
+        table.commit(spark.range(version, version + 1, numPartitions=1), version)
+        folders.append(len(list(tmp_path.glob("delta/step=*"))))
+    assert max(folders) <= 18
+    assert rows_of(AppendTable(spark, str(tmp_path)).read()) == rows_of(spark.range(1, 53))
+    assert rows_of(table.changes(52)) == [(52,)] and table.read(before=52).count() == 51
+
+
+def test_temporary_steps_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_steps(spark):
+        files = materialize(spark.range(3)).inputFiles()
+    assert files and not matching(spark, files[0]) and lasting.count() == 3

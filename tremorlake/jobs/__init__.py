@@ -1 +1,5 @@
-"""Batch jobs that go from input paths to stored tables. Each can be run again after a failure."""
+"""Batch jobs that go from input paths to stored tables.
+
+A job can be run again after a failure. Those that append skip the steps which they have finished
+for the same input; only a stop in the instant after such a step repeats it.
+"""

@@ -1,13 +1,15 @@
 """The batch layer: from raw catalog rows to the batch view and the serving table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators.cleaning import dropped_rows, row_outcome
 from tremorlake.operators.statistics import catalog_stats, fold_in
 from tremorlake.operators.versions import latest_versions, newer_versions, without_headers
 from tremorlake.schemas import RAW_COLUMNS, STATS_COLUMNS
-from tremorlake.sources.downloads import read_raw_csv, stream_raw_csv
+from tremorlake.sources.downloads import read_raw_csv, rows_of_downloads, stream_downloads
+from tremorlake.sources.folders import once_per_run
+from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import KeyedTable
 from tremorlake.sources.views import publish_serving, replace_batch_year, save_batch_view
 from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all, commit_batches
@@ -39,10 +41,13 @@ def reload_year(spark: SparkSession, raw_path: str, view_table: str, year: str)
 
 
 def quarantine_dropped_rows(raw: DataFrame, path: str) -> DataFrame:
-    """Write the rows that the batch view drops to the new folder `path`; count all outcomes."""
-    dropped_rows(raw).write.parquet(path)
+    """Add the rows that the batch view drops to the Parquet table `path`; count all outcomes."""
+    dropped = dropped_rows(raw)
+    once_per_run(dropped, path, {"quarantine": lambda: dropped.write.mode("append").parquet(path)})
     outcomes = raw.groupBy(row_outcome()).agg(F.count("*").alias("num_rows"))
-    return outcomes.withColumn("share", F.col("num_rows") / raw.agg(F.count("*")).scalar())
+    # There is one row per kind of outcome.
+    total = F.sum("num_rows").over(Window.partitionBy())
+    return outcomes.withColumn("share", F.col("num_rows") / total)
 
 
 class IncrementalView:
@@ -61,15 +66,16 @@ class IncrementalView:
 
     def add_downloads(self, raw_path: str) -> None:
         """Fold in the files of `raw_path` that no earlier call has. It must be the same folder."""
-        files = stream_raw_csv(self._table.spark, raw_path).select("event_time", "mag", "place")
+        files = stream_downloads(self._table.spark, raw_path)
         await_all([commit_batches(files, self._table, AVAILABLE_NOW, prepare=self._fold)])
 
     def read(self) -> DataFrame:
         """The view, which equals a full recompute over the catalog and all downloads."""
         return self._table.read().select(*STATS_COLUMNS, "num_added")
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        added = catalog_stats(rows).withColumn("num_added", F.col("num_quakes"))
+    def _fold(self, batch: DataFrame) -> DataFrame:
+        stats = catalog_stats(rows_of_downloads(batch))
+        added = materialize(stats.withColumn("num_added", F.col("num_quakes")))
         num_added = F.sum("num_added").alias("num_added")
         return fold_in(self._table.read(), added, self._table.key, num_added)
 

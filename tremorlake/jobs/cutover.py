@@ -7,13 +7,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.functions.fields import row_key
 from tremorlake.operators.cleaning import counted_events
-from tremorlake.operators.messages import decode_events
+from tremorlake.operators.messages import decode_events, running_counters
 from tremorlake.operators.statistics import measures
 from tremorlake.schemas import COUNTERS, MEASURES, SERVING_COLUMNS
 from tremorlake.sources.tables import KeyedTable
+from tremorlake.streaming.sinks import DEFAULT_TRIGGER
+from tremorlake.streaming.speed import write_speed_view
 
 
 def _both_views(spark: SparkSession, path: str) -> KeyedTable:
@@ -23,7 +26,8 @@ def _both_views(spark: SparkSession, path: str) -> KeyedTable:
 def cut_over(raw: DataFrame, messages: DataFrame, cutoff: datetime, path: str) -> None:
     """Write the catalog and the messages before `cutoff` as batch view, the rest as speed view.
 
-    Both views are one commit, so no reader sees a message in both or in neither.
+    Both views are one commit, so no reader sees a message in both or in neither. `path` then
+    serves lookups as the batch store, and as the speed store until `resume_speed_view` takes over.
     """
     if cutoff.tzinfo is None:
         raise ValueError("the cutoff needs a time zone")
@@ -39,10 +43,23 @@ def cut_over(raw: DataFrame, messages: DataFrame, cutoff: datetime, path: str) -
         .groupBy("is_batch", "region", "year")
         .agg(*measures())
         .select("is_batch", row_key(), "region", "year", *MEASURES)
+        .withColumn("cutoff_micros", F.unix_micros(F.lit(cutoff)))
     )
     _both_views(raw.sparkSession, path).replace(views)
 
 
+def resume_speed_view(
+    messages: DataFrame, path: str, speed_path: str, trigger: str = DEFAULT_TRIGGER
+) -> StreamingQuery:
+    """Count the messages that the cutover in `path` left over into the new table `speed_path`.
+
+    Its state starts empty, so the keys that only older messages had are gone from it.
+    """
+    stored = _both_views(messages.sparkSession, path).read().select("cutoff_micros").first()
+    later = messages.where(F.unix_micros("sent_at") >= stored[0]) if stored else messages
+    return write_speed_view(running_counters(decode_events(later)), speed_path, trigger=trigger)
+
+
 def read_views(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The batch view and the speed view of the same cutover."""
     views = _both_views(spark, path).read()

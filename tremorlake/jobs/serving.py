@@ -4,17 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.forms import validate_submissions
-from tremorlake.operators.lookups import bulk_lookup, format_report, point_lookup, validate_requests
+from tremorlake.operators.lookups import (
+    bulk_lookup,
+    format_report,
+    join_answers,
+    point_lookup,
+    validate_requests,
+)
 from tremorlake.schemas import STATS_COLUMNS
+from tremorlake.sources.folders import once_per_run
 from tremorlake.sources.topic import Topic, publish_events
 from tremorlake.sources.views import load_merged_view
 
 
 def publish_forms(forms: DataFrame, topic: Topic, rejects_path: str) -> None:
-    """Publish one message per accepted form, and append the others to a Parquet table."""
+    """Publish one message per accepted form, and append the others to a Parquet table.
+
+    A second call with the very same forms adds nothing.
+    """
     events, rejects = validate_submissions(forms)
-    rejects.write.mode("append").parquet(rejects_path)
-    publish_events(events, topic)
+    steps = {
+        "rejects": lambda: rejects.write.mode("append").parquet(rejects_path),
+        "messages": lambda: publish_events(events, topic),
+    }
+    once_per_run(forms, rejects_path, steps)
 
 
 def answer_requests(
@@ -26,12 +39,14 @@ def answer_requests(
 ) -> DataFrame:
     """Answer each valid request from the two stores, which are keyed tables or cell dumps.
 
-    Requests with a missing field get no answer; they are appended to `rejects_path`, if given.
+    Requests with a missing field get no answer; they are appended to `rejects_path`, if given,
+    and only once for the same requests.
     """
     merged = load_merged_view(spark, serving_path, speed_path)
     valid, rejects = validate_requests(requests)
     if rejects_path:
-        rejects.write.mode("append").parquet(rejects_path)
+        append = rejects.write.mode("append")
+        once_per_run(rejects, rejects_path, {"rejects": lambda: append.parquet(rejects_path)})
     return bulk_lookup(valid, merged)
 
 
@@ -49,9 +64,9 @@ def serve_reports(
 def serve_report(
     spark: SparkSession, region: str, year: str, serving_path: str, speed_path: str
 ) -> DataFrame:
-    """The report for a single lookup. Only the files that can hold its key are read."""
+    """The report for a single lookup. It reads only files that can hold its key, and writes none."""
     if not region or not year:
         raise ValueError("a lookup needs both a region and a year")
     request = spark.range(1).select(F.lit(region).alias("region"), F.lit(year).alias("year"))
     stored = point_lookup(load_merged_view(spark, serving_path, speed_path), region, year)
-    return format_report(bulk_lookup(validate_requests(request)[0], stored)).select(*STATS_COLUMNS)
+    return format_report(join_answers(validate_requests(request)[0], stored)).select(*STATS_COLUMNS)

@@ -11,8 +11,8 @@ from tremorlake.functions.fields import (
     row_key,
     year_of_key,
 )
-from tremorlake.operators.joins import lookup_join
 from tremorlake.schemas import COUNTERS, SERVING_COLUMNS
+from tremorlake.sources.scratch import materialize
 
 
 def is_valid_request() -> Column:
@@ -74,16 +74,21 @@ def fill_labels_from_key(view: DataFrame) -> DataFrame:
 def bulk_lookup(requests: DataFrame, merged: DataFrame) -> DataFrame:
     """One answer per valid request. A miss has zero counts and null magnitudes.
 
-    Stored labels win over the requested ones. The view is computed once, at this call, also if
-    the requests are a stream.
+    Stored labels win over the requested ones. The view is stored once, at this call, also if the
+    requests are a stream. Spark can then broadcast it if it is small, or else split a hot key.
     """
+    return join_answers(requests, materialize(merged))
+
+
+def join_answers(requests: DataFrame, merged: DataFrame) -> DataFrame:
+    """`bulk_lookup` without storing the view, for a few requests."""
     stored = merged.withColumnsRenamed({"region": "stored_region", "year": "stored_year"})
     filled = {
         "region": _label_or(F.col("stored_region"), F.col("region")),
         "year": _label_or(F.col("stored_year"), F.col("year")),
         **{name: F.coalesce(name, F.lit(0)) for name in COUNTERS},
     }
-    answers = lookup_join(requests, stored, "region_year", "left").withColumns(filled)
+    answers = requests.join(stored, "region_year", "left").withColumns(filled)
     return answers.drop("stored_region", "stored_year")
 
 

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.cells import import_cells
+from tremorlake.operators.messages import decode_events, running_counters
 from tremorlake.schemas import MEASURES
 from tremorlake.sources.dataset import land_downloads, read_table, stream_table, table_path
-from tremorlake.sources.downloads import stream_raw_csv
+from tremorlake.sources.downloads import stream_downloads
 from tremorlake.sources.scratch import scratch_folder
 from tremorlake.sources.views import keyed_view, load_merged_view
 from tremorlake.streaming import activity, forms, lookups, records
 from tremorlake.streaming.catalog import FileIngest, RevisedStats
 from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all
-from tremorlake.streaming.speed import write_deduplicated_stats
+from tremorlake.streaming.speed import write_deduplicated_stats, write_speed_view
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,18 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/answers").select("request_id", "region_year", *MEASURES)
 
 
+def stream_live_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer a stream of lookups from the batch store and the speed table that a stream keeps."""
+    folder = scratch_folder(spark, "live")
+    speed_path, path = f"{folder}/speed", f"{folder}/answers"
+    counters = running_counters(decode_events(_messages(spark, data_dir)))
+    await_all([write_speed_view(counters, speed_path, trigger=AVAILABLE_NOW)])
+    requests = stream_table(spark, data_dir, "lookup_requests")
+    serving_path = table_path(data_dir, "stats_cells")
+    await_all([lookups.write_live_answers(requests, serving_path, speed_path, path, AVAILABLE_NOW)])
+    return lookups.read_live_answers(spark, path).select("request_id", "region_year", *MEASURES)
+
+
 def stream_stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lookups that may have missed a message sent in the ten seconds before them."""
     path = scratch_folder(spark, "stale")
@@ -101,7 +114,7 @@ def stream_stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_catalog_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV downloads into a clean event table as they arrive, and log what each one held."""
     ingest = FileIngest(spark, scratch_folder(spark, "ingest"))
-    await_all([ingest.start(stream_raw_csv(spark, land_downloads(spark, data_dir)), AVAILABLE_NOW)])
+    await_all([ingest.start(stream_downloads(spark, land_downloads(spark, data_dir)), AVAILABLE_NOW)])
     return ingest.load_log()
 
 

@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Streams that remember every record or event keep their state on disk instead of the heap.
+# Streams that remember every record or event start with these, to keep their state on disk.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,56 +2,110 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tremorlake.functions.fields import derive_magnitude, derive_year, is_year
 from tremorlake.operators.cleaning import cast_declared_types
 from tremorlake.schemas import HEADER_TIME, RAW, RAW_COLUMNS
-from tremorlake.sources.folders import drop_external_table, latest_run, marked_writer, next_run
+from tremorlake.sources.folders import (
+    drop_external_table,
+    has_runs,
+    latest_run,
+    marked_writer,
+    next_run,
+    point_view,
+)
 
 HEADER_LINE = ",".join([HEADER_TIME, *RAW_COLUMNS[1:]])
 ROWS_PER_FILE = 250_000
 
 _LANDED_NAME = r"/download=([^/]+)/part=\d+/[^/]+$"
 
+# A line ends at a line feed only. A carriage return just before it is dropped with it.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_FIRST_SPLIT = "IF(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS first_split_of"
+# Per escape character: the inside of a quoted field, and an escaped character in it.
+_QUOTING = {
+    '"': (r'(?:[^"]++|"")*+', r'"(")'),
+    "\\": (r'(?:[^"\\]++|\\.?)*+', r'\\(["\\])'),
+}
 
-def _read_options(escape: str = '"') -> dict[str, str]:
-    """One line is one row, bound by position; surplus fields are ignored, missing ones null."""
-    return {
-        "header": "true",
-        "escape": escape,
-        "mode": "PERMISSIVE",
-        "maxColumns": "100000",
-        "recursiveFileLookup": "true",
-    }
+
+def _rows_sql(lines: str, escape: str = '"', *carried: str) -> str:
+    """The query that turns `lines` (`value`, `first_split_of`) into the 22 raw columns.
+
+    Spark's CSV reader fails on a line with too many fields, misreads an open quote at a line's end,
+    and skips the first line that is not blank instead of the first. So lines are read as text and
+    split by a pattern. The first lines, one per file, are found by their number in the scan.
+    """
+    inside, escaped = _QUOTING[escape]
+    field = f',("{inside}"?+[^,]*+|[^,]*+)'
+
+    def column(index: int, name: str) -> str:
+        raw = f"get(fields, {index})"
+        quoted = f"""regexp_extract({raw}, r'(?s)^"({inside})', 1)"""
+        plain = f"""IF(startswith({raw}, '"'), regexp_replace({quoted}, r'{escaped}', '$1'), {raw})"""
+        return f"nullif({plain}, '') AS {name}"
+
+    columns = [column(index, name) for index, name in enumerate(RAW_COLUMNS)]
+    numbered = f"(SELECT *, monotonically_increasing_id() AS number FROM {lines})"
+    line = "IF(endswith(value, chr(13)), left(value, length(value) - 1), value)"
+    return f"""
+        SELECT {", ".join([*columns, *carried])}
+        FROM (
+            SELECT /*+ BROADCAST(firsts) */ *, {line} AS line
+            FROM {numbered} LEFT ANTI JOIN (
+                SELECT min(number) AS number FROM {numbered}
+                WHERE first_split_of IS NOT NULL GROUP BY first_split_of
+            ) AS firsts USING (number)
+        )
+        LATERAL VIEW explode(array(regexp_extract_all(',' || line, r'(?s){field}', 1))) AS fields
+        WHERE trim(line) != ''
+    """
 
 
 def read_raw_csv(
     spark: SparkSession, path: str, typed: bool = False, escape: str = '"'
 ) -> DataFrame:
-    """Read a folder of downloads, or the last extract in it, skipping one header line per file.
+    """Read a folder of downloads, or the last extract in it, skipping each file's first line.
 
+    One line is one row, bound by position; surplus fields are ignored and missing ones are null.
     All columns are text unless `typed` is set. Quotes inside a field are doubled; pass a
     backslash as `escape` for feeds that escape them that way.
     """
-    raw = spark.read.schema(RAW).options(**_read_options(escape)).csv(latest_run(spark, path))
+    text = spark.read.options(**_TEXT_OPTIONS).text(latest_run(spark, path))
+    raw = spark.sql(_rows_sql("{lines}", escape), lines=text.selectExpr("value", _FIRST_SPLIT))
     return cast_declared_types(raw) if typed else raw
 
 
-def stream_raw_csv(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Watch a folder for downloads, which must arrive whole. Rows carry their `file_name`."""
+def stream_downloads(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Watch a folder for downloads, which must arrive whole. See `rows_of_downloads`.
+
+    A folder of extracts is refused, since each of its runs would count again.
+    """
+    if has_runs(spark, path):
+        raise ValueError(f"{path} holds extracts that replace each other; name a single run in it")
     # By default Spark would ignore files that are a week older than the newest one.
-    reader = spark.readStream.schema(RAW).options(**_read_options(), maxFileAge="36500d")
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.csv(path).withColumn("file_name", _download_name())
+    return reader.text(path).select("value", F.expr(_FIRST_SPLIT), _download_name().alias("file_name"))
+
+
+def rows_of_downloads(batch: DataFrame) -> DataFrame:
+    """The raw rows of one micro-batch of `stream_downloads`, each with its `file_name`."""
+    return batch.sparkSession.sql(_rows_sql("{lines}", '"', "file_name"), lines=batch)
 
 
 def register_raw_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Expose a folder of downloads as an external table. Dropping the table leaves the files."""
-    drop_external_table(spark, name)
-    folder = latest_run(spark, path)
-    spark.catalog.createTable(name, folder, "csv", StructType.fromDDL(RAW), **_read_options())
+    """Expose a folder of downloads under `name`, with the rows that `read_raw_csv` gives.
+
+    The files are the external table `<name>_lines`, and `name` is the view of their 22 columns.
+    Dropping either leaves the files.
+    """
+    lines = f"{name}_lines"
+    drop_external_table(spark, lines)
+    spark.catalog.createTable(lines, latest_run(spark, path), "text", **_TEXT_OPTIONS)
+    point_view(spark, name, _rows_sql(f"(SELECT value, {_FIRST_SPLIT} FROM {lines})"))
     return spark.table(name)
 
 
@@ -67,40 +121,23 @@ def _download_name() -> Column:
     return F.url_decode(F.when(folder != "", F.translate(folder, "~", "%")).otherwise(plain))
 
 
-def _safe_to_read(line: Column) -> Column:
-    """The line, with quotes added in the two cases in which Spark would misread it.
-
-    Spark takes a line of control characters for blank, and it reads an opening quote at the very
-    end of a cut-off line as a field that holds a quote.
-    """
-    quote = F.lit('"')
-    ends_open = (line.endswith(',"') | (line == '"')) & (F.regexp_count(line, quote) % 2 == 1)
-    return (
-        F.when(line.rlike(r"^ *+[\x00-\x1f][\x00-\x20]*+\z"), F.concat(quote, line, quote))
-        .when(ends_open, F.concat(line, quote))
-        .otherwise(line)
-    )
-
-
 def land_lines(lines: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write captured lines (`file_name`, `line_no`, `line`) as new CSV files below `path`.
 
-    A long download is cut into parts, which separate tasks write. Readers skip the first
-    non-blank line of each, so a header is put before every part but a download's first, and before
-    that one too if it starts with a blank line.
+    A long download is cut into parts, which separate tasks write. Readers skip the first line of
+    each, so a header is put before every part but a download's first.
     """
-    line = F.col("line")
     parts = lines.select(
         _folder_name(F.col("file_name")).alias("download"),
         F.floor((F.col("line_no") - 1) / rows_per_file).alias("part"),
         "line_no",
-        _safe_to_read(line).alias("line"),
+        "line",
     )
     headers = (
-        parts.groupBy("download", "part")
-        .agg(F.min_by(F.trim(line) == "", "line_no").alias("starts_blank"))
+        parts.select("download", "part")
+        .distinct()
         .withColumn("first_part", F.min("part").over(Window.partitionBy("download")))
-        .where((F.col("part") > F.col("first_part")) | F.col("starts_blank"))
+        .where(F.col("part") > F.col("first_part"))
         .select("download", "part", F.lit(HEADER_LINE).alias("line"))
     )
     (
@@ -111,7 +148,7 @@ def land_lines(lines: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE)
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
         .partitionBy("download", "part")
-        .text(path)
+        .text(path, lineSep="\r\n")
     )
 
 

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.sources.folders import locate
+
+_steps_in_scope: ContextVar[list[str] | None] = ContextVar("steps_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -36,10 +43,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
+    if (steps := _steps_in_scope.get()) is not None:
+        steps.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that `materialize` has made within it."""
+    steps: list[str] = []
+    token = _steps_in_scope.set(steps)
+    try:
+        yield
+    finally:
+        _steps_in_scope.reset(token)
+        for path in steps:
+            location, file_system = locate(spark, path)
+            file_system.delete(location, True)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows, which Parquet knows without reading them."""
     stored = materialize(rows)

@@ -7,6 +7,7 @@ and a step whose number is already taken is skipped. Each table has one writer a
 
 import re
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tremorlake.sources.folders import SUCCESS, locate, marked_writer, matching
 
 _MARKER = re.compile(rf"/(base|delta)/step=(\d+)-(\w+)/{SUCCESS}$")
+_MERGED = re.compile(r"from(\d+)_")
+_FAN_IN = 16
 
 
 class Commit(NamedTuple):
@@ -24,13 +27,25 @@ class Commit(NamedTuple):
     is_base: bool
     attempt: str
 
+    @property
+    def first_version(self) -> int:
+        """The earliest of the steps that were merged into this folder."""
+        merged = _MERGED.match(self.attempt)
+        return int(merged[1]) if merged else self.version
+
 
 class AppendTable:
-    """A table to which each step adds rows."""
+    """A table to which each step adds rows, in files that are sorted by `order`.
+
+    Every 16 steps are merged into one folder, every 16 of those again, and so on. The number of
+    folders, and of times that a row is rewritten, thus grows with the logarithm of the steps.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self._order = order
+        self._written: list[Commit] = []
 
     def version(self) -> int | None:
         """The number of the last finished step, or None before the first."""
@@ -43,15 +58,36 @@ class AppendTable:
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows` as step `version`, by default the next one."""
         self._write_new(rows, version, is_base=False)
+        self._merge_full_spans()
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that step `version` committed."""
-        return self._scan(self._commits(version)[:1]).drop("step")
+        """The rows that step `version` committed. It must be a recent one."""
+        own = [commit for commit in self._commits(version) if commit.first_version == version]
+        return self._scan(own[:1]).drop("step")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the steps before a given one."""
+        """All rows, or those of the steps before a recent one."""
         return self._scan(self._visible(before)).drop("step")
 
+    def _merge_full_spans(self) -> None:
+        visible = self._visible(None)
+        last, span = visible[-1].version, 1
+        while last and last % (span * _FAN_IN) == 0:
+            span *= _FAN_IN
+        parts = [commit for commit in visible if commit.first_version > last - span]
+        if len(parts) > 1:
+            # What an earlier merge replaced can have no readers by now.
+            self._remove([commit for commit in self._written if commit not in visible])
+            rows = self._scan(parts).drop("step").hint("rebalance")
+            self._write(rows, last, False, f"from{parts[0].first_version}_")
+
+    def _remove(self, own: list[Commit]) -> None:
+        """Remove folders that this object wrote."""
+        for commit in own:
+            self._written.remove(commit)
+            location, file_system = locate(self.spark, self._folder(commit))
+            file_system.delete(location, True)
+
     def _kind_folder(self, is_base: bool) -> str:
         return f"{self.path}/{'base' if is_base else 'delta'}"
 
@@ -64,11 +100,15 @@ class AppendTable:
         return sorted(Commit(int(n), kind == "base", attempt) for kind, n, attempt in parts)
 
     def _visible(self, before: int | None) -> list[Commit]:
-        """The newest base, if there is one, and the deltas after it."""
+        """The newest base, if there is one, and the deltas after it that are not merged."""
         commits = [c for c in self._commits() if before is None or c.version < before]
         if not commits:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        return commits[max((i for i, c in enumerate(commits) if c.is_base), default=0) :]
+        visible: list[Commit] = []
+        for commit in sorted(commits, key=lambda c: (-c.version, not c.is_base, c.first_version)):
+            if not visible or not visible[-1].is_base and commit.version < visible[-1].first_version:
+                visible.append(commit)
+        return visible[::-1]
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         """The rows of some commits of one kind, with the name of their folder in `step`."""
@@ -82,10 +122,15 @@ class AppendTable:
         if latest is None or version > latest:
             self._write(rows, version, is_base)
 
-    def _write(self, rows: DataFrame, version: int, is_base: bool) -> Commit:
-        commit = Commit(version, is_base, uuid.uuid4().hex)
+    def _write(self, rows: DataFrame, version: int, is_base: bool, label: str = "") -> None:
+        commit = Commit(version, is_base, label + uuid.uuid4().hex)
+        rows = rows.sortWithinPartitions(*self._order) if self._order else rows
         marked_writer(rows).orc(self._folder(commit))
-        return commit
+        self._written.append(commit)
+        # What came before the previous base can have no readers by now.
+        bases = [commit for commit in self._written if commit.is_base]
+        if is_base and len(bases) > 1:
+            self._remove([commit for commit in self._written if commit < bases[-2]])
 
 
 class KeyedTable(AppendTable):
@@ -96,14 +141,13 @@ class KeyedTable(AppendTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], max_deltas: int = 16):
-        super().__init__(spark, path)
+        super().__init__(spark, path, order=key)
         self.key = key
         self.max_deltas = max_deltas
-        self._written: list[Commit] = []
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Upsert `rows`, whose keys must be unique and not null."""
-        super().commit(rows, version)
+        self._write_new(rows, version, is_base=False)
         visible = self._visible(None)
         if sum(not commit.is_base for commit in visible) > self.max_deltas:
             self._write(self.read(), visible[-1].version, is_base=True)
@@ -129,20 +173,6 @@ class KeyedTable(AppendTable):
             return changed
         return overlay(self._scan(visible[:1]).drop("step"), changed, self.key)
 
-    def _write(self, rows: DataFrame, version: int, is_base: bool) -> Commit:
-        commit = super()._write(rows.sortWithinPartitions(*self.key), version, is_base)
-        self._written.append(commit)
-        if is_base:
-            self._remove_superseded()
-        return commit
-
-    def _remove_superseded(self) -> None:
-        """Remove what this object wrote before its previous base, which readers may still use."""
-        bases = [commit for commit in self._written if commit.is_base]
-        while len(bases) > 1 and self._written[0] < bases[-2]:
-            location, file_system = locate(self.spark, self._folder(self._written.pop(0)))
-            file_system.delete(location, True)
-
 
 def overlay(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """The rows of `new`, and those of `old` whose key is not among them."""

@@ -20,11 +20,12 @@ class Topic:
     options: Mapping[str, str] = field(repr=False)
 
     @classmethod
-    def kafka(cls, name: str, settings: Mapping[str, str] = os.environ) -> "Topic":
+    def kafka(cls, name: str, settings: Mapping[str, str] = os.environ, **extra: str) -> "Topic":
         """A Kafka topic, read from its earliest message. Needs Spark's Kafka connector.
 
         `settings` holds KAFKA_BROKERS, and KAFKA_USERNAME and KAFKA_PASSWORD if the brokers
-        ask for a SCRAM login.
+        ask for a SCRAM login. `extra` are options of the connector, such as `maxOffsetsPerTrigger`,
+        which keeps a backlog from becoming one micro-batch.
         """
         if not settings.get("KAFKA_BROKERS"):
             raise ValueError("set KAFKA_BROKERS to the brokers' addresses")
@@ -44,7 +45,7 @@ class Topic:
                     f"password={_quoted(settings['KAFKA_PASSWORD'])};"
                 ),
             }
-        return cls("kafka", options)
+        return cls("kafka", options | extra)
 
     @classmethod
     def folder(cls, path: str, **options: str) -> "Topic":

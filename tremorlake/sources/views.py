@@ -6,35 +6,84 @@ import re
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake.operators.cells import import_cells
 from tremorlake.operators.lookups import merge_views
 from tremorlake.operators.statistics import with_row_key
 from tremorlake.schemas import COUNTERS, SERVING_COLUMNS, STATS, STATS_COLUMNS
-from tremorlake.sources.folders import drop_external_table, marked_writer, next_run
+from tremorlake.sources.folders import (
+    drop_external_table,
+    has_runs,
+    latest_run,
+    marked_writer,
+    matching,
+    next_run,
+    point_view,
+)
+from tremorlake.sources.scratch import unique_name
 from tremorlake.sources.tables import KeyedTable, overlay
 
 log = logging.getLogger(__name__)
 
 
+def _view_path(spark: SparkSession, table: str, path: str | None) -> str:
+    return path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
+
+
+def _described(spark: SparkSession, table: str, entry: str) -> str | None:
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", args={"table": table})
+    return next((row.data_type for row in details.collect() if row.col_name == entry), None)
+
+
+def _stored_table(spark: SparkSession, table: str) -> str | None:
+    """The ORC table that the name of a batch view points to."""
+    query = _described(spark, table, "View Text") if spark.catalog.tableExists(table) else None
+    found = re.fullmatch(rf"SELECT \* FROM ({re.escape(table)}_[0-9a-f]{{32}})", query or "")
+    return found and found[1]
+
+
+def _place_year(spark: SparkSession, stored: str, year: str, folder: str) -> None:
+    partition = f"PARTITION (year = '{year}')"
+    for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+        spark.sql(f"ALTER TABLE {stored} {change} LOCATION :folder", args={"folder": folder})
+
+
 def save_batch_view(stats: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Replace the named ORC table by `stats` and return its rows.
 
     The files go into a new folder below `path`, or else below the warehouse, with one partition
-    per year. The name moves over only once they are complete.
+    per year. Wherever this stops, readers of the name see all the old rows or all the new ones.
     """
     spark = stats.sparkSession
-    folder = next_run(spark, path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}")
+    folder = next_run(spark, _view_path(spark, table, path))
     marked_writer(stats.select(*STATS_COLUMNS).hint("rebalance", "year")).orc(
         folder, partitionBy="year"
     )
-    drop_external_table(spark, table)
+    return open_batch_view(spark, table, path)
+
+
+def open_batch_view(spark: SparkSession, table: str, path: str | None = None) -> DataFrame:
+    """Give the name `table` to the last batch view saved below `path`, with its reloaded years.
+
+    This also brings a view back in a session whose catalog has forgotten it. The ORC table is set
+    up under a name of its own, and `table` is then pointed to it in one step.
+    """
+    path = _view_path(spark, table, path)
+    if not has_runs(spark, path):
+        raise FileNotFoundError(f"no batch view was saved in {path}")
+    folder, stored, previous = latest_run(spark, path), unique_name(table), _stored_table(spark, table)
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:table) ({STATS}) USING orc PARTITIONED BY (year) "
-        "LOCATION :folder",
-        args={"table": table, "folder": folder},
+        f"CREATE TABLE {stored} ({STATS}) USING orc PARTITIONED BY (year) LOCATION :folder",
+        args={"folder": folder},
     )
-    spark.catalog.recoverPartitions(table)
+    spark.catalog.recoverPartitions(stored)
+    for reloads in matching(spark, f"{folder}-reloads/[0-9][0-9][0-9][0-9]"):
+        if has_runs(spark, reloads):
+            _place_year(spark, stored, reloads[-4:], latest_run(spark, reloads))
+    point_view(spark, table, f"SELECT * FROM {stored}")
+    if previous:
+        drop_external_table(spark, previous)
     return read_batch_view(spark, table)
 
 
@@ -51,17 +100,11 @@ def replace_batch_year(stats: DataFrame, table: str, year: str) -> DataFrame:
     if not re.fullmatch(r"[0-9]{4}", year):
         raise ValueError(f"not a four-digit year: {year!r}")
     spark = stats.sparkSession
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", args={"table": table})
-    location = next(row.data_type for row in details.collect() if row.col_name == "Location")
-    folder = next_run(spark, f"{location}-reloads")
-    stats.select(*STATS_COLUMNS).where(stats["year"] == year).drop("year").write.orc(folder)
-
-    partition = f"PARTITION (year = '{year}')"
-    for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
-        spark.sql(
-            f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :folder",
-            args={"table": table, "folder": folder},
-        )
+    if not (stored := _stored_table(spark, table)):
+        raise ValueError(f"{table} is not a saved batch view")
+    folder = next_run(spark, f"{_described(spark, stored, 'Location')}-reloads/{year}")
+    marked_writer(stats.select(*STATS_COLUMNS).where(stats["year"] == year).drop("year")).orc(folder)
+    _place_year(spark, stored, year, folder)
     return read_batch_view(spark, table)
 
 
@@ -91,11 +134,17 @@ def publish_serving(stats: DataFrame, path: str, mode: str = "upsert") -> DataFr
 
 
 def open_store(spark: SparkSession, path: str, columns: list[str] = STATS_COLUMNS) -> DataFrame:
-    """The rows of a keyed table, or of a Parquet dump of wide-column cells. Fails for all else."""
+    """The rows of a keyed table, or of a Parquet dump of wide-column cells. Fails for all else.
+
+    The table of a cutover holds both views: it is the speed store if only counters are asked for.
+    """
     table = keyed_view(spark, path)
-    if table.exists():
-        return table.read().select("region_year", *columns)
-    return import_cells(spark.read.parquet(path), columns)
+    if not table.exists():
+        return import_cells(spark.read.parquet(path), columns)
+    rows = table.read()
+    if "is_batch" in rows.columns:
+        rows = rows.where(F.col("is_batch") == (columns != COUNTERS))
+    return rows.select("region_year", *columns)
 
 
 def load_merged_view(spark: SparkSession, serving_path: str, speed_path: str) -> DataFrame:

@@ -8,8 +8,9 @@ from tremorlake.functions.fields import derive_magnitude, derive_region, derive_
 from tremorlake.operators.cleaning import KEPT, counted_events, dropped_rows, row_outcome
 from tremorlake.operators.versions import latest_versions
 from tremorlake.schemas import STATS_COLUMNS
+from tremorlake.sources.downloads import rows_of_downloads
 from tremorlake.sources.tables import AppendTable, KeyedTable
-from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches, for_each_batch
+from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches, for_each_batch, state_on_disk
 
 _STATS_KEY = ["region", "year"]
 _BIN_KEY = [*_STATS_KEY, "mag"]
@@ -28,9 +29,9 @@ class FileIngest:
         self.quarantine = AppendTable(spark, f"{path}/quarantine")
         self.log = AppendTable(spark, f"{path}/log")
 
-    def start(self, rows: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Load a stream of raw rows that carry their `file_name`."""
-        return for_each_batch(rows, self.log, self._load, trigger)
+    def start(self, downloads: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        """Load what `stream_downloads` delivers."""
+        return for_each_batch(downloads, self.log, self._load, trigger)
 
     def load_log(self) -> DataFrame:
         """Per file, the number of kept and rejected rows and the greatest kept magnitude."""
@@ -46,7 +47,8 @@ class FileIngest:
             )
         )
 
-    def _load(self, batch: DataFrame, version: int) -> None:
+    def _load(self, lines: DataFrame, version: int) -> None:
+        batch = rows_of_downloads(lines)
         is_kept = F.col("outcome") == KEPT
         per_file = (
             batch.select("file_name", "mag", row_outcome())
@@ -88,7 +90,8 @@ class RevisedStats:
             derive_magnitude(F.col("mag")).alias("mag"),
             (row_outcome() == KEPT).alias("counts"),
         )
-        return commit_batches(contributions, self._events, trigger, after=self._update)
+        with state_on_disk(raw.sparkSession):
+            return commit_batches(contributions, self._events, trigger, after=self._update)
 
     def read(self) -> DataFrame:
         """The four measures of every region and year that still has events."""

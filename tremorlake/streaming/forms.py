@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.functions.instants import SECOND_MICROS, time_slot
 from tremorlake.sources.tables import KeyedTable
-from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches
+from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches, state_on_disk
 
 DOUBLE_CLICK_SECONDS = 10
 
@@ -41,7 +41,8 @@ def write_single_forms(
     firsts = slots.where(F.col("first").isNotNull()).select(
         *_SLOT_KEY, "first.*", is_double.alias("is_double")
     )
-    return commit_batches(firsts, KeyedTable(forms.sparkSession, path, _SLOT_KEY), trigger)
+    with state_on_disk(forms.sparkSession):
+        return commit_batches(firsts, KeyedTable(forms.sparkSession, path, _SLOT_KEY), trigger)
 
 
 def read_single_forms(spark: SparkSession, path: str) -> DataFrame:

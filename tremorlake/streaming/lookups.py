@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.functions.fields import flag_strong
-from tremorlake.functions.instants import SECOND_MICROS, time_slot
+from tremorlake.functions.instants import SECOND_MICROS, floor_div, time_slot
 from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.lookups import bulk_lookup, validate_requests
 from tremorlake.operators.messages import keyed_events
 from tremorlake.operators.ordered import sum_over_spans
 from tremorlake.schemas import RECORD_KEY
+from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import AppendTable, KeyedTable
+from tremorlake.sources.views import load_merged_view
 from tremorlake.streaming.sinks import DEFAULT_TRIGGER, append_files, commit_batches
 
 # How long a message can wait for the speed layer's next micro-batch.
 PENDING_SECONDS = 10
+_SLOTS_PER_HOUR = 3600 // PENDING_SECONDS
 
 
 def write_lookup_answers(
@@ -27,7 +30,7 @@ def write_lookup_answers(
 ) -> list[StreamingQuery]:
     """Append one answer per valid request and set the others aside.
 
-    The merged view is computed once, at the start. Restart the stream to answer from newer stores.
+    The merged view is computed once, at the start. See `write_live_answers` for stores that move.
     """
     valid, rejects = validate_requests(requests)
     return [
@@ -36,6 +39,33 @@ def write_lookup_answers(
     ]
 
 
+def write_live_answers(
+    requests: DataFrame,
+    serving_path: str,
+    speed_path: str,
+    path: str,
+    trigger: str = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Append one answer per valid request, from the stores as they are in its micro-batch.
+
+    A report that the speed layer has counted, or a new load of the serving table, shows in the
+    next answer without a restart.
+    """
+
+    def answer(batch: DataFrame) -> DataFrame:
+        merged = load_merged_view(batch.sparkSession, serving_path, speed_path)
+        asked = materialize(batch.select("region_year").distinct())
+        return bulk_lookup(batch, merged.join(asked, "region_year", "left_semi"))
+
+    answers = AppendTable(requests.sparkSession, path)
+    return commit_batches(validate_requests(requests)[0], answers, trigger, prepare=answer)
+
+
+def read_live_answers(spark: SparkSession, path: str) -> DataFrame:
+    """The answers that `write_live_answers` has given so far."""
+    return AppendTable(spark, path).read()
+
+
 def _stale_lookups(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/lookups", ["request_id"])
 
@@ -50,11 +80,12 @@ def write_stale_lookups(
     it touched, whichever side came late.
     """
     spark = requests.sparkSession
-    log, stale = AppendTable(spark, f"{path}/arrivals"), _stale_lookups(spark, path)
+    log, stale = AppendTable(spark, f"{path}/arrivals", order=["hour"]), _stale_lookups(spark, path)
 
     def timed(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-        slot = time_slot(F.col(time), PENDING_SECONDS).alias("slot")
-        return rows.select("region_year", slot, F.unix_micros(time).alias("at"), *columns)
+        slot = time_slot(F.col(time), PENDING_SECONDS)
+        slots = [slot.alias("slot"), floor_div(slot, _SLOTS_PER_HOUR).alias("hour")]
+        return rows.select("region_year", *slots, F.unix_micros(time).alias("at"), *columns)
 
     arrivals = timed(validate_requests(requests)[0], "requested_at", "request_id").unionByName(
         timed(keyed_events(messages), "sent_at", *RECORD_KEY, "magnitude"), allowMissingColumns=True
@@ -73,9 +104,10 @@ def read_stale_lookups(spark: SparkSession, path: str) -> DataFrame:
 
 def _pending_counts(log: DataFrame, arrived: DataFrame) -> DataFrame:
     """The counts of all logged requests that the rows in `arrived` can have changed."""
-    # A plain range lets the reader skip the old files of the log.
-    first, last = arrived.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-    recent = log.where(F.col("slot").between(F.lit(first), F.lit(last)))
+    # A list of hours lets the reader skip the rest of the log, even if some row is days late.
+    edges = F.array(*[floor_div(F.col("slot") + side, _SLOTS_PER_HOUR) for side in (-1, 1)])
+    hours = arrived.select(F.explode(edges)).distinct().collect()
+    recent = log.where(F.col("hour").isin([hour for (hour,) in hours]))
 
     # An arrival affects the requests of its slot and the next, and these need the slot before.
     touched = (

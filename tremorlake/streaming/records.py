@@ -1,6 +1,8 @@
 """Streams that hold messages against the stored batch view."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +23,7 @@ def write_record_alerts(
     The alerts written so far are what tells a redelivery from a new record. The stream thus has
     no state, and Spark may split the join for a hot key, which it never does in stateful streams.
     """
-    alerts = AppendTable(messages.sparkSession, path)
+    alerts = AppendTable(messages.sparkSession, path, order=RECORD_KEY)
     maxima = serving.select("region_year", F.col("max_mag").alias("stored_max"))
     beating = (
         lookup_join(keyed_events(messages), maxima, "region_year")
@@ -30,8 +32,14 @@ def write_record_alerts(
     )
 
     def not_yet_raised(batch: DataFrame) -> DataFrame:
-        records = batch.distinct()
-        return records.join(alerts.read(), RECORD_KEY, "left_anti") if alerts.exists() else records
+        if not alerts.exists():
+            return batch.distinct()
+        # One range per partition of the topic lets the reader skip the older alerts.
+        records, (partition, offset) = materialize(batch.distinct()), map(F.col, RECORD_KEY)
+        ranges = records.groupBy(partition).agg(F.min(offset), F.max(offset)).collect()
+        near = [(partition == number) & offset.between(low, high) for number, low, high in ranges]
+        raised = alerts.read().where(reduce(Column.__or__, near, F.lit(False)))
+        return records.join(raised, RECORD_KEY, "left_anti")
 
     return commit_batches(beating, alerts, trigger, prepare=not_yet_raised)
 

@@ -3,12 +3,15 @@
 A stream keeps its checkpoint inside its output folder, since neither is of use without the other.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tremorlake.session import LARGE_STATE_SETTINGS
 from tremorlake.sources.folders import matching
+from tremorlake.sources.scratch import temporary_steps
 from tremorlake.sources.tables import AppendTable
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -27,6 +30,23 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQ
     return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in this block keep their state in RocksDB instead of on the heap.
+
+    A stream copies the session's settings as it starts, so they are put back afterwards. Those that
+    the caller has set stay as they are, and a checkpoint keeps the store that it began with.
+    """
+    unset = [key for key in LARGE_STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, LARGE_STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def append_files(stream: DataFrame, path: str, trigger: str) -> StreamingQuery:
     """Append a stream to a Parquet folder. Spark's file sink shows each row to readers once."""
     writer = stream.writeStream.format("parquet").option("path", path)
@@ -44,6 +64,7 @@ def for_each_batch(
 
     `apply` must commit to `table`. Versions count from 1, which leaves 0 for an initial load. A
     micro-batch that is replayed gets the same version, so tables that have it already skip it.
+    What `apply` stores with `materialize` is removed when it returns.
     """
     checkpoint = checkpoint or checkpoint_in(table.path)
     if table.version() and not matching(table.spark, f"{checkpoint}/offsets"):
@@ -52,7 +73,8 @@ def for_each_batch(
     def apply_in_sequence(batch: DataFrame, batch_id: int) -> None:
         if (table.version() or 0) not in (batch_id, batch_id + 1):
             raise ValueError(f"{table.path} is not at micro-batch {batch_id} of {checkpoint}")
-        apply(batch, batch_id + 1)
+        with temporary_steps(table.spark):
+            apply(batch, batch_id + 1)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_in_sequence)
     return start(writer, checkpoint, trigger)

@@ -15,10 +15,17 @@ from tremorlake.operators.messages import (
 from tremorlake.operators.sketches import count_min
 from tremorlake.operators.statistics import fold_in, measures
 from tremorlake.schemas import RECORD_KEY
+from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import KeyedTable
 from tremorlake.sources.topic import Topic, read_event_stream
 from tremorlake.sources.views import keyed_view
-from tremorlake.streaming.sinks import DEFAULT_TRIGGER, append_files, commit_batches, start
+from tremorlake.streaming.sinks import (
+    DEFAULT_TRIGGER,
+    append_files,
+    commit_batches,
+    start,
+    state_on_disk,
+)
 
 
 def write_speed_view(
@@ -90,9 +97,10 @@ def write_deduplicated_stats(
 
     def new_totals(records: DataFrame) -> DataFrame:
         added = records.groupBy("region_year").agg(*measures("magnitude"))
-        return fold_in(table.read(), added, table.key) if table.exists() else added
+        return fold_in(table.read(), materialize(added), table.key) if table.exists() else added
 
-    return commit_batches(new_records, table, trigger, prepare=new_totals)
+    with state_on_disk(table.spark):
+        return commit_batches(new_records, table, trigger, prepare=new_totals)
 
 
 def write_counter_sketch(
