@@ -1,7 +1,9 @@
 """The searches in space and time on swarms, against SQL that pairs the events."""
 
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from tests.support import (
     rows_of,
     write_dataset,
 )
+from tremorlake.analyses.aftershocks import mean_log_delays
 from tremorlake.functions.instants import DAY_MILLIS, HOUR_MILLIS, WEEK_MILLIS
-from tremorlake.operators import neighbours
+from tremorlake.models import triggering
+from tremorlake.operators import joins, neighbours
 from tremorlake.operators.earthquakes import located_earthquakes
 from tremorlake.plans import all_plans
 from tremorlake.sources.dataset import read_catalog
@@ -85,6 +89,38 @@ def test_models_see_the_same_neighbours_through_blocks(spark, swarms, monkeypatc
     assert_same_rows(rows_of(all_plans()[name](spark, swarms)), event_by_event)
 
 
+def test_mean_log_delays_agree_through_blocks(spark, swarms, monkeypatch):
+    quakes = located_earthquakes(read_catalog(spark, swarms))
+    event_by_event = rows_of(mean_log_delays(quakes))
+    lower_limits(monkeypatch)
+    by_blocks = rows_of(mean_log_delays(quakes))
+    assert [row[:2] for row in by_blocks] == [row[:2] for row in event_by_event]
+    assert max(abs(a[2] - b[2]) for a, b in zip(by_blocks, event_by_event)) < 1e-12
+
+
+def test_triggering_sums_over_exactly_the_earlier_events(spark, swarms, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    quakes = located_earthquakes(read_catalog(spark, swarms))
+    steps = triggering.Steps((HOUR_MILLIS, WEEK_MILLIS), (20,), (5,))
+    cases = triggering.count_predecessors(quakes, steps)
+    model = triggering.fit_triggering(cases, steps, max_iterations=1)
+    scores = {row.id: row for row in triggering.score_background(cases, model).collect()}
+    assert not any(row.converged for row in scores.values())
+
+    points = neighbours.as_points(quakes).toPandas()
+    places, millis = points[["x", "y", "z"]].to_numpy(), points["millis"].to_numpy()
+    radius = np.linalg.norm(places[0])
+    backgrounds = dict(model.attach(cases).select("id", "background").collect())
+    for own, event_id in enumerate(points["id"]):
+        km = 2 * radius * np.arcsin(np.minimum(np.linalg.norm(places - places[own], axis=1) / 2 / radius, 1))
+        lags = millis[own] - millis
+        earlier = np.flatnonzero((km <= 20) & (lags > 0) & (lags <= WEEK_MILLIS))
+        names = [f"step_{int(lags[n] > HOUR_MILLIS)}_0_class_{int(points['mag'][n] > 5)}" for n in earlier]
+        triggered = math.fsum(model.heights[name] / steps.extent(name) for name in names)
+        rate = backgrounds[event_id] + scores[event_id].productivity * triggered
+        assert scores[event_id].background_probability == pytest.approx(backgrounds[event_id] / rate)
+
+
 def test_a_swarm_is_not_paired_with_itself(spark, tmp_path):
     size = 20_000
     events = swarm(random.Random(9), size, 10, 20, degrees=0.05, millis=DAY_MILLIS)

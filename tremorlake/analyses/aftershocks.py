@@ -32,6 +32,7 @@ PARENT_KM = 20
 OMORI_C_DAYS, OMORI_DAYS = 0.05, 30
 OMORI_P_RANGE = (0.2, 3.0)
 OMORI_MIN_FOLLOWERS = 5
+_LOG_TERMS = 10
 
 # These affect speed in swarms only, never the result.
 _DECLUSTER_GRID = Grid(160, 180 * DAY_MILLIS)
@@ -59,44 +60,50 @@ def follower_counts(quakes: DataFrame) -> DataFrame:
     return counted.fillna(0, ["num_followers", "num_first_day"])
 
 
-def decay_exponents(quakes: DataFrame) -> DataFrame:
-    """The most likely Omori exponent for the 30 days after each strong earthquake.
+def mean_log_delays(quakes: DataFrame) -> DataFrame:
+    """Per strong earthquake with followers in 30 days: their number, and mean of log(1 + t / c).
 
-    The likelihood depends on the followers only through their mean of log(t + c). For a block of
-    a swarm in which t + c varies by under 5%, the first four moments give that to within 5e-9.
+    A block of a swarm counts at once if t + c varies by under 5% in it. The series of the logarithm
+    around its middle then has a remainder below 2e-19 after ten terms, less than a double resolves.
     """
     points = materialize(as_points(quakes))
-    variance = F.var_pop("millis")
-    moments = {
-        "moment_2": variance,
-        "moment_3": F.coalesce(F.skewness("millis") * variance**1.5, F.lit(0.0)),
-        "moment_4": F.coalesce((F.kurtosis("millis") + 3) * variance**2, F.lit(0.0)),
-    }
+    from_middle = F.col("millis") - F.col("middle")
+    moments = {f"moment_{n}": F.avg(F.pow(from_middle, n)) for n in range(1, _LOG_TERMS + 1)}
     events = points.withColumns(
-        {"mean": F.col("millis").cast("double")} | dict.fromkeys(moments, F.lit(0.0))
+        {"center": F.col("millis").cast("double")} | dict.fromkeys(moments, F.lit(0.0))
     )
     offset = OMORI_C_DAYS * DAY_MILLIS
     summary = Summary(
-        {"mean": F.avg("millis")} | moments,
+        {"center": F.max("middle")} | moments,
         even_in_time=F.col("max_lag") - F.col("min_lag") <= 0.05 * (F.abs("min_lag") + offset),
+        uses_middle=True,
     )
     reach = Reach(FOLLOWER_KM, 1, OMORI_DAYS * DAY_MILLIS)
     followers = find_neighbours(points.where(flag_strong(F.col("mag"))), events, reach, summary)
 
-    delay = F.col("mean") - F.col("probe_millis") + offset
-    higher = (F.col("moment_3") / 3 - F.col("moment_4") / 4 / delay) / delay
-    mean_log = F.log(delay / offset) + (higher - F.col("moment_2") / 2) / (delay * delay)
+    series = F.lit(0.0)
+    for n in range(_LOG_TERMS, 0, -1):
+        series = (F.col(f"moment_{n}") / n - series) / F.col("delay")
+    mean_log = F.log(F.col("delay") / offset) + series
     return (
-        followers.matches.groupBy(F.col("probe_id").alias("id"))
+        followers.matches.withColumn("delay", F.col("center") - F.col("probe_millis") + offset)
+        .groupBy(F.col("probe_id").alias("id"))
         .agg(
             F.sum("size").alias("num_followers"),
             (F.sum(F.col("size") * mean_log) / F.sum("size")).alias("mean_log"),
         )
-        .where(F.col("num_followers") >= OMORI_MIN_FOLLOWERS)
-        .select("id", "num_followers", _omori_exponent(F.col("mean_log")).alias("decay_p"))
     )
 
 
+def decay_exponents(quakes: DataFrame) -> DataFrame:
+    """The most likely Omori exponent for the 30 days after each strong earthquake.
+
+    The likelihood depends on the followers only through `mean_log_delays`.
+    """
+    delays = mean_log_delays(quakes).where(F.col("num_followers") >= OMORI_MIN_FOLLOWERS)
+    return delays.select("id", "num_followers", _omori_exponent(F.col("mean_log")).alias("decay_p"))
+
+
 def _omori_exponent(mean_log: Column) -> Column:
     """The p under which the expected log(1 + t / c) is `mean_log`, found by bisection."""
     span = math.log1p(OMORI_DAYS / OMORI_C_DAYS)

@@ -1,9 +1,13 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tremorlake.sources.scratch import materialize
 
+BROADCAST_ROWS = 200_000
+_SALTS = 64
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner"
@@ -15,3 +19,18 @@ def lookup_join(
     key over many tasks, which it will not do while one side is an aggregate on the join key.
     """
     return rows.join(materialize(table), key, how)
+
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, table_rows: int, key: str, spread_by: str
+) -> DataFrame:
+    """An inner join that splits a hot key whatever follows it, and whatever the session's settings.
+
+    The counted `table` is broadcast if it is small. Otherwise it is copied for each of some salts,
+    over which the rows of every key are spread by their column `spread_by`.
+    """
+    if table_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
