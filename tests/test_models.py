@@ -166,12 +166,18 @@ def test_each_kind_of_implausible_form_is_named(spark, tmp_path):
         "sender": [(2, "Arda", "2019", f"{4.3 + n / 100}") for n in range(40)],
     }
     reasons = [reason for reason, rows in forms.items() for _ in rows]
+    # A sender is suspect from their tenth form of the day on.
+    reasons[-40:-31] = [None] * 9
     fields = [row for rows in forms.values() for row in rows]
     rows = [(n, at(n), *row) for n, row in enumerate(fields)]
     folder = write_dataset(tmp_path, quake_catalog=catalog, quake_submissions=rows)
     scored = sorted(learning.submission_plausibility_scores(spark, folder).collect())
     assert [row.reason for row in scored] == reasons
-    assert all(0 <= row.score <= 1 and (row.score > 0.8) == bool(row.reason) for row in scored)
+    assert all((row.score > 0.8) == bool(row.reason) for row in scored[:-35] + scored[-15:])
+    assert all(0 <= row.score <= 1 for row in scored)
+
+    earlier = write_dataset(tmp_path / "earlier", quake_catalog=catalog, quake_submissions=rows[:-38])
+    assert sorted(learning.submission_plausibility_scores(spark, earlier).collect()) == scored[:-38]
 
 
 def test_discovered_aliases_agree_with_the_hand_kept_list(spark, data_dir):
@@ -206,3 +212,19 @@ def test_neither_spelling_nor_place_alone_makes_an_alias(spark, tmp_path):
         ("Former Name", "Arda", False),
         ("off the coast of Arda", "Arda", False),
     ]
+
+
+def test_a_target_that_leads_in_no_kind_of_evidence_is_found(spark, tmp_path):
+    places = {
+        ("5 km N of Port, Old Name", 10): 3,
+        ("5 km N of Port, Arda", 10): 10,
+        ("5 km N of Hill, Same Cell", 10): 30,
+        ("5 km N of Port, Same Town", 60): 30,
+    }
+    rows = [
+        raw_row(id=f"{place}{n}", place=place, latitude=latitude)
+        for (place, latitude), size in places.items()
+        for n in range(size)
+    ]
+    proposals = learning.region_alias_discovery(spark, write_dataset(tmp_path, quake_catalog=rows))
+    assert rows_of(proposals.select("alias_name", "target_name")) == [("Old Name", "Arda")]

@@ -1,8 +1,9 @@
 """Finding region names that mean the same place.
 
 Three kinds of evidence tie a name to a more frequent one: nearly the same spelling, epicenters
-in the same cells, and the same towns in their place texts. Each kind nominates one target per
-name, and the nominees are then weighed on all three, so names are never paired all with all.
+in the same cells, and the same towns in their place texts. Every target that could reach the
+threshold is weighed on all three. It is found by its spelling or at one of the name's rarest marks,
+so names are not paired just for sharing a common cell or town.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.fields import derive_town, non_empty
 from tremorlake.operators.aliases import resolve_aliases
 from tremorlake.operators.earthquakes import has_epicenter
+from tremorlake.operators.ordered import sum_before, with_running
 from tremorlake.operators.spelling import MAX_EDITS, close_names
 from tremorlake.sources.scratch import materialize
 
@@ -23,13 +25,15 @@ CELL_DEGREES = 2
 _DECORATION = r"^(?:off|near) the (?:\w+ )?coast of |^(?:north|south|east|west) of | region$|\p{M}"
 _PLACE_KINDS = ["epicenter_overlap", "town_overlap"]
 _PAIR = ["alias_name", "target_name"]
+_NOMINEE = [*_PAIR, "num_quakes", "target_quakes"]
 
 
 def discover_aliases(events: DataFrame, aliases: DataFrame) -> DataFrame:
     """Propose for each name the more frequent name that it most probably stands for.
 
     The three kinds of evidence and their weighted `score` run from 0 to 1. `is_listed` tells
-    whether the alias list already leads both names to the same region.
+    whether the alias list already leads both names to the same region. Of equally good targets, the
+    most frequent is proposed.
     """
     marks = materialize(_marks(events))
     names = materialize(
@@ -49,7 +53,7 @@ def discover_aliases(events: DataFrame, aliases: DataFrame) -> DataFrame:
         .withColumn("score", sum(weight * F.col(kind) for kind, weight in WEIGHTS.items()))
         .where(F.col("score") >= MIN_SCORE)
         .groupBy("alias_name", "num_quakes")
-        .agg(F.max(F.struct("score", "target_name", *WEIGHTS)).alias("best"))
+        .agg(F.max(F.struct("score", "target_quakes", "target_name", *WEIGHTS)).alias("best"))
         .select("alias_name", "num_quakes", "best.*")
     )
     listed = resolve_aliases(aliases).select("alias_name", "canonical_name")
@@ -80,30 +84,42 @@ def _marks(events: DataFrame) -> DataFrame:
 
 
 def _by_places(marks: DataFrame, names: DataFrame) -> DataFrame:
-    """Per name and kind, the name that is the largest one at most of its events' marks."""
-    weighted = marks.join(names.select("name", "weight"), "name")
-    largest = weighted.groupBy("kind", "mark").agg(F.max(F.struct("weight", "name")).alias("top"))
+    """The more frequent names that could reach the threshold on places alone.
+
+    Such a target may miss only so much of a name's marks. It must therefore have one of the rarest
+    marks that together weigh more than that.
+    """
+    mark = ["kind", "mark"]
+    weighted = materialize(marks.join(names.select("name", "weight"), "name"))
+    totals = marks.groupBy("name", "kind").agg(F.sum("count").alias("total"))
+    holders = materialize(marks.groupBy(*mark).agg(F.count("*").alias("holders")))
+    kind_weight = F.create_map(*[F.lit(x) for kind in _PLACE_KINDS for x in (kind, WEIGHTS[kind])])
+    shares = (
+        weighted.join(holders, mark)
+        .join(totals, ["name", "kind"])
+        .withColumn("share", kind_weight[F.col("kind")] * F.col("count") / F.col("total"))
+    )
+    ordered = with_running(shares, ["name"], ["holders", *mark], rarer=sum_before("share"))
+    spare = sum(WEIGHTS[kind] for kind in _PLACE_KINDS) - MIN_SCORE
+    rarest = ordered.where(F.col("rarer") <= spare + 1e-9).select("name", "weight", *mark)
+    targets = weighted.select("name", "weight", *mark).toDF("target_name", "target_quakes", *mark)
     return (
-        weighted.join(largest, ["kind", "mark"])
-        .where(F.col("top.weight") > F.col("weight"))
-        .groupBy("name", "weight", "kind", "top")
-        .agg(F.sum("count").alias("shared"))
-        .groupBy("name", "weight", "kind")
-        .agg(F.max(F.struct("shared", "top")).alias("best"))
-        .select("name", "best.top.name", "weight")
-        .toDF(*_PAIR, "num_quakes")
+        rarest.toDF("alias_name", "num_quakes", *mark)
+        .join(targets, mark)
+        .where(F.col("target_quakes") > F.col("num_quakes"))
+        .select(*_NOMINEE)
     )
 
 
 def _by_spelling(names: DataFrame) -> DataFrame:
-    """Per name, the most frequent of the closest spellings that are more frequent than it."""
-    closest = F.min(F.struct("distance", -F.col("weight"), "name"))["name"]
+    """The more frequent names within two edits."""
+    close = close_names(names.select("text").distinct(), names, every=True)
     return (
         names.select("text", F.col("name").alias("alias_name"), F.col("weight").alias("num_quakes"))
-        .join(close_names(names.select("text").distinct(), names).distinct(), "text")
+        .join(close.distinct(), "text")
         .where(F.col("weight") > F.col("num_quakes"))
-        .groupBy("alias_name", "num_quakes")
-        .agg(closest.alias("target_name"))
+        .select("alias_name", "name", "num_quakes", "weight")
+        .toDF(*_NOMINEE)
     )
 
 
@@ -121,6 +137,6 @@ def _overlaps(nominees: DataFrame, marks: DataFrame) -> DataFrame:
     return (
         nominees.join(marks.withColumnRenamed("name", "alias_name"), "alias_name")
         .join(at_target, ["target_name", "kind", "mark"], "left")
-        .groupBy(*_PAIR, "num_quakes")
+        .groupBy(*_NOMINEE)
         .agg(*[share(kind) for kind in _PLACE_KINDS])
     )

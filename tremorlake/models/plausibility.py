@@ -10,6 +10,7 @@ from tremorlake.functions.fields import row_key
 from tremorlake.functions.instants import utc_day
 from tremorlake.operators.earthquakes import MAX_MAGNITUDE, MIN_MAGNITUDE
 from tremorlake.operators.joins import lookup_join
+from tremorlake.operators.ordered import sum_before, with_running
 from tremorlake.sources.scratch import materialize
 
 # A magnitude is fully plausible if this share of the region's events is at least as extreme.
@@ -32,8 +33,9 @@ def plausibility_scores(submitted: DataFrame, events: DataFrame) -> DataFrame:
     """Score each accepted form against the catalog's `events`, from 0 (fine) to 1 (implausible).
 
     The checks ask whether the catalog knows the region, covers the year and has seen such a
-    magnitude there, whether the sender sent many forms that day, and whether this one is a
-    repeat. Each has a `..._plausibility` column, and `reason` names the worst of a suspect form.
+    magnitude there, whether the sender has already sent many forms that day, and whether this one
+    repeats any of them. Each has a `..._plausibility` column, and `reason` names the worst of a
+    suspect form. No score depends on a form that was received later.
     """
     counts = materialize(
         events.where(F.col("mag").between(MIN_MAGNITUDE, MAX_MAGNITUDE))
@@ -117,20 +119,20 @@ def _check_years(forms: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _check_senders(checked: DataFrame, forms: DataFrame) -> DataFrame:
-    sender = ["visitor_id", "day"]
+    sender, arrival = ["visitor_id", "day"], ["received_at", "submission_id"]
     same_form = [*sender, "region", "year", "magnitude"]
-    firsts = (
-        forms.where(F.col("visitor_id").isNotNull())
-        .groupBy(*same_form)
-        .agg(F.min("submission_id").alias("first_id"), F.count("*").alias("copies"))
+    known = forms.where(F.col("visitor_id").isNotNull())
+    firsts = known.groupBy(*same_form).agg(
+        F.min(F.struct(*arrival)).alias("first"), F.count("*").alias("copies")
     )
-    days = firsts.groupBy(*sender).agg(F.sum("copies").alias("sent"))
+    counted = known.select(*sender, *arrival, F.lit(1).alias("one"))
+    counted = with_running(counted, sender, arrival, earlier=sum_before("one"))
+    busy = counted.where(F.col("earlier") >= USUAL_FORMS_PER_DAY).select("submission_id", "earlier")
     checked = lookup_join(checked, firsts.where(F.col("copies") > 1), same_form, "left")
-    checked = lookup_join(checked, days.where(F.col("sent") > USUAL_FORMS_PER_DAY), sender, "left")
-    is_repeat = F.col("submission_id") > F.col("first_id")
-    return checked.withColumns(
+    is_repeat = F.col("submission_id") != F.col("first.submission_id")
+    return checked.join(busy, "submission_id", "left").withColumns(
         {
-            "sender_plausibility": F.coalesce(USUAL_FORMS_PER_DAY / F.col("sent"), F.lit(1.0)),
+            "sender_plausibility": F.coalesce(USUAL_FORMS_PER_DAY / (F.col("earlier") + 1), F.lit(1.0)),
             "repeat_plausibility": F.when(is_repeat, REPEATED_FORM).otherwise(1.0),
         }
     )

@@ -2,29 +2,33 @@
 
 Two short names are that close only if deleting up to two characters from each leaves the same
 text (Bocek et al., 2007). Long names would have too many such remainders. They are cut in three,
-and two edits must leave one third intact and almost in place (Li et al., 2011).
+and two edits must leave one third intact and almost in place (Li et al., 2011). Names that share such
+a third with many others are searched again on what is left of them, once that third and whatever
+else they all have in common is taken away.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.sources.scratch import materialize
+
 MAX_EDITS = 2
 _SHORT = 40
 _SEGMENTS = MAX_EDITS + 1
+_CROWDED = 32
 
 
-def close_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
+def close_names(wanted: DataFrame, known: DataFrame, every: bool = False) -> DataFrame:
     """For each distinct `text` of `wanted`, known names within two edits of it.
 
     `known` has the `text` to compare, the `name` to return and its `weight`. The result has
-    `text`, `name`, `weight` and `distance`, and may repeat rows. Of names that differ from a text
-    in exactly the same places, only the heaviest is sure to be listed, or the least on ties.
+    `text`, `name`, `weight` and `distance`, and may repeat rows. Unless `every` one is asked for:
+    of names that differ from a text in exactly the same places, only the heaviest is sure to be
+    listed, or the least on ties.
     """
-    known = known.select(
-        "text", F.struct((-F.col("weight")).alias("lightness"), "name", "text").alias("known")
-    )
-    candidates = _short_candidates(wanted, known).unionByName(_long_candidates(wanted, known))
-    return candidates.select(
+    return candidate_names(wanted, known, every).select(
         "text",
         "known.name",
         (-F.col("known.lightness")).alias("weight"),
@@ -32,14 +36,37 @@ def close_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     ).where(F.col("distance") >= 0)
 
 
+def candidate_names(wanted: DataFrame, known: DataFrame, every: bool = False) -> DataFrame:
+    """The pairs of `text` and `known` that `close_names` has to compare."""
+    # `rest` is what is still to be matched, and `context` stands for what was taken away.
+    start = [F.lit(0).cast("bigint").alias("context"), F.col("text").alias("rest")]
+    wanted = wanted.select("text", *start)
+    known = known.select(
+        F.struct((-F.col("weight")).alias("lightness"), "name", "text").alias("known"), *start
+    )
+    found = []
+    while True:
+        found.append(_short_candidates(wanted, known, every))
+        wanted, known = _sought_segments(wanted), _segments(known)
+        crowded = materialize(known.groupBy("context").count().where(F.col("count") > _CROWDED))
+        sparse = known.join(crowded, "context", "left_anti")
+        found.append(wanted.join(sparse, "context").select("text", "known"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        known = known.join(crowded, "context", "left_semi")
+        for _ in ("start", "end"):
+            wanted, known = _without_common_start(wanted, known)
+        wanted, known = materialize(wanted.distinct()), materialize(known)
+
+
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
 def _remainders(names: DataFrame, max_length: int) -> DataFrame:
     """All ways to delete up to two characters. A position beyond the end deletes nothing."""
-    length = F.length("text")
-    without_first = F.overlay("text", F.lit(""), "first", 1)
+    length = F.length("rest")
+    without_first = F.overlay("rest", F.lit(""), "first", 1)
     return (
         names.where(length <= max_length)
         .withColumns({"length": length})
@@ -49,39 +76,65 @@ def _remainders(names: DataFrame, max_length: int) -> DataFrame:
     )
 
 
-def _short_candidates(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    # One name per remainder and pair of positions, which bounds the partners of any remainder.
-    best = (
-        _remainders(known, _SHORT)
-        .groupBy("remainder", "length", "first", "second")
-        .agg(F.min("known").alias("known"))
-    )
-    remainders = _remainders(wanted, _SHORT + MAX_EDITS).select("text", "remainder")
-    return remainders.join(best, "remainder").select("text", "known")
+def _short_candidates(wanted: DataFrame, known: DataFrame, every: bool) -> DataFrame:
+    key, known = ["context", "remainder"], _remainders(known, _SHORT)
+    if not every:
+        # One name per remainder and pair of positions, which bounds the partners of any remainder.
+        known = known.groupBy(*key, "length", "first", "second").agg(F.min("known").alias("known"))
+    remainders = _remainders(wanted, _SHORT + MAX_EDITS).select("text", *key)
+    return remainders.join(known, key).select("text", "known")
 
 
-def _segment_hash(shift: Column | int) -> Column:
-    """Identifies part `segment` of a name of `length`, read from `text` moved by `shift`."""
+def _without_segment(shift: Column | int) -> list[Column]:
+    """Take part `segment` of a name of `length`, moved by `shift`, from `rest` into `context`."""
     length, segment = F.col("length"), F.col("segment")
     start, end = (F.floor(length * n / _SEGMENTS).cast("int") for n in (segment, segment + 1))
-    return F.xxhash64(length, segment, F.substring("text", start + shift + 1, end - start))
+    place = (start + shift + 1, end - start)
+    context = F.xxhash64("context", length, segment, F.substring("rest", *place))
+    return [context.alias("context"), F.overlay("rest", F.lit(""), *place).alias("rest")]
 
 
-def _long_candidates(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    length, segment, shift = F.length("text"), F.col("segment"), F.col("shift")
-    segments = (
-        known.where(length > _SHORT)
-        .withColumns({"length": length})
+def _segments(known: DataFrame) -> DataFrame:
+    return (
+        known.withColumn("length", F.length("rest"))
+        .where(F.col("length") > _SHORT)
         .withColumn("segment", _each(0, MAX_EDITS))
-        .select("known", _segment_hash(0).alias("signature"))
+        .select("known", *_without_segment(0))
     )
-    # Some intact segment has at most as many edits on each side as it has segments there.
-    sought = (
+
+
+def _sought_segments(wanted: DataFrame) -> DataFrame:
+    """Some intact segment has at most as many edits on each side as it has segments there."""
+    length, segment, shift = F.length("rest"), F.col("segment"), F.col("shift")
+    return (
         wanted.where(length > _SHORT - MAX_EDITS)
         .withColumn("length", _each(length - MAX_EDITS, length + MAX_EDITS))
         .withColumn("segment", _each(0, MAX_EDITS))
         .withColumn("shift", _each(-segment, segment))
         .where(F.abs(length - F.col("length") - shift) <= MAX_EDITS - segment)
-        .select("text", _segment_hash(shift).alias("signature"))
+        .select("text", *_without_segment(shift))
+    )
+
+
+def _without_common_start(wanted: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut off the start that all names of a context share, and reverse what is left.
+
+    A wanted text that starts otherwise is cut at each place up to which it is within two edits.
+    """
+    least, greatest = (F.split(extreme("rest"), "") for extreme in (F.min, F.max))
+    same = F.array_append(F.zip_with(least, greatest, Column.eqNullSafe), F.lit(False))
+    common = F.left(F.min("rest"), (F.array_position(same, False) - 1).cast("int"))
+    starts = materialize(known.groupBy("context").agg(common.alias("start")))
+
+    def reversed_after(cut: Column) -> Column:
+        return F.reverse(F.substring("rest", cut + 1, F.length("rest"))).alias("rest")
+
+    size, cut = F.length("start"), F.col("cut")
+    slack = F.when(F.col("rest").startswith(F.col("start")), 0).otherwise(MAX_EDITS)
+    wanted = (
+        wanted.join(starts, "context")
+        .withColumn("cut", _each(F.greatest(size - slack, F.lit(0)), size + slack))
+        .where(F.levenshtein(F.left("rest", cut), "start", MAX_EDITS) >= 0)
+        .select("text", "context", reversed_after(cut))
     )
-    return sought.join(segments, "signature").select("text", "known")
+    return wanted, known.join(starts, "context").select("known", "context", reversed_after(size))
