@@ -136,3 +136,47 @@ def test_the_sample_covers_the_sample_data(spark, data_dir):
     magnitudes, all_weights = [row[4] for row in population], [row[5] for row in sample]
     error = fmean([row[4] for row in sample], all_weights) - fmean(magnitudes)
     assert abs(error) < 4 * pstdev(magnitudes) * math.hypot(*all_weights) / sum(all_weights)
+
+
+def test_the_quantile_plan_keeps_its_bounds(spark, data_dir):
+    magnitudes = defaultdict(list)
+    for region, mag in query_common(data_dir, "SELECT region, mag_number FROM counted"):
+        magnitudes[region].append(mag)
+    estimated = rows_of(estimates.approx_magnitude_quantiles(spark, data_dir))
+    assert {row[0]: row[1] for row in estimated} == {r: len(m) for r, m in magnitudes.items()}
+    for region, n, *values in estimated:
+        own = sorted(magnitudes[region])
+        for share, value in zip((0.5, 0.9, 0.99), values):
+            assert value in own and bisect_left(own, value) <= (share + 0.005) * n + 1
+            assert bisect_right(own, value) >= (share - 0.005) * n - 1
+
+
+def counts_of(data_dir: str, rows: str) -> dict[str, int]:
+    return dict(query_common(data_dir, f"SELECT region_year, count(*) FROM {rows} GROUP BY ALL"))
+
+
+def test_the_hot_key_plan_keeps_its_bounds(spark, data_dir):
+    exact = counts_of(data_dir, "requests")
+    total, hot = sum(exact.values()), rows_of(estimates.approx_hot_lookup_keys(spark, data_dir))
+    assert {key for key, n in exact.items() if n > 0.002 * total} <= {row[0] for row in hot}
+    for key, estimate, stated_total in hot:
+        assert stated_total == total and abs(estimate - exact[key]) <= 0.001 * total <= exact[key]
+
+
+def test_the_key_filter_plan_keeps_its_bounds(spark, data_dir):
+    keys = "SELECT row_key FROM stats_cells UNION SELECT row_key FROM speed_cells"
+    stored = {key for (key,) in query_common(data_dir, keys)}
+    verdicts = rows_of(estimates.approx_stored_key_filter(spark, data_dir))
+    assert {row[0]: row[1] for row in verdicts} == counts_of(data_dir, "requests")
+    assert all(may_exist for key, _, may_exist in verdicts if key in stored)
+    absent = [may_exist for key, _, may_exist in verdicts if key not in stored]
+    assert absent and sum(absent) <= 0.02 * len(absent) + 5
+
+
+def test_the_stream_counter_plan_keeps_its_bounds(spark, data_dir):
+    exact = dict(query_common(data_dir, "SELECT region_year, num_quakes FROM speed_view"))
+    estimated = dict(rows_of(estimates.approx_stream_counters(spark, data_dir)))
+    assert estimated.keys() == counts_of(data_dir, "requests").keys()
+    errors = [estimate - exact.get(key, 0) for key, estimate in estimated.items()]
+    assert min(errors) >= 0
+    assert fmean(error <= 0.0005 * sum(exact.values()) + 1 for error in errors) >= 0.99
