@@ -11,7 +11,11 @@ SYLLABLES = {
     "de": "sch ei ung keit ch ver ü ge tz pf ie lich".split(),
     "ru": "ко ра ни ст во пр ел ть ов ска до же".split(),
 }
-COMMON = {"en": "the of and to a in".split(), "de": "der die und das".split(), "ru": "и в не на".split()}
+COMMON = {
+    "en": "the of and to a in".split(),
+    "de": "der die und das".split(),
+    "ru": "и в не на".split(),
+}
 
 ODD_TEXTS = [
     None,

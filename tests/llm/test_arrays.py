@@ -93,8 +93,8 @@ def test_the_automaton_finds_the_nearest_term(entries, words):
 
     def nearest(word):
         distances = [
-            (0 if term.is_stem and word.startswith(term.text) else edit_distance(word, term.text), n)
-            for n, term in enumerate(terms)
+            (0 if t.is_stem and word.startswith(t.text) else edit_distance(word, t.text), n)
+            for n, t in enumerate(terms)
         ]
         return min((d for d in distances if d[0] <= terms[d[1]].max_edits), default=(0, NO_MATCH))
 

@@ -38,7 +38,7 @@ def test_languages_of_unseen_texts(spark):
 
 def test_no_language_is_learned_from_an_empty_table(spark):
     model = fit_languages(frame(spark, [], ", lang string"))
-    assert tuple(identify_languages(frame(spark, [(1, "text")]), model).first()) == (1, "und", 0, True)
+    assert identify_languages(frame(spark, [(1, "text")]), model).first() == (1, "und", 0, True)
     assert identify_languages(frame(spark, []), model).count() == 0
 
 
@@ -51,7 +51,7 @@ def insulting(rng, insults, share=0.04):
 
 def test_toxicity_of_unseen_misspelled_and_quoted_texts(spark):
     rng = random.Random(12)
-    rows = [(n, insulting(rng, INSULTS) if n % 5 == 0 else prose(rng, 150)) for n in range(100, 500)]
+    rows = [(n, prose(rng, 150) if n % 5 else insulting(rng, INSULTS)) for n in range(100, 500)]
     marks = [(n, int(n % 5 == 0)) for n in range(100, 400)] + [(101, None), (None, 1), (100, 0)]
     labels = spark.createDataFrame(marks, "doc_id bigint, toxic int")
     model = fit_toxicity(frame(spark, rows + odd_rows(n_long_words=10)), labels)
@@ -85,7 +85,7 @@ def tokens(text):
 def test_counts_are_exact_and_context_helps(spark):
     rng = random.Random(13)
     phrases = [prose(rng, 4) for _ in range(60)]
-    rows = [(n, " ".join(rng.choices(phrases, k=40)) + " " + prose(rng, 9)) for n in range(100, 700)]
+    rows = [(n, " ".join([*rng.choices(phrases, k=40), prose(rng, 9)])) for n in range(100, 700)]
     training = rows[:500] + odd_rows(n_long_words=3000)
     scored = rows[500:] + odd_rows(seed=1, n_long_words=3000)
     model = fit_language_model(frame(spark, training), table_words=1000)

@@ -39,7 +39,8 @@ def test_components_equal_brute_force(spark, task_members):
     texts = [edited(rng, base, rng.randint(0, 9)) for _ in range(90)] + [base.upper(), "one", "ONE"]
     texts += [link := edited(rng, link, 5) for _ in range(25)]
     # Eight and ten pairs of words: exactly at the threshold. Seven and nine: just below it.
-    texts += [" ".join(f"{mark}{n}" for n in range(size)) for mark, size in zip("ppqq", (9, 11, 8, 10))]
+    for mark, size in zip("ppqq", (9, 11, 8, 10)):
+        texts.append(" ".join(f"{mark}{n}" for n in range(size)))
     rows = odd_rows(n_long_words=3000) + list(zip(rng.sample(range(100, 999), len(texts)), texts))
     groups = group_near_duplicates(frame(spark, rows), Similarity(2), task_members)
     assert bag(groups.collect()) == bag(brute_force(rows, 2))

@@ -11,7 +11,8 @@ from tremorlake.sources.scratch import materialize
 
 
 def write_dataset(spark, folder, rows, item):
-    docs = frame(spark, [(n, text, "en" if (n or 0) % 7 else None) for n, text in rows], ", lang string")
+    rows = [(n, text, "en" if (n or 0) % 7 else None) for n, text in rows]
+    docs = frame(spark, rows, ", lang string")
     docs.withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(
         f"{folder}/documents.parquet"
     )

@@ -50,7 +50,8 @@ def corpus(spark):
         " ".join(word for word in words if len(word) > 4),
         " ".join(f"{rng.random():.3f}" for _ in words),
     ]
-    return frame(spark, rows + [(n, text, "en") for n, text in enumerate(junk, 1000)], ", lang string")
+    rows += [(n, text, "en") for n, text in enumerate(junk, 1000)]
+    return frame(spark, rows, ", lang string")
 
 
 def test_junk_goes_and_prose_stays(corpus):

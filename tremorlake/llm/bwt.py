@@ -1,7 +1,7 @@
 """Long repeats in a bounded set of strings, from their Burrows-Wheeler transform.
 
 Common prefixes are derived by breadth-first backward extension (Beller, Gog, Ohlebusch and
-Schnattinger, 2013). They come out in increasing order, so the search can stop at the minimum length.
+Schnattinger, 2013). They come out in increasing order, so the search stops at the minimum length.
 """
 
 import numpy as np

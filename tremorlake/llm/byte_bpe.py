@@ -151,7 +151,8 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
             sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
             for start, end in cut_by_weight(sizes + 1, CHUNK_BYTES):
                 ids = batch["ids"][start:end].flatten().to_numpy()
-                decoded, _ = bpe.value.decode(Texts(ids.view(np.uint8), 4 * bounds_of(sizes[start:end])))
+                packed = Texts(ids.view(np.uint8), 4 * bounds_of(sizes[start:end]))
+                decoded, _ = bpe.value.decode(packed)
                 yield [batch["doc_id"][start:end], decoded.to_arrow()]
 
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))

@@ -75,7 +75,7 @@ class Scanner:
             if not matches and not spans[index]:
                 continue
             own = slice(words.bounds[index], words.bounds[index + 1])
-            starts, ends = (edges[own] - texts.offsets[index] for edges in (words.starts, words.ends))
+            starts, ends = (at[own] - texts.offsets[index] for at in (words.starts, words.ends))
             hit = np.zeros(len(starts), bool)
             for span in spans[index]:
                 hit[span["first_word"] : span["end_word"]] = True

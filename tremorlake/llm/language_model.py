@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import HashIndex, Tally, bounds_of, owners_of, run_bounds, sums
 from tremorlake.llm.maxent import N_SYMBOLS, WIDTH, MaxEnt
-from tremorlake.llm.tasks import Batches, annotate, id_and_text, map_batches, map_groups, text_chunks
+from tremorlake.llm.tasks import (
+    Batches,
+    annotate,
+    id_and_text,
+    map_batches,
+    map_groups,
+    text_chunks,
+)
 from tremorlake.llm.texts import Texts
 from tremorlake.sources.scratch import materialize
 
@@ -128,7 +135,8 @@ def _train_round(docs: DataFrame, vocabulary, network: MaxEnt) -> MaxEnt:
         used = np.flatnonzero(uses.any(axis=1))
         yield [used, *([row.tobytes() for row in values[used]] for values in (changes, uses))]
 
-    averaged = map_groups(map_batches(docs.select("text"), run, _CHANGES), "block", _average, _CHANGES)
+    per_task = map_batches(docs.select("text"), run, _CHANGES)
+    averaged = map_groups(per_task, "block", _average, _CHANGES)
     updated = copy.deepcopy(network)
     for block, changes, uses in averaged.collect():
         rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
@@ -148,7 +156,8 @@ def fit_language_model(
     """
     docs = id_and_text(docs)
     counts = materialize(_count_tokens(docs))
-    by_shape = counts.groupBy(F.pmod("key", F.lit(_N_SHAPES))).agg(F.sum("n"), F.count("*")).collect()
+    shapes = counts.groupBy(F.pmod("key", F.lit(_N_SHAPES)))
+    by_shape = shapes.agg(F.sum("n"), F.count("*")).collect()
     shape_masses = np.zeros(_N_SHAPES)
     for shape, n, n_words in by_shape:
         shape_masses[shape] = n + SMOOTHING * n_words
@@ -159,7 +168,8 @@ def fit_language_model(
     keys = table["key"].to_numpy().view(np.uint64)
     vocabulary = Vocabulary(keys, table["n"].to_numpy(), shape_masses)
 
-    network, shared = MaxEnt.from_counts(vocabulary.masses), docs.sparkSession.sparkContext.broadcast(vocabulary)
+    network = MaxEnt.from_counts(vocabulary.masses)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     n_tasks = min(1 + n_tokens // (max(1, rounds) * _TASK_TOKENS), _MAX_TASKS)
     for number in range(rounds):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number)
@@ -194,7 +204,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return [n_tokens, n_tokens - n_rare, base, sums(scores, bounds), rare]
 
     fields = "n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-    scored = materialize(annotate(docs, work, fields).withColumn("row", F.monotonically_increasing_id()))
+    scored = annotate(docs, work, fields).withColumn("row", F.monotonically_increasing_id())
+    scored = materialize(scored)
     rare = scored.select("row", F.explode("rare").alias("key")).join(model.rare_counts, "key")
     gains = rare.groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain")

@@ -100,7 +100,7 @@ class LexiconAutomaton:
         return self._state(reached, stem)
 
     def match(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """For each word: the term that needs the fewest edits (of several, the first), and these."""
+        """For each word: the first of the terms that need the fewest edits, and how many."""
         if self._table.size > _MAX_TRANSITIONS:
             self._reset()
         points, positions = words.code_points()

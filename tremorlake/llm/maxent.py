@@ -55,7 +55,7 @@ class MaxEnt:
         return cls(biases, np.zeros((n_rows, WIDTH), np.float32), np.zeros(n_rows))
 
     def _softmaxes(self, symbols: np.ndarray, depths: np.ndarray, tokens: np.ndarray):
-        """For the classes and then the members: the rows used, the probabilities, the right ones."""
+        """For the classes, then the members: the rows used, the probabilities, the right ones."""
         classes, members = np.divmod(symbols[tokens], WIDTH)
         contexts = _contexts(symbols, depths, tokens)
         for bias_rows, targets in ((np.full(len(tokens), WIDTH), classes), (classes, members)):
@@ -76,7 +76,7 @@ class MaxEnt:
         return result
 
     def learn(self, symbols: np.ndarray, depths: np.ndarray) -> None:
-        """One pass of mini-batch gradient descent. A row's steps shrink as it is seen more often."""
+        """One pass of mini-batch gradient descent. A row's steps shrink the more it is seen."""
         # Two weights as one complex number halve the work of the scattered update.
         pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         n_batches = -(-len(symbols) // _BATCH_TOKENS)
@@ -87,7 +87,8 @@ class MaxEnt:
                 before = self.seen[rows]
                 np.add.at(self.seen, rows.ravel(), 1.0)
                 after = self.seen[rows]
-                inertia = np.sqrt(after + _PRIOR_COUNT) / _LEARNING_RATE + _DAMPING * (after - before)
+                inertia = np.sqrt(after + _PRIOR_COUNT) / _LEARNING_RATE
+                inertia += _DAMPING * (after - before)
                 for feature_rows, rates in zip(rows, (-1 / inertia).astype(np.float32)):
                     steps = (errors * rates[:, None]).view(np.complex64)
                     cells = feature_rows[:, None] * len(columns) + columns

@@ -7,7 +7,7 @@
 3. A node is finished once all its members are connected. The others branch on, across the cluster
    while they are large and then within a task, and small ones are compared exhaustively.
 4. A set that resembles members of another component visits that component, once, and is compared
-   with its members there. So the stray copies around a large group are never listed in pairs with it.
+   with its members there. So the stray copies around a large group are not paired with all of it.
 
 Signatures only propose visits. Every link is confirmed on the full shingle sets.
 """
@@ -115,7 +115,11 @@ def _compare_tiles(rows: pa.Table, similarity: Similarity) -> Iterator[list]:
 
 
 def _confirm(
-    visits: DataFrame, labels: DataFrame | None, texts: DataFrame, similarity: Similarity, limit: int
+    visits: DataFrame,
+    labels: DataFrame | None,
+    texts: DataFrame,
+    similarity: Similarity,
+    limit: int,
 ) -> DataFrame:
     """The edges `a`, `b` between components that the `visits` (`node`, `id`, `label`) prove.
 
@@ -132,8 +136,9 @@ def _confirm(
         F.count_if("outside").alias("n_outside"), F.count_if(~F.col("outside")).alias("n_inside")
     )
     tiles = _tiles(present.join(sizes, "node"), limit, among_outsiders=False)
-    rows = tiles.select("id", "tile", "node", "label", "outside").join(texts.toDF("id", "text"), "id")
-    edges = map_groups(rows, "tile", lambda table: _compare_tiles(table, similarity), "a long, b long")
+    tiles = tiles.select("id", "tile", "node", "label", "outside")
+    rows = tiles.join(texts.toDF("id", "text"), "id")
+    edges = map_groups(rows, "tile", lambda t: _compare_tiles(t, similarity), "a bigint, b bigint")
     return materialize(edges.distinct())
 
 
@@ -167,7 +172,8 @@ def _search_nodes(members: pa.Table, similarity: Similarity) -> Iterator[list]:
         bounds = run_bounds(tiles[rows], paths)
         lowest, highest = (reduce_groups(f, labels[rows], bounds) for f in (np.minimum, np.maximum))
         n_members = np.diff(bounds)
-        is_leaf = (n_members <= _LEAF_MEMBERS) | (depths[rows[bounds[:-1]]] + descended >= MAX_DEPTH)
+        is_deepest = depths[rows[bounds[:-1]]] + descended >= MAX_DEPTH
+        is_leaf = (n_members <= _LEAF_MEMBERS) | is_deepest
         is_open, is_leaf = (np.repeat(flag, n_members) for flag in (lowest < highest, is_leaf))
 
         leaves = is_open & is_leaf
@@ -224,14 +230,19 @@ def _tiles(members: DataFrame, task_members: int, among_outsiders: bool = True)
     own = own.otherwise(n_out + F.pmod(F.xxhash64("id"), n_in))
     last = F.when(F.col("outside"), n_out + n_in).otherwise(n_out) - 1
     first = F.when(F.col("outside") & F.lit(not among_outsiders), n_out).otherwise(0)
-    paired = members.select("*", own.alias("own"), F.explode(F.sequence(first, last)).alias("other"))
+    others = F.explode(F.sequence(first, last))
+    paired = members.select("*", own.alias("own"), others.alias("other"))
     # A block of outsiders meets itself in any of its other tiles.
     tile = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
     return paired.where("own != other").withColumn("tile", tile)
 
 
 def _visits(
-    members: DataFrame, sets: DataFrame, labels: DataFrame, similarity: Similarity, task_members: int
+    members: DataFrame,
+    sets: DataFrame,
+    labels: DataFrame,
+    similarity: Similarity,
+    task_members: int,
 ) -> DataFrame:
     """Sets (`id`, `label`) with the other components (`node`) that have a similar set in a leaf."""
     ready, depth = [], _TOP_DEPTH
@@ -269,7 +280,7 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity, task_m
 
     visits = _visits(members.drop("pivot"), sets, labels, similarity, task_members)
     edges = _confirm(visits, labels, texts, similarity, task_members)
-    labelled = stars.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+    labelled = stars.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     return with_components(labelled, "label", edges).select("id", "component")
 
 

@@ -4,6 +4,8 @@ Shuffling one row per fingerprint costs far more than the fingerprints do. A par
 records that a task has for one bucket, field after field, which also compresses well.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,7 +21,7 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> list:
     bounds = run_bounds(buckets).tolist()
     columns = [records[name][order] for name in records.dtype.names]
     fields = [
-        [column[start:end].tobytes() for column in columns] for start, end in zip(bounds, bounds[1:])
+        [column[start:end].tobytes() for column in columns] for start, end in pairwise(bounds)
     ]
     return [buckets[bounds[:-1]], fields]
 

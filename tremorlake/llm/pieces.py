@@ -48,7 +48,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     """A local file or, given a URL, one on any file system of Spark's. Tasks get a broadcast."""
-    location, file_system = locate(spark, path if "://" in path else f"file:{os.path.abspath(path)}")
+    url = path if "://" in path else f"file:{os.path.abspath(path)}"
+    location, file_system = locate(spark, url)
     stream = file_system.open(location)
     try:
         return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
@@ -187,7 +188,8 @@ class TokenizersFile:
     def split(self, texts: Texts) -> Spans:
         if self._by_words:
             inside = texts.flags(NOT_WHITE)
-            pieces = texts.runs(inside, texts.flags(_MARKS) & np.roll(texts.flags(_ASCII_LETTERS), 1))
+            after_letter = np.roll(texts.flags(_ASCII_LETTERS), 1)
+            pieces = texts.runs(inside, opens=texts.flags(_MARKS) & after_letter)
         elif self._classes is not None:
             pieces = split_pretokens(texts, self._classes)
         else:

@@ -69,7 +69,7 @@ def code_point_classes() -> np.ndarray:
     ranks = {bytes([value]): value for value in range(256)}
     classes = np.full(0x110000, OTHER, np.uint8)
     for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (WHITE, r"\s")):
-        members = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        members = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         found = bytes(members.encode_ordinary(alphabet)).decode().encode("utf-32-le")
         classes[np.frombuffer(found, "<u4")] = kind
     return classes

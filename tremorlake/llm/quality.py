@@ -79,7 +79,7 @@ def _repeated_words(words: Spans) -> np.ndarray:
 
 def _duplicate_lines(texts: Texts, words: Spans) -> np.ndarray:
     lines = texts.words(_IN_LINE)
-    n_words = np.searchsorted(words.starts, lines.ends) - np.searchsorted(words.starts, lines.starts)
+    n_words = np.diff(np.searchsorted(words.starts, [lines.starts, lines.ends]), axis=0)[0]
     lines = lines.select(n_words > 0)
     different = np.unique(lines.owners * len(lines) + lines.distinct()[1])
     return lines.counts - np.bincount(different // max(1, len(lines)), minlength=len(texts))
@@ -261,7 +261,7 @@ def _judge(docs: DataFrame, rules: Rules, references: list[Reference] | None):
 def assess_quality(
     docs: DataFrame, rules: Rules = Rules(), references: list[Reference] | None = None
 ) -> DataFrame:
-    """Per row: `doc_id`, counts of words, symbols and repeats, the distances and the verdict `kept`.
+    """Per row: `doc_id`, counts of words, symbols and repeats, distances and the verdict `kept`.
 
     Words lie between ASCII white space. `base_failed` marks a text with fewer than `min_words`, or
     with too many of them in three-word windows that it repeats. Any other text is kept if some

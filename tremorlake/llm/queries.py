@@ -87,7 +87,8 @@ def token_store_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter is held out of training, to measure on."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
-    predicted = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    centroids = language_id.fit_languages(docs.where(~held_out))
+    predicted = language_id.identify_languages(docs, centroids)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 

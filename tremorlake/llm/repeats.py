@@ -155,7 +155,7 @@ def _in_lots(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _by_document(parcels: DataFrame) -> DataFrame:
-    """One row for each document that has settled records, with these merged into one byte string."""
+    """One row for each document that has settled records, with these in one byte string."""
 
     def gather(table: pa.Table):
         records = _joined(unpack(table, _RECORD))
@@ -223,7 +223,7 @@ def _cut_segments(keyed: DataFrame, routes: DataFrame, length: int) -> DataFrame
 
 
 def _index_segments(table: pa.Table, length: int) -> np.ndarray:
-    """The windows that repeat within these segments, and fingerprints of sliced ones that do not."""
+    """The windows that repeat within these segments, and fingerprints of other sliced ones."""
     table = table.sort_by([("rank", "ascending"), ("variant", "ascending")])
     ranks, variants, firsts = (table[name].to_numpy() for name in ("rank", "variant", "first"))
     segments = Texts.of(table["bytes"])
@@ -246,7 +246,7 @@ def _index_segments(table: pa.Table, length: int) -> np.ndarray:
     unsettled = unsettled[~repeated[unsettled]]
     fingerprints = records(unsettled, 1, _OPEN)
     data = (symbols - 1).astype(np.uint8).tobytes()
-    digests = b"".join([xxhash.xxh3_128_digest(data[at : at + length]) for at in unsettled.tolist()])
+    digests = b"".join(xxhash.xxh3_128_digest(data[at : at + length]) for at in unsettled.tolist())
     fingerprints["key"], fingerprints["check"] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
     return np.append(records(starts, ends - starts, _REMOVED), fingerprints)
 
@@ -272,7 +272,8 @@ def _removed_windows(segments: DataFrame, length: int, n_buckets: int) -> DataFr
         removed["kind"] = _REMOVED
         yield _parcels(_joined(removed), n_buckets)
 
-    parcels = map_batches(segments.repartition("route").sortWithinPartitions("route"), index, PARCELS)
+    by_route = segments.repartition("route").sortWithinPartitions("route")
+    parcels = map_batches(by_route, index, PARCELS)
     return map_groups(parcels, "bucket", settle, PARCELS, limit=_BUCKET_BYTES)
 
 
@@ -320,7 +321,7 @@ def find_repeats(
     `slice_copies` bounds how many occurrences of an anchor share a task; it changes no result.
 
     Null is the empty text. Rows without an id come last. Rows with equal id and text are one
-    document, and get the same result; other rows that share an id are ordered by a hash of the text.
+    document, and get the same result; other rows that share an id are ordered by their text's hash.
     """
 
     def run(batches: Batches):

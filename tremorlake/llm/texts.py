@@ -86,7 +86,7 @@ class Texts:
         return self.translated(table).data.view(bool)
 
     def runs(self, inside: np.ndarray, opens: np.ndarray | None = None) -> "Spans":
-        """The longest runs of flagged bytes, with a new one at each text and wherever it `opens`."""
+        """The longest runs of flagged bytes, with a new one at each text and where `opens` says."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         if opens is not None:

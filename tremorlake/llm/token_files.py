@@ -145,7 +145,8 @@ def read_tokens(
 
     def run(batches: Batches):
         decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-        for block in (batch[i : i + 1].to_pylist()[0] for batch in batches for i in range(len(batch))):
+        rows = (batch[i : i + 1] for batch in batches for i in range(len(batch)))
+        for (block,) in map(pa.RecordBatch.to_pylist, rows):
             if block["dictionary_sha256"] != digest:
                 raise ValueError(f"a block in {path} needs another dictionary")
             ids, offsets, counts = block["doc_ids"], block["offsets"], np.array(block["id_counts"])

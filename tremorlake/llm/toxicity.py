@@ -1,6 +1,6 @@
 """Toxicity scores from a learned lexicon that also catches misspellings.
 
-The lexicon holds the words and stems that are far more common in toxic documents than in clean ones.
+The lexicon holds the words and stems that are far more common in toxic texts than in clean ones.
 Every word of a text is matched against it (`levenshtein`). A match weighs by how well it told the
 two kinds apart, and by its context: little if it is quoted or reported, more if it is aimed at
 someone. A logistic curve turns the amount and density of that evidence into a probability.
@@ -71,7 +71,7 @@ def _context_factors(words: Spans, hits: np.ndarray, cues: HashIndex, n_reportin
 
 
 class Matcher:
-    """Finds the lexicon in texts. A slot is twice the term's index, plus one if it is misspelled."""
+    """Finds the lexicon in texts. A slot is twice the term's index, plus one if misspelled."""
 
     def __init__(self, terms: list[Term]):
         self.terms, self.n_slots = terms, 2 * len(terms)
@@ -101,7 +101,8 @@ def _features(n_words, weights, amounts, bounds) -> np.ndarray:
     evidence = sums(weights * amounts, bounds)
     strongest = reduce_groups(np.maximum, weights * np.minimum(amounts, 1), bounds)
     density = 100 * evidence / (n_words + 20)
-    return np.column_stack([np.ones(len(n_words)), np.log1p(evidence), np.log1p(density), strongest])
+    constant = np.ones(len(n_words))
+    return np.column_stack([constant, np.log1p(evidence), np.log1p(density), strongest])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -135,7 +136,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_docs: int) -> Da
     for toxic in (True, False):
         share = min(1.0, sample_docs / sizes.get(toxic, 1))
         drawn = known.where((F.col("toxic") == toxic) & is_drawn(share))
-        parts.append(drawn.orderBy("doc_id").limit(sample_docs).withColumn("weight", F.lit(1 / share)))
+        drawn = drawn.orderBy("doc_id").limit(sample_docs)
+        parts.append(drawn.withColumn("weight", F.lit(1 / share)))
     chosen = id_and_text(docs).join(F.broadcast(parts[0].union(parts[1])), "doc_id")
     different = chosen.groupBy("text", "toxic").agg(F.max("weight").alias("weight"))
     return materialize(different.repartition(docs.sparkSession.sparkContext.defaultParallelism))
@@ -156,7 +158,8 @@ def _mine_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[T
             words, toxic = _words(texts), chunk["toxic"].to_numpy(False)
             different, which = words.distinct()
             owners, which = np.divmod(np.unique(words.owners << 32 | which), 1 << 32)
-            spelled = pa.array([w.decode(errors="replace") for w in different.to_pylist()], pa.string())
+            spelled = [word.decode(errors="replace") for word in different.to_pylist()]
+            spelled = pa.array(spelled, pa.string())
             lengths = pc.utf8_length(spelled).to_numpy()[which]
             for letters in (_TERM_LETTERS, *_STEM_LETTERS):
                 is_stem = letters != _TERM_LETTERS
@@ -167,7 +170,8 @@ def _mine_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[T
                 n = len(terms.dictionary)
                 counts = [np.bincount(held[toxic[holders] == kind], minlength=n) for kind in (1, 0)]
                 seen = np.flatnonzero(counts[0] + counts[1])
-                yield [terms.dictionary.take(seen), [is_stem] * len(seen), *(c[seen] for c in counts)]
+                kinds = np.full(len(seen), is_stem)
+                yield [terms.dictionary.take(seen), kinds, *(count[seen] for count in counts)]
 
     counted = map_batches(sample, run, "term string, is_stem boolean, n_toxic long, n_clean long")
     totals = counted.groupBy("term", "is_stem").sum().toDF(*counted.columns)
@@ -222,7 +226,8 @@ def fit_toxicity(
     slots, amounts = (pc.list_flatten(found[name]).to_numpy() for name in ("slots", "amounts"))
     bounds = bounds_of(pc.list_value_length(found["slots"]).to_numpy())
     in_toxic = toxic[owners_of(bounds)]
-    n_toxic, n_clean = (np.bincount(slots[in_toxic == k], minlength=matcher.n_slots) for k in (1, 0))
+    n_toxic = np.bincount(slots[in_toxic], minlength=matcher.n_slots)
+    n_clean = np.bincount(slots[~in_toxic], minlength=matcher.n_slots)
 
     def weights_of(slots: np.ndarray, less_toxic=0, less_clean=0) -> np.ndarray:
         """The log ratio of the two rates, for slots whose term earns its place in the lexicon."""
@@ -248,4 +253,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     row is scored alone, whatever its id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return annotate(docs, lambda texts: shared.value.score(texts), "score double, terms array<string>")
+    fields = "score double, terms array<string>"
+    return annotate(docs, lambda texts: shared.value.score(texts), fields)
