@@ -176,7 +176,7 @@ def test_each_kind_of_implausible_form_is_named(spark, tmp_path):
     assert all((row.score > 0.8) == bool(row.reason) for row in scored[:-35] + scored[-15:])
     assert all(0 <= row.score <= 1 for row in scored)
 
-    earlier = write_dataset(tmp_path / "earlier", quake_catalog=catalog, quake_submissions=rows[:-38])
+    earlier = write_dataset(tmp_path / "early", quake_catalog=catalog, quake_submissions=rows[:-38])
     assert sorted(learning.submission_plausibility_scores(spark, earlier).collect()) == scored[:-38]
 
 

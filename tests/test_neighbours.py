@@ -112,13 +112,16 @@ def test_triggering_sums_over_exactly_the_earlier_events(spark, swarms, monkeypa
     radius = np.linalg.norm(places[0])
     backgrounds = dict(model.attach(cases).select("id", "background").collect())
     for own, event_id in enumerate(points["id"]):
-        km = 2 * radius * np.arcsin(np.minimum(np.linalg.norm(places - places[own], axis=1) / 2 / radius, 1))
+        chords = np.linalg.norm(places - places[own], axis=1)
+        km = 2 * radius * np.arcsin(np.minimum(chords / 2 / radius, 1))
         lags = millis[own] - millis
         earlier = np.flatnonzero((km <= 20) & (lags > 0) & (lags <= WEEK_MILLIS))
-        names = [f"step_{int(lags[n] > HOUR_MILLIS)}_0_class_{int(points['mag'][n] > 5)}" for n in earlier]
+        bins = zip(lags[earlier] > HOUR_MILLIS, points["mag"][earlier] > 5)
+        names = [f"step_{int(is_late)}_0_class_{int(is_large)}" for is_late, is_large in bins]
         triggered = math.fsum(model.heights[name] / steps.extent(name) for name in names)
         rate = backgrounds[event_id] + scores[event_id].productivity * triggered
-        assert scores[event_id].background_probability == pytest.approx(backgrounds[event_id] / rate)
+        expected = backgrounds[event_id] / rate
+        assert scores[event_id].background_probability == pytest.approx(expected)
 
 
 def test_a_swarm_is_not_paired_with_itself(spark, tmp_path):

@@ -46,7 +46,8 @@ def _shortened(text: Column) -> Column:
     all_digits = F.concat(before, after)
     digits = F.ltrim(all_digits, F.lit("0"))
     # No text is long enough to make up for an exponent of ten digits.
-    shift = F.greatest(F.least(F.coalesce(exponent.try_cast("double"), F.lit(0)), F.lit(1e10)), F.lit(-1e10))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
+    shift = F.greatest(F.least(shift, F.lit(1e10)), F.lit(-1e10))
     n_whole = F.length(digits) - F.length(after) + shift
     n_kept = F.greatest(F.least(n_whole, F.lit(_DECIMALS)) + _DECIMALS - 1, F.lit(0)).cast("int")
     last = F.when(F.length(F.rtrim(digits, F.lit("0"))) > n_kept, "5").otherwise("0")

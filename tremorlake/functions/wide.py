@@ -31,7 +31,8 @@ def _times_plus(groups: Column, factor: int, addend: Column) -> Column:
         return F.struct(floor_div(value, _GROUP).alias("carry"), done.alias("done"))
 
     nothing = F.array().cast("array<bigint>").alias("done")
-    return F.aggregate(groups, F.struct(addend.cast("bigint").alias("carry"), nothing), step)["done"]
+    start = F.struct(addend.cast("bigint").alias("carry"), nothing)
+    return F.aggregate(groups, start, step)["done"]
 
 
 def _groups(number: Column) -> Column:
@@ -41,7 +42,7 @@ def _groups(number: Column) -> Column:
 
 def _text(groups: Column) -> Column:
     def digits(positive: Column) -> Column:
-        padded = F.transform(positive, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+        padded = F.transform(positive, lambda n: F.lpad(n.cast("string"), _GROUP_DIGITS, "0"))
         return F.regexp_replace(F.array_join(F.reverse(padded), ""), r"^0+(?=\d)", "")
 
     negative = F.concat(F.lit("-"), digits(_times_plus(groups, -1, F.lit(0))))

@@ -64,7 +64,7 @@ def serve_reports(
 def serve_report(
     spark: SparkSession, region: str, year: str, serving_path: str, speed_path: str
 ) -> DataFrame:
-    """The report for a single lookup. It reads only files that can hold its key, and writes none."""
+    """The report for one lookup. It reads only files that can hold its key, and writes none."""
     if not region or not year:
         raise ValueError("a lookup needs both a region and a year")
     request = spark.range(1).select(F.lit(region).alias("region"), F.lit(year).alias("year"))

@@ -130,9 +130,10 @@ def _check_senders(checked: DataFrame, forms: DataFrame) -> DataFrame:
     busy = counted.where(F.col("earlier") >= USUAL_FORMS_PER_DAY).select("submission_id", "earlier")
     checked = lookup_join(checked, firsts.where(F.col("copies") > 1), same_form, "left")
     is_repeat = F.col("submission_id") != F.col("first.submission_id")
+    sent = F.col("earlier") + 1
     return checked.join(busy, "submission_id", "left").withColumns(
         {
-            "sender_plausibility": F.coalesce(USUAL_FORMS_PER_DAY / (F.col("earlier") + 1), F.lit(1.0)),
+            "sender_plausibility": F.coalesce(USUAL_FORMS_PER_DAY / sent, F.lit(1.0)),
             "repeat_plausibility": F.when(is_repeat, REPEATED_FORM).otherwise(1.0),
         }
     )

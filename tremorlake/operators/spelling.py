@@ -2,9 +2,9 @@
 
 Two short names are that close only if deleting up to two characters from each leaves the same
 text (Bocek et al., 2007). Long names would have too many such remainders. They are cut in three,
-and two edits must leave one third intact and almost in place (Li et al., 2011). Names that share such
-a third with many others are searched again on what is left of them, once that third and whatever
-else they all have in common is taken away.
+and two edits must leave one third intact and almost in place (Li et al., 2011). Names that share
+such a third with many others are searched again on what is left of them, once that third and
+whatever else they all have in common is taken away.
 """
 
 from functools import reduce

@@ -35,8 +35,8 @@ def _repeatable_mean(mag: Column) -> Column:
     is_large = F.abs(mag) >= 2.0**53
     small = F.sum(F.when(is_large, 0.0).otherwise(mag).cast("decimal(28, 6)"))
     large = F.array(*[F.sum(F.when(is_large, limb)) for limb in limbs(mag)])
-    total = F.when(F.bool_or(is_large), nearest_double(large, small)).otherwise(small.cast("double"))
-    return total / F.count("*")
+    total = F.when(F.bool_or(is_large), nearest_double(large, small))
+    return total.otherwise(small.cast("double")) / F.count("*")
 
 
 def combined_measures() -> list[Column]:

@@ -114,7 +114,8 @@ def stream_stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_catalog_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV downloads into a clean event table as they arrive, and log what each one held."""
     ingest = FileIngest(spark, scratch_folder(spark, "ingest"))
-    await_all([ingest.start(stream_downloads(spark, land_downloads(spark, data_dir)), AVAILABLE_NOW)])
+    downloads = stream_downloads(spark, land_downloads(spark, data_dir))
+    await_all([ingest.start(downloads, AVAILABLE_NOW)])
     return ingest.load_log()
 
 

@@ -43,7 +43,8 @@ def _rows_sql(lines: str, escape: str = '"', *carried: str) -> str:
     def column(index: int, name: str) -> str:
         raw = f"get(fields, {index})"
         quoted = f"""regexp_extract({raw}, r'(?s)^"({inside})', 1)"""
-        plain = f"""IF(startswith({raw}, '"'), regexp_replace({quoted}, r'{escaped}', '$1'), {raw})"""
+        unescaped = f"regexp_replace({quoted}, r'{escaped}', '$1')"
+        plain = f"""IF(startswith({raw}, '"'), {unescaped}, {raw})"""
         return f"nullif({plain}, '') AS {name}"
 
     columns = [column(index, name) for index, name in enumerate(RAW_COLUMNS)]
@@ -88,7 +89,8 @@ def stream_downloads(spark: SparkSession, path: str, max_files: int | None = Non
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(path).select("value", F.expr(_FIRST_SPLIT), _download_name().alias("file_name"))
+    file_name = _download_name().alias("file_name")
+    return reader.text(path).select("value", F.expr(_FIRST_SPLIT), file_name)
 
 
 def rows_of_downloads(batch: DataFrame) -> DataFrame:

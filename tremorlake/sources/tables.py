@@ -106,7 +106,9 @@ class AppendTable:
             raise FileNotFoundError(f"no finished write in {self.path}")
         visible: list[Commit] = []
         for commit in sorted(commits, key=lambda c: (-c.version, not c.is_base, c.first_version)):
-            if not visible or not visible[-1].is_base and commit.version < visible[-1].first_version:
+            if visible and visible[-1].is_base:
+                break
+            if not visible or commit.version < visible[-1].first_version:
                 visible.append(commit)
         return visible[::-1]
 

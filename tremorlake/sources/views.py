@@ -72,7 +72,8 @@ def open_batch_view(spark: SparkSession, table: str, path: str | None = None) ->
     path = _view_path(spark, table, path)
     if not has_runs(spark, path):
         raise FileNotFoundError(f"no batch view was saved in {path}")
-    folder, stored, previous = latest_run(spark, path), unique_name(table), _stored_table(spark, table)
+    folder, stored = latest_run(spark, path), unique_name(table)
+    previous = _stored_table(spark, table)
     spark.sql(
         f"CREATE TABLE {stored} ({STATS}) USING orc PARTITIONED BY (year) LOCATION :folder",
         args={"folder": folder},
@@ -103,7 +104,8 @@ def replace_batch_year(stats: DataFrame, table: str, year: str) -> DataFrame:
     if not (stored := _stored_table(spark, table)):
         raise ValueError(f"{table} is not a saved batch view")
     folder = next_run(spark, f"{_described(spark, stored, 'Location')}-reloads/{year}")
-    marked_writer(stats.select(*STATS_COLUMNS).where(stats["year"] == year).drop("year")).orc(folder)
+    rows = stats.select(*STATS_COLUMNS).where(stats["year"] == year)
+    marked_writer(rows.drop("year")).orc(folder)
     _place_year(spark, stored, year, folder)
     return read_batch_view(spark, table)
 

@@ -10,7 +10,12 @@ from tremorlake.operators.versions import latest_versions
 from tremorlake.schemas import STATS_COLUMNS
 from tremorlake.sources.downloads import rows_of_downloads
 from tremorlake.sources.tables import AppendTable, KeyedTable
-from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches, for_each_batch, state_on_disk
+from tremorlake.streaming.sinks import (
+    DEFAULT_TRIGGER,
+    commit_batches,
+    for_each_batch,
+    state_on_disk,
+)
 
 _STATS_KEY = ["region", "year"]
 _BIN_KEY = [*_STATS_KEY, "mag"]
