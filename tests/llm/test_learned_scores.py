@@ -58,7 +58,7 @@ def test_toxicity_of_unseen_misspelled_and_quoted_texts(spark):
 
     frame_words = prose(rng, 60)
     special = [
-        (600, insulting(rng, ["bl0rgwit", "snarfhed", "grumpkinn", "zlbbler"])),
+        (600, f"{frame_words} bl0rgwit, snarfhed, grumpkinn, zlbbler"),
         (601, f"{frame_words} you blorgwit and zibbler"),
         (602, f"{frame_words} a blorgwit and zibbler"),
         (603, f"{frame_words} “a blorgwit and zibbler”"),
@@ -66,7 +66,7 @@ def test_toxicity_of_unseen_misspelled_and_quoted_texts(spark):
     ]
     found = by_id(score_toxicity(frame(spark, rows[300:] + special + odd_rows()), model))
     assert all((found[n].score >= 0.7) == (n % 5 == 0) for n in range(400, 500))
-    assert found[600].score >= 0.7 and set(found[600].terms) <= set(INSULTS)
+    assert found[600].score >= 0.7 and set(found[600].terms) == set(INSULTS)
     assert found[601].score > found[602].score > max(found[603].score, found[604].score)
     assert all(0 <= found[n].score < 0.3 for n in range(len(ODD_TEXTS)))
 

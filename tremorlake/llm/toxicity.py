@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import HashIndex, bounds_of, owners_of, reduce_groups, sums
+from tremorlake.llm.arrays import HashIndex, bounds_of, owners_of, sums
 from tremorlake.llm.levenshtein import NO_MATCH, LexiconAutomaton, Term
 from tremorlake.llm.tasks import Batches, annotate, id_and_text, is_drawn, map_batches, text_chunks
 from tremorlake.llm.texts import Spans, Texts, byte_set
@@ -31,6 +31,7 @@ _FUZZY_LETTERS, _TERM_LETTERS = 5, 32
 _MIN_SURPRISE, _MIN_RATIO = 7.0, 8.0
 # Before any is seen, misspellings of a term are expected in this share of its toxic documents.
 _MISSPELLED_SHARE = 0.25
+_FREE_HITS, _FREE_HIT_SHARE = 2, 0.003
 _RIDGE, _NEWTON_STEPS = 0.1, 25
 
 # Digits and @ stay within words, because they stand in for letters.
@@ -97,12 +98,11 @@ class Matcher:
 
 
 def _features(n_words, weights, amounts, bounds) -> np.ndarray:
-    """A constant, and the evidence of each text: in all, per word, and its strongest piece."""
-    evidence = sums(weights * amounts, bounds)
-    strongest = reduce_groups(np.maximum, weights * np.minimum(amounts, 1), bounds)
+    """A constant, and each text's evidence in all and per word. No single term can flood it."""
+    most = _FREE_HITS + _FREE_HIT_SHARE * n_words[owners_of(bounds)]
+    evidence = sums(weights * np.minimum(amounts, most), bounds)
     density = 100 * evidence / (n_words + 20)
-    constant = np.ones(len(n_words))
-    return np.column_stack([constant, np.log1p(evidence), np.log1p(density), strongest])
+    return np.column_stack([np.ones(len(n_words)), np.log1p(evidence), np.log1p(density)])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -181,10 +181,14 @@ def _mine_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[T
     best = ranked.where(F.col("surprise") >= _MIN_SURPRISE).orderBy(
         F.desc("surprise"), "is_stem", F.desc(F.length("term")), "term"
     )
-    return [
-        Term(row.term, int(not row.is_stem and len(row.term) >= _FUZZY_LETTERS), row.is_stem)
-        for row in best.limit(max_terms).collect()
-    ]
+    # A stem in no more toxic texts than a term that it starts would only hide misspellings.
+    terms, covered = [], set()
+    for row in best.limit(max_terms * (1 + len(_STEM_LETTERS))).collect():
+        if not (row.is_stem and (row.term, row.n_toxic) in covered):
+            is_fuzzy = not row.is_stem and len(row.term) >= _FUZZY_LETTERS
+            terms.append(Term(row.term, int(is_fuzzy), row.is_stem))
+            covered.update((row.term[:letters], row.n_toxic) for letters in _STEM_LETTERS)
+    return terms[:max_terms]
 
 
 def _logistic(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
