@@ -31,7 +31,7 @@ _FUZZY_LETTERS, _TERM_LETTERS = 5, 32
 _MIN_SURPRISE, _MIN_RATIO = 7.0, 8.0
 # Before any is seen, misspellings of a term are expected in this share of its toxic documents.
 _MISSPELLED_SHARE = 0.25
-_FREE_HITS, _FREE_HIT_SHARE = 2, 0.003
+_FREE_HITS, _FREE_HIT_SHARE = 2, 0.015
 _RIDGE, _NEWTON_STEPS = 0.1, 25
 
 # Digits and @ stay within words, because they stand in for letters.
