@@ -1,9 +1,11 @@
 """Every plan on the sample data, on odd rows and on no rows."""
 
 import inspect
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_data import odd_tables
 from tests.support import assert_matches_sql, plan_text, write_dataset, write_rows
@@ -17,10 +19,15 @@ UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 CASES = [(name, "sample") for name in names_with_sql()]
 CASES += [(name, dataset) for dataset in ("odd", "empty") for name in PLANS]
 
+# The plans of the steps that the current thread has stored on the way to its result.
+stored_steps = threading.local()
+
 
 def check(spark, name: str, dataset: str, folder: str) -> None:
+    stored_steps.plans = []
     result = PLANS[name](spark, folder)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_text(result)]
+    plans = "\n".join([*stored_steps.plans, plan_text(result)])
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
     if dataset == "empty":
         assert len(result.collect()) == (22 if name == "catalog_column_profile" else 0)
     elif name in names_with_sql():
@@ -40,9 +47,18 @@ def checks(request, spark, data_dir, tmp_path_factory):
     }
     selected = [item for item in request.session.items if "checks" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(check, spark, *case, folders[case[1]]) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    write_parquet = DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments, **options):
+        if hasattr(stored_steps, "plans"):
+            stored_steps.plans.append(plan_text(writer._df))
+        write_parquet(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+        pool = ThreadPoolExecutor(4)
+        yield {case: pool.submit(check, spark, *case, folders[case[1]]) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name, dataset", CASES)
