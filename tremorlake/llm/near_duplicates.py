@@ -34,6 +34,7 @@ from tremorlake.llm.tasks import (
 )
 from tremorlake.llm.texts import Texts
 from tremorlake.operators.graphs import follow_to_root, with_components
+from tremorlake.operators.joins import lookup_join
 from tremorlake.sources.scratch import materialize, materialize_counted
 
 TASK_MEMBERS = 1024
@@ -135,7 +136,7 @@ def _confirm(
     sizes = present.groupBy("node").agg(
         F.count_if("outside").alias("n_outside"), F.count_if(~F.col("outside")).alias("n_inside")
     )
-    tiles = _tiles(present.join(sizes, "node"), limit, among_outsiders=False)
+    tiles = _tiles(lookup_join(present, sizes, "node"), limit, among_outsiders=False)
     tiles = tiles.select("id", "tile", "node", "label", "outside")
     rows = tiles.join(texts.toDF("id", "text"), "id")
     edges = map_groups(rows, "tile", lambda t: _compare_tiles(t, similarity), "a bigint, b bigint")
@@ -210,7 +211,7 @@ def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("n_outside"),
         )
     )
-    return labelled.join(nodes.where("n_outside > 0"), "node").select(
+    return lookup_join(labelled, nodes.where("n_outside > 0"), "node").select(
         "node",
         "id",
         "label",
@@ -266,7 +267,7 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity, task_m
     """`id` and `component` for the sets that are similar to another, and for some that are not."""
     members = _descend(sets, similarity, _TOP_DEPTH)
     nodes = members.groupBy("node").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    members = materialize(members.join(nodes.where("pivot < last").drop("last"), "node"))
+    members = materialize(lookup_join(members, nodes.where("pivot < last").drop("last"), "node"))
 
     pivot = F.when(F.col("pivot") < F.col("id"), F.col("pivot"))
     stars, n_shared = materialize_counted(
