@@ -11,6 +11,7 @@ dictionary that is trained on serialized id arrays. A store is a folder of three
 
 import hashlib
 from collections.abc import Collection
+from contextlib import suppress
 from functools import cached_property
 
 import numpy as np
@@ -67,10 +68,12 @@ class Serializer:
 
 def _train_dictionary(sample: Texts, size: int) -> bytes:
     """A trained dictionary or, if there is too little to train on, the sample itself."""
-    if len(sample) < _MIN_SAMPLE_DOCS or len(sample.data) < size:
-        return bytes(8) + sample.data[-size:].tobytes()
-    arrays = sample.to_arrow().to_pylist()
-    return zstandard.train_dictionary(size, arrays, k=256, d=6, level=_LEVEL).as_bytes()
+    if len(sample) >= _MIN_SAMPLE_DOCS and len(sample.data) >= size:
+        arrays = sample.to_arrow().to_pylist()
+        with suppress(zstandard.ZstdError):
+            return zstandard.train_dictionary(size, arrays, k=256, d=6, level=_LEVEL).as_bytes()
+    # The zeros keep the ids from being mistaken for the header of a trained dictionary.
+    return bytes(8) + sample.data[-size:].tobytes()
 
 
 def _write_small(spark: SparkSession, path: str, schema: str, *columns: list) -> None:
