@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import is_finite
-from tremorlake.functions.wide import limbs, whole_text
+from tremorlake.functions.wide import whole_text
 
 ABSENT = "N/A"
 
@@ -25,12 +25,10 @@ def to_fixed(number: Column, digits: int) -> Column:
     decimals = below + (beyond_tie >= 0).cast("bigint")
     whole = size - fraction + (decimals == scale).cast("double")
 
-    digits_before = F.when(whole < 2.0**63, whole.cast("bigint").cast("string")).otherwise(
-        whole_text(F.transform(F.array(whole), lambda value: F.array(*limbs(value)))[0])
-    )
+    digits_before = F.when(whole < 2.0**63, whole.cast("bigint").cast("string"))
     text = F.concat(
         F.when(number < 0, "-").otherwise(""),
-        digits_before,
+        digits_before.otherwise(whole_text(whole)),
         F.lit("."),
         F.lpad((decimals % scale).cast("string"), digits, "0"),
     )

@@ -16,10 +16,13 @@ _GROUP = 10**_GROUP_DIGITS
 _DECIMALS = 6
 
 
+def _limb(whole: Column, number: Column | int) -> Column:
+    return (whole / F.pow(2.0, _LIMB_BITS * number) % 2**_LIMB_BITS).cast("bigint")
+
+
 def limbs(whole: Column) -> list[Column]:
     """The signed limbs of a double without a fraction, the most significant first."""
-    scaled = [whole / 2.0 ** (_LIMB_BITS * n) for n in reversed(range(_N_LIMBS))]
-    return [(value % 2**_LIMB_BITS).cast("bigint") for value in scaled]
+    return [_limb(whole, number) for number in reversed(range(_N_LIMBS))]
 
 
 def _times_plus(groups: Column, factor: int, addend: Column) -> Column:
@@ -40,18 +43,20 @@ def _groups(number: Column) -> Column:
     return F.aggregate(number, zero, lambda groups, limb: _times_plus(groups, 2**_LIMB_BITS, limb))
 
 
-def _text(groups: Column) -> Column:
-    def digits(positive: Column) -> Column:
-        padded = F.transform(positive, lambda n: F.lpad(n.cast("string"), _GROUP_DIGITS, "0"))
-        return F.regexp_replace(F.array_join(F.reverse(padded), ""), r"^0+(?=\d)", "")
+def _digits(groups: Column) -> Column:
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.regexp_replace(F.array_join(F.reverse(padded), ""), r"^0+(?=\d)", "")
+
 
-    negative = F.concat(F.lit("-"), digits(_times_plus(groups, -1, F.lit(0))))
-    return F.when(F.element_at(groups, -1) >= _GROUP // 2, negative).otherwise(digits(groups))
+def _signed_text(groups: Column) -> Column:
+    negative = F.concat(F.lit("-"), _digits(_times_plus(groups, -1, F.lit(0))))
+    return F.when(F.element_at(groups, -1) >= _GROUP // 2, negative).otherwise(_digits(groups))
 
 
-def whole_text(number: Column) -> Column:
-    """All decimal digits of an array of limbs."""
-    return _text(_groups(number))
+def whole_text(whole: Column) -> Column:
+    """All decimal digits of a non-negative double without a fraction."""
+    numbers = F.sequence(F.lit(_N_LIMBS - 1), F.lit(0))
+    return _digits(_groups(F.transform(numbers, lambda number: _limb(whole, number))))
 
 
 def nearest_double(number: Column, rest: Column) -> Column:
@@ -64,4 +69,6 @@ def nearest_double(number: Column, rest: Column) -> Column:
         return group * 10**_DECIMALS + F.when(rest < 0, -digits).otherwise(digits)
 
     total = _times_plus(F.transform(_groups(number), with_rest), 1, F.lit(0))
-    return F.concat(_text(total), F.lit(f"E-{_DECIMALS}")).cast("double")
+    # As a list of one, the total is worked out once however often its text refers to it.
+    text = F.transform(F.array(total), _signed_text)[0]
+    return F.concat(text, F.lit(f"E-{_DECIMALS}")).cast("double")

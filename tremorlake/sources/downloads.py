@@ -39,15 +39,10 @@ def _rows_sql(lines: str, escape: str = '"', *carried: str) -> str:
     """
     inside, escaped = _QUOTING[escape]
     field = f',("{inside}"?+[^,]*+|[^,]*+)'
-
-    def column(index: int, name: str) -> str:
-        raw = f"get(fields, {index})"
-        quoted = f"""regexp_extract({raw}, r'(?s)^"({inside})', 1)"""
-        unescaped = f"regexp_replace({quoted}, r'{escaped}', '$1')"
-        plain = f"""IF(startswith({raw}, '"'), {unescaped}, {raw})"""
-        return f"nullif({plain}, '') AS {name}"
-
-    columns = [column(index, name) for index, name in enumerate(RAW_COLUMNS)]
+    quoted = f"""regexp_replace(regexp_extract(f, r'(?s)^"({inside})', 1), r'{escaped}', '$1')"""
+    plain = f"""IF(f IN ('', '"', '""'), NULL, IF(startswith(f, '"'), {quoted}, f))"""
+    fields = f"transform(regexp_extract_all(',' || line, r'(?s){field}', 1), f -> {plain})"
+    columns = [f"get(fields, {index}) AS {name}" for index, name in enumerate(RAW_COLUMNS)]
     numbered = f"(SELECT *, monotonically_increasing_id() AS number FROM {lines})"
     line = "IF(endswith(value, chr(13)), left(value, length(value) - 1), value)"
     return f"""
@@ -59,7 +54,7 @@ def _rows_sql(lines: str, escape: str = '"', *carried: str) -> str:
                 WHERE first_split_of IS NOT NULL GROUP BY first_split_of
             ) AS firsts USING (number)
         )
-        LATERAL VIEW explode(array(regexp_extract_all(',' || line, r'(?s){field}', 1))) AS fields
+        LATERAL VIEW explode(array({fields})) AS fields
         WHERE trim(line) != ''
     """
 
