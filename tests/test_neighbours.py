@@ -77,7 +77,8 @@ def swarms(tmp_path_factory):
         "quake_sequences",
     ],
 )
-def test_crowded_cells_give_exact_results(spark, swarms, monkeypatch, name):
+def test_crowded_cells_give_exact_results(spark, swarms, monkeypatch, settings, name):
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     lower_limits(monkeypatch)
     assert_matches_sql(all_plans()[name](spark, swarms), name, swarms)
 
