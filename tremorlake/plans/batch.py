@@ -1,6 +1,9 @@
 """The batch layer: downloads, the raw table, the batch view and the serving table."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake.jobs.batch import (
     CurrentEvents,
@@ -16,7 +19,13 @@ from tremorlake.operators.cleaning import clean_events, drop_header_rows, with_f
 from tremorlake.sources.dataset import land_downloads, read_catalog, read_table
 from tremorlake.sources.downloads import extract_catalog, read_raw_csv, register_raw_table
 from tremorlake.sources.scratch import scratch_folder, unique_name
-from tremorlake.sources.views import load_keyed_view, publish_serving, save_batch_view
+from tremorlake.sources.views import (
+    close_batch_view,
+    load_keyed_view,
+    open_batch_view,
+    publish_serving,
+    save_batch_view,
+)
 
 
 def catalog_yearly_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +99,39 @@ def batch_view_year_reload(spark: SparkSession, data_dir: str, year: str = "2024
     return reload_year(spark, land_downloads(spark, data_dir), table, year)
 
 
+class _Interrupted(Exception):
+    """The planned stop of a recovery drill."""
+
+
+def _interrupt(written: DataFrame) -> None:
+    raise _Interrupted
+
+
+def batch_view_reopen(spark: SparkSession, data_dir: str, year: str = "2024") -> DataFrame:
+    """Reopen the batch view from its folder after a replacement that stopped, and after its rerun.
+
+    A recovery drill: the view has one reloaded year, and the first replacement stops between
+    writing its rows and publishing them. Before each reopening the catalog forgets the view.
+    """
+    table, folder = unique_name("stats"), scratch_folder(spark, "stats")
+    view_path, downloads = f"{folder}/view", land_downloads(spark, data_dir)
+
+    def reopened(stage: str) -> DataFrame:
+        close_batch_view(spark, table)
+        rows = open_batch_view(spark.newSession(), table, view_path)
+        rows.write.parquet(f"{folder}/{stage}")
+        return spark.read.parquet(f"{folder}/{stage}").select(F.lit(stage).alias("stage"), "*")
+
+    save_batch_view(statistics.catalog_stats(read_catalog(spark, data_dir)), table, view_path)
+    reload_year(spark, downloads, table, year)
+    replacement = statistics.catalog_stats(read_raw_csv(spark, downloads))
+    with suppress(_Interrupted):
+        save_batch_view(replacement, table, view_path, audit=_interrupt)
+    interrupted = reopened("interrupted")
+    save_batch_view(replacement, table, view_path)
+    return interrupted.unionByName(reopened("replaced"))
+
+
 def catalog_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a later download into the table of current events; newer revisions replace older."""
     events = CurrentEvents(spark, scratch_folder(spark, "events"))

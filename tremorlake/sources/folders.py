@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _RUN_PREFIX, _RUN_DIGITS = "run-", 6
 _RUN_PATTERN = _RUN_PREFIX + "[0-9]" * _RUN_DIGITS
 
@@ -35,7 +36,25 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that ends with the `_SUCCESS` marker even if the cluster turns these off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.option(_MARK_SUCCESS, "true")
+
+
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose folder does not count as finished until `mark_finished` is called."""
+    return rows.write.option(_MARK_SUCCESS, "false")
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Make a run visible to readers, in one step."""
+    marker, file_system = locate(spark, f"{folder}/{SUCCESS}")
+    file_system.create(marker).close()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create `path` unless it exists, so that a stream can wait there for its first file."""
+    location, file_system = locate(spark, path)
+    file_system.mkdirs(location)
+    return path
 
 
 def next_run(spark: SparkSession, path: str) -> str:

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,10 +17,12 @@ from tremorlake.sources.folders import (
     drop_external_table,
     has_runs,
     latest_run,
+    mark_finished,
     marked_writer,
     matching,
     next_run,
     point_view,
+    unmarked_writer,
 )
 from tremorlake.sources.scratch import unique_name
 from tremorlake.sources.tables import KeyedTable, overlay
@@ -49,17 +52,25 @@ def _place_year(spark: SparkSession, stored: str, year: str, folder: str) -> Non
         spark.sql(f"ALTER TABLE {stored} {change} LOCATION :folder", args={"folder": folder})
 
 
-def save_batch_view(stats: DataFrame, table: str, path: str | None = None) -> DataFrame:
+def save_batch_view(
+    stats: DataFrame,
+    table: str,
+    path: str | None = None,
+    audit: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Replace the named ORC table by `stats` and return its rows.
 
     The files go into a new folder below `path`, or else below the warehouse, with one partition
     per year. Wherever this stops, readers of the name see all the old rows or all the new ones.
+    `audit` gets the written rows before they take effect, and stops the replacement by raising.
     """
     spark = stats.sparkSession
     folder = next_run(spark, _view_path(spark, table, path))
-    marked_writer(stats.select(*STATS_COLUMNS).hint("rebalance", "year")).orc(
-        folder, partitionBy="year"
-    )
+    rows = stats.select(*STATS_COLUMNS).hint("rebalance", "year")
+    unmarked_writer(rows).orc(folder, partitionBy="year")
+    if audit:
+        audit(spark.read.schema(STATS).orc(folder).select(*STATS_COLUMNS))
+    mark_finished(spark, folder)
     return open_batch_view(spark, table, path)
 
 
@@ -88,6 +99,14 @@ def open_batch_view(spark: SparkSession, table: str, path: str | None = None) ->
     return read_batch_view(spark, table)
 
 
+def close_batch_view(spark: SparkSession, table: str) -> None:
+    """Take a batch view out of the catalog. Its files stay, so it can be opened again."""
+    if not (stored := _stored_table(spark, table)):
+        raise ValueError(f"{table} is not a saved batch view")
+    spark.sql(f"DROP VIEW {table}")
+    drop_external_table(spark, stored)
+
+
 def read_batch_view(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a saved batch view."""
     return spark.table(table).select(*STATS_COLUMNS)
