@@ -1,6 +1,6 @@
 """Events as JSON messages and back, for tables and streams alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.evaluation import once
@@ -15,6 +15,9 @@ _STRICT_JSON = {
     # No message is long enough to reach these limits.
     **dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1)),
 }
+# The forms in which JSON writes a whole number and any number.
+_JSON_INTEGER = r"-?(?:0|[1-9]\d*+)"
+_JSON_NUMBER = _JSON_INTEGER + r"(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -22,25 +25,30 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(F.to_json(F.struct("region", "year", "magnitude")).alias("value"))
 
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Add the struct `event`, and the `reason` why it is unusable, if it is."""
+def _with_object(messages: DataFrame, fields: str) -> DataFrame:
+    """Add the struct `event` with `fields`. It is null unless `value` is one JSON object."""
     # `from_json` stops after the first object and accepts anything behind it. In a list that
     # ends with a marker, the message only parses if it is exactly one JSON value. The marker is
     # the message's own digest, which it cannot contain.
     marker = F.sha2("value", 256)
     listed = F.concat(F.lit("["), "value", F.lit(',{"region":"'), marker, F.lit('"}]'))
-    items = F.from_json(listed, f"array<struct<{EVENT}>>", _STRICT_JSON).alias("items")
+    items = F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON).alias("items")
     is_one_value = (F.size("items") == 2) & (F.get("items", 1)["region"] == marker)
-    event = F.get("items", 0)
+    event = F.when(is_one_value, F.get("items", 0)).alias("event")
+    return messages.select("*", once(items)).select(*messages.columns, event)
+
+
+def _parse(messages: DataFrame) -> DataFrame:
+    """Add the struct `event`, and the `reason` why it is unusable, if it is."""
+    event = F.col("event")
     reason = (
         F.when(F.coalesce("value", F.lit("")) == "", "empty message")
-        .when(~(is_one_value & event.isNotNull()).eqNullSafe(True), "not a JSON object")
+        .when(event.isNull(), "not a JSON object")
         .when(event["region"].isNull(), "region is missing")
         .when(event["year"].isNull(), "year is missing or not a 32-bit integer")
         .when(~is_finite(event["magnitude"]).eqNullSafe(True), "magnitude is missing or not finite")
     )
-    parsed = messages.select("*", once(items))
-    return parsed.select(*messages.columns, event.alias("event"), reason.alias("reason"))
+    return _with_object(messages, EVENT).withColumn("reason", reason)
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -59,6 +67,28 @@ def quarantine_events(messages: DataFrame) -> DataFrame:
     return _parse(messages).where(F.col("reason").isNotNull()).drop("event")
 
 
+def repair_events(quarantined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split quarantined messages into the events that can be recovered and the rows that cannot.
+
+    A message is recovered if its only fault is a year or magnitude in quotes, such as "5.1". The
+    quotes must hold exactly what would be valid without them, so " 5" and "5,1" stay rejected.
+    """
+
+    def unquoted(name: str, form: str, kind: str) -> Column:
+        text = F.col("event")[name]
+        return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(kind)).alias(name)
+
+    region = F.col("event")["region"].alias("region")
+    year = unquoted("year", _JSON_INTEGER, "int")
+    magnitude = unquoted("magnitude", _JSON_NUMBER, "double")
+    is_repaired = region.isNotNull() & year.isNotNull() & is_finite(magnitude).eqNullSafe(True)
+    texts = _with_object(quarantined, "region string, year string, magnitude string")
+    return (
+        texts.where(is_repaired).select(region, year, magnitude),
+        texts.where(~is_repaired).drop("event"),
+    )
+
+
 def keyed_events(messages: DataFrame) -> DataFrame:
     """Decoded events with their `region_year`."""
     return decode_events(messages).select("*", row_key())

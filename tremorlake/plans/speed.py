@@ -1,25 +1,30 @@
 """The speed layer: forms, messages and the running counters."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.analyses.audits import cutover_sides
 from tremorlake.jobs.cutover import cut_over, read_views
+from tremorlake.jobs.layers import Layers
 from tremorlake.jobs.serving import publish_forms
 from tremorlake.operators.cells import export_speed_cells
 from tremorlake.operators.forms import validate_submissions
+from tremorlake.operators.lookups import bulk_lookup, validate_requests
 from tremorlake.operators.messages import decode_events, running_counters
-from tremorlake.schemas import COUNTERS, RECORD_KEY
-from tremorlake.sources.dataset import read_catalog, read_table, stream_table, table_glob
+from tremorlake.operators.statistics import catalog_stats
+from tremorlake.schemas import COUNTERS, MEASURES, RECORD_KEY
+from tremorlake.sources.dataset import Playback, read_catalog, read_table, stream_table, table_glob
 from tremorlake.sources.scratch import scratch_folder
 from tremorlake.sources.topic import Topic, read_messages
 from tremorlake.sources.views import keyed_view
+from tremorlake.streaming.replay import RecoveringSpeedLayer
 from tremorlake.streaming.sinks import AVAILABLE_NOW, append_files, await_all
 from tremorlake.streaming.speed import publish_form_stream, speed_pipeline, write_quarantine
 
 MID_MARCH = datetime(2025, 3, 15, tzinfo=UTC)
+LATE_MARCH = datetime(2025, 3, 22, tzinfo=UTC)
 
 
 def _count_topic(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
@@ -108,6 +113,48 @@ def speed_view_cutover(
     return cutover_sides(*read_views(spark, path))
 
 
+def lookups_across_cutover(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = MID_MARCH.date(),
+    cut_at: datetime = LATE_MARCH,
+) -> DataFrame:
+    """Answer all lookups before a cutover of the live layers, after it, and once the stream ends.
+
+    At `cut_at`, the messages of the days before `cutoff` move into the serving table.
+    """
+    folder = scratch_folder(spark, "layers")
+    layers = Layers(spark, folder)
+    messages = Playback(read_table(spark, data_dir, "quake_messages"), "sent_at")
+    requests, rejects = validate_requests(read_table(spark, data_dir, "lookup_requests"))
+    rejects.write.parquet(f"{folder}/rejects")
+
+    def counts_now(name: str) -> DataFrame:
+        answers = bulk_lookup(requests, layers.merged())
+        return answers.select("request_id", F.col("num_quakes").alias(name))
+
+    layers.create(catalog_stats(read_catalog(spark, data_dir)))
+    messages.deliver(cut_at)
+    await_all([layers.count(messages.stream, AVAILABLE_NOW)])
+    before = counts_now("quakes_before")
+    layers.cut_over(cutoff)
+    after = counts_now("quakes_after")
+    messages.deliver()
+    await_all([layers.count(messages.stream, AVAILABLE_NOW)])
+    final = bulk_lookup(requests, layers.merged()).select("request_id", *MEASURES)
+    return before.join(after, "request_id").join(final, "request_id")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the message stream, then repair the quarantined numbers in quotes and count those."""
+    layer = RecoveringSpeedLayer(spark, scratch_folder(spark, "speed"))
+    messages = stream_table(spark, data_dir, "quake_messages")
+    await_all(layer.start(messages, AVAILABLE_NOW))
+    layer.replay()
+    await_all(layer.start(messages, AVAILABLE_NOW))
+    return layer.read().select("region_year", *COUNTERS, "num_recovered")
+
+
 def speed_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic into binary counter cells, to rebuild a wide-column speed store."""
     messages = read_table(spark, data_dir, "quake_messages")

@@ -1,19 +1,34 @@
 """Further streams over messages, forms, lookups and the catalog feed."""
 
+from collections.abc import Sequence
+from contextlib import ExitStack
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.cells import import_cells
+from tremorlake.operators.lookups import validate_requests
 from tremorlake.operators.messages import decode_events, running_counters
 from tremorlake.schemas import MEASURES
-from tremorlake.sources.dataset import land_downloads, read_table, stream_table, table_path
+from tremorlake.sources.dataset import (
+    Playback,
+    land_downloads,
+    read_table,
+    stream_table,
+    table_path,
+)
 from tremorlake.sources.downloads import stream_downloads
 from tremorlake.sources.scratch import scratch_folder
-from tremorlake.sources.views import keyed_view, load_merged_view
+from tremorlake.sources.views import keyed_view, load_keyed_view, load_merged_view
 from tremorlake.streaming import activity, forms, lookups, records
 from tremorlake.streaming.catalog import FileIngest, RevisedStats
-from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all
+from tremorlake.streaming.sinks import AVAILABLE_NOW, append_files, await_all
 from tremorlake.streaming.speed import write_deduplicated_stats, write_speed_view
 
+MARCH_WEEK_ENDS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (8, 15, 22))
+# A playback has no need to wait for more rows between two micro-batches.
+_PROMPTLY = "100 milliseconds"
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "quake_messages")
@@ -102,6 +117,40 @@ def stream_live_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.read_live_answers(spark, path).select("request_id", "region_year", *MEASURES)
 
 
+def stream_live_lookups(
+    spark: SparkSession, data_dir: str, period_ends: Sequence[datetime] = MARCH_WEEK_ENDS
+) -> DataFrame:
+    """Answer one running stream of lookups while another keeps moving the speed table.
+
+    Both logs are played back week by week, and a week's messages are counted before its lookups
+    arrive. Neither stream is restarted, and an answer stays as it was given.
+    """
+    folder = scratch_folder(spark, "live")
+    serving_path, speed_path, path = (f"{folder}/{name}" for name in ("batch", "speed", "answers"))
+    load_keyed_view(_serving(spark, data_dir), serving_path)
+    messages = Playback(read_table(spark, data_dir, "quake_messages"), "sent_at")
+    requests = Playback(read_table(spark, data_dir, "lookup_requests"), "requested_at")
+    counters = running_counters(decode_events(messages.stream))
+
+    with ExitStack() as running:
+        counting = write_speed_view(counters, speed_path, trigger=_PROMPTLY)
+        running.callback(counting.stop)
+        answering = lookups.write_live_answers(
+            requests.stream, serving_path, speed_path, path, _PROMPTLY
+        )
+        running.callback(answering.stop)
+        rejects = validate_requests(requests.stream)[1]
+        rejecting = append_files(rejects, f"{folder}/rejects", _PROMPTLY)
+        running.callback(rejecting.stop)
+        for end in (*period_ends, None):
+            messages.deliver(end)
+            counting.processAllAvailable()
+            requests.deliver(end)
+            answering.processAllAvailable()
+        rejecting.processAllAvailable()
+    return lookups.read_live_answers(spark, path).select("request_id", "region_year", *MEASURES)
+
+
 def stream_stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lookups that may have missed a message sent in the ten seconds before them."""
     path = scratch_folder(spark, "stale")

@@ -1,9 +1,13 @@
 """A dataset folder: the captured inputs of all layers, one Parquet table each."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake import schemas
 from tremorlake.sources.downloads import land_lines
+from tremorlake.sources.folders import make_folder
 from tremorlake.sources.scratch import scratch_folder
 
 TABLES = {
@@ -48,3 +52,22 @@ def land_downloads(spark: SparkSession, data_dir: str) -> str:
     path = scratch_folder(spark, "downloads")
     land_lines(read_table(spark, data_dir, "catalog_lines"), path)
     return path
+
+
+class Playback:
+    """A captured table as a stream that gets its rows period by period.
+
+    The column `time` decides when a row is due, and must not be null.
+    """
+
+    def __init__(self, rows: DataFrame, time: str):
+        self._waiting, self._time = rows, F.col(time)
+        spark = rows.sparkSession
+        self._inbox = make_folder(spark, scratch_folder(spark, "inbox"))
+        self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox)
+
+    def deliver(self, until: datetime | None = None) -> None:
+        """Hand the stream the rows before `until` that it has not had, or else all the rest."""
+        is_due = F.lit(True) if until is None else self._time < until
+        self._waiting.where(is_due).write.mode("append").parquet(self._inbox)
+        self._waiting = self._waiting.where(~is_due)

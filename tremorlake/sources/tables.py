@@ -105,6 +105,8 @@ class AppendTable:
         if not commits:
             raise FileNotFoundError(f"no finished write in {self.path}")
         visible: list[Commit] = []
+        # Reversed, so that the last rewrite of a step comes before the others.
+        commits.reverse()
         for commit in sorted(commits, key=lambda c: (-c.version, not c.is_base, c.first_version)):
             if visible and visible[-1].is_base:
                 break
@@ -158,6 +160,14 @@ class KeyedTable(AppendTable):
         """Make `rows` the whole table."""
         self._write_new(rows, version, is_base=True)
 
+    def rewrite(self, rows: DataFrame, version: int) -> None:
+        """Make `rows` the whole table as of the finished step `version`.
+
+        It takes no new number, so the stream that commits the steps goes on where it was.
+        """
+        label = f"rewrite{len(self._commits(version)):06d}_"
+        self._write(rows, version, is_base=True, label=label)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key, or the one that was current before a given step."""
         visible = self._visible(before)
