@@ -1,6 +1,6 @@
 """Earthquakes that belong together: sequences, and one event reported by two networks.
 
-Both functions take located earthquakes. Distances are great-circle and limits are inclusive.
+All functions take located earthquakes. Distances are great-circle and limits are inclusive.
 """
 
 import math
@@ -13,7 +13,7 @@ from tremorlake.functions.instants import DAY_MILLIS, SECOND_MILLIS
 from tremorlake.functions.sphere import AXES
 from tremorlake.operators.graphs import with_components
 from tremorlake.operators.joins import lookup_join
-from tremorlake.operators.neighbours import EventCells, Grid, Reach, Summary, as_points
+from tremorlake.operators.neighbours import EventCells, Grid, Neighbours, Reach, Summary, as_points
 from tremorlake.operators.ordered import numbered
 from tremorlake.sources.scratch import materialize
 
@@ -83,12 +83,32 @@ def _ranked_groups(points: DataFrame) -> DataFrame:
     return materialize(points.join(ranks.select("group", F.col("number").alias("grade")), "group"))
 
 
-def network_duplicates(quakes: DataFrame) -> DataFrame:
-    """Pairs of events from different networks within 16 seconds and 100 km of each other."""
+def _close_entries(quakes: DataFrame) -> Neighbours:
     points = materialize(as_points(quakes.where(non_empty(F.col("net"))), "net"))
     cells = EventCells(points, Grid(10 * DUPLICATE_KM, 8 * DUPLICATE_MILLIS))
-    found = cells.find(points, Reach(DUPLICATE_KM, -DUPLICATE_MILLIS, DUPLICATE_MILLIS))
+    return cells.find(points, Reach(DUPLICATE_KM, -DUPLICATE_MILLIS, DUPLICATE_MILLIS))
+
+
+def network_links(quakes: DataFrame) -> DataFrame:
+    """Links between ids, `a` and `b`, that connect the same events as `network_duplicates`.
+
+    Two networks' swarms are not paired: a probe that reaches a whole block is linked with one
+    event of each other network in it, and so are that network's further events in the block.
+    """
+    found = _close_entries(quakes)
+    is_other_network = F.col("probe_net") < F.col("net")
+    members = found.members.select(F.col("id").alias("a"), "block", "net")
+    stand_ins = members.groupBy("block", "net").agg(F.min("a").alias("b"))
+    probes = found.blocks.select(F.col("probe_id").alias("a"), "probe_net", "block")
+    reached = materialize(lookup_join(probes, stand_ins, "block").where(is_other_network))
+    within = lookup_join(members, reached.select("block", "net", "b").distinct(), ["block", "net"])
+    singles = found.singles.where(is_other_network).select("probe_id", "id").toDF("a", "b")
+    return singles.unionByName(reached.select("a", "b")).unionByName(within.select("a", "b"))
+
 
+def network_duplicates(quakes: DataFrame) -> DataFrame:
+    """Pairs of events from different networks within 16 seconds and 100 km of each other."""
+    found = _close_entries(quakes)
     probe = ["probe_id", "probe_millis", "probe_mag"]
     columns = [*probe, "id", "millis", "mag"]
     is_other_network = F.col("probe_net") < F.col("net")

@@ -18,8 +18,13 @@ MIN_MAGNITUDE, MAX_MAGNITUDE = -2, 10
 
 def current_events(raw: DataFrame) -> DataFrame:
     """One typed row per event. Unreadable values are null, and `millis` is the origin time."""
+    return typed_events(latest_versions(raw, through="type"))
+
+
+def typed_events(versions: DataFrame, *extra: str) -> DataFrame:
+    """`current_events` of rows that are current already, with `extra` columns of theirs."""
     numbers = ["latitude", "longitude", "depth", "mag", "nst", "gap"]
-    return latest_versions(raw, through="type").select(
+    return versions.select(
         "id",
         "event_time",
         derive_year(F.col("event_time")).alias("year"),
@@ -33,6 +38,7 @@ def current_events(raw: DataFrame) -> DataFrame:
         "place",
         derive_region(F.col("place")).alias("region"),
         "type",
+        *extra,
     )
 
 
@@ -41,11 +47,19 @@ def has_epicenter() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
+def is_earthquake() -> Column:
+    """Whether an event is of type earthquake and has a plausible magnitude."""
+    return (F.col("type") == EARTHQUAKE) & F.col("mag").between(MIN_MAGNITUDE, MAX_MAGNITUDE)
+
+
+def is_located() -> Column:
+    """Whether an event has an epicenter and a real origin time."""
+    return F.col("millis").isNotNull() & has_epicenter()
+
+
 def earthquakes(raw: DataFrame) -> DataFrame:
     """Current events of type earthquake with a plausible magnitude."""
-    return current_events(raw).where(
-        (F.col("type") == EARTHQUAKE) & F.col("mag").between(MIN_MAGNITUDE, MAX_MAGNITUDE)
-    )
+    return current_events(raw).where(is_earthquake())
 
 
 def regional_earthquakes(raw: DataFrame) -> DataFrame:
@@ -60,4 +74,4 @@ def timed_earthquakes(raw: DataFrame) -> DataFrame:
 
 def located_earthquakes(raw: DataFrame) -> DataFrame:
     """Earthquakes with an epicenter and a real origin time."""
-    return earthquakes(raw).where(F.col("millis").isNotNull() & has_epicenter())
+    return earthquakes(raw).where(is_located())
