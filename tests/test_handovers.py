@@ -63,6 +63,16 @@ def test_a_cutover_counts_each_message_once_whenever_it_stops(spark, tmp_path, m
     assert (answer(), layers.speed.read().count()) == ((6, 5.0, 9.0, 3), 1)
 
 
+def test_the_last_rewrite_of_a_step_counts_and_takes_no_new_number(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.commit(spark.range(1), version=1)
+    for n in range(1, 7):
+        table.rewrite(spark.range(n, n + 1), version=1)
+        assert rows_of(table.read()) == [(n,)]
+    table.commit(spark.range(1))
+    assert (table.version(), rows_of(table.read())) == (2, [(0,), (6,)])
+
+
 def test_only_exact_numbers_in_quotes_are_repaired(spark):
     # Faulty messages, made up for the test.
     repairable = [message("2019", 5), message(2019, "5.1"), message("-0", "-1E+1", region=42)]

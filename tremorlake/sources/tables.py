@@ -17,6 +17,7 @@ from tremorlake.sources.folders import SUCCESS, locate, marked_writer, matching
 
 _MARKER = re.compile(rf"/(base|delta)/step=(\d+)-(\w+)/{SUCCESS}$")
 _MERGED = re.compile(r"from(\d+)_")
+_REWRITTEN = re.compile(r"rewrite(\d+)_")
 _FAN_IN = 16
 
 
@@ -165,8 +166,9 @@ class KeyedTable(AppendTable):
 
         It takes no new number, so the stream that commits the steps goes on where it was.
         """
-        label = f"rewrite{len(self._commits(version)):06d}_"
-        self._write(rows, version, is_base=True, label=label)
+        earlier = (_REWRITTEN.match(commit.attempt) for commit in self._commits(version))
+        number = max((int(found[1]) for found in earlier if found), default=0) + 1
+        self._write(rows, version, is_base=True, label=f"rewrite{number:06d}_")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key, or the one that was current before a given step."""
