@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from tremorlake.operators import joins
 from tremorlake.sources import tables
 from tremorlake.sources.folders import matching
 from tremorlake.sources.scratch import materialize, shared_folder, temporary_steps
@@ -63,6 +64,53 @@ def test_compaction_keeps_the_content_and_removes_only_own_folders(spark, tmp_pa
     assert folders == {"base0", "base4", "delta5", "delta6", "base6"}
 
 
+def numbered_rows(spark, n_rows):
+    return spark.range(n_rows, numPartitions=1).select("id", F.xxhash64("id").alias("value"))
+
+
+def test_small_steps_do_not_rewrite_a_large_table(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"], max_deltas=2), {}
+    table.replace(numbered_rows(spark, 50_000))
+    for step in range(1, 11):
+        before, changes = dict(expected), {0: step, step % 4: step, 49_995 + step: step}
+        table.commit(frame(spark, list(changes.items()), "id bigint, value bigint").coalesce(1))
+        expected |= changes
+        assert len(list(tmp_path.glob("delta/step=*"))) <= 5
+    assert len(list(tmp_path.glob("base/step=*"))) == 1
+
+    def changed(rows):
+        return dict(rows_of(rows.where(F.col("value") != F.xxhash64("id"))))
+
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], max_deltas=2)
+    assert changed(reopened.read()) == expected and reopened.read().count() == 50_006
+    assert changed(reopened.read(before=10)) == before and changed(reopened.changes(10)) == changes
+
+    reopened.commit(numbered_rows(spark, 30_000))
+    assert len(list(tmp_path.glob("base/step=*"))) == 2
+    assert changed(reopened.read()) == {n: step for n, step in expected.items() if n >= 30_000}
+
+
+@pytest.mark.parametrize("filter_keys", [1, joins.FILTER_KEYS])
+def test_rows_are_found_by_key_with_a_filter_or_a_join(spark, monkeypatch, filter_keys):
+    monkeypatch.setattr(joins, "FILTER_KEYS", filter_keys)
+    table = frame(spark, [(1, "a"), (2, "b"), (3, "c"), (4, None)], "value int, key string")
+    keys = frame(spark, [("a",), ("a",), ("c",), ("z",), (None,)], "key string")
+    assert rows_of(joins.rows_with_keys(table, keys, "key")) == [(1, "a"), (3, "c")]
+    assert rows_of(joins.rows_with_keys(table, keys.limit(0), "key")) == []
+
+
+def test_a_few_keys_read_as_many_rows_of_a_large_table_as_of_a_small_one(spark, tmp_path):
+    def rows_read(n_rows):
+        table = KeyedTable(spark, str(tmp_path / str(n_rows)), ["id"])
+        table.replace(numbered_rows(spark, n_rows))
+        found = joins.rows_with_keys(table.read(), spark.range(5, 30_000, 20_000), "id")
+        assert len(found.collect()) == 2
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(40_000) == rows_read(800_000) < 40_000
+
+
 def test_paths_may_hold_spaces_and_signs(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "a b+c%20=d"), ["key"])
     table.replace(pairs(spark, a=1))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.sources.scratch import materialize
 
 BROADCAST_ROWS = 200_000
+FILTER_KEYS = 2_000
 _SALTS = 64
 
 
@@ -21,6 +22,18 @@ def lookup_join(
     return rows.join(materialize(table), key, how)
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` whose `key` occurs in the stored rows `keys`.
+
+    A few keys become a filter that reaches the scan, so that files sorted by key are skipped but
+    for the row groups that hold them. More keys are joined, with the same result.
+    """
+    few = [row[key] for row in keys.select(key).take(FILTER_KEYS + 1)]
+    if len(few) <= FILTER_KEYS:
+        return table.where(F.col(key).isin(few))
+    return table.join(keys, key, "left_semi").select(table.columns)
+
+
 def spread_join(
     rows: DataFrame, table: DataFrame, table_rows: int, key: str, spread_by: str
 ) -> DataFrame:

@@ -34,6 +34,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of all files below `path`."""
+    location, file_system = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that ends with the `_SUCCESS` marker even if the cluster turns these off."""
     return rows.write.option(_MARK_SUCCESS, "true")

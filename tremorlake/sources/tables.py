@@ -13,12 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.sources.folders import SUCCESS, locate, marked_writer, matching
+from tremorlake.sources.folders import SUCCESS, locate, marked_writer, matching, size_in_bytes
 
 _MARKER = re.compile(rf"/(base|delta)/step=(\d+)-(\w+)/{SUCCESS}$")
 _MERGED = re.compile(r"from(\d+)_")
 _REWRITTEN = re.compile(r"rewrite(\d+)_")
 _FAN_IN = 16
+_SIZE_RATIO = 4
 
 
 class Commit(NamedTuple):
@@ -77,10 +78,13 @@ class AppendTable:
             span *= _FAN_IN
         parts = [commit for commit in visible if commit.first_version > last - span]
         if len(parts) > 1:
-            # What an earlier merge replaced can have no readers by now.
-            self._remove([commit for commit in self._written if commit not in visible])
-            rows = self._scan(parts).drop("step").hint("rebalance")
-            self._write(rows, last, False, f"from{parts[0].first_version}_")
+            self._merge(self._scan(parts).drop("step").hint("rebalance"), parts, visible)
+
+    def _merge(self, rows: DataFrame, parts: list[Commit], visible: list[Commit]) -> None:
+        """Put `rows` in the place of `parts`, the last of the `visible` commits."""
+        # What an earlier merge replaced can have no readers by now.
+        self._remove([commit for commit in self._written if commit not in visible])
+        self._write(rows, parts[-1].version, False, f"from{parts[0].first_version}_")
 
     def _remove(self, own: list[Commit]) -> None:
         """Remove folders that this object wrote."""
@@ -141,8 +145,9 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key, in which each step replaces or adds rows.
 
-    A step writes only its own rows. Readers lay them over the base, and after `max_deltas`
-    steps they are folded into a new base. Files are sorted by key, so key filters skip most data.
+    A step writes only its own rows, which readers lay over the base. Beyond `max_deltas` folders
+    the newest are merged, but one that is much larger than all later ones stays as it is. So small
+    steps do not rewrite a large table. Files are sorted by key, and key filters skip most data.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], max_deltas: int = 16):
@@ -154,8 +159,13 @@ class KeyedTable(AppendTable):
         """Upsert `rows`, whose keys must be unique and not null."""
         self._write_new(rows, version, is_base=False)
         visible = self._visible(None)
-        if sum(not commit.is_base for commit in visible) > self.max_deltas:
+        if sum(not commit.is_base for commit in visible) <= self.max_deltas:
+            return
+        parts = self._worth_merging(visible)
+        if parts == visible:
             self._write(self.read(), visible[-1].version, is_base=True)
+        else:
+            self._merge(self._newest_rows(parts), parts, visible)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -175,17 +185,26 @@ class KeyedTable(AppendTable):
         visible = self._visible(before)
         if len(visible) == 1:
             return self._scan(visible).drop("step")
+        changed = self._newest_rows([commit for commit in visible if not commit.is_base])
+        if not visible[0].is_base:
+            return changed
+        return overlay(self._scan(visible[:1]).drop("step"), changed, self.key)
+
+    def _newest_rows(self, deltas: list[Commit]) -> DataFrame:
         version = F.substring_index("step", "-", 1).cast("bigint")
         newest_first = Window.partitionBy(*self.key).orderBy(version.desc())
-        changed = (
-            self._scan([commit for commit in visible if not commit.is_base])
+        return (
+            self._scan(deltas)
             .withColumn("age", F.row_number().over(newest_first))
             .where(F.col("age") == 1)
             .drop("age", "step")
         )
-        if not visible[0].is_base:
-            return changed
-        return overlay(self._scan(visible[:1]).drop("step"), changed, self.key)
+
+    def _worth_merging(self, visible: list[Commit]) -> list[Commit]:
+        """The commits from the first on that does not dwarf the later ones; at least two."""
+        sizes = [size_in_bytes(self.spark, self._folder(commit)) for commit in visible]
+        modest = (n for n, size in enumerate(sizes) if size <= _SIZE_RATIO * sum(sizes[n + 1 :]))
+        return visible[next(modest, -2) :]
 
 
 def overlay(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:

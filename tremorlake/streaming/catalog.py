@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.functions.fields import derive_magnitude, derive_region, derive_year, flag_strong
 from tremorlake.operators.cleaning import KEPT, counted_events, dropped_rows, row_outcome
+from tremorlake.operators.joins import rows_with_keys
 from tremorlake.operators.versions import latest_versions
 from tremorlake.schemas import STATS_COLUMNS
 from tremorlake.sources.downloads import rows_of_downloads
@@ -131,7 +132,7 @@ class RevisedStats:
         arrived = self._events.changes(version)
         if version == 1:
             return summed(weighted(arrived, 1))
-        withdrawn = self._events.read(before=version).join(arrived, "id", "left_semi")
+        withdrawn = rows_with_keys(self._events.read(before=version), arrived, "id")
         changes = summed(weighted(arrived, 1).unionByName(weighted(withdrawn, -1)))
         earlier = self._bins.read(before=version).join(changes, _BIN_KEY, "left_semi")
         return summed(changes.unionByName(earlier))
