@@ -1,6 +1,9 @@
 import random
 
-from tests.support import frame, rows_of
+from pyspark.sql import functions as F
+
+from tests.support import frame, plan_text, rows_of
+from tremorlake.operators import graphs
 from tremorlake.operators.aliases import resolve_aliases
 from tremorlake.operators.graphs import follow_to_root, with_components
 from tremorlake.schemas import ALIASES
@@ -31,6 +34,45 @@ def test_components_match_a_flood_fill(spark):
     assert dict(rows_of(components)) == least
 
 
+def test_a_hub_is_split_over_tasks_without_the_forced_skew_join(spark, settings, monkeypatch):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
+            # A join is split by the tasks that feed it, so a stored step must be several files.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1000",
+        }
+    )
+    steps = []
+
+    def split_joins(rows):
+        rows.collect()
+        return plan_text(rows).split("== Initial Plan ==")[0].count("Join(skew=true)")
+
+    def watched(store):
+        return lambda rows: steps.append(rows) or store(rows)
+
+    for name in ("materialize", "materialize_counted"):
+        monkeypatch.setattr(graphs, name, watched(getattr(graphs, name)))
+
+    # All leaves hang on node 3, at the end of the chain 3, 2, 1, 0.
+    nodes = spark.range(1, 20_000, numPartitions=8)
+    roots = follow_to_root(nodes.selectExpr("id AS node", "least(id - 1, 3) AS parent"))
+    assert rows_of(roots.groupBy("root").agg(F.max("steps"), F.count("*"))) == [(0, 4, 19_999)]
+    assert split_joins(steps[0]) == 3
+
+    # Nine rows in ten belong to the hub, which is also the lesser end of nearly all edges.
+    rows = nodes.selectExpr("id", "IF(id % 10 > 0, 3, id) AS node")
+    edges = nodes.selectExpr("least(id - 1, 3) AS a", "id AS b")
+    # This edge outlasts the first pass. Spark would drop the joins from a plan without rows.
+    labelled = with_components(rows, "node", edges.union(frame(spark, [(-1, 9)], "a long, b long")))
+    assert rows_of(labelled.groupBy("component").count()) == [(-1, 19_999)]
+    relabelled_edges = [step for step in steps if step.columns == ["a", "b"]][1]
+    assert split_joins(relabelled_edges) >= 1 and split_joins(labelled) == 1
+
+
 def test_aliases_with_several_targets_loops_and_missing_names(spark):
     aliases = [("a", "c"), ("a", "b"), ("a", "a"), ("b", "é"), ("b", "é"), ("é", "é")]
     aliases += [("x", "y"), ("y", "x"), ("z", "x"), (None, "a"), ("", "a"), ("c", ""), ("c", None)]
