@@ -75,3 +75,11 @@ def test_spans_include_both_ends(spark):
         (key, n, at, sum(w for k, start, end, w in spans if k == key and start <= at <= end))
         for key, n, at in points
     }
+
+
+def test_positions_count_through_a_group_that_fills_several_slices(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {"a": 1, "hot": 700, "z": 99}
+    expected = [(key, -n, n, size) for key, size in sizes.items() for n in range(size)]
+    rows = frame(spark, [row[:2] for row in expected], "key string, value int")
+    assert set(rows_of(ordered.with_positions(rows, "key", rows["value"].desc()))) == set(expected)

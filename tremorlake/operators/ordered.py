@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tremorlake.sources.scratch import materialize
 
 _SLICE = "_slice"
+# Above these bits, `monotonically_increasing_id` holds the number of the partition.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -121,6 +123,25 @@ def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumn("number", F.monotonically_increasing_id()))
 
 
+def with_positions(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+    """Add each row's `position`, from 0, in its group of non-null `key`, and the `group_size`.
+
+    The rows are read twice, to find the slices and to sort them, and then stored. Rows that tie in
+    `order` get their positions in any order, but stay in one slice.
+    """
+    sliced = numbered(rows, key, *order).withColumn(_SLICE, F.shiftright("number", _ROW_BITS))
+    parts = sliced.groupBy(key, _SLICE).agg(F.max("number").alias("last"), F.count("*").alias("n"))
+    group = Window.partitionBy(key)
+    shifts = parts.select(
+        key,
+        _SLICE,
+        (F.sum("n").over(group.orderBy(_SLICE)) - F.col("last") - 1).alias("shift"),
+        F.sum("n").over(group).alias("group_size"),
+    )
+    position = (F.col("number") + F.col("shift")).alias("position")
+    return sliced.join(shifts, [key, _SLICE]).select(*rows.columns, position, "group_size")
+
+
 def exact_percentiles(
     values: DataFrame, keys: list[str], column: str, **shares: float
 ) -> DataFrame:
