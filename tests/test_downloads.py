@@ -1,23 +1,29 @@
 import csv
+import gzip
 import io
 import os
 import random
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, raw_row, rows_of
+from tests.support import frame, plan_text, raw_row, rows_of
+from tremorlake.operators.statistics import catalog_stats
 from tremorlake.schemas import LINES, RAW
 from tremorlake.sources.downloads import (
     HEADER_LINE,
     extract_catalog,
     land_lines,
+    open_raw_table,
     read_raw_csv,
     register_raw_table,
+    rows_of_downloads,
     stream_downloads,
 )
 from tremorlake.sources.scratch import unique_name
+from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all, start
 
 
 def padded(fields: list[str]) -> tuple:
@@ -89,6 +95,70 @@ def test_damaged_lines_read_alike_from_plain_and_landed_files(spark, tmp_path, s
         assert in_order(rows_of(raw)) == in_order(map(padded, expected))
 
 
+@pytest.fixture
+def many_files(tmp_path) -> tuple[str, list[tuple]]:
+    """Empty, small, compressed and large downloads, and the first two fields of their rows."""
+    (tmp_path / "raw").mkdir()
+    expected = []
+    for number, size in enumerate([0, 1, 2, 2, 3, 5, 8, 2, 4, 6, 9, 3, 9_000, 20_000]):
+        rows = [(str(number), str(line)) for line in range(size)]
+        content = "".join(f"{file},{line}\n" for file, line in rows).encode()
+        name, content = ("csv.gz", gzip.compress(content)) if number == 5 else ("csv", content)
+        (tmp_path / "raw" / f"{number}.{name}").write_bytes(content)
+        expected += rows[1:]
+    return str(tmp_path / "raw"), sorted(expected)
+
+
+@pytest.mark.parametrize(
+    "later_settings",
+    [
+        {"spark.sql.leafNodeDefaultParallelism": "3", "spark.sql.files.openCostInBytes": "0"},
+        {"spark.sql.files.maxPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "1g"},
+    ],
+)
+def test_no_change_of_parallelism_changes_a_row(spark, many_files, settings, later_settings):
+    path, expected = many_files
+    settings({"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.files.maxPartitionNum": "2"})
+    name = unique_name("raw")
+    direct = read_raw_csv(spark, path)
+    register_raw_table(spark, name, path)
+    settings(later_settings)
+    assert direct.rdd.getNumPartitions() > 14
+    for raw in (direct, direct.coalesce(1), spark.table(name)):
+        assert rows_of(raw.select("event_time", "latitude")) == expected
+    assert direct.union(direct).where("latitude <= '1'").count() == 2 * 12
+
+
+def test_a_micro_batch_of_many_files_skips_the_first_line_of_each(spark, many_files, tmp_path):
+    (path, expected), found = many_files, []
+
+    def keep(batch, _):
+        found.extend(rows_of(rows_of_downloads(batch).select("event_time", "latitude")))
+
+    writer = stream_downloads(spark, path).writeStream.foreachBatch(keep)
+    await_all([start(writer, str(tmp_path / "checkpoint"), AVAILABLE_NOW)])
+    assert found == expected
+
+
+def test_the_batch_view_takes_one_scan_and_unquotes_three_fields(spark, many_files):
+    (path, _), name = many_files, unique_name("raw")
+    register_raw_table(spark, name, path)
+    for raw in (read_raw_csv(spark, path), spark.table(name)):
+        plan = plan_text(catalog_stats(raw))
+        assert plan.count("FileScan") == plan.count("regexp_extract_all") == 1
+        assert plan.count("Exchange") == 1 and "Join" not in plan
+        assert set(re.findall(r"fields#\d+\[(\d+)\]", plan)) == {"0", "4", "13"}
+
+
+def test_another_session_opens_the_raw_table_with_its_new_files(spark, tmp_path):
+    path, name = landed(spark, tmp_path / "raw", {"a.csv": ["header", "a"]}), unique_name("raw")
+    register_raw_table(spark, f"default.{name}", path)
+    landed(spark, path, {"b.csv": ["", "b"]})
+    other = spark.newSession()
+    open_raw_table(other, name)
+    assert rows_of(other.sql(f"SELECT event_time FROM {name}")) == [("a",), ("b",)]
+
+
 def test_plain_downloads_with_types_and_backslash_escapes(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'header\r\n2019,1e1, 2 ,NaN,"4,5",mb,12.5,,,,"a\\"b"\r\n')
     (row,) = read_raw_csv(spark, str(tmp_path), typed=True, escape="\\").collect()

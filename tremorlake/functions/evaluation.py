@@ -1,8 +1,11 @@
-"""Control over how often an expression is evaluated."""
+"""Control over how often an expression is evaluated, and where."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# `monotonically_increasing_id` counts a task's rows in these bits, and has its number above them.
+ROW_BITS = 33
+
 
 def once(*columns: Column) -> Column:
     """Select named `columns` so that each is computed once per row, whatever is done with it later.
@@ -11,3 +14,8 @@ def once(*columns: Column) -> Column:
     parsing, and a one-row generator is the point beyond which no filter is moved.
     """
     return F.inline(F.array(F.struct(*columns)))
+
+
+def row_in_task() -> Column:
+    """How many rows this task has seen before the current one."""
+    return F.monotonically_increasing_id() % 2**ROW_BITS

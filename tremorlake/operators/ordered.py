@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tremorlake.functions.evaluation import ROW_BITS
 from tremorlake.sources.scratch import materialize
 
 _SLICE = "_slice"
-# Above these bits, `monotonically_increasing_id` holds the number of the partition.
-_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -129,7 +128,7 @@ def with_positions(rows: DataFrame, key: str, *order: Column | str) -> DataFrame
     The rows are read twice, to find the slices and to sort them, and then stored. Rows that tie in
     `order` get their positions in any order, but stay in one slice.
     """
-    sliced = numbered(rows, key, *order).withColumn(_SLICE, F.shiftright("number", _ROW_BITS))
+    sliced = numbered(rows, key, *order).withColumn(_SLICE, F.shiftright("number", ROW_BITS))
     parts = sliced.groupBy(key, _SLICE).agg(F.max("number").alias("last"), F.count("*").alias("n"))
     group = Window.partitionBy(key)
     shifts = parts.select(

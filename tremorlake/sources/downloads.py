@@ -1,8 +1,16 @@
-"""The catalog as folders of CSV files."""
+"""The catalog as folders of CSV files.
+
+Downloads are often damaged, and no line may affect another. Spark's CSV source stops at a line with
+too many fields, misreads an open quote at a line's end, and skips the first line that is not blank
+instead of the first. So the files are scanned as text, once, and each line is split at its commas.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorlake.functions.evaluation import once, row_in_task
 from tremorlake.functions.fields import derive_magnitude, derive_year, is_year
 from tremorlake.operators.cleaning import cast_declared_types
 from tremorlake.schemas import HEADER_TIME, RAW, RAW_COLUMNS
@@ -12,8 +20,8 @@ from tremorlake.sources.folders import (
     latest_run,
     marked_writer,
     next_run,
-    point_view,
 )
+from tremorlake.sources.scratch import unique_name
 
 HEADER_LINE = ",".join([HEADER_TIME, *RAW_COLUMNS[1:]])
 ROWS_PER_FILE = 250_000
@@ -22,41 +30,63 @@ _LANDED_NAME = r"/download=([^/]+)/part=\d+/[^/]+$"
 
 # A line ends at a line feed only. A carriage return just before it is dropped with it.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_FIRST_SPLIT = "IF(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS first_split_of"
-# Per escape character: the inside of a quoted field, and an escaped character in it.
-_QUOTING = {
-    '"': (r'(?:[^"]++|"")*+', r'"(")'),
-    "\\": (r'(?:[^"\\]++|\\.?)*+', r'\\(["\\])'),
+# With these, no two files or pieces of a file share a task.
+_NO_PACKING = {
+    "spark.sql.files.openCostInBytes": str(2**40),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+# Per escape character: a field, without its closing quote, and an escaped character within quotes.
+_DIALECTS = {
+    '"': (r',("(?:[^"]++|"")*+|[^,]*+)[^,]*+', r'"(")'),
+    "\\": (r'(?s),("(?:[^"\\]++|\\.?)*+|[^,]*+)[^,]*+', r'\\(["\\])'),
 }
 
 
-def _rows_sql(lines: str, escape: str = '"', *carried: str) -> str:
-    """The query that turns `lines` (`value`, `first_split_of`) into the 22 raw columns.
+def _lines(
+    spark: SparkSession, scan: Callable[[SparkSession], DataFrame], *others: Column
+) -> DataFrame:
+    """The lines of a scan in which every file, or piece of a large one, has a task to itself.
 
-    Spark's CSV reader fails on a line with too many fields, misreads an open quote at a line's end,
-    and skips the first line that is not blank instead of the first. So lines are read as text and
-    split by a pattern. The first lines, one per file, are found by their number in the scan.
+    A file's first line is then simply the first row of a task that starts at byte 0. The scan is
+    set up in a session of its own, whose settings it keeps, so the caller's are not touched.
     """
-    inside, escaped = _QUOTING[escape]
-    field = f',("{inside}"?+[^,]*+|[^,]*+)'
-    quoted = f"""regexp_replace(regexp_extract(f, r'(?s)^"({inside})', 1), r'{escaped}', '$1')"""
-    plain = f"""IF(f IN ('', '"', '""'), NULL, IF(startswith(f, '"'), {quoted}, f))"""
-    fields = f"transform(regexp_extract_all(',' || line, r'(?s){field}', 1), f -> {plain})"
-    columns = [f"get(fields, {index}) AS {name}" for index, name in enumerate(RAW_COLUMNS)]
-    numbered = f"(SELECT *, monotonically_increasing_id() AS number FROM {lines})"
-    line = "IF(endswith(value, chr(13)), left(value, length(value) - 1), value)"
-    return f"""
-        SELECT {", ".join([*columns, *carried])}
-        FROM (
-            SELECT /*+ BROADCAST(firsts) */ *, {line} AS line
-            FROM {numbered} LEFT ANTI JOIN (
-                SELECT min(number) AS number FROM {numbered}
-                WHERE first_split_of IS NOT NULL GROUP BY first_split_of
-            ) AS firsts USING (number)
-        )
-        LATERAL VIEW explode(array({fields})) AS fields
-        WHERE trim(line) != ''
+    own = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for key, value in (inherited | _NO_PACKING).items():
+        own.conf.set(key, value)
+    name, starts_file = unique_name("lines"), F.col("_metadata.file_block_start") == 0
+    scan(own).select("value", starts_file.alias("starts_file"), *others).createGlobalTempView(name)
+    lines = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    spark.catalog.dropGlobalTempView(name)
+    return lines
+
+
+def rows_of_downloads(lines: DataFrame, escape: str = '"') -> DataFrame:
+    """The raw rows of scanned lines, such as a micro-batch of `stream_downloads`, as they came.
+
+    Each column unquotes its own field, so Spark prunes that work for the columns that go unused.
     """
+    field_pattern, escaped = _DIALECTS[escape]
+    columns = [
+        f"""nullif(
+            IF(
+                startswith(get(fields, {index}), '"'),
+                regexp_replace(substr(get(fields, {index}), 2), r'{escaped}', '$1'),
+                get(fields, {index})
+            ), '') AS {name}"""
+        for index, name in enumerate(RAW_COLUMNS)
+    ]
+    others = lines.drop("value", "starts_file").columns
+    line = F.col("value")
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(field_pattern), 1)
+    is_first = F.col("starts_file") & (row_in_task() == 0)
+    return (
+        lines.select(line.alias("line"), is_first.alias("is_first"), *others)
+        .where(~F.col("is_first") & (F.trim("line") != ""))
+        .select(once(fields.alias("fields")), *others)
+        .selectExpr(*columns, *others)
+    )
 
 
 def read_raw_csv(
@@ -68,42 +98,51 @@ def read_raw_csv(
     All columns are text unless `typed` is set. Quotes inside a field are doubled; pass a
     backslash as `escape` for feeds that escape them that way.
     """
-    text = spark.read.options(**_TEXT_OPTIONS).text(latest_run(spark, path))
-    raw = spark.sql(_rows_sql("{lines}", escape), lines=text.selectExpr("value", _FIRST_SPLIT))
+    folder = latest_run(spark, path)
+    lines = _lines(spark, lambda own: own.read.options(**_TEXT_OPTIONS).text(folder))
+    raw = rows_of_downloads(lines, escape)
     return cast_declared_types(raw) if typed else raw
 
 
 def stream_downloads(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Watch a folder for downloads, which must arrive whole. See `rows_of_downloads`.
+    """Watch a folder for downloads, which must arrive whole: their lines, with a `file_name`.
 
     A folder of extracts is refused, since each of its runs would count again.
     """
     if has_runs(spark, path):
         raise ValueError(f"{path} holds extracts that replace each other; name a single run in it")
     # By default Spark would ignore files that are a week older than the newest one.
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
+    options = _TEXT_OPTIONS | {"maxFileAge": "36500d"}
     if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+        options["maxFilesPerTrigger"] = str(max_files)
     file_name = _download_name().alias("file_name")
-    return reader.text(path).select("value", F.expr(_FIRST_SPLIT), file_name)
-
-
-def rows_of_downloads(batch: DataFrame) -> DataFrame:
-    """The raw rows of one micro-batch of `stream_downloads`, each with its `file_name`."""
-    return batch.sparkSession.sql(_rows_sql("{lines}", '"', "file_name"), lines=batch)
+    return _lines(spark, lambda own: own.readStream.options(**options).text(path), file_name)
 
 
 def register_raw_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Expose a folder of downloads under `name`, with the rows that `read_raw_csv` gives.
 
-    The files are the external table `<name>_lines`, and `name` is the view of their 22 columns.
-    Dropping either leaves the files.
+    The files become the external table `<name>_lines`, and dropping it leaves them. `name` is this
+    session's view of their 22 columns; another session gets it from `open_raw_table`.
     """
     lines = f"{name}_lines"
+    if spark.catalog.tableExists(name) and not spark.catalog.tableExists(lines):
+        raise ValueError(f"{name} exists and is not an external table of downloads")
     drop_external_table(spark, lines)
     spark.catalog.createTable(lines, latest_run(spark, path), "text", **_TEXT_OPTIONS)
-    point_view(spark, name, _rows_sql(f"(SELECT value, {_FIRST_SPLIT} FROM {lines})"))
-    return spark.table(name)
+    return open_raw_table(spark, name)
+
+
+def open_raw_table(spark: SparkSession, name: str) -> DataFrame:
+    """Make a registered raw table readable by name here, with the files that it has now.
+
+    The view goes by the last part of a name that includes a database.
+    """
+    table = spark.catalog.getTable(f"{name}_lines")
+    qualified = ".".join([table.catalog, *table.namespace, table.name])
+    view = name.rpartition(".")[2]
+    rows_of_downloads(_lines(spark, lambda own: own.table(qualified))).createOrReplaceTempView(view)
+    return spark.table(view)
 
 
 def _folder_name(file_name: Column) -> Column:
