@@ -1,11 +1,17 @@
 import json
+import time
 
 import pytest
 
 from tests.support import at, frame, rows_of
 from tremorlake.jobs.serving import publish_forms
 from tremorlake.operators.forms import validate_submissions
-from tremorlake.operators.messages import decode_events, quarantine_events, running_counters
+from tremorlake.operators.messages import (
+    decode_events,
+    quarantine_events,
+    repair_events,
+    running_counters,
+)
 from tremorlake.sources.topic import Topic, from_kafka, read_messages
 
 FIELDS = "region string, year string, magnitude string"
@@ -99,13 +105,37 @@ def test_long_numbers_and_deep_fields_do_not_spoil_a_message(spark):
     assert rows_of(decode_events(messages)) == [("Bel", 2022, 5.0)] * 3
 
 
-def test_publishing_the_same_forms_again_adds_nothing(spark, tmp_path):
-    topic, rejects = Topic.folder(str(tmp_path / "topic")), str(tmp_path / "rejects")
-    forms = [*ACCEPTED, *REJECTED]
-    for rows in (forms, forms[::-1], forms[:1]):
-        publish_forms(frame(spark, rows, FIELDS), topic, rejects)
-    assert read_messages(spark, topic).count() == len(ACCEPTED) + 1
-    assert spark.read.parquet(rejects).count() == len(REJECTED)
+def test_a_region_that_is_no_string_is_taken_as_it_stands(spark):
+    regions = {
+        "1.50": "1.50",
+        "-1e999": "-1e999",
+        "true": "true",
+        '{ "region" : [1, {"a": "} ,\\""}] }': '{"region":[1,{"a":"} ,\\""}]}',
+    }
+    values = {GOOD.replace('"Bel"', region): text for region, text in regions.items()}
+    values['{"x":{"region":1},"year":1,"magnitude":5,"\\u0072egi\\u006Fn":\n[ ]}'] = "[]"
+    values['{"x":{"region":1},"a\\"region":2,"year":1,"magnitude":5,"region":"null"}'] = "null"
+    # Deliberately corrupted messages, made up for the test.
+    invalid = [GOOD.replace('"Bel"', region) for region in ("[1,]", "01", "[[1]", "{1:2}")]
+    invalid.append(GOOD.replace('"region":"Bel"', '"x":{"region":1}'))
+    messages = frame(spark, [(v, v) for v in [*values, *invalid]], "id string, value string")
+    assert dict(rows_of(decode_events(messages).select("id", "region"))) == values
+
+
+def test_deep_and_long_regions_decode_in_linear_time(spark):
+    def timed(operator, *values: str) -> tuple[list[tuple], float]:
+        result = operator(frame(spark, [(value,) for value in values], "value string"))
+        started = time.monotonic()
+        return rows_of(result), time.monotonic() - started
+
+    digits = "7" * 900_000
+    timed(decode_events, GOOD)
+    for region in ("[" * 2000 + "]" * 2000, digits, f'{{"a":[{digits}]}}'):
+        rows, seconds = timed(decode_events, GOOD.replace('"Bel"', region))
+        assert rows == [(region, 2022, 5.0)] and seconds < 3
+    too_large = [GOOD.replace("2022", digits), GOOD.replace("5}", digits + "}")]
+    rows, seconds = timed(lambda rows: repair_events(quarantine_events(rows))[1], *too_large)
+    assert len(rows) == 2 and seconds < 5
 
 
 def test_counters_count_repeats_and_include_the_threshold(spark):

@@ -1,5 +1,7 @@
 """Events as JSON messages and back, for tables and streams alike."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tremorlake.functions.evaluation import once
 from tremorlake.functions.fields import STRONG_MAGNITUDE, row_key
 from tremorlake.functions.numbers import is_finite
 from tremorlake.operators.statistics import counters
-from tremorlake.schemas import COUNTERS, EVENT, RECORD_KEY
+from tremorlake.schemas import COUNTERS, RECORD_KEY
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -18,6 +20,9 @@ _STRICT_JSON = {
 # The forms in which JSON writes a whole number and any number.
 _JSON_INTEGER = r"-?(?:0|[1-9]\d*+)"
 _JSON_NUMBER = _JSON_INTEGER + r"(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s"\[\]{},:]++'
+# A field name that no sender can know.
+_END_MARKER = f"end_{uuid.uuid4().hex[:16]}"
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -25,21 +30,71 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(F.to_json(F.struct("region", "year", "magnitude")).alias("value"))
 
 
-def _with_object(messages: DataFrame, fields: str) -> DataFrame:
-    """Add the struct `event` with `fields`. It is null unless `value` is one JSON object."""
-    # `from_json` stops after the first object and accepts anything behind it. In a list that
-    # ends with a marker, the message only parses if it is exactly one JSON value. The marker is
-    # the message's own digest, which it cannot contain.
-    marker = F.sha2("value", 256)
-    listed = F.concat(F.lit("["), "value", F.lit(',{"region":"'), marker, F.lit('"}]'))
-    items = F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON).alias("items")
-    is_one_value = (F.size("items") == 2) & (F.get("items", 1)["region"] == marker)
-    event = F.when(is_one_value, F.get("items", 0)).alias("event")
-    return messages.select("*", once(items)).select(*messages.columns, event)
+def _key_pattern(*names: str) -> str:
+    """Every way in which JSON can spell one of these names."""
+    spellings = ("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+    return f'"(?:{"|".join(spellings)})"'
+
+
+def _member_text(name: str) -> Column:
+    """The JSON text, without white space, of a non-null member of the valid object in `value`."""
+
+    def state(at: Column, depth: Column, start: Column, size: Column) -> Column:
+        layout = "struct<at int, depth int, start int, size int>"
+        return F.struct(at, depth, start, size).cast(layout)
+
+    def member(tokens: Column) -> Column:
+        def advance(seen: Column, token: Column) -> Column:
+            at, depth, start, size = (seen[field] for field in ("at", "depth", "start", "size"))
+            opens = (depth == 1) & (token == ":") & tokens[at - 2].rlike("^" + _key_pattern(name))
+            closes = (depth == 1) & token.isin(",", "}") & (size < 0)
+            return state(
+                at + 1,
+                depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int"),
+                F.when(opens, at + 1).otherwise(start),
+                F.when(opens, -1).when(closes, at - start).otherwise(size),
+            )
+
+        def text(seen: Column) -> Column:
+            return F.array_join(F.slice(tokens, seen["start"], seen["size"]), "")
+
+        return F.aggregate(tokens, state(*map(F.lit, (1, 0, 1, 0))), advance, text)
+
+    # As a list of one, the tokens are found once however often they are referred to.
+    tokens = F.array(F.regexp_extract_all("value", F.lit(_JSON_TOKEN), 0))
+    return F.get(F.array_except(F.transform(tokens, member), F.lit(["", "null"])), 0)
+
+
+def _with_object(messages: DataFrame, **fields: str) -> DataFrame:
+    """Add the struct `event` with `fields`, by type. It is null unless `value` is one JSON object.
+
+    A number, list or object in a string field is cut out of the message as it stands. The parser
+    only checks and skips it, as converting it takes quadratic time or fails beyond some depth.
+    """
+    texts = [name for name, kind in fields.items() if kind == "string"]
+    skipping = F.regexp_replace("value", _key_pattern(*texts) + r"(?=\s*+:\s*+[-\d\[{])", '""')
+    # `from_json` stops after the first object and accepts anything behind it. In a list that ends
+    # with a marker, the message only parses if it is exactly one JSON value.
+    listed = F.concat(F.lit("["), skipping, F.lit(f',{{"{_END_MARKER}":true}}]'))
+    layout = ", ".join(map(" ".join, [*fields.items(), (_END_MARKER, "boolean")]))
+    items = F.from_json(listed, f"array<struct<{layout}>>", _STRICT_JSON).alias("items")
+    is_one_value = (F.size("items") == 2) & F.get("items", 1)[_END_MARKER]
+
+    def field(name: str) -> Column:
+        parsed = F.get("items", 0)[name]
+        return (F.coalesce(parsed, _member_text(name)) if name in texts else parsed).alias(name)
+
+    event = F.when(is_one_value & F.get("items", 0).isNotNull(), F.struct(*map(field, fields)))
+    return messages.select("*", once(items)).select(*messages.columns, once(event.alias("event")))
+
 
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Parse each message once: add the struct `event`, and the `reason` why it is unusable, if so.
 
-def _parse(messages: DataFrame) -> DataFrame:
-    """Add the struct `event`, and the `reason` why it is unusable, if it is."""
+    A message must be one strict JSON object with a region, an unquoted integer year and an
+    unquoted finite magnitude. Extra fields are ignored; a region that is no string becomes its
+    JSON text, at any length and depth.
+    """
     event = F.col("event")
     reason = (
         F.when(F.coalesce("value", F.lit("")) == "", "empty message")
@@ -48,23 +103,25 @@ def _parse(messages: DataFrame) -> DataFrame:
         .when(event["year"].isNull(), "year is missing or not a 32-bit integer")
         .when(~is_finite(event["magnitude"]).eqNullSafe(True), "magnitude is missing or not finite")
     )
-    return _with_object(messages, EVENT).withColumn("reason", reason)
+    parsed = _with_object(messages, region="string", year="int", magnitude="double")
+    return parsed.withColumn("reason", reason)
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
-    """Replace `value` by `region`, `year` and `magnitude`, and drop the messages that have none.
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked messages as events, and as the rejected rows with their `reason`."""
+    others = checked.drop("value", "event", "reason").columns
+    valid, rejected = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+    return valid.select(*others, "event.*"), rejected.drop("event")
 
-    A message must be one strict JSON object with a region, an unquoted integer year and an
-    unquoted finite magnitude. Extra fields are ignored; a region that is no string becomes its
-    JSON text.
-    """
-    others = [name for name in messages.columns if name != "value"]
-    return _parse(messages).where(F.col("reason").isNull()).select(*others, "event.*")
+
+def decode_events(messages: DataFrame) -> DataFrame:
+    """Replace `value` by `region`, `year` and `magnitude`; drop what fails `check_messages`."""
+    return split_checked(check_messages(messages))[0]
 
 
 def quarantine_events(messages: DataFrame) -> DataFrame:
     """The messages that `decode_events` drops, unchanged, with a `reason`."""
-    return _parse(messages).where(F.col("reason").isNotNull()).drop("event")
+    return split_checked(check_messages(messages))[1]
 
 
 def repair_events(quarantined: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +139,7 @@ def repair_events(quarantined: DataFrame) -> tuple[DataFrame, DataFrame]:
     year = unquoted("year", _JSON_INTEGER, "int")
     magnitude = unquoted("magnitude", _JSON_NUMBER, "double")
     is_repaired = region.isNotNull() & year.isNotNull() & is_finite(magnitude).eqNullSafe(True)
-    texts = _with_object(quarantined, "region string, year string, magnitude string")
+    texts = _with_object(quarantined, region="string", year="string", magnitude="string")
     return (
         texts.where(is_repaired).select(region, year, magnitude),
         texts.where(~is_repaired).drop("event"),
