@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import is_finite
-from tremorlake.functions.wide import whole_text
 
 ABSENT = "N/A"
 
@@ -26,9 +25,11 @@ def to_fixed(number: Column, digits: int) -> Column:
     whole = size - fraction + (decimals == scale).cast("double")
 
     digits_before = F.when(whole < 2.0**63, whole.cast("bigint").cast("string"))
+    # Spark's own conversions keep only 17 digits of a larger double.
+    all_digits = F.reflect(F.lit("scala.math.BigDecimal"), F.lit("exact"), whole)
     text = F.concat(
         F.when(number < 0, "-").otherwise(""),
-        digits_before.otherwise(whole_text(whole)),
+        digits_before.otherwise(all_digits),
         F.lit("."),
         F.lpad((decimals % scale).cast("string"), digits, "0"),
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.functions.exact import nearest_double, split_by_exponent
 from tremorlake.functions.fields import STRONG_MAGNITUDE, flag_strong, row_key
-from tremorlake.functions.wide import limbs, nearest_double
 from tremorlake.operators.cleaning import counted_events
-from tremorlake.schemas import STATS_COLUMNS
+from tremorlake.schemas import COUNTERS, STATS_COLUMNS
 
 
 def counters(mag: str = "mag", threshold: float = STRONG_MAGNITUDE) -> list[Column]:
@@ -17,26 +17,10 @@ def counters(mag: str = "mag", threshold: float = STRONG_MAGNITUDE) -> list[Colu
     ]
 
 
-def measures(
-    mag: str = "mag", threshold: float = STRONG_MAGNITUDE, exact_avg: bool = False
-) -> list[Column]:
-    """The four aggregates over events.
-
-    The last bits of a mean of doubles depend on row order. `exact_avg` adds the magnitudes as
-    decimals with six places instead, so that the mean is the same in every run.
-    """
+def measures(mag: str = "mag", threshold: float = STRONG_MAGNITUDE) -> list[Column]:
+    """The four aggregates over events."""
     count, strong = counters(mag, threshold)
-    mean = _repeatable_mean(F.col(mag)) if exact_avg else F.avg(mag)
-    return [count, mean.alias("avg_mag"), F.max(mag).alias("max_mag"), strong]
-
-
-def _repeatable_mean(mag: Column) -> Column:
-    """Doubles from 2**53 on are whole numbers, too long for a decimal. They add up as limbs."""
-    is_large = F.abs(mag) >= 2.0**53
-    small = F.sum(F.when(is_large, 0.0).otherwise(mag).cast("decimal(28, 6)"))
-    large = F.array(*[F.sum(F.when(is_large, limb)) for limb in limbs(mag)])
-    total = F.when(F.bool_or(is_large), nearest_double(large, small))
-    return total.otherwise(small.cast("double")) / F.count("*")
+    return [count, F.avg(mag).alias("avg_mag"), F.max(mag).alias("max_mag"), strong]
 
 
 def combined_measures() -> list[Column]:
@@ -61,8 +45,26 @@ def fold_in(stored: DataFrame, added: DataFrame, key: list[str], *others: Column
 def region_year_stats(
     events: DataFrame, threshold: float = STRONG_MAGNITUDE, exact_avg: bool = False
 ) -> DataFrame:
-    """The four measures per region and year. Only partial sums are shuffled."""
-    return events.groupBy("region", "year").agg(*measures("mag", threshold, exact_avg))
+    """The four measures per region and year. Only partial sums are shuffled.
+
+    The last bits of a mean of doubles depend on row order. With `exact_avg` the magnitudes, rounded
+    to six decimals, add up exactly: first those of each exponent, and then these few sums.
+    """
+    if not exact_avg:
+        return events.groupBy("region", "year").agg(*measures("mag", threshold))
+    exponent, term = split_by_exponent(F.col("mag"))
+    return (
+        events.groupBy("region", "year", exponent.alias("exponent"))
+        .agg(*counters("mag", threshold), F.max("mag").alias("max_mag"), F.sum(term).alias("sum"))
+        .groupBy("region", "year")
+        .agg(
+            *[F.sum(name).alias(name) for name in COUNTERS],
+            F.max("max_mag").alias("max_mag"),
+            F.map_from_entries(F.collect_list(F.struct("exponent", "sum"))).alias("sums"),
+        )
+        .withColumn("avg_mag", nearest_double(F.col("sums")) / F.col("num_quakes"))
+        .select(*STATS_COLUMNS)
+    )
 
 
 def catalog_stats(raw: DataFrame, exact_avg: bool = False) -> DataFrame:
