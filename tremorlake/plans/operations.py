@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.analyses import audits, traffic
+from tremorlake.analyses import audits, traffic, visits
 from tremorlake.operators.cells import import_cells
 from tremorlake.operators.cleaning import counted_events
 from tremorlake.operators.statistics import catalog_stats, with_row_key
@@ -54,3 +54,9 @@ def submission_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each submitted earthquake against the catalog, where it may already be counted."""
     forms = read_table(spark, data_dir, "quake_submissions")
     return traffic.corroboration(forms, read_catalog(spark, data_dir))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine forms and lookups into visits, and count the lookups of what was just reported."""
+    forms = read_table(spark, data_dir, "quake_submissions")
+    return visits.visitor_sessions(forms, read_table(spark, data_dir, "lookup_requests"))
