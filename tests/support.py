@@ -120,3 +120,9 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
 
 def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the scans of a collected result have read. Needs adaptive execution off."""
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

@@ -1,10 +1,14 @@
 import csv
+import math
+import random
+import sys
+from datetime import timedelta
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, raw_row, rows_of
+from tests.support import assert_same_rows, frame, plan_text, raw_row, rows_of
 from tremorlake.jobs.batch import (
     CurrentEvents,
     IncrementalView,
@@ -81,9 +85,45 @@ def test_the_exact_mean_cancels_huge_values_in_any_order(spark):
         assert [row[3] for row in rows_of(stats)] == expected
 
 
+def test_the_exact_mean_is_the_nearest_double_at_every_size(spark):
+    chance, largest = random.Random(4), sys.float_info.max
+    groups = [[2.0**60, 128.0, tiny] for tiny in (0.0, 1e-6, -1e-6)]
+    groups += [[largest, largest, -largest], [2.0**53, -(2.0**53)], [math.nextafter(2.0**57, 0)]]
+    for _ in range(150):
+        top = chance.choice([50, 55, 60, 70, 300, 1020])
+        huge = [math.ldexp(chance.uniform(-1, 1), chance.randint(top - 8, top)) for _ in range(3)]
+        huge = [float(round(mag)) for mag in huge]
+        groups.append([*huge, *[-mag for mag in huge[: chance.randint(0, 3)]], -4.123456])
+    rows = [raw_row(mag=mag, place=n) for n, mags in enumerate(groups) for mag in mags]
+    stats = catalog_stats(frame(spark, chance.sample(rows, len(rows)), RAW), exact_avg=True)
+    assert dict(rows_of(stats.select("region", "avg_mag"))) == {
+        str(n): float(sum(round(Fraction(mag), 6) for mag in mags)) / len(mags)
+        for n, mags in enumerate(groups)
+    }
+    assert plan_text(stats).count("partial_sum") <= 3
+
+
+def test_a_load_writes_only_the_rows_that_differ(spark, tmp_path):
+    sizes = {f"r{n}": n**3 for n in range(10_000)}
+    for load in (sizes, sizes, {"r7": 2}, sizes | {"r7": 2, "r8": 3, "new": 1}):
+        served = publish_serving(counts(spark, **load), str(tmp_path))
+    written = [views.keyed_view(spark, str(tmp_path)).changes(n).count() for n in (1, 2, 3)]
+    assert written == [0, 1, 2] and len(list(tmp_path.glob("base/step=*"))) == 1
+    assert dict(rows_of(served.select("region", "num_quakes"))) == load
+
+
+def test_ten_full_loads_leave_a_bounded_number_of_copies(spark, tmp_path):
+    for load in range(10):
+        stats = counts(spark, A=load, B=load).coalesce(1)
+        served = publish_serving(stats, str(tmp_path), retention=timedelta(0))
+        assert len(list(tmp_path.glob("*/step=*"))) <= 5
+    assert rows_of(served.select("num_quakes")) == [(9,), (9,)]
+
+
 def test_dropped_rows_are_kept_for_repair(spark, tmp_path):
     for _ in range(2):
-        outcomes = quarantine_dropped_rows(frame(spark, ALL_ROWS, RAW), str(tmp_path / "dropped"))
+        raw = frame(spark, ALL_ROWS, RAW)
+        outcomes = quarantine_dropped_rows(raw, str(tmp_path / "dropped"), run_id="first")
     sizes = {name: len(rows) for name, rows in DROPPED.items()} | {"kept": len(COUNTED)}
     assert rows_of(outcomes) == sorted((name, n, n / len(ALL_ROWS)) for name, n in sizes.items())
     stored = rows_of(spark.read.parquet(str(tmp_path / "dropped")))

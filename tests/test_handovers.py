@@ -9,7 +9,7 @@ from tests.support import at, frame, rows_of, write_rows
 from tremorlake.jobs.layers import Layers
 from tremorlake.operators.messages import quarantine_events, repair_events
 from tremorlake.schemas import MEASURES, MESSAGES, STATS
-from tremorlake.sources.tables import KeyedTable
+from tremorlake.sources.tables import AppendTable, KeyedTable
 from tremorlake.sources.views import close_batch_view, open_batch_view, save_batch_view
 from tremorlake.streaming.replay import RecoveringSpeedLayer
 from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all
@@ -44,7 +44,7 @@ def test_a_cutover_counts_each_message_once_whenever_it_stops(spark, tmp_path, m
     assert answer() == (5, 4.0, 4.5, 2)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "rewrite", stop)
+        patch.setattr(AppendTable, "rewrite", stop)
         layers.cut_over(date(2025, 3, 2))
     assert (answer(), layers.speed.read().count()) == ((5, 5.0, 7.0, 2), 3)
 

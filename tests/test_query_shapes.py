@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_text
+from tests.support import frame, plan_text, rows_scanned
+from tremorlake.jobs.serving import answer_requests
 from tremorlake.operators.lookups import bulk_lookup, merge_views, point_lookup, validate_requests
 from tremorlake.operators.messages import decode_events
 from tremorlake.operators.statistics import catalog_stats, top_region_years
 from tremorlake.operators.versions import latest_versions
 from tremorlake.plans import catalog, estimates, serving
-from tremorlake.schemas import SERVING, SPEED
+from tremorlake.schemas import SERVING, SPEED, STATS_COLUMNS
+from tremorlake.sources import scratch
 from tremorlake.sources.dataset import read_catalog, read_table
-from tremorlake.sources.views import keyed_view, load_keyed_view
+from tremorlake.sources.views import keyed_view, load_keyed_view, publish_serving
 
 ONE_KEY = [("A_1", "A", "1", 1, 4.0, 4.0, 0)]
 
@@ -55,6 +57,23 @@ def test_a_key_reaches_every_scan_of_the_merged_tables(spark, tmp_path):
     assert plan.count("EqualTo(region_year,A_1)") == plan.count("FileScan") >= 3
 
 
+def test_ten_requests_read_a_part_of_both_stores_and_write_nothing(
+    spark, tmp_path, settings, monkeypatch
+):
+    stats = spark.range(400_000).selectExpr("string(id)", "'1'", "id", "4d", "4d", "0L")
+    stores = [f"{tmp_path}/{name}" for name in ("serving", "speed")]
+    for path in stores:
+        publish_serving(stats.toDF(*STATS_COLUMNS), path)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.delattr(scratch, "scratch_folder")
+    wanted = range(7, 400_000, 40_000)
+    requests = frame(spark, [(str(n), "1") for n in wanted], "region string, year string")
+    answers = answer_requests(spark, requests, *stores)
+    assert sorted(row.num_quakes for row in answers.collect()) == [2 * n for n in wanted]
+    # At most one row group of 10,000 per request and store.
+    assert rows_scanned(answers) <= 10 + 2 * 10 * 10_000
+
+
 def test_a_key_reaches_the_scans_of_cell_dumps(spark, data_dir):
     plan = plan_text(point_lookup(serving.merged_view(spark, data_dir), "A", 1))
     assert plan.count("EqualTo(row_key,A_1)") == 2

@@ -20,6 +20,7 @@ from tests.support import (
 from tremorlake.operators import sketches
 from tremorlake.operators.cells import import_cells
 from tremorlake.operators.messages import keyed_events
+from tremorlake.plans.drills import stop
 from tremorlake.schemas import LINES, MEASURES, MESSAGES, RECORD_KEY, SERVING, SPEED
 from tremorlake.sources.dataset import TABLES, read_table, table_path
 from tremorlake.sources.downloads import land_lines, stream_downloads
@@ -296,6 +297,27 @@ def test_a_failed_write_stops_the_job_and_loses_nothing(spark, tmp_path, speed_l
     assert rows_of(keyed_view(spark, str(tmp_path / "speed")).read())[0][3:] == (2, 2)
 
 
+def test_the_topic_is_read_once_and_a_stop_between_the_sinks_loses_nothing(
+    spark, tmp_path, speed_layer, monkeypatch
+):
+    # Deliberately corrupted messages, made up for the test.
+    records = [(0, 0, at(0), value) for value in (MESSAGE, "{bad", "{bad")]
+    write_rows(tmp_path / "topic" / "a", records, MESSAGES)
+    (query,) = speed_layer()
+    await_all([query])
+    assert [progress.numInputRows for progress in query.recentProgress] == [3]
+
+    write_rows(tmp_path / "topic" / "b", records, MESSAGES)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+        patch.setattr(KeyedTable, "add", stop)
+        await_all(speed_layer())
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 4
+    await_all(speed_layer())
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).drop("reason")
+    assert rows_of(quarantined) == records[1:] * 2
+    assert rows_of(keyed_view(spark, str(tmp_path / "speed")).read())[0][3:] == (2, 2)
+
+
 def test_a_table_is_never_continued_from_the_wrong_checkpoint(tmp_path, speed_layer):
     await_all(speed_layer("a"))
     (tmp_path / "other").mkdir()

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,8 @@ from tremorlake.sources.folders import matching
 from tremorlake.sources.scratch import materialize, shared_folder, temporary_steps
 from tremorlake.sources.tables import AppendTable, KeyedTable
 
+AT_ONCE = {"retention": timedelta(0)}
+
 
 def pairs(spark, **values):
     return frame(spark, list(values.items()), "key string, value int")
@@ -55,7 +58,9 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
 
 def test_compaction_keeps_the_content_and_removes_only_own_folders(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, old=0))
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=1)
+    # As if another process had written that.
+    del tables._own_commits[str(tmp_path)]
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=1, **AT_ONCE)
     for step in range(1, 7):
         table.commit(pairs(spark, last=step, **{f"k{step}": step}))
     assert dict(rows_of(table.read())) == {"old": 0, "last": 6} | {f"k{n}": n for n in range(1, 7)}
@@ -64,12 +69,62 @@ def test_compaction_keeps_the_content_and_removes_only_own_folders(spark, tmp_pa
     assert folders == {"base0", "base4", "delta5", "delta6", "base6"}
 
 
+def test_a_reader_outlives_a_hundred_steps_until_the_retention_ends(spark, tmp_path, monkeypatch):
+    clock = SimpleNamespace(now=1.0, monotonic=lambda: clock.now)
+    monkeypatch.setattr(tables, "time", clock)
+    table = KeyedTable(spark, str(tmp_path), ["id"], retention=timedelta(minutes=30))
+
+    def write(*steps: int) -> None:
+        for step in steps:
+            clock.now += 10
+            table.commit(spark.sql(f"SELECT {step % 3} AS id, {step} AS n"))
+
+    write(*range(16))
+    held, (file, *_) = table.read(), table.read().inputFiles()
+    write(*range(16, 116))
+    assert rows_of(held) == [(0, 15), (1, 13), (2, 14)]
+    clock.now += 30 * 60
+    write(116)
+    assert not matching(spark, file) and len(list(tmp_path.glob("*/step=*"))) <= 18
+    assert rows_of(table.read()) == [(0, 114), (1, 115), (2, 116)]
+
+
+def test_a_rewrite_and_a_merge_that_overlap_keep_each_others_changes(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), max_deltas=3, **AT_ONCE)
+
+    def write(*steps: int) -> None:
+        for step in steps:
+            table.commit(spark.range(step, step + 1, numPartitions=1), step)
+
+    write(1, 2)
+    rows, version = table.snapshot()
+    write(3, 4)
+    table.rewrite(rows.where("id = 2"), version)
+    assert rows_of(table.read()) == [(2,), (3,), (4,)]
+    write(5, 6, 7, 8)
+    assert rows_of(table.read()) == rows_of(spark.range(2, 9))
+
+
+def test_added_counts_sum_up_over_a_base_and_through_merges(spark, tmp_path):
+    def counts(**values):
+        rows = [(key, key.upper(), n) for key, n in values.items()]
+        return frame(spark, rows, "key string, label string, n bigint").coalesce(1)
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=2)
+    table.replace(counts(a=10, old=1))
+    for version in (1, 2, 2, 3, 4, 5):
+        table.add(counts(a=1, b=version), version)
+    assert rows_of(table.read()) == [("a", "A", 15), ("b", "B", 15), ("old", "OLD", 1)]
+    with pytest.raises(ValueError, match="both"):
+        table.commit(counts(a=0))
+
+
 def numbered_rows(spark, n_rows):
     return spark.range(n_rows, numPartitions=1).select("id", F.xxhash64("id").alias("value"))
 
 
 def test_small_steps_do_not_rewrite_a_large_table(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["id"], max_deltas=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"], max_deltas=2, **AT_ONCE), {}
     table.replace(numbered_rows(spark, 50_000))
     for step in range(1, 11):
         before, changes = dict(expected), {0: step, step % 4: step, 49_995 + step: step}
@@ -129,9 +184,8 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_an_append_table_keeps_few_folders_and_all_its_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_FAN_IN", 4)
-    table, folders = AppendTable(spark, str(tmp_path), order=["id"]), []
+def test_an_append_table_keeps_few_folders_and_all_its_rows(spark, tmp_path):
+    table, folders = AppendTable(spark, str(tmp_path), ["id"], max_deltas=4, **AT_ONCE), []
     for version in range(1, 53):
         table.commit(spark.range(version, version + 1, numPartitions=1), version)
         folders.append(len(list(tmp_path.glob("delta/step=*"))))

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from tremorlake.operators.statistics import top_region_years
 from tremorlake.plans import all_plans
 from tremorlake.session import build_session
 from tremorlake.sources.downloads import extract_catalog, read_raw_csv
+from tremorlake.sources.tables import RETENTION
 from tremorlake.sources.topic import Topic
 from tremorlake.sources.views import read_batch_view
 from tremorlake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, await_all
@@ -43,12 +45,13 @@ def batch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def submit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a Parquet table of forms and publish the accepted ones."""
-    publish_forms(spark.read.parquet(args.forms), _topic(args), args.rejects)
+    publish_forms(spark.read.parquet(args.forms), _topic(args), args.rejects, args.run_id)
 
 
 def speed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the topic's messages into the speed table until stopped."""
-    await_all(speed_pipeline(spark, _topic(args), args.speed, args.quarantine, args.trigger))
+    paths, retention = (args.speed, args.quarantine), timedelta(minutes=args.retention_minutes)
+    await_all(speed_pipeline(spark, _topic(args), *paths, args.trigger, retention))
 
 
 def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,7 +62,8 @@ def lookup(spark: SparkSession, args: argparse.Namespace) -> None:
 def reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a Parquet table of lookups."""
     requests = spark.read.parquet(args.requests)
-    _deliver(serve_reports(spark, requests, args.serving, args.speed, args.rejects), args.output)
+    answers = serve_reports(spark, requests, args.serving, args.speed, args.rejects, args.run_id)
+    _deliver(answers, args.output)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     stores.add_argument("--speed", required=True, help="the speed table or its cell dump")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new Parquet folder; by default a few rows are shown")
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--run-id", help="names this run, so that a retry appends nothing twice")
 
     parser = argparse.ArgumentParser(prog="tremorlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -99,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--table-path", help="where its files go; by default the warehouse")
     options.add_argument("--serving", required=True, help="the folder of the serving table")
 
-    options = command(submit, topic)
+    options = command(submit, topic, named)
     options.add_argument("forms", help="a table with region, year and magnitude as text")
     options.add_argument("--rejects", required=True, help="where rejected forms are appended")
 
@@ -109,12 +115,18 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument(
         "--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or '{AVAILABLE_NOW}' to catch up"
     )
+    options.add_argument(
+        "--retention-minutes",
+        type=float,
+        default=RETENTION / timedelta(minutes=1),
+        help="how long a reader may keep the state of the speed table that it opened",
+    )
 
     options = command(lookup, stores)
     options.add_argument("region")
     options.add_argument("year")
 
-    options = command(reports, stores, output)
+    options = command(reports, stores, output, named)
     options.add_argument("requests", help="a table with region and year as text")
     options.add_argument("--rejects", help="where requests with a missing field are appended")
 

@@ -8,7 +8,7 @@ from tremorlake.operators.statistics import catalog_stats, fold_in
 from tremorlake.operators.versions import latest_versions, newer_versions, without_headers
 from tremorlake.schemas import RAW_COLUMNS, STATS_COLUMNS
 from tremorlake.sources.downloads import read_raw_csv, rows_of_downloads, stream_downloads
-from tremorlake.sources.folders import once_per_run
+from tremorlake.sources.runs import append_run
 from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import KeyedTable
 from tremorlake.sources.views import publish_serving, replace_batch_year, save_batch_view
@@ -40,10 +40,12 @@ def reload_year(spark: SparkSession, raw_path: str, view_table: str, year: str)
     return replace_batch_year(catalog_stats(downloaded), view_table, year)
 
 
-def quarantine_dropped_rows(raw: DataFrame, path: str) -> DataFrame:
-    """Add the rows that the batch view drops to the Parquet table `path`; count all outcomes."""
-    dropped = dropped_rows(raw)
-    once_per_run(dropped, path, {"quarantine": lambda: dropped.write.mode("append").parquet(path)})
+def quarantine_dropped_rows(raw: DataFrame, path: str, run_id: str | None = None) -> DataFrame:
+    """Add the rows that the batch view drops to the Parquet table `path`; count all outcomes.
+
+    A second call with the same `run_id` adds no row again.
+    """
+    append_run(dropped_rows(raw), path, run_id)
     outcomes = raw.groupBy(row_outcome()).agg(F.count("*").alias("num_rows"))
     # There is one row per kind of outcome.
     total = F.sum("num_rows").over(Window.partitionBy())

@@ -4,7 +4,7 @@ Unlike `jobs.cutover`, this reads neither the catalog nor the topic again: the s
 all four measures per key, day of sending and micro-batch, which is enough to move whole days.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tremorlake.operators.lookups import merge_views
 from tremorlake.operators.messages import keyed_events
 from tremorlake.operators.statistics import combined_measures, fold_in, measures, with_row_key
 from tremorlake.sources.scratch import materialize_counted, temporary_steps
-from tremorlake.sources.tables import KeyedTable
+from tremorlake.sources.tables import RETENTION, AppendTable
 from tremorlake.sources.views import keyed_view
 from tremorlake.streaming.sinks import DEFAULT_TRIGGER, commit_batches
 
@@ -40,11 +40,15 @@ class Layers:
     A cutover takes effect in one commit to the serving table, whose rows say which speed rows they
     have absorbed. Readers skip those, so it does not matter when the speed table is trimmed. A
     message that arrives after its day was moved stays in the speed table until the next cutover.
+
+    One cutover at a time may run beside the stream, also in another process: the stream only adds
+    steps to the speed table, and a trim only replaces earlier ones. A reader keeps the state that
+    it opened for `retention`, whatever is written meanwhile.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.serving = keyed_view(spark, f"{path}/serving")
-        self.speed = KeyedTable(spark, f"{path}/speed", ["region_year", "day", "batch_no"])
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = RETENTION):
+        self.serving = keyed_view(spark, f"{path}/serving", retention=retention)
+        self.speed = AppendTable(spark, f"{path}/speed", ["region_year"], retention=retention)
 
     def create(self, stats: DataFrame) -> None:
         """Load a batch view as the serving table, unless that exists."""
@@ -67,11 +71,35 @@ class Layers:
 
         Running it again, also after a stop midway, moves nothing twice.
         """
-        if (version := self.speed.version()) is None:
+        self.absorb(cutoff)
+        self.trim()
+
+    def absorb(self, cutoff: date) -> None:
+        """The first half of a cutover, with which it takes effect: update the serving table."""
+        if not self.speed.exists():
             return
+        (speed, version), serving = self.speed.snapshot(), self.serving.read()
+        limit = F.greatest("moved_before_day", F.lit((cutoff - _EPOCH).days).cast("bigint"))
         with temporary_steps(self.speed.spark):
-            self._absorb((cutoff - _EPOCH).days, version)
-        self._trim(version)
+            due, num_keys = materialize_counted(
+                _with_marks(speed, serving)
+                .where(~_is_moved() & (F.col("day") < limit))
+                .groupBy(*_LABELS)
+                .agg(*combined_measures(), F.max(limit).alias("moved_before_day"))
+                .withColumn("moved_through_batch", F.lit(version).cast("bigint"))
+            )
+            if num_keys:
+                marks = [F.max(name).alias(name) for name in _MARKS]
+                self.serving.commit(fold_in(serving, due, _LABELS, *marks))
+
+    def trim(self) -> None:
+        """The second half: drop the absorbed rows from the speed table. No answer changes."""
+        if not self.speed.exists():
+            return
+        speed, version = self.speed.snapshot()
+        rows = _with_marks(speed, self.serving.read())
+        if not rows.where(_is_moved()).isEmpty():
+            self.speed.rewrite(rows.where(~_is_moved()).drop(*_MARKS), version)
 
     def merged(self) -> DataFrame:
         """One row per key of either store, with every message counted in exactly one of them."""
@@ -80,22 +108,3 @@ class Layers:
         # In this order: what a trim has taken from the speed table is in any later serving table.
         speed, serving = self.speed.read(), self.serving.read()
         return merge_views(serving, _with_marks(speed, serving).where(~_is_moved()))
-
-    def _absorb(self, cutoff_day: int, version: int) -> None:
-        serving = self.serving.read()
-        limit = F.greatest("moved_before_day", F.lit(cutoff_day).cast("bigint"))
-        due, num_keys = materialize_counted(
-            _with_marks(self.speed.read(before=version + 1), serving)
-            .where(~_is_moved() & (F.col("day") < limit))
-            .groupBy(*_LABELS)
-            .agg(*combined_measures(), F.max(limit).alias("moved_before_day"))
-            .withColumn("moved_through_batch", F.lit(version).cast("bigint"))
-        )
-        if num_keys:
-            marks = [F.max(name).alias(name) for name in _MARKS]
-            self.serving.commit(fold_in(serving, due, _LABELS, *marks))
-
-    def _trim(self, version: int) -> None:
-        rows = _with_marks(self.speed.read(before=version + 1), self.serving.read())
-        if not rows.where(_is_moved()).isEmpty():
-            self.speed.rewrite(rows.where(~_is_moved()).drop(*_MARKS), version)

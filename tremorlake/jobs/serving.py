@@ -12,22 +12,26 @@ from tremorlake.operators.lookups import (
     validate_requests,
 )
 from tremorlake.schemas import STATS_COLUMNS
-from tremorlake.sources.folders import once_per_run
+from tremorlake.sources.runs import Progress, append_run
 from tremorlake.sources.topic import Topic, publish_events
 from tremorlake.sources.views import load_merged_view
 
 
-def publish_forms(forms: DataFrame, topic: Topic, rejects_path: str) -> None:
+def publish_forms(
+    forms: DataFrame,
+    topic: Topic,
+    rejects_path: str,
+    run_id: str | None = None,
+    progress: Progress | None = None,
+) -> None:
     """Publish one message per accepted form, and append the others to a Parquet table.
 
-    A second call with the very same forms adds nothing.
+    Every form is a new event, even if it equals an earlier one. Name the run with `run_id` to be
+    able to retry it: it then adds its rejects once, and its messages once to each topic.
     """
     events, rejects = validate_submissions(forms)
-    steps = {
-        "rejects": lambda: rejects.write.mode("append").parquet(rejects_path),
-        "messages": lambda: publish_events(events, topic),
-    }
-    once_per_run(forms, rejects_path, steps)
+    append_run(rejects, rejects_path, run_id)
+    publish_events(events, topic, run_id, f"{rejects_path}/_sent", progress)
 
 
 def answer_requests(
@@ -36,17 +40,17 @@ def answer_requests(
     serving_path: str,
     speed_path: str,
     rejects_path: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Answer each valid request from the two stores, which are keyed tables or cell dumps.
 
-    Requests with a missing field get no answer; they are appended to `rejects_path`, if given,
-    and only once for the same requests.
+    Requests with a missing field get no answer. They are appended to `rejects_path`, if given, and
+    only once for the same `run_id`.
     """
     merged = load_merged_view(spark, serving_path, speed_path)
     valid, rejects = validate_requests(requests)
     if rejects_path:
-        append = rejects.write.mode("append")
-        once_per_run(rejects, rejects_path, {"rejects": lambda: append.parquet(rejects_path)})
+        append_run(rejects, rejects_path, run_id)
     return bulk_lookup(valid, merged)
 
 
@@ -56,9 +60,11 @@ def serve_reports(
     serving_path: str,
     speed_path: str,
     rejects_path: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """`answer_requests`, with the magnitudes printed as on the result page."""
-    return format_report(answer_requests(spark, requests, serving_path, speed_path, rejects_path))
+    answers = answer_requests(spark, requests, serving_path, speed_path, rejects_path, run_id)
+    return format_report(answers)
 
 
 def serve_report(

@@ -22,14 +22,19 @@ def lookup_join(
     return rows.join(materialize(table), key, how)
 
 
+def few_keys(rows: DataFrame, key: str) -> list | None:
+    """The values of `key`, if the rows are few enough for a filter to list them."""
+    found = rows.select(key).take(FILTER_KEYS + 1)
+    return list({row[key] for row in found}) if len(found) <= FILTER_KEYS else None
+
+
 def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of `table` whose `key` occurs in the stored rows `keys`.
 
     A few keys become a filter that reaches the scan, so that files sorted by key are skipped but
     for the row groups that hold them. More keys are joined, with the same result.
     """
-    few = [row[key] for row in keys.select(key).take(FILTER_KEYS + 1)]
-    if len(few) <= FILTER_KEYS:
+    if (few := few_keys(keys, key)) is not None:
         return table.where(F.col(key).isin(few))
     return table.join(keys, key, "left_semi").select(table.columns)
 

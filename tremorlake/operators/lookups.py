@@ -11,6 +11,7 @@ from tremorlake.functions.fields import (
     row_key,
     year_of_key,
 )
+from tremorlake.operators.joins import few_keys
 from tremorlake.schemas import COUNTERS, SERVING_COLUMNS
 from tremorlake.sources.scratch import materialize
 
@@ -74,14 +75,21 @@ def fill_labels_from_key(view: DataFrame) -> DataFrame:
 def bulk_lookup(requests: DataFrame, merged: DataFrame) -> DataFrame:
     """One answer per valid request. A miss has zero counts and null magnitudes.
 
-    Stored labels win over the requested ones. The view is stored once, at this call, also if the
-    requests are a stream. Spark can then broadcast it if it is small, or else split a hot key.
+    Stored labels win over the requested ones. The keys of a few requests become a filter on both
+    stores, and nothing is written. For more, the rows of their keys are stored first; Spark can
+    then broadcast these if they are few, or else split a hot key. A stream may ask for any key, so
+    it gets the whole view, as it is at this call.
     """
-    return join_answers(requests, materialize(merged))
+    if requests.isStreaming:
+        return join_answers(requests, materialize(merged))
+    if (keys := few_keys(requests, "region_year")) is not None:
+        return join_answers(requests, merged.where(F.col("region_year").isin(keys)))
+    asked = requests.select("region_year").distinct()
+    return join_answers(requests, materialize(merged.join(asked, "region_year", "left_semi")))
 
 
 def join_answers(requests: DataFrame, merged: DataFrame) -> DataFrame:
-    """`bulk_lookup` without storing the view, for a few requests."""
+    """`bulk_lookup` against a view that is already cut down to the requested keys."""
     stored = merged.withColumnsRenamed({"region": "stored_region", "year": "stored_year"})
     filled = {
         "region": _label_or(F.col("stored_region"), F.col("region")),

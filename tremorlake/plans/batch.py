@@ -16,6 +16,7 @@ from tremorlake.jobs.batch import (
 from tremorlake.operators import statistics
 from tremorlake.operators.cells import import_cells
 from tremorlake.operators.cleaning import clean_events, drop_header_rows, with_flag_and_key
+from tremorlake.plans.drills import PlannedStop, stop
 from tremorlake.sources.dataset import land_downloads, read_catalog, read_table
 from tremorlake.sources.downloads import extract_catalog, read_raw_csv, register_raw_table
 from tremorlake.sources.scratch import scratch_folder, unique_name
@@ -99,14 +100,6 @@ def batch_view_year_reload(spark: SparkSession, data_dir: str, year: str = "2024
     return reload_year(spark, land_downloads(spark, data_dir), table, year)
 
 
-class _Interrupted(Exception):
-    """The planned stop of a recovery drill."""
-
-
-def _interrupt(written: DataFrame) -> None:
-    raise _Interrupted
-
-
 def batch_view_reopen(spark: SparkSession, data_dir: str, year: str = "2024") -> DataFrame:
     """Reopen the batch view from its folder after a replacement that stopped, and after its rerun.
 
@@ -125,8 +118,8 @@ def batch_view_reopen(spark: SparkSession, data_dir: str, year: str = "2024") ->
     save_batch_view(statistics.catalog_stats(read_catalog(spark, data_dir)), table, view_path)
     reload_year(spark, downloads, table, year)
     replacement = statistics.catalog_stats(read_raw_csv(spark, downloads))
-    with suppress(_Interrupted):
-        save_batch_view(replacement, table, view_path, audit=_interrupt)
+    with suppress(PlannedStop):
+        save_batch_view(replacement, table, view_path, audit=stop)
     interrupted = reopened("interrupted")
     save_batch_view(replacement, table, view_path)
     return interrupted.unionByName(reopened("replaced"))

@@ -1,6 +1,8 @@
 """The speed layer: forms, messages and the running counters."""
 
-from datetime import UTC, date, datetime
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +16,17 @@ from tremorlake.operators.forms import validate_submissions
 from tremorlake.operators.lookups import bulk_lookup, validate_requests
 from tremorlake.operators.messages import decode_events, running_counters
 from tremorlake.operators.statistics import catalog_stats
+from tremorlake.plans.drills import PlannedStop, stop
 from tremorlake.schemas import COUNTERS, MEASURES, RECORD_KEY
 from tremorlake.sources.dataset import Playback, read_catalog, read_table, stream_table, table_glob
 from tremorlake.sources.scratch import scratch_folder
 from tremorlake.sources.topic import Topic, read_messages
 from tremorlake.sources.views import keyed_view
 from tremorlake.streaming.replay import RecoveringSpeedLayer
-from tremorlake.streaming.sinks import AVAILABLE_NOW, append_files, await_all
+from tremorlake.streaming.sinks import AVAILABLE_NOW, PROMPTLY, append_files, await_all
 from tremorlake.streaming.speed import publish_form_stream, speed_pipeline, write_quarantine
 
+EARLY_MARCH = datetime(2025, 3, 4, tzinfo=UTC)
 MID_MARCH = datetime(2025, 3, 15, tzinfo=UTC)
 LATE_MARCH = datetime(2025, 3, 22, tzinfo=UTC)
 
@@ -42,6 +46,40 @@ def submission_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_events(read_messages(spark, topic))
 
 
+def forms_across_runs(
+    spark: SparkSession, data_dir: str, split_at: datetime = MID_MARCH
+) -> DataFrame:
+    """Publish forms in named runs and to two topics, and count the messages that each then holds.
+
+    A recovery drill. Run A has the forms before `split_at` and is retried. Run B has the others,
+    stops after its first file and is retried. Run C submits A's forms anew, so they count twice.
+    In the end A also goes to a mirror topic.
+    """
+    folder = scratch_folder(spark, "forms")
+    topics = {name: Topic.folder(f"{folder}/{name}") for name in ("main", "mirror")}
+    log, fields = read_table(spark, data_dir, "quake_submissions"), ["region", "year", "magnitude"]
+    is_early = F.col("received_at") < split_at
+    early = log.where(is_early).select(fields)
+    n_files = max(2, spark.sparkContext.defaultParallelism)
+    late = log.where(~is_early).select(fields).repartition(n_files)
+
+    def publish(forms: DataFrame, run_id: str, topic: str = "main", **options) -> None:
+        publish_forms(forms, topics[topic], f"{folder}/rejects", run_id, **options)
+
+    def counted(name: str) -> DataFrame:
+        counters = running_counters(decode_events(read_messages(spark, topics[name])))
+        return counters.select(F.lit(name).alias("topic"), "region_year", *COUNTERS)
+
+    publish(early, "A")
+    publish(early, "A")
+    with suppress(PlannedStop):
+        publish(late, "B", progress=stop)
+    publish(late, "B")
+    publish(early, "C")
+    publish(early, "A", "mirror")
+    return counted("main").unionByName(counted("mirror"))
+
+
 def submission_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the forms that fail validation, with the field at fault."""
     _, rejects = validate_submissions(read_table(spark, data_dir, "quake_submissions"))
@@ -145,6 +183,51 @@ def lookups_across_cutover(
     return before.join(after, "request_id").join(final, "request_id")
 
 
+def lookups_during_writes(
+    spark: SparkSession, data_dir: str, cutoff: datetime = EARLY_MARCH, deliveries: int = 25
+) -> DataFrame:
+    """Answer all lookups while the stream writes and a cutover runs beside it, and afterwards.
+
+    A drill. The messages before `cutoff`, a UTC midnight, are counted, and a slow reader opens the
+    stores. The others arrive day by day, the last delivery with all that remain. The first half of
+    the deliveries runs beside the cutover's update of the serving table, and the second beside its
+    trim. Live answers come from the stores as they are in between. The slow reader fetches last.
+    """
+    folder = scratch_folder(spark, "layers")
+    layers = Layers(spark, folder)
+    messages = Playback(read_table(spark, data_dir, "quake_messages"), "sent_at")
+    requests, rejects = validate_requests(read_table(spark, data_dir, "lookup_requests"))
+    rejects.write.parquet(f"{folder}/rejects")
+    ends = [*(cutoff + timedelta(days=n) for n in range(1, deliveries)), None]
+
+    def deliver(*own_ends: datetime | None) -> None:
+        for end in own_ends:
+            messages.deliver(end)
+            counting.processAllAvailable()
+
+    def counts(merged: DataFrame, name: str) -> DataFrame:
+        return bulk_lookup(requests, merged).select("request_id", F.col("num_quakes").alias(name))
+
+    layers.create(catalog_stats(read_catalog(spark, data_dir)))
+    counting = layers.count(messages.stream, PROMPTLY)
+    try:
+        deliver(cutoff)
+        held = layers.merged()
+        with ThreadPoolExecutor(1) as beside:
+            absorbing = beside.submit(layers.absorb, cutoff.date())
+            deliver(*ends[: deliveries // 2])
+            absorbing.result()
+            midway = layers.merged()
+            trimming = beside.submit(layers.trim)
+            live = beside.submit(counts, midway, "live_quakes")
+            deliver(*ends[deliveries // 2 :])
+            trimming.result()
+    finally:
+        counting.stop()
+    final = bulk_lookup(requests, layers.merged()).select("request_id", *COUNTERS)
+    return counts(held, "held_quakes").join(live.result(), "request_id").join(final, "request_id")
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the message stream, then repair the quarantined numbers in quotes and count those."""
     layer = RecoveringSpeedLayer(spark, scratch_folder(spark, "speed"))

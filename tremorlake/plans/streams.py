@@ -22,12 +22,10 @@ from tremorlake.sources.scratch import scratch_folder
 from tremorlake.sources.views import keyed_view, load_keyed_view, load_merged_view
 from tremorlake.streaming import activity, forms, lookups, records
 from tremorlake.streaming.catalog import FileIngest, RevisedStats
-from tremorlake.streaming.sinks import AVAILABLE_NOW, append_files, await_all
+from tremorlake.streaming.sinks import AVAILABLE_NOW, PROMPTLY, append_files, await_all
 from tremorlake.streaming.speed import write_deduplicated_stats, write_speed_view
 
 MARCH_WEEK_ENDS = tuple(datetime(2025, 3, day, tzinfo=UTC) for day in (8, 15, 22))
-# A playback has no need to wait for more rows between two micro-batches.
-_PROMPTLY = "100 milliseconds"
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +131,14 @@ def stream_live_lookups(
     counters = running_counters(decode_events(messages.stream))
 
     with ExitStack() as running:
-        counting = write_speed_view(counters, speed_path, trigger=_PROMPTLY)
+        counting = write_speed_view(counters, speed_path, trigger=PROMPTLY)
         running.callback(counting.stop)
         answering = lookups.write_live_answers(
-            requests.stream, serving_path, speed_path, path, _PROMPTLY
+            requests.stream, serving_path, speed_path, path, PROMPTLY
         )
         running.callback(answering.stop)
         rejects = validate_requests(requests.stream)[1]
-        rejecting = append_files(rejects, f"{folder}/rejects", _PROMPTLY)
+        rejecting = append_files(rejects, f"{folder}/rejects", PROMPTLY)
         running.callback(rejecting.stop)
         for end in (*period_ends, None):
             messages.deliver(end)

@@ -55,13 +55,13 @@ def land_downloads(spark: SparkSession, data_dir: str) -> str:
 
 
 class Playback:
-    """A captured table as a stream that gets its rows period by period.
+    """A captured table as a stream that gets its rows period by period, in the order of time.
 
     The column `time` decides when a row is due, and must not be null.
     """
 
     def __init__(self, rows: DataFrame, time: str):
-        self._waiting, self._time = rows, F.col(time)
+        self._rows, self._time, self._was_due = rows, F.col(time), F.lit(False)
         spark = rows.sparkSession
         self._inbox = make_folder(spark, scratch_folder(spark, "inbox"))
         self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox)
@@ -69,5 +69,5 @@ class Playback:
     def deliver(self, until: datetime | None = None) -> None:
         """Hand the stream the rows before `until` that it has not had, or else all the rest."""
         is_due = F.lit(True) if until is None else self._time < until
-        self._waiting.where(is_due).write.mode("append").parquet(self._inbox)
-        self._waiting = self._waiting.where(~is_due)
+        self._rows.where(is_due & ~self._was_due).write.mode("append").parquet(self._inbox)
+        self._was_due = is_due

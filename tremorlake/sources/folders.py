@@ -4,10 +4,7 @@ Output is replaced by writing a new numbered folder next to the old ones, never
 path. Readers of the old output are not disturbed, and a mistyped path destroys nothing.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -84,21 +81,6 @@ def latest_run(spark: SparkSession, path: str) -> str:
     return (_finished_runs(spark, path) or [_absolute(spark, path)])[-1]
 
 
-def once_per_run(rows: DataFrame, ledger: str, steps: dict[str, Callable[[], None]]) -> None:
-    """Take each of the named `steps`, unless it has finished before for the very same rows.
-
-    Finished steps leave an empty file below `ledger`, named by a digest of the rows. Only a stop
-    between a step and its file makes that step run twice.
-    """
-    digest = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))
-    run = "-".join(map(str, rows.agg(F.count("*"), digest).first()))
-    for name, step in steps.items():
-        marker, file_system = locate(rows.sparkSession, f"{ledger}/_finished/{name}-{run}")
-        if not file_system.exists(marker):
-            step()
-            file_system.create(marker).close()
-
-
 def point_view(spark: SparkSession, name: str, query: str) -> None:
     """Make `name` a view of `query`. A view that exists changes in a single step."""
     is_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"

@@ -2,12 +2,19 @@
 
 Every step is an ordinary ORC write into a new numbered folder, and it counts once Spark's
 `_SUCCESS` marker is there. A step that stopped midway is thus invisible and can be run again,
-and a step whose number is already taken is skipped. Each table has one writer at a time.
+and a step whose number is already taken is skipped. One writer at a time commits steps.
+
+A DataFrame from `read` is a snapshot, since no file is ever changed. Folders that a later write
+has replaced stay for the writer's `retention`, so readers outlive any number of writes for that
+long. After it the process that wrote them removes them; those of other processes stay.
 """
 
 import re
+import time
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,39 +22,46 @@ from pyspark.sql import functions as F
 
 from tremorlake.sources.folders import SUCCESS, locate, marked_writer, matching, size_in_bytes
 
-_MARKER = re.compile(rf"/(base|delta)/step=(\d+)-(\w+)/{SUCCESS}$")
-_MERGED = re.compile(r"from(\d+)_")
-_REWRITTEN = re.compile(r"rewrite(\d+)_")
-_FAN_IN = 16
+RETENTION = timedelta(hours=1)
+MAX_DELTAS = 16
+
+_BASE, _DELTA, _ADDED = "base", "delta", "added"
+_MARKER = re.compile(rf"/(\w+)/step=(\d+)-(\d+)-(\w+)/{SUCCESS}$")
 _SIZE_RATIO = 4
 
 
 class Commit(NamedTuple):
-    """One finished step. A base holds the whole table, a delta only the rows of its step."""
+    """A folder with the steps from `start` to `version`, or the `start`-th base of `version`."""
 
     version: int
-    is_base: bool
+    start: int
+    kind: str
     attempt: str
 
-    @property
-    def first_version(self) -> int:
-        """The earliest of the steps that were merged into this folder."""
-        merged = _MERGED.match(self.attempt)
-        return int(merged[1]) if merged else self.version
+
+# Per table, the folders that this process wrote, and since when each has been replaced.
+_own_commits: dict[str, dict[Commit, float | None]] = defaultdict(dict)
 
 
 class AppendTable:
     """A table to which each step adds rows, in files that are sorted by `order`.
 
-    Every 16 steps are merged into one folder, every 16 of those again, and so on. The number of
-    folders, and of times that a row is rewritten, thus grows with the logarithm of the steps.
+    Beyond `max_deltas` folders the newest are merged. One that dwarfs all later ones stays as it
+    is, so small steps do not rewrite a large table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self._order = order
-        self._written: list[Commit] = []
+    _merges_into_base = False
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        order: Sequence[str] = (),
+        max_deltas: int = MAX_DELTAS,
+        retention: timedelta = RETENTION,
+    ):
+        self.spark, self.path = spark, path
+        self._order, self._max_deltas, self._retention = order, max_deltas, retention
 
     def version(self) -> int | None:
         """The number of the last finished step, or None before the first."""
@@ -59,152 +73,138 @@ class AppendTable:
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows` as step `version`, by default the next one."""
-        self._write_new(rows, version, is_base=False)
-        self._merge_full_spans()
+        self._step(rows, version, _DELTA)
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make `rows` the whole table."""
+        self._step(rows, version, _BASE)
+
+    def rewrite(self, rows: DataFrame, version: int) -> None:
+        """Make `rows` the whole table as of the finished step `version`, and keep the later steps.
+
+        It takes no new number. An append table may commit and merge steps meanwhile: each row
+        knows its step, so neither writer undoes the other.
+        """
+        self._write(rows.withColumn("step", F.lit(version)), version, _BASE)
+        self._expire()
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before a step within the retention."""
+        return self._combine(self._visible(before)).drop("step")
+
+    def snapshot(self) -> tuple[DataFrame, int]:
+        """The current rows, and the last step that is in them."""
+        visible = self._visible()
+        return self._combine(visible).drop("step"), visible[-1].version
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that step `version` committed. It must be a recent one."""
-        own = [commit for commit in self._commits(version) if commit.first_version == version]
+        """The rows that a step within the retention committed."""
+        own = [c for c in self._commits(version) if c.kind != _BASE and c.start == version]
         return self._scan(own[:1]).drop("step")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the steps before a recent one."""
-        return self._scan(self._visible(before)).drop("step")
-
-    def _merge_full_spans(self) -> None:
-        visible = self._visible(None)
-        last, span = visible[-1].version, 1
-        while last and last % (span * _FAN_IN) == 0:
-            span *= _FAN_IN
-        parts = [commit for commit in visible if commit.first_version > last - span]
-        if len(parts) > 1:
-            self._merge(self._scan(parts).drop("step").hint("rebalance"), parts, visible)
-
-    def _merge(self, rows: DataFrame, parts: list[Commit], visible: list[Commit]) -> None:
-        """Put `rows` in the place of `parts`, the last of the `visible` commits."""
-        # What an earlier merge replaced can have no readers by now.
-        self._remove([commit for commit in self._written if commit not in visible])
-        self._write(rows, parts[-1].version, False, f"from{parts[0].first_version}_")
-
-    def _remove(self, own: list[Commit]) -> None:
-        """Remove folders that this object wrote."""
-        for commit in own:
-            self._written.remove(commit)
-            location, file_system = locate(self.spark, self._folder(commit))
-            file_system.delete(location, True)
-
-    def _kind_folder(self, is_base: bool) -> str:
-        return f"{self.path}/{'base' if is_base else 'delta'}"
+    def _combine(self, commits: list[Commit]) -> DataFrame:
+        first, *later = commits
+        if first.kind != _BASE or not later:
+            return self._scan(commits)
+        return self._scan([first]).unionByName(self._scan(later).where(f"step > {first.version}"))
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self._kind_folder(commit.is_base)}/step={commit.version}-{commit.attempt}"
+        return f"{self.path}/{commit.kind}/step={commit.version}-{commit.start}-{commit.attempt}"
+
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        return self.spark.read.orc([self._folder(commit) for commit in commits])
 
     def _commits(self, version: int | str = "*") -> list[Commit]:
-        markers = matching(self.spark, f"{self.path}/{{base,delta}}/step={version}-*/{SUCCESS}")
-        parts = (_MARKER.search(marker).groups() for marker in markers)
-        return sorted(Commit(int(n), kind == "base", attempt) for kind, n, attempt in parts)
+        pattern = f"{self.path}/{{{_BASE},{_DELTA},{_ADDED}}}/step={version}-*/{SUCCESS}"
+        parts = (_MARKER.search(marker).groups() for marker in matching(self.spark, pattern))
+        return [Commit(int(end), int(start), kind, attempt) for kind, end, start, attempt in parts]
 
-    def _visible(self, before: int | None) -> list[Commit]:
-        """The newest base, if there is one, and the deltas after it that are not merged."""
+    def _visible(self, before: int | None = None) -> list[Commit]:
+        """The newest base, if there is one, and the later folders that no merge has replaced."""
         commits = [c for c in self._commits() if before is None or c.version < before]
         if not commits:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        visible: list[Commit] = []
-        # Reversed, so that the last rewrite of a step comes before the others.
-        commits.reverse()
-        for commit in sorted(commits, key=lambda c: (-c.version, not c.is_base, c.first_version)):
-            if visible and visible[-1].is_base:
-                break
-            if not visible or commit.version < visible[-1].first_version:
-                visible.append(commit)
-        return visible[::-1]
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        """The rows of some commits of one kind, with the name of their folder in `step`."""
-        reader = self.spark.read.option("basePath", self._kind_folder(commits[0].is_base))
-        return reader.orc([self._folder(commit) for commit in commits])
-
-    def _write_new(self, rows: DataFrame, version: int | None, is_base: bool) -> None:
-        latest = self.version()
-        if version is None:
-            version = 0 if latest is None else latest + 1
-        if latest is None or version > latest:
-            self._write(rows, version, is_base)
-
-    def _write(self, rows: DataFrame, version: int, is_base: bool, label: str = "") -> None:
-        commit = Commit(version, is_base, label + uuid.uuid4().hex)
+        base, later = sorted(commit for commit in commits if commit.kind == _BASE)[-1:], []
+        for commit in sorted(commits, key=lambda commit: (-commit.version, commit.start)):
+            is_merged = later and commit.version >= later[0].start
+            if not is_merged and (not base or commit.version > base[0].version):
+                later.insert(0, commit)
+        return base + later
+
+    def _step(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        visible = self._visible() if self.exists() else []
+        upcoming = visible[-1].version + 1 if visible else 0
+        version = upcoming if version is None else version
+        if version < upcoming:
+            return
+        if kind != _BASE and {commit.kind for commit in visible} - {_BASE, kind}:
+            raise ValueError(f"{self.path} cannot take both new rows and additions to its counters")
+        self._expire(visible)
+        own = self._write(rows.withColumn("step", F.lit(version)), version, kind, version)
+        deltas = [commit for commit in (*visible, own) if commit.kind != _BASE]
+        if kind != _BASE and len(deltas) > self._max_deltas:
+            self._merge([*visible, own] if self._merges_into_base else deltas)
+
+    def _merge(self, commits: list[Commit]) -> None:
+        sizes = [size_in_bytes(self.spark, self._folder(commit)) for commit in commits]
+        modest = (n for n, size in enumerate(sizes) if size <= _SIZE_RATIO * sum(sizes[n + 1 :]))
+        parts = commits[next(modest, -2) :]
+        rows = self._combine(parts).hint("rebalance")
+        self._write(rows, parts[-1].version, parts[0].kind, parts[0].start)
+
+    def _write(self, rows: DataFrame, version: int, kind: str, start: int = 0) -> Commit:
+        if kind == _BASE:
+            start = max((c.start + 1 for c in self._commits(version) if c.kind == kind), default=0)
+        commit = Commit(version, start, kind, uuid.uuid4().hex)
         rows = rows.sortWithinPartitions(*self._order) if self._order else rows
         marked_writer(rows).orc(self._folder(commit))
-        self._written.append(commit)
-        # What came before the previous base can have no readers by now.
-        bases = [commit for commit in self._written if commit.is_base]
-        if is_base and len(bases) > 1:
-            self._remove([commit for commit in self._written if commit < bases[-2]])
+        _own_commits[self.path][commit] = None
+        return commit
+
+    def _expire(self, visible: list[Commit] | None = None) -> None:
+        """Remove the folders of this process that were found replaced a retention time ago."""
+        own, now = _own_commits[self.path], time.monotonic()
+        for commit in set(own) - set(self._visible() if visible is None else visible):
+            own[commit] = replaced_at = own.get(commit) or now
+            if now - replaced_at >= self._retention.total_seconds() and own.pop(commit, None):
+                location, file_system = locate(self.spark, self._folder(commit))
+                file_system.delete(location, True)
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, in which each step replaces or adds rows.
 
-    A step writes only its own rows, which readers lay over the base. Beyond `max_deltas` folders
-    the newest are merged, but one that is much larger than all later ones stays as it is. So small
-    steps do not rewrite a large table. Files are sorted by key, and key filters skip most data.
+    A step writes only its own rows, whose keys must be unique and not null, and readers lay them
+    over the base. Files are sorted by key, so key filters skip most data.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], max_deltas: int = 16):
-        super().__init__(spark, path, order=key)
-        self.key = key
-        self.max_deltas = max_deltas
-
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Upsert `rows`, whose keys must be unique and not null."""
-        self._write_new(rows, version, is_base=False)
-        visible = self._visible(None)
-        if sum(not commit.is_base for commit in visible) <= self.max_deltas:
-            return
-        parts = self._worth_merging(visible)
-        if parts == visible:
-            self._write(self.read(), visible[-1].version, is_base=True)
-        else:
-            self._merge(self._newest_rows(parts), parts, visible)
+    _merges_into_base = True
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows` the whole table."""
-        self._write_new(rows, version, is_base=True)
+    def __init__(self, spark: SparkSession, path: str, key: list[str], **upkeep):
+        super().__init__(spark, path, order=key, **upkeep)
+        self.key = key
 
-    def rewrite(self, rows: DataFrame, version: int) -> None:
-        """Make `rows` the whole table as of the finished step `version`.
+    def add(self, counts: DataFrame, version: int | None = None) -> None:
+        """Add the bigint columns of `counts` to the stored ones, without reading the table.
 
-        It takes no new number, so the stream that commits the steps goes on where it was.
+        The other columns must follow from the key. Such steps cannot be mixed with `commit`.
         """
-        earlier = (_REWRITTEN.match(commit.attempt) for commit in self._commits(version))
-        number = max((int(found[1]) for found in earlier if found), default=0) + 1
-        self._write(rows, version, is_base=True, label=f"rewrite{number:06d}_")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of every key, or the one that was current before a given step."""
-        visible = self._visible(before)
-        if len(visible) == 1:
-            return self._scan(visible).drop("step")
-        changed = self._newest_rows([commit for commit in visible if not commit.is_base])
-        if not visible[0].is_base:
-            return changed
-        return overlay(self._scan(visible[:1]).drop("step"), changed, self.key)
-
-    def _newest_rows(self, deltas: list[Commit]) -> DataFrame:
-        version = F.substring_index("step", "-", 1).cast("bigint")
-        newest_first = Window.partitionBy(*self.key).orderBy(version.desc())
-        return (
-            self._scan(deltas)
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") == 1)
-            .drop("age", "step")
-        )
-
-    def _worth_merging(self, visible: list[Commit]) -> list[Commit]:
-        """The commits from the first on that does not dwarf the later ones; at least two."""
-        sizes = [size_in_bytes(self.spark, self._folder(commit)) for commit in visible]
-        modest = (n for n, size in enumerate(sizes) if size <= _SIZE_RATIO * sum(sizes[n + 1 :]))
-        return visible[next(modest, -2) :]
+        self._step(counts, version, _ADDED)
+
+    def _combine(self, commits: list[Commit]) -> DataFrame:
+        if len(commits) == 1:
+            return self._scan(commits)
+        if commits[-1].kind == _ADDED:
+            return self._summed(super()._combine(commits))
+        if commits[0].kind == _BASE:
+            return overlay(self._scan(commits[:1]), self._combine(commits[1:]), self.key)
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("step")))
+        return self._scan(commits).withColumn("age", age).where("age = 1").drop("age")
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        counters = [name for name, kind in rows.drop(*self.key).dtypes if kind == "bigint"]
+        totals = [F.max("step").alias("step"), *[F.sum(name).alias(name) for name in counters]]
+        return rows.groupBy(rows.drop("step", *counters).columns).agg(*totals).select(rows.columns)
 
 
 def overlay(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:

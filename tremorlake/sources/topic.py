@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tremorlake.operators.messages import encode_events
 from tremorlake.schemas import MESSAGES
+from tremorlake.sources.runs import Progress, append_run, folder_for, send_run
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,31 @@ def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     return _load(spark.read, topic)
 
 
-def publish_events(events: DataFrame, topic: Topic) -> None:
-    """Append one keyless JSON message per event to the topic."""
-    encode_events(events).write.mode("append").format(topic.format).options(**topic.options).save()
+def publish_events(
+    events: DataFrame,
+    topic: Topic,
+    run_id: str | None = None,
+    ledger: str | None = None,
+    progress: Progress | None = None,
+) -> None:
+    """Append one keyless JSON message per event to the topic.
+
+    Without a `run_id` every call publishes. With one, the run is committed once per topic: a retry
+    sends what is missing and nothing else, and `progress` hears of each step. A folder keeps that
+    record itself. A broker needs the folder `ledger` for it, and since Spark's Kafka sink has no
+    transactions, the wave of tasks in which a run stopped is sent again.
+    """
+
+    def send(messages: DataFrame) -> None:
+        messages.write.mode("append").format(topic.format).options(**topic.options).save()
+
+    messages = encode_events(events)
+    if "path" in topic.options:
+        append_run(messages, run_id=run_id, progress=progress, format=topic.format, **topic.options)
+    elif run_id is None:
+        send(messages)
+    elif ledger is None:
+        raise ValueError("a named run needs a ledger folder to publish to a broker")
+    else:
+        address = f"{topic.options['kafka.bootstrap.servers']}/{topic.options['topic']}"
+        send_run(messages, send, f"{ledger}/{folder_for(address)}", run_id, progress)

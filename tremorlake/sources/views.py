@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Callable
+from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.cells import import_cells
+from tremorlake.operators.joins import few_keys
 from tremorlake.operators.lookups import merge_views
 from tremorlake.operators.statistics import with_row_key
 from tremorlake.schemas import COUNTERS, SERVING_COLUMNS, STATS, STATS_COLUMNS
@@ -25,10 +27,13 @@ from tremorlake.sources.folders import (
     unmarked_writer,
 )
 from tremorlake.sources.scratch import unique_name
-from tremorlake.sources.tables import KeyedTable, overlay
+from tremorlake.sources.tables import RETENTION, KeyedTable
 
 log = logging.getLogger(__name__)
 
+# A load may be as large as the table, so only this many lie beside the base unmerged.
+_SEPARATE_LOADS = 2
+
 
 def _view_path(spark: SparkSession, table: str, path: str | None) -> str:
     return path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table}"
@@ -129,29 +134,38 @@ def replace_batch_year(stats: DataFrame, table: str, year: str) -> DataFrame:
     return read_batch_view(spark, table)
 
 
-def keyed_view(spark: SparkSession, path: str) -> KeyedTable:
-    """The serving or speed table at `path`."""
-    return KeyedTable(spark, path, ["region_year"])
+def keyed_view(spark: SparkSession, path: str, **upkeep) -> KeyedTable:
+    """The serving or speed table at `path`. A writer may set `retention` and `max_deltas`."""
+    return KeyedTable(spark, path, ["region_year"], **upkeep)
 
 
-def load_keyed_view(rows: DataFrame, path: str, mode: str = "upsert") -> DataFrame:
+def load_keyed_view(
+    rows: DataFrame, path: str, mode: str = "upsert", retention: timedelta = RETENTION
+) -> DataFrame:
     """Load rows that have their `region_year` into a keyed table, and return its content.
 
-    'upsert' keeps the stored keys that `rows` lacks, and 'replace' drops them. The table is
-    rewritten in key order, so that one key is found in one file.
+    'upsert' keeps the stored keys that `rows` lacks, and writes only the rows that differ from the
+    stored ones. 'replace' drops those keys and writes the table anew, in key order. What a load
+    replaces stays readable for `retention`.
     """
     if mode not in ("upsert", "replace"):
         raise ValueError(f"mode must be 'upsert' or 'replace', not {mode!r}")
-    table = keyed_view(rows.sparkSession, path)
+    table = keyed_view(rows.sparkSession, path, max_deltas=_SEPARATE_LOADS, retention=retention)
     if mode == "upsert" and table.exists():
-        rows = overlay(table.read(), rows, table.key)
-    table.replace(rows.repartitionByRange(*table.key))
+        stored = table.read().select(rows.columns)
+        if (keys := few_keys(rows, "region_year")) is not None:
+            stored = stored.where(F.col("region_year").isin(keys))
+        table.commit(rows.subtract(stored))
+    else:
+        table.replace(rows.repartitionByRange(*table.key))
     return table.read()
 
 
-def publish_serving(stats: DataFrame, path: str, mode: str = "upsert") -> DataFrame:
+def publish_serving(
+    stats: DataFrame, path: str, mode: str = "upsert", retention: timedelta = RETENTION
+) -> DataFrame:
     """Load a batch view into the serving table under its row keys, and return the table."""
-    return load_keyed_view(with_row_key(stats), path, mode).select(*SERVING_COLUMNS)
+    return load_keyed_view(with_row_key(stats), path, mode, retention).select(*SERVING_COLUMNS)
 
 
 def open_store(spark: SparkSession, path: str, columns: list[str] = STATS_COLUMNS) -> DataFrame:

@@ -11,7 +11,6 @@ from tremorlake.operators.lookups import bulk_lookup, validate_requests
 from tremorlake.operators.messages import keyed_events
 from tremorlake.operators.ordered import sum_over_spans
 from tremorlake.schemas import RECORD_KEY
-from tremorlake.sources.scratch import materialize
 from tremorlake.sources.tables import AppendTable, KeyedTable
 from tremorlake.sources.views import load_merged_view
 from tremorlake.streaming.sinks import DEFAULT_TRIGGER, append_files, commit_batches
@@ -53,9 +52,7 @@ def write_live_answers(
     """
 
     def answer(batch: DataFrame) -> DataFrame:
-        merged = load_merged_view(batch.sparkSession, serving_path, speed_path)
-        asked = materialize(batch.select("region_year").distinct())
-        return bulk_lookup(batch, merged.join(asked, "region_year", "left_semi"))
+        return bulk_lookup(batch, load_merged_view(batch.sparkSession, serving_path, speed_path))
 
     answers = AppendTable(requests.sparkSession, path)
     return commit_batches(validate_requests(requests)[0], answers, trigger, prepare=answer)

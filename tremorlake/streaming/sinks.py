@@ -15,6 +15,8 @@ from tremorlake.sources.scratch import temporary_steps
 from tremorlake.sources.tables import AppendTable
 
 DEFAULT_TRIGGER = "10 seconds"
+# A playback has no need to wait for more rows between two micro-batches.
+PROMPTLY = "100 milliseconds"
 # Instead of an interval: process what has arrived so far, then stop.
 AVAILABLE_NOW = "available-now"
 

@@ -1,38 +1,50 @@
 """The speed layer: forms become messages, and messages become counters."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.forms import validate_submissions
 from tremorlake.operators.messages import (
-    decode_events,
+    check_messages,
     encode_events,
     keyed_events,
     quarantine_events,
     running_counters,
+    split_checked,
 )
 from tremorlake.operators.sketches import count_min
 from tremorlake.operators.statistics import fold_in, measures
 from tremorlake.schemas import RECORD_KEY
+from tremorlake.sources.runs import append_run
 from tremorlake.sources.scratch import materialize
-from tremorlake.sources.tables import KeyedTable
+from tremorlake.sources.tables import RETENTION, KeyedTable
 from tremorlake.sources.topic import Topic, read_event_stream
 from tremorlake.sources.views import keyed_view
 from tremorlake.streaming.sinks import (
     DEFAULT_TRIGGER,
     append_files,
     commit_batches,
+    for_each_batch,
     start,
     state_on_disk,
 )
 
 
 def write_speed_view(
-    counters: DataFrame, path: str, checkpoint: str | None = None, trigger: str = DEFAULT_TRIGGER
+    counters: DataFrame,
+    path: str,
+    checkpoint: str | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+    retention: timedelta = RETENTION,
 ) -> StreamingQuery:
-    """Write the new totals of the keys that changed to the speed table after every micro-batch."""
-    table = keyed_view(counters.sparkSession, path)
+    """Write the new totals of the keys that changed to the speed table after every micro-batch.
+
+    A reader that has opened the table can go on reading that state for `retention`.
+    """
+    table = keyed_view(counters.sparkSession, path, retention=retention)
     return commit_batches(counters, table, trigger, checkpoint=checkpoint)
 
 
@@ -49,16 +61,30 @@ def speed_pipeline(
     speed_path: str,
     quarantine_path: str,
     trigger: str = DEFAULT_TRIGGER,
+    retention: timedelta = RETENTION,
 ) -> list[StreamingQuery]:
     """Count the topic's messages into the speed table and quarantine the bad ones.
 
-    Starting again with the same paths resumes where the last run stopped.
+    One stream reads and parses each message once. Both sinks know the micro-batches that they
+    have, so starting again with the same paths resumes without loss or repeat, also after a stop
+    between the two. Counts are added to the table, so the stream keeps no state, and a micro-batch
+    costs the same however many keys there are.
     """
-    messages = read_event_stream(spark, topic)
-    return [
-        write_speed_view(running_counters(decode_events(messages)), speed_path, trigger=trigger),
-        write_quarantine(messages, quarantine_path, trigger),
-    ]
+    table = keyed_view(spark, speed_path, retention=retention)
+
+    def write(batch: DataFrame, version: int) -> None:
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        events, rejected = split_checked(batch.persist())
+        try:
+            if version == 1 or rejected.count():
+                append_run(rejected, quarantine_path, run_id=f"{stream_id}/{version}")
+            table.add(running_counters(events), version)
+        finally:
+            batch.unpersist()
+
+    checked = check_messages(read_event_stream(spark, topic))
+    needed_payload = F.when(F.col("reason").isNotNull(), F.col("value"))
+    return [for_each_batch(checked.withColumn("value", needed_payload), table, write, trigger)]
 
 
 def publish_form_stream(
