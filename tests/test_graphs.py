@@ -52,9 +52,9 @@ def test_a_hub_is_split_over_tasks_without_the_forced_skew_join(spark, settings,
         return plan_text(rows).split("== Initial Plan ==")[0].count("Join(skew=true)")
 
     def watched(store):
-        return lambda rows: steps.append(rows) or store(rows)
+        return lambda rows, *measure: steps.append(rows) or store(rows, *measure)
 
-    for name in ("materialize", "materialize_counted"):
+    for name in ("materialize", "materialize_measured"):
         monkeypatch.setattr(graphs, name, watched(getattr(graphs, name)))
 
     # All leaves hang on node 3, at the end of the chain 3, 2, 1, 0.

@@ -8,7 +8,7 @@ from tests.support import frame, rows_of
 from tremorlake.operators import joins
 from tremorlake.sources import tables
 from tremorlake.sources.folders import matching
-from tremorlake.sources.scratch import materialize, shared_folder, temporary_steps
+from tremorlake.sources.scratch import materialize, run_in_stages, shared_folder, temporary_steps
 from tremorlake.sources.tables import AppendTable, KeyedTable
 
 AT_ONCE = {"retention": timedelta(0)}
@@ -199,3 +199,15 @@ def test_temporary_steps_are_removed_and_others_stay(spark):
     with temporary_steps(spark):
         files = materialize(spark.range(3)).inputFiles()
     assert files and not matching(spark, files[0]) and lasting.count() == 3
+
+
+def test_stages_leave_only_the_last_result_and_their_input(spark):
+    files, source = [], materialize(spark.range(3))
+
+    def doubled(rows):
+        step = materialize(rows.selectExpr("2 * id AS id"))
+        files.extend([rows.inputFiles()[0], step.inputFiles()[0]])
+        return step
+
+    assert rows_of(run_in_stages(source, [doubled] * 3)) == [(0,), (16,), (8,)]
+    assert [bool(matching(spark, file)) for file in files] == [True] + [False] * 5

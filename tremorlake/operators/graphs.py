@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.sources.scratch import materialize, materialize_counted
+from tremorlake.sources.scratch import materialize, materialize_measured
 
 _JUMPS_PER_PASS = 3
 
@@ -36,11 +36,14 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     arrived: list[DataFrame] = []
     while True:
         ahead = reduce(DataFrame.unionByName, [walking, *arrived])
-        walked = materialize(reduce(_jump, [ahead] * _JUMPS_PER_PASS, walking))
+        # Done if all arrive, or if none does: chain lengths have no gaps, so only loops are left.
+        walked, goes_on = materialize_measured(
+            reduce(_jump, [ahead] * _JUMPS_PER_PASS, walking),
+            F.bool_or("arrived") & ~F.bool_and("arrived"),
+        )
         arrived.append(walked.where(F.col("arrived")))
         walking = walked.where(~F.col("arrived"))
-        # Done if all arrived, or if none did: chain lengths have no gaps, so only loops are left.
-        if len(walked.select("arrived").distinct().collect()) < 2:
+        if not goes_on:
             return reduce(DataFrame.unionByName, arrived).drop("arrived")
 
 
@@ -54,7 +57,7 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )
-    return materialize_counted(ordered.distinct())
+    return materialize_measured(ordered.distinct(), F.count("*"))
 
 
 def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

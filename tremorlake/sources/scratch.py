@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tremorlake.sources.folders import locate
 
@@ -50,12 +51,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the folders that `materialize` has made within it."""
+def temporary_steps(spark: SparkSession) -> Iterator[list[str]]:
+    """List the folders that `materialize` makes within the block, and remove them at its end."""
     steps: list[str] = []
     token = _steps_in_scope.set(steps)
     try:
-        yield
+        yield steps
     finally:
         _steps_in_scope.reset(token)
         for path in steps:
@@ -63,7 +64,29 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def run_in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before it.
+
+    Once a result is written, the stage's own steps and the result before it are removed.
+    """
+    previous: list[str] = []
+    for stage in stages:
+        with temporary_steps(rows.sparkSession) as finished:
+            rows = materialize(stage(rows))
+            result = finished.pop()
+            finished += previous
+        previous = [result]
+    return rows
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows, which Parquet knows without reading them."""
     stored = materialize(rows)
     return stored, stored.count()
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, and an aggregate that is taken while the rows are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
