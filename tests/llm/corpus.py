@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +56,18 @@ def frame(spark: SparkSession, rows: list[tuple], more: str = "") -> DataFrame:
     """Rows of `doc_id` and `text`, with extra columns named like the operators' own."""
     docs = spark.createDataFrame(rows, f"doc_id bigint, text string{more}").coalesce(3)
     clashing = ["id", "rank", "variant", "records", "kept", "spans", "n_tokens", "score", "row"]
-    return docs.withColumns({name: F.lit(name) for name in clashing})
+    return docs.select("*", *[F.lit(name).alias(name) for name in (*clashing, "meta.url")])
 
 
 def bag(rows) -> Counter:
     """Rows as a multiset, for comparisons in which order does not matter."""
     return Counter(repr(tuple(row)) for row in rows)
+
+
+def peak_bytes(function, *arguments) -> tuple:
+    """A function's result, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -1,11 +1,24 @@
+import math
 import random
+import re
+import statistics
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import SYLLABLES, bag, frame, odd_rows, prose
-from tremorlake.llm.quality import assess_quality, drop_low_quality, fit_references, jensen_shannon
+from tests.llm.corpus import SYLLABLES, bag, frame, odd_rows, peak_bytes, prose
+from tremorlake.llm.quality import (
+    Judge,
+    Rules,
+    assess_quality,
+    drop_low_quality,
+    fit_references,
+    jensen_shannon,
+)
+from tremorlake.llm.queries import read_corpus_table
+from tremorlake.llm.texts import Texts
 
 
 def base_counts(text):
@@ -64,6 +77,67 @@ def test_junk_goes_and_prose_stays(corpus):
     assert bag(kept.collect()) == bag(corpus.where("doc_id < 1000").collect())
 
 
+def test_distances_and_verdicts_equal_plain_counting(spark):
+    rng = random.Random(6)
+
+    def text(*weights: int) -> str:
+        return " ".join(rng.choices(["aa", "b,", "Cc", "d", "e.", "f 12"], weights, k=60))
+
+    def classes(text: str) -> np.ndarray:
+        patterns = ("[a-z]", "[A-Z]", r"\d+", " ", "[#$]", "[.,]", "\0")
+        return np.array([len(re.findall(pattern, text)) for pattern in patterns])
+
+    def words(text: str) -> np.ndarray:
+        counts = Counter(re.findall("[a-z]+", text.lower()))
+        return np.array([counts["aa"], counts["b"], counts.total() - counts["aa"] - counts["b"]])
+
+    def distance(first: np.ndarray, second: np.ndarray) -> float:
+        pairs = list(zip(first / first.sum(), second / second.sum()))
+        both_ways = pairs + [pair[::-1] for pair in pairs]
+        return math.sqrt(sum(p * math.log2(2 * p / (p + q)) for p, q in both_ways if p) / 2)
+
+    texts = [text(9, 6, 2, 2, 2, 1) for _ in range(20)] + [text(0, 0, 9, 1, 1, 1), text(*[1] * 6)]
+    steps = [np.rint(1000 * classes(own) / classes(own).sum()) for own in texts]
+    usual = np.array([statistics.median_low(column) for column in zip(*steps)])
+    # Two languages with the same texts tie for every one.
+    rows = [(*row, lang) for row in enumerate(texts) for lang in "yx"]
+    docs = frame(spark, rows, ", lang string")
+    found = assess_quality(docs, Rules(max_repeat_percent=100, common_words=2)).collect()
+    for row in found:
+        own = texts[row.doc_id]
+        distances = distance(classes(own), usual), distance(words(own), words(" ".join(texts)))
+        assert (row.class_distance, row.word_distance) == pytest.approx(distances, abs=1e-6)
+        chances = [len(c) / (4 * math.log(2) * c.sum()) for c in (classes(own), words(own))]
+        within = [d**2 <= most**2 + c for d, most, c in zip(distances, (0.16, 0.30), chances)]
+        assert (row.kept, row.nearest_lang) == (all(within), "x")
+    assert {row.kept for row in found} == {True, False}
+
+
+@pytest.mark.parametrize("n_docs", [1, 9])
+def test_a_small_language_keeps_its_clean_texts_but_lone_junk_is_no_language(spark, n_docs):
+    rng = random.Random(n_docs)
+    langs = ["en"] * 30 + ["ru"] * n_docs
+    rows = [(n, prose(rng, 300, lang), lang) for n, lang in enumerate(langs)]
+    junk = (1000, " ".join(f"{rng.random():.3f} $$$" for _ in range(300)), "xx")
+    kept = drop_low_quality(frame(spark, [*rows, junk], ", lang string"))
+    assert bag(row[:3] for row in kept.collect()) == bag(rows)
+
+
+def test_a_missing_lang_column_costs_no_language_two_percent(spark, data_dir):
+    docs = read_corpus_table(spark, data_dir)
+    labelled, unlabelled = (
+        dict(drop_low_quality(docs.withColumnRenamed("lang", name)).groupBy(name).count().collect())
+        for name in ("lang", "hidden")
+    )
+    assert unlabelled == pytest.approx(labelled, rel=0.02)
+
+
+def test_a_long_text_is_judged_in_a_few_times_its_size(corpus):
+    judge, text = Judge(fit_references(corpus), Rules()), prose(random.Random(8), 1_500_000)
+    kept, n_bytes = peak_bytes(judge.keeps, Texts.of([text]), pa.array(["en"]))
+    assert kept.all() and n_bytes < 8 * len(text)
+
+
 def test_without_references_the_base_rules_decide(spark):
     assert assess_quality(frame(spark, [])).count() == 0
     alone = assess_quality(frame(spark, [(1, prose(random.Random(0), 60))])).first()

@@ -3,21 +3,34 @@
 Each language gets two reference histograms from all its documents: of character classes, and of its
 most common words. A document is compared with them by Jensen-Shannon distance. Symbol spam, tables
 and shouting stand out in the first, word lists and keyword stuffing in the second.
+
+Documents without a language are clustered by their most frequent word, which is a different one in
+each language, and every sizeable cluster gets references of its own.
 """
 
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import HashIndex, Tally, dense_ids, owners_of, sums
+from tremorlake.llm.arrays import (
+    HashIndex,
+    Tally,
+    bounds_of,
+    combine,
+    owners_of,
+    reduce_groups,
+    sums,
+)
 from tremorlake.llm.tasks import Batches, annotate, keep_where, map_batches, text_chunks
 from tremorlake.llm.texts import (
     NOT_WHITE,
     STARTS_CHARACTER,
-    Spans,
+    WHITE,
     Texts,
     byte_set,
     character_classes,
@@ -38,6 +51,7 @@ _N_CLASSES = len(_CLASSES) + 1
 _SHARE_STEPS = 1000
 _TALLY_ENTRIES = 1 << 22
 _CHUNK_BYTES = 1 << 18
+_GROUP = ("lang", "cluster")
 
 _SYMBOLS = byte_set(rb"[#*$%&|<>]")
 _DIGITS = byte_set(rb"[0-9]")
@@ -53,34 +67,66 @@ _FIELDS = (
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits. Distances run from 0 to 1, and short texts get an allowance for chance."""
+    """The limits. Distances run from 0 to 1, and short texts get an allowance for chance.
+
+    Every language judges its own documents. From `min_shared_docs` documents on it also vouches for
+    others, and so does a cluster that has `min_cluster_share` of those without a language.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.16
     max_word_distance: float = 0.30
     common_words: int = 24
-    min_reference_docs: int = 10
-    max_references: int = 512
+    min_shared_docs: int = 10
+    min_cluster_share: float = 0.002
+    max_languages: int = 20_000
+
+
+def _word_hashes(texts: Texts, split: Callable = Texts.words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of each text, and their bounds."""
+    hashes, counts = [], 0
+    for words in map(split, texts.blocks(_CHUNK_BYTES, WHITE)):
+        hashes.append(words.hashes())
+        counts += words.counts
+    return np.concatenate(hashes), bounds_of(counts)
+
+
+def _letter_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    return _word_hashes(texts, lambda block: block.lowered().words(_LETTERS))
+
 
+def _in_blocks(count: Callable[[Texts], np.ndarray], texts: Texts) -> np.ndarray:
+    return sum(map(count, texts.blocks(_CHUNK_BYTES, WHITE, STARTS_CHARACTER)))
 
-def _repeated_words(words: Spans) -> np.ndarray:
-    """Per text, the words that lie in a three-word window which occurs twice in it."""
-    ids = dense_ids(words.owners * len(words) + words.distinct()[1])
-    pairs = dense_ids(ids[:-1] * len(ids) + ids[1:])
-    triples = dense_ids(pairs[:-1] * len(ids) + ids[2:])
-    # The ids belong to one text, so a window that reaches into the next one is never found twice.
-    repeated = np.bincount(triples)[triples] > 1
-    covered = np.zeros(len(words), bool)
-    for shift in range(3):
-        covered[shift : shift + len(repeated)] |= repeated
-    return sums(covered, words.bounds)
 
+def _words_and_repeats(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, its words, and those that lie in a three-word window which occurs twice in it."""
+    hashes, bounds = _word_hashes(texts)
+    if len(texts) > 1:
+        # Each text has hashes of its own, so a window that reaches into the next one is unique.
+        hashes = combine(hashes, owners_of(bounds))
+    windows = np.zeros(max(len(hashes) - 2, 0), np.uint64)
+    parts = [slice(at, at + _CHUNK_BYTES) for at in range(0, len(windows), _CHUNK_BYTES)]
+    for part in parts:
+        windows[part] = combine(hashes[:-2][part], hashes[1:-1][part], hashes[2:][part])
+    covered, hashes = np.zeros(len(hashes), bool), np.sort(windows)
+    twice = HashIndex(np.unique(hashes[1:][hashes[1:] == hashes[:-1]]))
+    for part in parts:
+        starts = part.start + np.flatnonzero(twice.find(windows[part]) >= 0)
+        covered[starts[:, None] + np.arange(3)] = True
+    return np.diff(bounds), np.diff(np.searchsorted(np.flatnonzero(covered), bounds))
 
-def _duplicate_lines(texts: Texts, words: Spans) -> np.ndarray:
+
+def _characters_and_symbols(texts: Texts) -> np.ndarray:
+    in_words = texts.flags(NOT_WHITE) & texts.flags(STARTS_CHARACTER)
+    return np.stack([sums(in_words, texts.offsets), sums(texts.flags(_SYMBOLS), texts.offsets)])
+
+
+def _duplicate_lines(texts: Texts) -> np.ndarray:
     lines = texts.words(_IN_LINE)
-    n_words = np.diff(np.searchsorted(words.starts, [lines.starts, lines.ends]), axis=0)[0]
-    lines = lines.select(n_words > 0)
+    up_to_next = np.append(lines.starts, len(texts.data))
+    lines = lines.select(reduce_groups(np.logical_or, texts.flags(NOT_WHITE), up_to_next))
     different = np.unique(lines.owners * len(lines) + lines.distinct()[1])
     return lines.counts - np.bincount(different // max(1, len(lines)), minlength=len(texts))
 
@@ -126,131 +172,160 @@ def _excess(counts: np.ndarray, reference: np.ndarray, limit: float) -> tuple[np
 
 @dataclass
 class Reference:
-    """One language. `word_shares` has one more entry than `words`, for all other words."""
+    """A language or, without `lang`, a cluster. `word_shares` ends with all other words."""
 
     lang: str | None
+    n_docs: int
     class_shares: np.ndarray
     words: np.ndarray
     word_shares: np.ndarray
 
 
 class Judge:
-    """The rules and the references that they are applied with."""
+    """The rules and the references that they are applied with, the largest first."""
 
     def __init__(self, references: list[Reference], rules: Rules):
-        self.references, self.rules = references, rules
-        words = np.unique(np.concatenate([np.zeros(0, np.uint64), *(r.words for r in references)]))
-        self.n_common, self.index = len(words), HashIndex(words)
+        self.rules = rules
+        self._shared = [each for each in references if each.n_docs >= rules.min_shared_docs]
+        self._private = {r.lang: r for r in references if r.n_docs < rules.min_shared_docs}
 
-    def _nearest(self, texts: Texts) -> list[np.ndarray]:
+    def _nearest(self, texts: Texts, labels: np.ndarray) -> list[np.ndarray]:
         """For the reference that suits each text best: its name, both distances and the excess."""
-        words = texts.lowered().words(_LETTERS)
-        found = self.index.find(words.hashes()) + 1
-        word_counts = _histograms(found, words.owners, len(texts), self.n_common + 1)
-        class_counts = _class_counts(texts)
+        present = set(labels)
+        references = [each for each in self._shared if each.lang is not None or None in present]
+        references += [self._private[lang] for lang in present & self._private.keys()]
+        listed = np.unique(np.concatenate([np.zeros(0, np.uint64), *(r.words for r in references)]))
+        index, (hashes, bounds) = HashIndex(listed), _letter_words(texts)
+        word_counts = np.zeros((len(texts), len(listed) + 1), np.int64)
+        for at in range(0, len(hashes), _CHUNK_BYTES):
+            found = index.find(hashes[at : at + _CHUNK_BYTES]) + 1
+            owners = owners_of(np.clip(bounds - at, 0, len(found)))
+            word_counts += _histograms(found, owners, *word_counts.shape)
+        class_counts = _in_blocks(_class_counts, texts)
+
         langs, best = np.full(len(texts), None), np.full((3, len(texts)), np.inf)
-        for reference in self.references:
-            common = word_counts[:, self.index.find(reference.words) + 1]
-            common = np.column_stack([common, words.counts - common.sum(axis=1)])
+        for reference in references:
+            common = word_counts[:, index.find(reference.words) + 1]
+            common = np.column_stack([common, np.diff(bounds) - common.sum(axis=1)])
             by_class = _excess(class_counts, reference.class_shares, self.rules.max_class_distance)
             by_word = _excess(common, reference.word_shares, self.rules.max_word_distance)
             own = np.stack([by_class[0], by_word[0], np.maximum(by_class[1], by_word[1])])
-            closer = own[2] < best[2]
+            for_all = reference.lang is not None and reference.n_docs >= self.rules.min_shared_docs
+            closer = (own[2] < best[2]) & (for_all | (labels == reference.lang))
             best[:, closer], langs[closer] = own[:, closer], reference.lang
         return [langs, *best]
 
-    def assess(self, texts: Texts) -> list:
-        """The columns of `_FIELDS`."""
-        words = texts.words()
-        n_repeated = _repeated_words(words)
-        base_failed = _fails_base(words.counts, n_repeated, self.rules)
-        langs, class_distance, word_distance, excess = self._nearest(texts)
-        judged = np.isfinite(excess) & (words.counts >= self.rules.min_words)
+    def assess(self, texts: Texts, labels: pa.Array) -> list:
+        """The columns of `_FIELDS`, for texts and their `lang`."""
+        n_words, n_repeated = _words_and_repeats(texts)
+        base_failed = _fails_base(n_words, n_repeated, self.rules)
+        langs, class_distance, word_distance, excess = self._nearest(texts, labels.to_numpy(False))
+        judged = np.isfinite(excess) & (n_words >= self.rules.min_words)
         return [
-            words.counts,
-            sums(texts.flags(NOT_WHITE) & texts.flags(STARTS_CHARACTER), texts.offsets),
-            sums(texts.flags(_SYMBOLS), texts.offsets),
-            _duplicate_lines(texts, words),
+            n_words,
+            *_in_blocks(_characters_and_symbols, texts),
+            _duplicate_lines(texts),
             n_repeated,
             base_failed,
             ~base_failed & ~(judged & (excess > 1)),
             *(np.where(judged, column, None) for column in (langs, class_distance, word_distance)),
         ]
 
-    def keeps(self, texts: Texts) -> np.ndarray:
-        return self.assess(texts)[6]
+    def keeps(self, texts: Texts, labels: pa.Array) -> np.ndarray:
+        return self.assess(texts, labels)[6]
+
+
+def _lang_of(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
+
+
+def _most_frequent(hashes: np.ndarray) -> int:
+    different, counts = np.unique(np.append(hashes.view(np.int64), 0), return_counts=True)
+    return different[counts.argmax()]
 
 
-def _language_counts(docs: DataFrame, rules: Rules) -> DataFrame:
-    """Per `lang`: how often each word occurs, and in how many texts each class has each share."""
+def _group_counts(docs: DataFrame, rules: Rules) -> DataFrame:
+    """Per group: how often each word occurs, and in how many texts each class has each share."""
 
     def flush(tallies: dict):
         while tallies:
-            (lang, is_word), tally = tallies.popitem()
+            names, tally = tallies.popitem()
             keys, counts = tally.totals()
-            yield [[lang] * len(keys), np.full(len(keys), is_word), keys, counts]
+            yield [*(pa.repeat(name, len(keys)) for name in names), keys, counts]
 
     def run(batches: Batches):
         tallies = defaultdict(Tally)
         for chunk, texts in text_chunks(batches, _CHUNK_BYTES):
-            spaced, words = texts.words(), texts.lowered().words(_LETTERS)
-            usable = ~_fails_base(spaced.counts, _repeated_words(spaced), rules)
-            steps = np.rint(_shares(_class_counts(texts)) * _SHARE_STEPS).astype(np.int64)
-            steps += np.arange(_N_CLASSES) * (_SHARE_STEPS + 1)
-            langs, hashes = chunk["lang"].dictionary_encode("encode"), words.hashes()
-            for index, lang in enumerate(langs.dictionary.to_pylist()):
-                chosen = usable & (langs.indices.to_numpy() == index)
-                tallies[lang, True].add(hashes[chosen[words.owners]])
-                tallies[lang, False].add(steps[chosen].ravel().view(np.uint64))
+            usable = ~_fails_base(*_words_and_repeats(texts), rules)
+            steps = np.rint(_shares(_in_blocks(_class_counts, texts)) * _SHARE_STEPS)
+            steps = (steps + np.arange(_N_CLASSES) * (_SHARE_STEPS + 1)).astype(np.uint64)
+            (hashes, bounds), langs = _letter_words(texts), chunk["lang"].to_pylist()
+            groups = defaultdict(list)
+            for index in np.flatnonzero(usable):
+                own, lang = hashes[bounds[index] : bounds[index + 1]], langs[index]
+                groups[lang, _most_frequent(own) if lang is None else 0].append(index)
+            for group, members in groups.items():
+                own = [hashes[bounds[index] : bounds[index + 1]] for index in members]
+                tallies[*group, True].add(np.concatenate(own))
+                tallies[*group, False].add(steps[members].ravel())
             if sum(map(len, tallies.values())) > _TALLY_ENTRIES:
                 yield from flush(tallies)
         yield from flush(tallies)
 
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    rows = docs.select(lang.cast("string").alias("lang"), F.col("text").cast("string"))
-    counts = map_batches(rows, run, "lang string, is_word boolean, key bigint, n bigint")
-    return counts.groupBy("lang", "is_word", "key").agg(F.sum("n").alias("n"))
+    rows = docs.select(_lang_of(docs), F.col("text").cast("string"))
+    counts = map_batches(rows, run, "lang string, cluster long, is_word boolean, key long, n long")
+    return counts.groupBy(*_GROUP, "is_word", "key").agg(F.sum("n").alias("n"))
 
 
 def _reference(row) -> Reference:
-    steps = np.zeros(_N_CLASSES * (_SHARE_STEPS + 1))
-    steps[[step.key for step in row.steps]] = [step.n for step in row.steps]
-    below = steps.reshape(_N_CLASSES, -1).cumsum(axis=1)
-    medians = (2 * below < below[:, -1:]).sum(axis=1)
-    words = sorted(row.words or [])
+    words = sorted(row.words)
     counts = [word.n for word in words]
     keys = np.array([word.key for word in words], np.int64).view(np.uint64)
     word_shares = _shares(np.array([*counts, (row.n_words or 0) - sum(counts)]))
-    return Reference(row.lang, _shares(medians), keys, word_shares)
+    medians = np.sort(row.medians) % (_SHARE_STEPS + 1)
+    return Reference(row.lang, row.n_docs, _shares(medians), keys, word_shares)
 
 
 def fit_references(docs: DataFrame, rules: Rules = Rules()) -> list[Reference]:
-    """References from all documents that pass the base rules, one for each value of `lang`.
+    """References from all documents that pass the base rules: per `lang`, and per cluster.
 
     Class shares are medians over the documents, so junk among them does not shift the reference.
-    Documents without a language, or all if there is no such column, form one more group. A group
-    needs `min_reference_docs` documents, and the `max_references` largest are used.
+    They are smoothed with one document of the corpus's average, so that a lone piece of junk is no
+    language. More than `max_languages` are an error, as the references are broadcast.
     """
-    counts = materialize(_language_counts(docs, rules))
-    entry = F.struct("key", "n")
-    words = counts.where("is_word")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "key"))
+    counts = materialize(_group_counts(docs, rules))
+    words, steps = counts.where("is_word"), counts.where("NOT is_word")
+    rank = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("n"), "key"))
     common = words.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
-    parts = (
-        counts.where("NOT is_word")
-        .select("lang", entry.alias("step"))
-        .unionByName(common.select("lang", entry.alias("word")), True)
-        .unionByName(words.groupBy("lang").agg(F.sum("n").alias("n_words")), True)
+    of_class = Window.partitionBy(*_GROUP, F.floor(F.col("key") / (_SHARE_STEPS + 1)))
+    steps = steps.withColumns(
+        {"n_docs": F.sum("n").over(of_class), "up_to": F.sum("n").over(of_class.orderBy("key"))}
     )
-    languages = parts.groupBy("lang").agg(
-        F.collect_list("step").alias("steps"),
-        F.collect_list("word").alias("words"),
-        F.sum("n_words").alias("n_words"),
-        (F.sum("step.n") / _N_CLASSES).alias("n_docs"),
+    medians = steps.where("2 * up_to >= n_docs AND 2 * (up_to - n) < n_docs")
+    groups = (
+        medians.select(*_GROUP, "n_docs", F.col("key").alias("median"))
+        .unionByName(common.select(*_GROUP, F.struct("key", "n").alias("word")), True)
+        .unionByName(words.groupBy(*_GROUP).agg(F.sum("n").alias("n_words")), True)
+        .groupBy(*_GROUP)
+        .agg(
+            F.collect_list("median").alias("medians"),
+            F.collect_list("word").alias("words"),
+            F.sum("n_words").alias("n_words"),
+            F.max("n_docs").alias("n_docs"),
+        )
     )
-    large = languages.where(F.col("n_docs") >= rules.min_reference_docs)
-    chosen = large.orderBy(F.desc("n_docs"), "lang").limit(rules.max_references)
-    return [_reference(row) for row in chosen.collect()]
+    n_unlabelled = steps.where("lang IS NULL").agg(F.sum("n") / _N_CLASSES).first()[0] or 0
+    least_cluster = max(rules.min_shared_docs, rules.min_cluster_share * n_unlabelled)
+    chosen = groups.where(F.col("lang").isNotNull() | (F.col("n_docs") >= least_cluster))
+    rows = chosen.orderBy(F.desc("n_docs"), *_GROUP).limit(rules.max_languages + 1).collect()
+    if len(rows) > rules.max_languages:
+        raise ValueError(f"lang has more than max_languages={rules.max_languages} values")
+    references = list(map(_reference, rows))
+    average = _shares(sum((r.n_docs * r.class_shares for r in references), np.zeros(_N_CLASSES)))
+    return [
+        replace(each, class_shares=_shares(each.n_docs * each.class_shares + average))
+        for each in references
+    ]
 
 
 def _judge(docs: DataFrame, rules: Rules, references: list[Reference] | None):
@@ -265,15 +340,18 @@ def assess_quality(
 
     Words lie between ASCII white space. `base_failed` marks a text with fewer than `min_words`, or
     with too many of them in three-word windows that it repeats. Any other text is kept if some
-    reference is within both limits, so a wrong or missing `lang` costs no document. The references
-    are fitted on `docs` unless given.
+    reference is within both limits: that of its own `lang`, however rare, or of any common one. A
+    text without `lang`, or in a table without that column, is also compared with the clusters. The
+    references are fitted on `docs` unless given.
 
     Null is the empty text, which fails. Distances are null for a text below `min_words`, and also
     if there is no reference; then the base rules decide alone. Of equally near references the
-    larger language is named. Each row is judged alone, whatever its id.
+    larger language is named. Each row is judged alone, whatever its id. A long text is counted in
+    blocks and keeps only a hash per word, which takes about eight times its size at the peak.
     """
     judge = _judge(docs, rules, references)
-    return annotate(docs, lambda texts: judge.value.assess(texts), _FIELDS, _CHUNK_BYTES)
+    lang = _lang_of(docs)
+    return annotate(docs, lambda *chunk: judge.value.assess(*chunk), _FIELDS, _CHUNK_BYTES, lang)
 
 
 def drop_low_quality(
@@ -281,4 +359,4 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, unchanged, that `assess_quality` keeps."""
     judge = _judge(docs, rules, references)
-    return keep_where(docs, lambda texts: judge.value.keeps(texts))
+    return keep_where(docs, lambda *chunk: judge.value.keeps(*chunk), _lang_of(docs))

@@ -84,25 +84,28 @@ def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def annotate(
-    docs: DataFrame, work: Callable[[Texts], Sequence], fields: str, limit: int = CHUNK_BYTES
+    docs: DataFrame, work: Callable, fields: str, limit: int = CHUNK_BYTES, *others: Column
 ) -> DataFrame:
-    """`doc_id` and the `fields` that `work` computes for each text, without a shuffle."""
+    """`doc_id` and the `fields` that `work` computes from texts and `others`, without a shuffle."""
 
     def run(batches: Batches):
         for chunk, texts in text_chunks(batches, limit):
-            yield [chunk["doc_id"], *work(texts)]
+            yield [chunk["doc_id"], *work(texts, *chunk.columns[2:])]
 
-    return map_batches(id_and_text(docs), run, f"doc_id bigint, {fields}")
+    return map_batches(id_and_text(docs, *others), run, f"doc_id bigint, {fields}")
 
 
-def keep_where(docs: DataFrame, test: Callable[[Texts], np.ndarray]) -> DataFrame:
-    """The rows whose text passes `test`, with all their columns, without a shuffle."""
+def keep_where(docs: DataFrame, test: Callable[..., np.ndarray], *others: Column) -> DataFrame:
+    """The rows whose text and `others` pass `test`, with all their columns, without a shuffle."""
+    n_own, text = len(docs.columns), str(docs.columns.index("text"))
 
     def run(batches: Batches):
-        for chunk, texts in text_chunks(batches):
-            yield chunk.filter(pa.array(test(texts))).columns
+        for chunk, texts in text_chunks(batches, column=text):
+            yield chunk.filter(pa.array(test(texts, *chunk.columns[n_own:]))).columns[:n_own]
 
-    return map_batches(docs, run, docs.schema)
+    # By position, since Spark would read a dot in a name as the way into a struct.
+    numbered = docs.select("*", *others).toDF(*map(str, range(n_own + len(others))))
+    return map_batches(numbered, run, numbered.schema[:n_own]).toDF(*docs.columns)
 
 
 def whole_groups(batches: Batches, key: str, limit: int) -> Iterator[pa.Table]:
@@ -159,6 +162,15 @@ def sample_texts(docs: DataFrame, n_docs: int, max_bytes: int) -> Texts:
     return Texts.of(drawn.select("text").limit(n_docs).toArrow()["text"])
 
 
+def sample_excerpts(docs: DataFrame, n_docs: int, n_characters: int) -> Texts:
+    """Excerpts of at most `n_docs` texts of any length, with at most `n_characters` in all."""
+    n_rows = max(1, docs.count())
+    size = n_characters // max(1, min(n_docs, n_rows))
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - size, F.lit(0)) + 1) + 1
+    drawn = id_and_text(docs).where(is_drawn(n_docs / n_rows))
+    return Texts.of(drawn.select(F.substr("text", start, F.lit(size))).limit(n_docs).toArrow()[0])
+
+
 def in_fold(modulus: int, remainder: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, leaves this remainder. False without an id."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -1,5 +1,6 @@
 """Many texts as one array of UTF-8 bytes, so that whole batches are split and hashed at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -21,6 +22,7 @@ def byte_set(pattern: bytes) -> bytes:
     return bytes(regex.match(pattern, bytes([value])) is not None for value in range(256))
 
 
+WHITE = byte_set(rb"[\x20\x09-\x0D]")
 NOT_WHITE = byte_set(rb"[^\x20\x09-\x0D]")
 STARTS_CHARACTER = byte_set(rb"[^\x80-\xBF]")
 
@@ -74,6 +76,23 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def blocks(self, limit: int, *borders: bytes) -> Iterator["Texts"]:
+        """A lone long text in pieces, to count in one after the other; other texts as they are.
+
+        A piece ends after `limit` to twice as many bytes, before a byte of the first of the
+        `byte_set`s that has one there. It grows on for as long as none has.
+        """
+        start, at = 0, limit
+        while len(self) == 1 and at < len(self.data):
+            window = self.data[at : at + limit].tobytes()
+            found = next((n for b in borders if (n := window.translate(b).find(1)) >= 0), None)
+            if found is not None:
+                at += found
+                yield Texts(self.data[start:at], np.array([0, at - start]))
+                start = at
+            at += limit
+        yield Texts(self.data[start:], np.maximum(self.offsets - start, 0))
+
     def translated(self, table: bytes) -> "Texts":
         return Texts(np.frombuffer(self.data.tobytes().translate(table), np.uint8), self.offsets)
 
