@@ -1,10 +1,14 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, odd_rows, prose
-from tremorlake.llm.decontamination import drop_contaminated, find_contamination
+from tests.support import plan_text
+from tremorlake.llm.decontamination import Scanner, drop_contaminated, find_contamination
+from tremorlake.llm.texts import Texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -13,11 +17,11 @@ def words(text):
     return WORD.findall((text or "").encode().lower().decode())
 
 
-def brute_force(text, items):
+def brute_force(text, items, window=10):
     own, hit, found = words(text), set(), set()
     for item_id, item in items:
         item = words(item)
-        size = min(10, len(item))
+        size = min(window, len(item))
         windows = {tuple(item[at : at + size]) for at in range(len(item) - size + 1) if size}
         for at in range(len(own) - size + 1):
             if tuple(own[at : at + size]) in windows:
@@ -44,19 +48,47 @@ def case(spark):
     return rows, items, spark.createDataFrame(items, "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 19, 400])
-def test_hits_equal_brute_force_with_one_automaton_or_several(spark, case, automaton_bytes):
+def test_hits_equal_brute_force(spark, case):
     rows, items, benchmark = case
     docs = frame(spark, rows)
-    found = find_contamination(docs, benchmark, automaton_bytes=automaton_bytes).collect()
+    found = find_contamination(docs, benchmark).collect()
     assert bag(row[:4] for row in found) == bag((n, *brute_force(text, items)) for n, text in rows)
 
-    clean = drop_contaminated(docs, benchmark, automaton_bytes=automaton_bytes)
+    clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
     expected = [row for row in rows if not brute_force(row[1], items)[1]]
     assert bag(row[:2] for row in clean.collect()) == bag(expected)
 
 
+@pytest.mark.parametrize("window, alphabet", [(1, "abcdefghijk"), (3, "abcde"), (10, "ab")])
+def test_failure_links_and_lanes_miss_no_overlapping_window(window, alphabet):
+    rng = random.Random(window)
+
+    def text(size: int, letters: str = alphabet) -> str:
+        return " ".join(rng.choices(letters, k=size))
+
+    for _ in range(30):
+        sizes = [rng.randint(window // 2, 3 * window) for _ in range(4)]
+        items = [(str(n), text(size)) for n, size in enumerate(sizes)]
+        texts = [text(rng.choice([0, 1, 9, 300]), alphabet * 40 + "z") for _ in range(8)]
+        scanner = Scanner(pa.table(list(zip(*items)), ["item_id", "text"]), window)
+        found = list(zip(*scanner.scan(Texts.of(texts))[:3]))
+        assert found == [brute_force(own, items, window) for own in texts]
+
+
+def test_a_large_benchmark_takes_one_scan_and_no_copy(spark, tmp_path):
+    words = F.transform(F.sequence(F.lit(1), F.lit(50)), lambda n: F.hash("id", n) % 20_000)
+    benchmark = spark.range(20_000).select("id", F.concat_ws(" ", words)).toDF("item_id", "text")
+    leaked = benchmark.where("item_id = 19999").first().text
+    frame(spark, [(1, f"so {leaked}"), (2, "1 2 3")]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    found = find_contamination(docs, benchmark)
+    assert plan_text(found).count("MapInArrow") == 1 and found.inputFiles() == docs.inputFiles()
+    assert bag(row[:4] for row in found.collect()) == bag([(1, 51, 50, ["19999"]), (2, 3, 0, [])])
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(docs, benchmark, max_benchmark_bytes=5_000_000)
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "Ärger 😀: WHAT is—it? no; What,  is   two + two? Four it is."
     benchmark = spark.createDataFrame(

@@ -1,29 +1,25 @@
-"""Finding benchmark passages in documents with an Aho-Corasick automaton.
+"""Finding benchmark passages in documents with one Aho-Corasick automaton (see `automaton`).
 
 Both sides are normalised: A to Z become lower case, and everything but ASCII letters, digits and
-non-ASCII characters separates words. The automaton holds every window of the benchmark's items.
-Each task scans its texts once and maps the matches back to the original characters, so no text is
-shuffled.
+non-ASCII characters separates words. The automaton holds every window of the benchmark's items and
+is broadcast once. Each task scans its texts once and maps the matches back to the original
+characters, so no text is shuffled or copied.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import bounds_of, true_runs
-from tremorlake.llm.tasks import Batches, id_and_text, keep_where, map_batches, text_chunks
+from tremorlake.llm.arrays import bounds_of, ranges, sums, true_runs
+from tremorlake.llm.automaton import WindowAutomaton
+from tremorlake.llm.tasks import annotate, keep_where, text_chunks
 from tremorlake.llm.texts import STARTS_CHARACTER, Spans, Texts, byte_set
-from tremorlake.sources.scratch import materialize
 
 WINDOW_WORDS = 10
-AUTOMATON_BYTES = 1 << 19
+MAX_BENCHMARK_BYTES = 1 << 27
 
 _WORD_BYTES = byte_set(rb"[0-9a-z\x80-\xFF]")
 _FINDINGS = (
@@ -32,85 +28,61 @@ _FINDINGS = (
 )
 
 
-def _normalised(texts: Texts) -> tuple[Spans, list[str]]:
-    """The words, and each text as its words between single spaces, one character per byte."""
-    words = texts.lowered().words(_WORD_BYTES)
-    lists = pa.LargeListArray.from_arrays(words.bounds, words.to_arrow())
-    joined = pc.binary_join(lists, pa.scalar(b" ", pa.large_binary()))
-    return words, [f" {text.decode('latin-1')} " for text in joined.to_pylist()]
+def _words(texts: Texts) -> Spans:
+    return texts.lowered().words(_WORD_BYTES)
 
 
 class Scanner:
-    """The windows of some items. The automaton is built where it is first used."""
-
-    def __init__(self, items: list[tuple[str, str]], window: int):
-        self.items, self.window = items, window
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        holders = defaultdict(set)
-        _, normalised = _normalised(Texts.of([text for _, text in self.items]))
-        for (item_id, _), text in zip(self.items, normalised):
-            words = [word for word in text.split(" ") if word]
-            for first in range(max(len(words) - self.window, 0) + 1 if words else 0):
-                holders[tuple(words[first : first + self.window])].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for words, item_ids in holders.items():
-            automaton.add_word(f" {' '.join(words)} ", (len(words), tuple(item_ids)))
-        automaton.make_automaton()
-        return automaton
-
-    def _matches(self, normalised: str) -> Iterator:
-        return self._automaton.iter(normalised) if len(self._automaton) else iter(())
+    """The automaton of a table of `item_id` and `text`."""
+
+    def __init__(self, items: pa.Table, window: int):
+        hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for words in (_words(texts) for _, texts in text_chunks(items.to_batches())):
+            hashes.append(words.hashes())
+            counts.append(words.counts)
+        self._item_ids = items["item_id"].combine_chunks()
+        bounds = bounds_of(np.concatenate(counts))
+        self._automaton = WindowAutomaton(np.concatenate(hashes), bounds, window)
+
+    def _states(self, words: Spans) -> np.ndarray:
+        return self._automaton.scan(words.hashes(), words.bounds)
 
     def is_clean(self, texts: Texts) -> np.ndarray:
-        return np.array([next(self._matches(text), None) is None for text in _normalised(texts)[1]])
-
-    def scan(self, texts: Texts, item_ids: list[list], spans: list[list]) -> list:
-        """The columns of `_FINDINGS`, on top of the items and spans that were found before."""
-        words, normalised = _normalised(texts)
-        n_hit = np.zeros(len(texts), np.int64)
-        for index, text in enumerate(normalised):
-            matches = list(self._matches(text))
-            if not matches and not spans[index]:
-                continue
+        words = _words(texts)
+        return sums(self._automaton.longest[self._states(words)], words.bounds) == 0
+
+    def scan(self, texts: Texts) -> list:
+        """The columns of `_FINDINGS`."""
+        words = _words(texts)
+        states = self._states(words)
+        lasts = np.flatnonzero(self._automaton.longest[states])
+        sizes, hit = self._automaton.longest[states[lasts]], np.zeros(len(words), bool)
+        hit[ranges(lasts + 1 - sizes, sizes)] = True
+        n_hit, item_ids, spans = sums(hit, words.bounds), [[]] * len(texts), [[]] * len(texts)
+        for index in np.flatnonzero(n_hit):
             own = slice(words.bounds[index], words.bounds[index + 1])
-            starts, ends = (at[own] - texts.offsets[index] for at in (words.starts, words.ends))
-            hit = np.zeros(len(starts), bool)
-            for span in spans[index]:
-                hit[span["first_word"] : span["end_word"]] = True
-            # A match ends on the space after its last word.
-            end_words = np.searchsorted(bounds_of(ends - starts + 1), [end for end, _ in matches])
-            for end_word, (_, (n_words, _)) in zip(end_words, matches):
-                hit[end_word - n_words : end_word] = True
-
-            characters = bounds_of(Texts.of([texts[index].tobytes()]).flags(STARTS_CHARACTER))
-            spans[index] = [
-                (first, end, characters[starts[first]], characters[ends[end - 1]])
-                for first, end in zip(*true_runs(hit))
-            ]
-            item_ids[index] = sorted(set(item_ids[index]).union(*(ids for _, (_, ids) in matches)))
-            n_hit[index] = hit.sum()
-        return [words.counts, n_hit, item_ids, [[tuple(span) for span in own] for own in spans]]
-
-
-def _scanners(
-    benchmark: DataFrame, text_columns: Sequence[str], window: int, automaton_bytes: int
-) -> Iterator:
-    """Broadcast scanners that together hold all items: one, unless the benchmark is too large."""
+            items = np.unique(np.concatenate(list(self._automaton.items_ending_at(states[own]))))
+            item_ids[index] = sorted(set(self._item_ids.take(items).to_pylist()))
+
+            firsts, ends = true_runs(hit[own])
+            edges = np.stack([words.starts[own][firsts], words.ends[own][ends - 1]])
+            characters = np.flatnonzero(Texts.of([texts[index].tobytes()]).flags(STARTS_CHARACTER))
+            edges = np.searchsorted(characters, edges - texts.offsets[index])
+            spans[index] = list(zip(firsts, ends, *edges))
+        return [words.counts, n_hit, item_ids, spans]
+
+
+def _scanner(benchmark: DataFrame, text_columns: Sequence[str], window: int, max_bytes: int):
+    """The broadcast scanner of all items, once their size is known to allow that."""
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.explode(F.array(*text_columns)).alias("text"),
-    ).where(F.col("text").isNotNull())
-    context = benchmark.sparkSession.sparkContext
-    held, size = [], 0
-    for item_id, text in items.distinct().coalesce(context.defaultParallelism).toLocalIterator():
-        if held and size + len(text) > automaton_bytes:
-            yield context.broadcast(Scanner(held, window))
-            held, size = [], 0
-        held.append((item_id, text))
-        size += len(text.encode()) + len(item_id)
-    yield context.broadcast(Scanner(held, window))
+    ).dropna()
+    n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0] or 0
+    if n_bytes > max_bytes:
+        raise ValueError(f"the benchmark has {n_bytes} bytes, more than max_benchmark_bytes")
+    scanner = Scanner(items.distinct().toArrow(), window)
+    return benchmark.sparkSession.sparkContext.broadcast(scanner)
 
 
 def find_contamination(
@@ -118,7 +90,7 @@ def find_contamination(
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_words`, `n_hit`, sorted `item_ids` and `spans`.
 
@@ -127,28 +99,14 @@ def find_contamination(
     lies in an occurrence of any window. `spans` are the runs of hit words, as half-open ranges of
     words and of the original text's characters.
 
-    An automaton takes about 500 times the size of its items, so it is given `automaton_bytes` of
-    them at most. A larger benchmark takes one more scan for each such part, with the same result.
+    Each worker holds the automaton, at about 15 times the benchmark's size, so a benchmark beyond
+    `max_benchmark_bytes` is an error. A text is scanned whole, in about as many times its own size.
 
     Null and empty texts have no words, on either side. An item without an id counts as `""`, and
     items that share an id count once. Each row of `docs` is judged alone, whatever its id.
     """
-
-    def scanned(rows: DataFrame, scanner, carried: list[str]) -> DataFrame:
-        def run(batches: Batches):
-            for chunk, texts in text_chunks(batches):
-                before = (chunk[name].to_pylist() for name in ("item_ids", "spans"))
-                yield [*chunk.select(carried).columns, *scanner.value.scan(texts, *before)]
-
-        return map_batches(rows, run, f"{rows.select(carried).schema.toDDL()}, {_FINDINGS}")
-
-    nothing = F.array().cast("array<string>")
-    rows = id_and_text(docs, nothing.alias("item_ids"), nothing.alias("spans"))
-    scanners = _scanners(benchmark, text_columns, window, automaton_bytes)
-    scanner = next(scanners)
-    for following in scanners:
-        rows, scanner = materialize(scanned(rows, scanner, ["doc_id", "text"])), following
-    return scanned(rows, scanner, ["doc_id"])
+    scanner = _scanner(benchmark, text_columns, window, max_benchmark_bytes)
+    return annotate(docs, lambda texts: scanner.value.scan(texts), _FINDINGS)
 
 
 def drop_contaminated(
@@ -156,10 +114,8 @@ def drop_contaminated(
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, in which `find_contamination` finds no hit."""
-    for index, scanner in enumerate(_scanners(benchmark, text_columns, window, automaton_bytes)):
-        docs = materialize(docs) if index else docs
-        docs = keep_where(docs, lambda texts, scanner=scanner: scanner.value.is_clean(texts))
-    return docs
+    """The rows of `docs`, with all their columns, in which `find_contamination` finds no hit."""
+    scanner = _scanner(benchmark, text_columns, window, max_benchmark_bytes)
+    return keep_where(docs, lambda texts: scanner.value.is_clean(texts))
