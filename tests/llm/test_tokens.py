@@ -110,6 +110,18 @@ def test_another_dictionary_is_noticed(spark, store, tmp_path):
         read_tokens(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    "n_docs, n_words, trained", [(100, 2000, True), (1, 90_000, True), (1, 3, False)]
+)
+def test_long_texts_train_a_dictionary_and_a_fallback_is_noted(
+    spark, tmp_path, n_docs, n_words, trained
+):
+    docs = frame(spark, [(n, prose(random.Random(n), n_words)) for n in range(n_docs)])
+    write_tokens(docs, str(tmp_path), vocabulary_path("word_bpe_49k.json"), 2)
+    header = spark.read.parquet(f"{tmp_path}/header").first()
+    assert header.trained == (len(header.dictionary) > 10_000) == trained
+
+
 def test_empty_tables(spark, tmp_path):
     docs, path = frame(spark, []), str(tmp_path / "store")
     assert count_tokens(docs, vocabulary_path("piece_bpe_32k.model")).count() == 0

@@ -6,12 +6,13 @@ dictionary that is trained on serialized id arrays. A store is a folder of three
 - `blocks`: runs of documents in ascending id order. A row has their frames back to back, an index
   of offsets into them, and the SHA-256 of the dictionary that they need.
 - `parts`: for each file of blocks, the number of ids before it.
-- `header`: the dictionary, its SHA-256 and the width of an id. It is written last.
+- `header`: the dictionary, its SHA-256, whether it is trained and the width of an id. It is
+  written last.
 """
 
 import hashlib
+import logging
 from collections.abc import Collection
-from contextlib import suppress
 from functools import cached_property
 
 import numpy as np
@@ -25,14 +26,17 @@ from pyspark.sql.types import StructType
 
 from tremorlake.llm.arrays import bounds_of
 from tremorlake.llm.pieces import PieceCache, Tokenizer, cached_ids, load_tokenizer, packed_ids
-from tremorlake.llm.tasks import Batches, id_and_text, map_batches, sample_texts, text_chunks
+from tremorlake.llm.tasks import Batches, id_and_text, map_batches, sample_excerpts, text_chunks
 from tremorlake.llm.texts import Texts
 
+log = logging.getLogger(__name__)
+
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCS = 500
 
-_SAMPLE_DOC_BYTES = 1 << 13
-_MIN_SAMPLE_DOCS = 16
+_CHARACTERS_PER_SAMPLE_DOC = 1 << 13
+# The dictionary serves short documents, so it learns from slices of this size.
+_SLICE_BYTES = 1 << 11
 _LEVEL = 1
 _ROW_GROUP_BYTES = 1 << 23
 
@@ -42,7 +46,7 @@ _BLOCKS = (
     "offsets array<bigint>, frames binary"
 )
 _PARTS = "part int, ids_before bigint"
-_HEADER = "dictionary binary, dictionary_sha256 string, id_bytes int, end_id bigint"
+_HEADER = "dictionary binary, dictionary_sha256 string, trained boolean, id_bytes int, end_id long"
 
 
 class Serializer:
@@ -66,14 +70,19 @@ class Serializer:
         return Texts(ids.view(np.uint8), self.id_bytes * bounds_of(packed.lengths // 4 + 1))
 
 
-def _train_dictionary(sample: Texts, size: int) -> bytes:
-    """A trained dictionary or, if there is too little to train on, the sample itself."""
-    if len(sample) >= _MIN_SAMPLE_DOCS and len(sample.data) >= size:
-        arrays = sample.to_arrow().to_pylist()
-        with suppress(zstandard.ZstdError):
-            return zstandard.train_dictionary(size, arrays, k=256, d=6, level=_LEVEL).as_bytes()
-    # The zeros keep the ids from being mistaken for the header of a trained dictionary.
-    return bytes(8) + sample.data[-size:].tobytes()
+def _train_dictionary(sample: Texts, size: int) -> tuple[bytes, bool]:
+    """A dictionary, and whether it is trained. From too few ids, it is the sample itself."""
+    slices = [
+        array[start : start + _SLICE_BYTES]
+        for array in sample.to_arrow().to_pylist()
+        for start in range(0, len(array), _SLICE_BYTES)
+    ]
+    try:
+        return zstandard.train_dictionary(size, slices, k=256, d=6, level=_LEVEL).as_bytes(), True
+    except zstandard.ZstdError as error:
+        log.warning("%d bytes of ids serve as the dictionary: %s", len(sample.data), error)
+        # The zeros keep the ids from being mistaken for the header of a trained dictionary.
+        return bytes(8) + sample.data[-size:].tobytes(), False
 
 
 def _write_small(spark: SparkSession, path: str, schema: str, *columns: list) -> None:
@@ -91,8 +100,9 @@ def write_tokens(
 ) -> None:
     """Encode every text, append `end_id`, and write a store into the new folder `path`.
 
-    The dictionary is trained on at most `sample_docs` short documents; it changes no id. The texts
-    are shuffled once, into ranges of ids, and each task encodes and writes its own range.
+    The dictionary is trained on excerpts of at most `sample_docs` documents, short or long; it
+    changes no id. The texts are shuffled once, into ranges of ids, and each task encodes and writes
+    its own range. A text is encoded whole, in about 15 times its size of memory.
 
     Null is the empty text, and is stored as `end_id` alone. Every row is stored: those that share
     an id in the order of a hash of their text, and those without an id last.
@@ -100,9 +110,9 @@ def write_tokens(
     spark = docs.sparkSession
     own = Serializer(load_tokenizer(spark, tokenizer_path), end_id)
     serializer = spark.sparkContext.broadcast(own)
-    sample = own.serialize(sample_texts(docs, sample_docs, _SAMPLE_DOC_BYTES))
-    dictionary, id_bytes = _train_dictionary(sample, dictionary_bytes), own.id_bytes
-    digest = hashlib.sha256(dictionary).hexdigest()
+    sample = sample_excerpts(docs, sample_docs, sample_docs * _CHARACTERS_PER_SAMPLE_DOC)
+    dictionary, trained = _train_dictionary(own.serialize(sample), dictionary_bytes)
+    digest, id_bytes = hashlib.sha256(dictionary).hexdigest(), own.id_bytes
 
     def run(batches: Batches):
         shared = zstandard.ZstdCompressionDict(dictionary)
@@ -129,7 +139,8 @@ def write_tokens(
     totals = sorted(written.groupBy("part").sum("n_ids").collect())
     before = bounds_of([total for _, total in totals]).tolist()
     _write_small(spark, f"{path}/parts", _PARTS, [part for part, _ in totals], before[:-1])
-    _write_small(spark, f"{path}/header", _HEADER, [dictionary], [digest], [id_bytes], [end_id])
+    header = (dictionary, digest, trained, id_bytes, end_id)
+    _write_small(spark, f"{path}/header", _HEADER, *([value] for value in header))
 
 
 def read_tokens(
