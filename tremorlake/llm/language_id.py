@@ -5,26 +5,32 @@ a language are clustered, since one language comes in several styles and subject
 language of the centroid with the highest cosine, and is rejected if it is far even from that.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import mix, owners_of, run_bounds, sums
+from tremorlake.llm.arrays import bounds_of, mix, owners_of, run_bounds, sums
 from tremorlake.llm.tasks import Batches, annotate, is_drawn, map_batches, map_groups, text_chunks
-from tremorlake.llm.texts import Texts, character_classes
+from tremorlake.llm.texts import STARTS_CHARACTER, WHITE, Texts, character_classes
+from tremorlake.sources.scratch import materialize
 
 UNDETERMINED = "und"
 CENTROIDS = 4
 SAMPLE_DOCS = 2000
-MAX_LANGUAGES = 512
+MAX_LANGUAGES = 10_000
+MAX_MODEL_BYTES = 1 << 28
 
 _FEATURE_BITS = 16
 _N_FEATURES = 1 << _FEATURE_BITS
 _CHUNK_BYTES = 1 << 18
+_ENTRY_BYTES = 8
 _GRAM_FACTORS = mix(np.arange(1, 4)).astype(np.uint32) | np.uint32(1)
 _CLUSTER_PASSES = 8
 # A text is rejected below this share of the cosine that the farthest twentieth of a language has.
@@ -39,6 +45,12 @@ class Vectors:
     weights: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Vectors":
+        """From the list columns `features` and `weights`."""
+        lists = [pc.list_flatten(rows[name]).to_numpy() for name in ("features", "weights")]
+        return cls(*lists, bounds_of(pc.list_value_length(rows["features"]).to_numpy()))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -52,7 +64,14 @@ class Vectors:
         norms = np.sqrt(sums(weights * weights, self.bounds)).astype(np.float32)
         return Vectors(self.features, weights / norms[self.owners], self.bounds)
 
-    def cosines(self, centroids: np.ndarray) -> np.ndarray:
+    def dense(self) -> Iterator[np.ndarray]:
+        """Each vector in full, one at a time."""
+        for start, end in pairwise(self.bounds):
+            vector = np.zeros(_N_FEATURES, np.float32)
+            vector[self.features[start:end]] = self.weights[start:end]
+            yield vector
+
+    def cosines(self, centroids: Iterable[np.ndarray]) -> np.ndarray:
         products = (centroid.take(self.features) * self.weights for centroid in centroids)
         return np.stack([sums(product, self.bounds) for product in products], axis=1)
 
@@ -63,6 +82,16 @@ class Vectors:
 
 def count_grams(texts: Texts) -> Vectors:
     """The n-gram counts of each text. Whatever is no letter reads as a border between words."""
+    if len(texts) != 1 or len(texts.data) <= _CHUNK_BYTES:
+        return _count_at_once(texts)
+    counts = np.zeros(_N_FEATURES, np.int64)
+    for block in map(_count_at_once, texts.blocks(_CHUNK_BYTES, WHITE, STARTS_CHARACTER)):
+        counts[block.features] += block.weights
+    features = np.flatnonzero(counts)
+    return Vectors(features, counts[features], np.array([0, len(features)]))
+
+
+def _count_at_once(texts: Texts) -> Vectors:
     points, positions = texts.lowered().code_points()
     bounds = np.searchsorted(positions, texts.offsets)
     kinds = character_classes(r"\p{L}", r"\p{M}").take(points)
@@ -87,18 +116,18 @@ def count_grams(texts: Texts) -> Vectors:
 
 @dataclass
 class Centroids:
-    """One entry of `langs` and of `least_cosines` for each row of `centroids`."""
+    """One entry of `langs` and of `least_cosines` for each of the `centroids`."""
 
     idf: np.ndarray
     langs: list[str]
-    centroids: np.ndarray
+    centroids: Vectors
     least_cosines: np.ndarray
 
     def predict(self, texts: Texts) -> list:
         if not self.langs:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)]
         vectors = count_grams(texts).weighted(self.idf)
-        cosines = vectors.cosines(self.centroids)
+        cosines = vectors.cosines(self.centroids.dense())
         nearest, scores = cosines.argmax(axis=1), np.clip(cosines.max(axis=1), 0, 1)
         no_letter = np.diff(vectors.bounds) == 0
         langs = np.where(no_letter, UNDETERMINED, np.array(self.langs, object)[nearest])
@@ -131,22 +160,25 @@ def _cluster(vectors: Vectors, n_centroids: int) -> tuple[np.ndarray, float]:
 
 
 def fit_languages(
-    docs: DataFrame, n_centroids: int = CENTROIDS, sample_docs: int = SAMPLE_DOCS
+    docs: DataFrame,
+    n_centroids: int = CENTROIDS,
+    sample_docs: int = SAMPLE_DOCS,
+    max_languages: int = MAX_LANGUAGES,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> Centroids:
     """Learn from the `text` and `lang` of the rows that have both.
 
     Document frequencies come from all those rows. Each language is clustered in one task, on a
-    repeatable sample of at most `sample_docs` texts. More than 512 languages are refused, as the
-    centroids are broadcast.
+    repeatable sample of at most `sample_docs` texts. The sparse centroids are broadcast, so going
+    beyond `max_languages` or `max_model_bytes` is an error; no language is ever left out.
     """
     labelled = docs.select(
         "doc_id", F.col("text").cast("string"), F.col("lang").cast("string")
     ).dropna(subset=["text", "lang"])
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    idf = _inverse_frequencies(labelled, sum(n for _, n in sizes))
-    names = sorted(lang for lang, _ in sizes)
+    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than max_languages={max_languages} values")
+    idf, names = _inverse_frequencies(labelled, sum(sizes.values())), sorted(sizes)
 
     def vectorize(batches: Batches):
         for chunk, texts in text_chunks(batches, _CHUNK_BYTES):
@@ -162,32 +194,26 @@ def fit_languages(
         bounds = run_bounds(table["language"].to_numpy())
         for start, end in zip(bounds, bounds[1:]):
             own = table[start:end].sort_by("draw")[:sample_docs]
-            features, weights = (own[name].combine_chunks() for name in ("features", "weights"))
-            offsets = features.offsets.to_numpy()
-            vectors = Vectors(
-                features.flatten().to_numpy(), weights.flatten().to_numpy(), offsets - offsets[0]
-            )
-            centroids, least = _cluster(vectors, n_centroids)
-            yield [[own["language"][0].as_py()], [centroids.tobytes()], [least]]
+            centroids, least = _cluster(Vectors.of(own), n_centroids)
+            for number, centroid in enumerate(centroids):
+                features = np.flatnonzero(centroid)
+                row = (own["language"][0].as_py(), number, features, centroid[features], least)
+                yield [[value] for value in row]
 
     language = F.array_position(F.lit(names).cast("array<string>"), F.col("lang")).cast("int")
-    shares = F.lit([min(1.0, sample_docs / dict(sizes)[name]) for name in names])
+    shares = F.lit([min(1.0, sample_docs / sizes[name]) for name in names])
     drawn = labelled.where(is_drawn(F.try_element_at(shares.cast("array<double>"), language)))
     sample = drawn.select("text", language.alias("language"), F.xxhash64("text").alias("draw"))
-    fields = "language int, draw bigint, features array<int>, weights array<float>"
-    fitted = map_groups(
-        map_batches(sample, vectorize, fields),
-        "language",
-        cluster,
-        "language int, centroids binary, least double",
-    )
-    rows = [
-        (names[language - 1], centroid, least)
-        for language, centroids, least in sorted(fitted.collect())
-        for centroid in np.frombuffer(centroids, np.float32).reshape(-1, _N_FEATURES)
-    ]
-    langs, centroids, least_cosines = zip(*rows) if rows else ((), (), ())
-    return Centroids(idf, list(langs), np.array(centroids), np.array(least_cosines))
+    vector = "features array<int>, weights array<float>"
+    vectors = map_batches(sample, vectorize, f"language int, draw bigint, {vector}")
+    fields = f"language int, number int, {vector}, least double"
+    fitted = materialize(map_groups(vectors, "language", cluster, fields))
+    n_bytes = fitted.agg(F.sum(_ENTRY_BYTES * F.size("features"))).first()[0] or 0
+    if n_bytes > max_model_bytes:
+        raise ValueError(f"the centroids take {n_bytes} bytes, which is more than max_model_bytes")
+    rows = fitted.toArrow().sort_by([("language", "ascending"), ("number", "ascending")])
+    langs = [names[language - 1] for language in rows["language"].to_pylist()]
+    return Centroids(idf, langs, Vectors.of(rows), rows["least"].to_numpy())
 
 
 def identify_languages(docs: DataFrame, model: Centroids) -> DataFrame:
@@ -197,7 +223,8 @@ def identify_languages(docs: DataFrame, model: Centroids) -> DataFrame:
     farther from it than that language's own texts are; it is likely in none of those learned.
 
     A text that is null or has no letter is `und`, with score 0, and rejected; so is every text if
-    nothing was learned. Ties go to the language that sorts first. Each row is judged alone.
+    nothing was learned. Ties go to the language that sorts first. Each row is judged alone. A long
+    text is counted block by block, in fixed memory, and a word that fills a block reads as several.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "lang_pred string, score double, rejected boolean"
