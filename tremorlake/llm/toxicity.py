@@ -2,8 +2,9 @@
 
 The lexicon holds the words and stems that are far more common in toxic texts than in clean ones.
 Every word of a text is matched against it (`levenshtein`). A match weighs by how well it told the
-two kinds apart, and by its context: little if it is quoted or reported, more if it is aimed at
-someone. A logistic curve turns the amount and density of that evidence into a probability.
+two kinds apart, and by the window of words around it: little if it is reported or quoted there,
+more if it is aimed at someone. A logistic curve turns the amount and density of that evidence into
+a probability.
 """
 
 from dataclasses import dataclass
@@ -22,12 +23,13 @@ from tremorlake.llm.texts import Spans, Texts, byte_set
 from tremorlake.sources.scratch import materialize
 
 SAMPLE_DOCS = 10_000
-MAX_TERMS = 1024
 CONTEXT_WORDS = 6
-QUOTED_FACTOR, AIMED_FACTOR = 0.15, 1.5
 
+_PLAIN, _REPORTED, _AIMED, _QUOTED = range(4)
+# What a hit counts in each context before any is seen, and how many texts that belief is worth.
+_PRIOR_FACTORS, _PRIOR_TEXTS = np.array([1.0, 0.15, 1.5, 0.15]), 200
 _STEM_LETTERS = (4, 5, 6, 7)
-_FUZZY_LETTERS, _TERM_LETTERS = 5, 32
+_FUZZY_LETTERS = 5
 _MIN_SURPRISE, _MIN_RATIO = 7.0, 8.0
 # Before any is seen, misspellings of a term are expected in this share of its toxic documents.
 _MISSPELLED_SHARE = 0.25
@@ -37,6 +39,8 @@ _RIDGE, _NEWTON_STEPS = 0.1, 25
 # Digits and @ stay within words, because they stand in for letters.
 _WORD_BYTES = byte_set(rb"[a-z0-9@\x80-\xFF]")
 _SEPARATORS = {"“": '  "', "”": '"  ', "„": '  "', "«": ' "', "»": '" ', "’": "'  ", "\xa0": "  "}
+# What may stand right before a quotation mark that opens.
+_LEAD_INS = list(b" \t\n([:")
 # Words that report or mention speech, and words that address someone, in four languages.
 _REPORTING = (
     "said says wrote called calling quoted word term insult slur "
@@ -53,8 +57,8 @@ def _words(texts: Texts) -> Spans:
     return Texts(np.frombuffer(data, np.uint8), texts.offsets).words(_WORD_BYTES)
 
 
-def _context_factors(words: Spans, hits: np.ndarray, cues: HashIndex, n_reporting: int):
-    """How much each hit counts, by the window of words around it."""
+def _contexts(words: Spans, hits: np.ndarray, cues: HashIndex, n_reporting: int) -> np.ndarray:
+    """The context of each hit. A quotation must open and close within the window to count."""
     owners = words.owners[hits]
     first, last = words.bounds[owners], words.bounds[owners + 1] - 1
     low, high = np.maximum(hits - CONTEXT_WORDS, first), np.minimum(hits + CONTEXT_WORDS, last)
@@ -62,13 +66,17 @@ def _context_factors(words: Spans, hits: np.ndarray, cues: HashIndex, n_reportin
     reporting = bounds_of((found >= 0) & (found < n_reporting))
     addressing = bounds_of(found >= n_reporting)
 
-    quotes, offsets = np.flatnonzero(words.texts.data == ord('"')), words.texts.offsets
-    before = np.searchsorted(quotes, words.starts[hits])
-    opened = (before - np.searchsorted(quotes, offsets[owners])) % 2 == 1
-    closes = before < np.searchsorted(quotes, offsets[owners + 1])
-    quoted = (opened & closes) | (reporting[hits] > reporting[low])
-    aimed = addressing[high + 1] > addressing[low]
-    return np.where(quoted, QUOTED_FACTOR, np.where(aimed, AIMED_FACTOR, 1.0))
+    # The window reaches up to the words beyond it, or to the ends of the text.
+    data, offsets = words.texts.data, words.texts.offsets
+    start = np.where(low > first, words.ends[low - 1], offsets[owners])
+    end = np.where(high < last, words.starts.take(high + 1, mode="clip"), offsets[owners + 1])
+    quotes = np.concatenate([[-1], np.flatnonzero(data == ord('"')), [len(data)]])
+    after = np.searchsorted(quotes, words.starts[hits])
+    opening, closing = quotes[after - 1], quotes[after]
+    opens = (opening == offsets[owners]) | np.isin(data.take(opening - 1, mode="clip"), _LEAD_INS)
+    quoted = opens & (opening >= start) & (closing < end)
+    reported, aimed = reporting[hits] > reporting[low], addressing[high + 1] > addressing[low]
+    return np.select([reported, aimed, quoted], [_REPORTED, _AIMED, _QUOTED], _PLAIN)
 
 
 class Matcher:
@@ -84,17 +92,19 @@ class Matcher:
         return LexiconAutomaton(self.terms)
 
     def find(self, texts: Texts) -> tuple[np.ndarray, ...]:
-        """Words per text; and per text its slots and their hits in context, with their bounds."""
+        """Words per text; and per text its slots and their hits by context, with their bounds."""
         words = _words(texts)
         different, which = words.distinct()
         terms, edits = self._automaton.match(Texts.of(different))
         hits = np.flatnonzero(terms[which] != NO_MATCH)
         slots = (2 * terms + (edits > 0))[which[hits]]
-        factors = _context_factors(words, hits, self._cues, len(_REPORTING.split()))
+        contexts = _contexts(words, hits, self._cues, len(_REPORTING.split()))
         keys, inverse = np.unique(words.owners[hits] * self.n_slots + slots, return_inverse=True)
         owners, slots = np.divmod(keys, max(1, self.n_slots))
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        return words.counts, slots, np.bincount(inverse, factors).astype(float), bounds
+        by_context = np.zeros((len(keys), len(_PRIOR_FACTORS)))
+        np.add.at(by_context, (inverse, contexts), 1)
+        return words.counts, slots, by_context, bounds
 
 
 def _features(n_words, weights, amounts, bounds) -> np.ndarray:
@@ -113,11 +123,12 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     matcher: Matcher
     slot_weights: np.ndarray
+    context_factors: np.ndarray
     coefficients: np.ndarray
 
     def score(self, texts: Texts) -> list:
-        n_words, slots, amounts, bounds = self.matcher.find(texts)
-        weights = self.slot_weights[slots]
+        n_words, slots, by_context, bounds = self.matcher.find(texts)
+        weights, amounts = self.slot_weights[slots], by_context @ self.context_factors
         scores = _sigmoid(_features(n_words, weights, amounts, bounds) @ self.coefficients)
         names = pa.array([term.text for term in self.matcher.terms], pa.string())
         counted = weights > 0
@@ -150,8 +161,8 @@ def _surprise(n_toxic, n_clean, toxic_share: float, log):
     return in_toxic + n_clean * log((n_clean + 1e-9) / (n * (1 - toxic_share)))
 
 
-def _mine_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[Term]:
-    """The words and stems that lean most clearly to the toxic side, the clearest first."""
+def _mine_terms(sample: DataFrame, toxic_share: float) -> list[Term]:
+    """All words and stems that lean clearly to the toxic side, the clearest first."""
 
     def run(batches: Batches):
         for chunk, texts in text_chunks(batches, 1 << 22):
@@ -161,10 +172,10 @@ def _mine_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[T
             spelled = [word.decode(errors="replace") for word in different.to_pylist()]
             spelled = pa.array(spelled, pa.string())
             lengths = pc.utf8_length(spelled).to_numpy()[which]
-            for letters in (_TERM_LETTERS, *_STEM_LETTERS):
-                is_stem = letters != _TERM_LETTERS
+            for letters in (None, *_STEM_LETTERS):
+                is_stem = letters is not None
                 terms = pc.utf8_slice_codeunits(spelled, 0, letters).dictionary_encode()
-                fitting = lengths >= letters if is_stem else lengths <= letters
+                fitting = lengths >= (letters or 0)
                 keys = owners[fitting] << 32 | terms.indices.to_numpy()[which[fitting]]
                 holders, held = np.divmod(np.unique(keys), 1 << 32)
                 n = len(terms.dictionary)
@@ -183,12 +194,23 @@ def _mine_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> list[T
     )
     # A stem in no more toxic texts than a term that it starts would only hide misspellings.
     terms, covered = [], set()
-    for row in best.limit(max_terms * (1 + len(_STEM_LETTERS))).collect():
+    for row in best.collect():
         if not (row.is_stem and (row.term, row.n_toxic) in covered):
             is_fuzzy = not row.is_stem and len(row.term) >= _FUZZY_LETTERS
             terms.append(Term(row.term, int(is_fuzzy), row.is_stem))
             covered.update((row.term[:letters], row.n_toxic) for letters in _STEM_LETTERS)
-    return terms[:max_terms]
+    return terms
+
+
+def _context_factors(by_context: np.ndarray, owners: np.ndarray, toxic: np.ndarray, share: float):
+    """How far a hit in each context leans to the toxic side, relative to a plain one."""
+    occurs = np.zeros((len(toxic), len(_PRIOR_FACTORS)), bool)
+    np.logical_or.at(occurs, owners, by_context > 0)
+    n_toxic, n_texts = occurs[toxic].sum(axis=0), occurs.sum(axis=0)
+    odds = (n_toxic + share) / (n_texts - n_toxic + 1 - share)
+    leaning = np.log(np.maximum(odds * (1 - share) / share, 1))
+    observed = leaning / leaning[_PLAIN] if leaning[_PLAIN] else _PRIOR_FACTORS
+    return (n_texts * observed + _PRIOR_TEXTS * _PRIOR_FACTORS) / (n_texts + _PRIOR_TEXTS)
 
 
 def _logistic(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -204,10 +226,12 @@ def _logistic(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> n
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `toxic`), on at most `sample_docs` documents of each kind.
 
+    That sample is the only bound: every term that it supports enters the lexicon, at any length.
+
     Labels with a null are ignored, a document with both labels is toxic, and equal texts count
     once. Without words of both kinds the lexicon is empty, and all texts get the same score.
     """
@@ -215,19 +239,21 @@ def fit_toxicity(
     sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
     toxic_bytes, clean_bytes = sizes.get(True) or 0, sizes.get(False) or 0
     share = toxic_bytes / (toxic_bytes + clean_bytes) if toxic_bytes and clean_bytes else 0.5
-    terms = _mine_terms(sample, share, max_terms) if toxic_bytes and clean_bytes else []
+    terms = _mine_terms(sample, share) if toxic_bytes and clean_bytes else []
     matcher = Matcher(terms)
 
     def run(batches: Batches):
         for chunk, texts in text_chunks(batches):
-            n_words, slots, amounts, bounds = matcher.find(texts)
-            lists = (pa.LargeListArray.from_arrays(bounds, values) for values in (slots, amounts))
-            yield [chunk["toxic"], chunk["weight"], n_words, *lists]
+            n_words, slots, by_context, bounds = matcher.find(texts)
+            slots = pa.LargeListArray.from_arrays(bounds, slots)
+            hits = pa.LargeListArray.from_arrays(bounds * len(_PRIOR_FACTORS), by_context.ravel())
+            yield [chunk["toxic"], chunk["weight"], n_words, slots, hits]
 
-    fields = "toxic boolean, weight double, n_words bigint, slots array<int>, amounts array<double>"
+    fields = "toxic boolean, weight double, n_words bigint, slots array<int>, hits array<double>"
     found = map_batches(sample, run, fields).toArrow()
     toxic, n_words = found["toxic"].to_numpy(), found["n_words"].to_numpy()
-    slots, amounts = (pc.list_flatten(found[name]).to_numpy() for name in ("slots", "amounts"))
+    slots, hits = (pc.list_flatten(found[name]).to_numpy() for name in ("slots", "hits"))
+    by_context = hits.reshape(-1, len(_PRIOR_FACTORS))
     bounds = bounds_of(pc.list_value_length(found["slots"]).to_numpy())
     in_toxic = toxic[owners_of(bounds)]
     n_toxic = np.bincount(slots[in_toxic], minlength=matcher.n_slots)
@@ -244,9 +270,11 @@ def fit_toxicity(
 
     # The curve is fitted on weights that leave the document itself out, as they do for a new one.
     unseen = weights_of(slots, in_toxic.astype(int), 1 - in_toxic)
-    features = _features(n_words, unseen, amounts, bounds)
+    factors = _context_factors(by_context * (unseen > 0)[:, None], owners_of(bounds), toxic, share)
+    features = _features(n_words, unseen, by_context @ factors, bounds)
     coefficients = _logistic(features, toxic, found["weight"].to_numpy())
-    return ToxicityModel(Matcher(terms), weights_of(np.arange(matcher.n_slots)), coefficients)
+    slot_weights = weights_of(np.arange(matcher.n_slots))
+    return ToxicityModel(Matcher(terms), slot_weights, factors, coefficients)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -254,7 +282,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the text is looked at, and nothing is shuffled. A term is listed twice if it was found
     both as it is and misspelled. A null or empty text scores like any other without a term. Each
-    row is scored alone, whatever its id.
+    row is scored alone, whatever its id, and whole, in about 15 times its size of memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "score double, terms array<string>"
