@@ -1,14 +1,18 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, frame, odd_rows, prose
-from tremorlake.llm.language_id import fit_languages, identify_languages
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, frame, odd_rows, peak_bytes, prose
+from tremorlake.llm import language_id
+from tremorlake.llm.arrays import mix
+from tremorlake.llm.language_id import count_grams, fit_languages, identify_languages
 from tremorlake.llm.language_model import fit_language_model, score_documents
-from tremorlake.llm.maxent import N_SYMBOLS, MaxEnt
+from tremorlake.llm.maxent import Layout, MaxEnt, context_features
+from tremorlake.llm.texts import Texts
 from tremorlake.llm.toxicity import fit_toxicity, score_toxicity
 
 # Made-up insults.
@@ -36,6 +40,54 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= row.score <= 1 for row in found.values())
 
 
+def plain_grams(text: str) -> Counter:
+    padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.encode().lower().decode())]
+    grams = (w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    return Counter(gram for gram in grams if gram != " ")
+
+
+def test_cosines_equal_plain_tf_idf_and_ties_go_to_the_first_language(spark):
+    training = {"de": "Die Tür zu", "en": "the door", "also en": "The door!", "ru": "дом"}
+    texts = ["die 2 doors", "the the the door", "дом, door"]
+    frequencies = Counter(gram for text in training.values() for gram in plain_grams(text))
+
+    def unit(text: str) -> dict:
+        weights = {
+            gram: (1 + math.log(n)) * (1 + math.log((1 + len(training)) / (1 + frequencies[gram])))
+            for gram, n in plain_grams(text).items()
+        }
+        return {gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()}
+
+    rows = [(n, text, lang) for n, (lang, text) in enumerate(training.items())]
+    model = fit_languages(frame(spark, rows, ", lang string"))
+    found = by_id(identify_languages(frame(spark, list(enumerate(texts))), model))
+    for n, text in enumerate(texts):
+        cosines = {
+            lang: sum(weight * unit(text).get(gram, 0) for gram, weight in unit(own).items())
+            for lang, own in sorted(training.items())
+        }
+        assert found[n].lang_pred == max(cosines, key=cosines.get)
+        assert found[n].score == pytest.approx(max(cosines.values()), abs=1e-5)
+    assert found[1].lang_pred == "also en"
+
+
+def test_six_hundred_languages_fit_unless_a_bound_says_otherwise(spark):
+    rows = [(n, f"{chr(0x4E00 + n) * 3} {chr(0x6E00 + n)}", f"l{n}") for n in range(600)]
+    docs = frame(spark, rows, ", lang string")
+    found = by_id(identify_languages(docs, fit_languages(docs)))
+    assert [found[n].lang_pred for n, _, _ in rows] == [lang for _, _, lang in rows]
+    for bound in ("max_languages", "max_model_bytes"):
+        with pytest.raises(ValueError, match=bound):
+            fit_languages(docs, **{bound: 599})
+
+
+def test_grams_of_a_long_text_are_counted_in_little_memory():
+    text = prose(random.Random(0), 60_000, "de") + " "
+    whole, long = language_id._count_at_once(Texts.of([text])), Texts.of([text * 40])
+    counted, n_bytes = peak_bytes(count_grams, long)
+    assert np.array_equal(counted.weights, 40 * whole.weights) and n_bytes < 40_000_000
+
+
 def test_no_language_is_learned_from_an_empty_table(spark):
     model = fit_languages(frame(spark, [], ", lang string"))
     assert identify_languages(frame(spark, [(1, "text")]), model).first() == (1, "und", 0, True)
@@ -63,14 +115,36 @@ def test_toxicity_of_unseen_misspelled_and_quoted_texts(spark):
         (602, f"{frame_words} a blorgwit and zibbler"),
         (603, f"{frame_words} “a blorgwit and zibbler”"),
         (604, f"{frame_words} he said blorgwit and zibbler"),
+        (605, f'{frame_words} "you blorgwit and zibbler"'),
+        (606, f'"{frame_words}" a blorgwit and zibbler ""'),
+        *((n + 1000, f'"{text}"') for n, text in rows[300:]),
     ]
     found = by_id(score_toxicity(frame(spark, rows[300:] + special + odd_rows()), model))
     assert all((found[n].score >= 0.7) == (n % 5 == 0) for n in range(400, 500))
     assert found[600].score >= 0.7 and set(found[600].terms) == set(INSULTS)
     assert found[601].score > found[602].score > max(found[603].score, found[604].score)
+    assert (found[605].score, found[606].score) == (found[601].score, found[602].score)
+    assert all(found[n + 1000].score == pytest.approx(found[n].score) for n in range(400, 500))
+
+    terms = [term.text for term in model.matcher.terms]
+    weight = sum(model.slot_weights[2 * terms.index(term)] for term in ("blorgwit", "zibbler"))
+    for n, factor in zip((602, 604, 601, 603), model.context_factors):
+        density = 100 * weight * factor / (len(dict(special)[n].split()) + 20)
+        features = [1, math.log1p(weight * factor), math.log1p(density)]
+        assert found[n].score == pytest.approx(1 / (1 + math.exp(-model.coefficients @ features)))
     assert all(0 <= found[n].score < 0.3 for n in range(len(ODD_TEXTS)))
 
 
+def test_a_large_lexicon_with_long_terms_stays_whole(spark):
+    rng = random.Random(2)
+    insults = ["".join(rng.choices("bcfgjkmpqvwxz", k=9)) for _ in range(2000)] + ["zq" * 30]
+    toxic = [" ".join(insults[start::20]) + f" {copy}" for start in range(20) for copy in range(9)]
+    texts = toxic + [prose(rng, 400) for _ in range(400)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", f"id < {len(toxic)} AS toxic")
+    model = fit_toxicity(frame(spark, list(enumerate(texts))), labels)
+    assert set(insults) <= {term.text for term in model.matcher.terms}
+
+
 def test_toxicity_without_labels(spark):
     docs = frame(spark, [(1, "blorgwit"), (2, None)])
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
@@ -110,10 +184,30 @@ def test_a_model_of_nothing_still_scores(spark):
     assert score_documents(frame(spark, []), model).count() == 0
 
 
-def test_the_probabilities_of_all_symbols_add_up_to_one():
-    rng = np.random.default_rng(0)
-    network = MaxEnt.from_counts(rng.random(N_SYMBOLS))
-    network.learn(rng.integers(0, 40, 20_000), np.arange(20_000))
-    symbols = np.column_stack([np.full(N_SYMBOLS, 3), np.full(N_SYMBOLS, 7), np.arange(N_SYMBOLS)])
-    scores = network.log10_probabilities(symbols.ravel(), np.tile(np.arange(3), N_SYMBOLS))
-    assert (10 ** scores[2::3]).sum() == pytest.approx(1, abs=1e-4)
+def test_rare_words_that_start_alike_are_different_contexts_in_any_row_order(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, 300) for _ in range(100)] + ["quorta left", "quorzi right"] * 20
+    probes = ["quorta left", "quorzi left", "quorzi right", "quorta right", prose(rng, 300)]
+    scores = []
+    for step, n_tasks in [(1, 1), (-1, 5)]:
+        training = frame(spark, list(enumerate(texts))[::step]).repartition(n_tasks)
+        found = score_documents(frame(spark, list(enumerate(probes))), fit_language_model(training))
+        scores.append([row.score for row in sorted(found.collect())])
+    assert scores[0] == scores[1]
+    assert scores[0][0] > scores[0][1] + 1 and scores[0][2] > scores[0][3] + 1
+
+
+def test_probabilities_equal_plain_softmaxes_and_add_up_to_one():
+    rng, layout = np.random.default_rng(0), Layout(width=4, levels=3, table_bits=10)
+    network, words = MaxEnt.from_counts(rng.random(64), layout), rng.integers(0, 40, 5000)
+    features = context_features(mix(words), words < 5, np.array([0, 5000]))
+    network.learn(words, features)
+    scores = network.log10_probabilities(np.arange(64), np.repeat(features[:, 9:10], 64, axis=1))
+    assert (10**scores).sum() == pytest.approx(1, abs=1e-4)
+
+    # Symbol 27 is member 3 of subclass 2 of class 1; these are the rows of their biases.
+    levels, chance = network._softmaxes(np.array([27]), features[:, 9:10]), 1.0
+    for (rows, _, _), bias_row, target in zip(levels, (0, 2, 11), (1, 2, 3)):
+        logits = network.biases[bias_row] + network.weights[rows[:, 0]].sum(axis=0)
+        chance *= math.exp(logits[target]) / sum(map(math.exp, logits))
+    assert scores[27] == pytest.approx(math.log10(chance), abs=1e-5)

@@ -1,25 +1,28 @@
 """Scoring documents with a language model that is trained on the corpus.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end of text. The
-most frequent ones are symbols of the maximum-entropy model (`maxent`). Every other word belongs to
-the symbol of its first two bytes, and shares that symbol's probability by its count. So all counts
-of the corpus take part, although only a bounded table of them is ever broadcast.
+Tokens are the words between ASCII white space, with A to Z in lower case, and one end of text.
+Every word counts in full as context. As targets, the most frequent ones (32,512 by default) are
+symbols of the maximum-entropy model (`maxent`). Any other word belongs to the symbol of its first
+two bytes, and shares that symbol's probability by its count. So all counts of the corpus take part,
+although only a bounded table of them is ever broadcast.
 
 Training goes through the corpus once, in a few rounds. In a round each task makes gradient updates
-on its own texts, and Spark averages the changes to each row by how often it was used.
+on its own texts, and Spark averages the changes to each row by how often it was used. A hash of id
+and text decides the round, the task and the order of a text.
 """
 
 import copy
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import HashIndex, Tally, bounds_of, owners_of, run_bounds, sums
-from tremorlake.llm.maxent import N_SYMBOLS, WIDTH, MaxEnt
+from tremorlake.llm.arrays import HashIndex, Tally, bounds_of, run_bounds, sums
+from tremorlake.llm.maxent import Layout, MaxEnt, context_features
 from tremorlake.llm.tasks import (
     Batches,
     annotate,
@@ -33,15 +36,16 @@ from tremorlake.sources.scratch import materialize
 
 ROUNDS = 3
 TABLE_WORDS = 1 << 18
+MAX_TASKS = 4096
 SMOOTHING = 0.5
 
 _N_SHAPES = 256
-_OWN_SYMBOLS = N_SYMBOLS - _N_SHAPES
+_COMMON_WORDS = 64
 _END = np.uint64(0x5EED0F7E87E0D000)
 _TALLY_ENTRIES = 1 << 22
-_TASK_TOKENS, _MAX_TASKS = 3_000_000, 4096
+_TASK_TOKENS = 3_000_000
 _BLOCK_ROWS = 512
-_CHANGES = "block bigint, changes binary, uses binary"
+_CHANGES = "block bigint, rows binary, changes binary, uses binary"
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -53,27 +57,32 @@ def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys, words.bounds[1:], _END), bounds_of(words.counts + 1)
 
 
-def _depths(bounds: np.ndarray) -> np.ndarray:
-    return np.arange(bounds[-1]) - bounds[owners_of(bounds)]
-
-
 class Vocabulary:
-    """The frequent words by falling count, and the smoothed count of each symbol."""
+    """The frequent words by falling count, their symbols, and the smoothed count of each symbol.
+
+    Words stand together with the symbol of their shape. So a class holds words that are spelled
+    alike, and a rare one profits from what is learned about its neighbours.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, shape_masses: np.ndarray):
+    def __init__(
+        self, keys: np.ndarray, counts: np.ndarray, shape_masses: np.ndarray, n_symbols: int
+    ):
         self._index, self.counts = HashIndex(keys), np.append(counts, 0)
-        own = counts[:_OWN_SYMBOLS] + SMOOTHING
-        shapes = (keys[:_OWN_SYMBOLS] % np.uint64(_N_SHAPES)).astype(np.int64)
-        self.masses = np.zeros(N_SYMBOLS)
-        self.masses[: len(own)] = own
+        own = counts[: n_symbols - _N_SHAPES] + SMOOTHING
+        shapes = (keys[: len(own)] % np.uint64(_N_SHAPES)).astype(np.int64)
         # Each shape keeps some probability for the words that were never seen.
-        self.masses[_OWN_SYMBOLS:] = shape_masses - np.bincount(shapes, own, _N_SHAPES) + SMOOTHING
+        shared = shape_masses - np.bincount(shapes, own, _N_SHAPES) + SMOOTHING
+        order = np.argsort(np.append(np.arange(_N_SHAPES), shapes), kind="stable")
+        self._symbols = np.argsort(order)
+        self.masses = np.pad(np.append(shared, own)[order], (0, n_symbols - len(order)))
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each token, and its count, which is 0 if it is not in the table."""
-        ranks = self._index.find(keys)
-        shapes = _OWN_SYMBOLS + (keys & np.uint64(_N_SHAPES - 1)).astype(np.int64)
-        return np.where((ranks >= 0) & (ranks < _OWN_SYMBOLS), ranks, shapes), self.counts[ranks]
+    def look_up(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each token's symbol, the features of its context, and its count (0 if not listed)."""
+        ranks, shapes = self._index.find(keys), (keys & np.uint64(_N_SHAPES - 1)).astype(np.int64)
+        has_symbol = (ranks >= 0) & (ranks < len(self._symbols) - _N_SHAPES)
+        symbols = self._symbols[np.where(has_symbol, _N_SHAPES + ranks, shapes)]
+        features = context_features(keys, (ranks >= 0) & (ranks < _COMMON_WORDS), bounds)
+        return symbols, features, self.counts[ranks]
 
 
 @dataclass
@@ -110,50 +119,63 @@ def _least_frequent_count(counts: DataFrame, table_words: int) -> int:
     return 1
 
 
-def _average(table: pa.Table):
-    """Per block of rows: the mean of the tasks' changes by their uses, and the sum of the uses."""
-    changes = Texts.of(table["changes"]).data.view(np.float16).reshape(len(table), -1, WIDTH)
-    uses = Texts.of(table["uses"]).data.view(np.float32).reshape(len(table), -1)
-    blocks = table["block"].to_numpy()
-    bounds = run_bounds(blocks)
-    for start, end in zip(bounds, bounds[1:]):
-        total = uses[start:end].sum(axis=0)
-        mean = np.einsum("tr,trw->rw", uses[start:end] / np.maximum(total, 1), changes[start:end])
-        yield [[blocks[start]], [mean.astype(np.float16).tobytes()], [total.tobytes()]]
+def _packed(rows: np.ndarray, changes: np.ndarray, uses: np.ndarray) -> list:
+    """The columns of `_CHANGES` for ascending rows of the table."""
+    bounds = run_bounds(rows // _BLOCK_ROWS)
+    columns = (rows.astype(np.int32), changes.astype(np.float16), uses.astype(np.float32))
+    parts = ([column[start:end].tobytes() for start, end in pairwise(bounds)] for column in columns)
+    return [rows[bounds[:-1]] // _BLOCK_ROWS, *parts]
+
+
+def _unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, ...]:
+    rows, changes, uses = (Texts.of(table[name]).data for name in ("rows", "changes", "uses"))
+    return rows.view(np.int32), changes.view(np.float16).reshape(-1, width), uses.view(np.float32)
+
+
+def _average(table: pa.Table, width: int):
+    """Per row: the mean of the tasks' changes by their uses, and the sum of the uses."""
+    rows, changes, uses = _unpacked(table, width)
+    rows, which = np.unique(rows, return_inverse=True)
+    total = np.bincount(which, uses)
+    # These sums are exact in doubles, so the order in which the tasks arrive does not matter.
+    moved = np.column_stack([np.bincount(which, uses * c.astype(float)) for c in changes.T])
+    yield _packed(rows, moved / total[:, None], total)
 
 
-def _train_round(docs: DataFrame, vocabulary, network: MaxEnt) -> MaxEnt:
-    current = docs.sparkSession.sparkContext.broadcast(network)
+def _train_round(docs: DataFrame, vocabulary, network: MaxEnt) -> None:
+    current, width = docs.sparkSession.sparkContext.broadcast(network), network.layout.width
 
     def run(batches: Batches):
-        own = copy.deepcopy(current.value)
+        own, before = copy.deepcopy(current.value), current.value
         for _, texts in text_chunks(batches):
-            keys, bounds = _tokens(texts)
-            own.learn(vocabulary.value.look_up(keys)[0], _depths(bounds))
-        uses = (own.seen - current.value.seen).astype(np.float32).reshape(-1, _BLOCK_ROWS)
-        changes = (own.weights - current.value.weights).astype(np.float16).reshape(len(uses), -1)
-        used = np.flatnonzero(uses.any(axis=1))
-        yield [used, *([row.tobytes() for row in values[used]] for values in (changes, uses))]
+            own.learn(*vocabulary.value.look_up(*_tokens(texts))[:2])
+        uses = own.seen - before.seen
+        rows = np.flatnonzero(uses)
+        yield _packed(rows, own.weights[rows] - before.weights[rows], uses[rows])
 
     per_task = map_batches(docs.select("text"), run, _CHANGES)
-    averaged = map_groups(per_task, "block", _average, _CHANGES)
-    updated = copy.deepcopy(network)
-    for block, changes, uses in averaged.collect():
-        rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
-        updated.weights[rows] += np.frombuffer(changes, np.float16).reshape(-1, WIDTH)
-        updated.seen[rows] += np.frombuffer(uses, np.float32)
+    averaged = map_groups(per_task, "block", lambda table: _average(table, width), _CHANGES)
+    rows, changes, uses = _unpacked(averaged.toArrow(), width)
     current.destroy()
-    return updated
+    network.weights[rows] += changes
+    network.seen[rows] += uses
 
 
 def fit_language_model(
-    docs: DataFrame, rounds: int = ROUNDS, table_words: int = TABLE_WORDS
+    docs: DataFrame,
+    layout: Layout = Layout(),
+    rounds: int = ROUNDS,
+    table_words: int = TABLE_WORDS,
+    max_tasks: int = MAX_TASKS,
 ) -> LanguageModel:
     """Count and learn from every token of `docs`. Null is the empty text, with its end alone.
 
-    At most `table_words` counts are broadcast, and the rest are joined when scoring. The weights
-    depend a little on how the texts are dealt to tasks; the counts do not.
+    `layout` sets the vocabulary, its classes and the table of weights. At most `table_words` counts
+    are broadcast, and the rest are joined when scoring. Up to `max_tasks` learn side by side. The
+    order of the rows changes nothing.
     """
+    if layout.n_symbols <= _N_SHAPES or layout.width % 2:
+        raise ValueError(f"the layout needs an even width and more than {_N_SHAPES} symbols")
     docs = id_and_text(docs)
     counts = materialize(_count_tokens(docs))
     shapes = counts.groupBy(F.pmod("key", F.lit(_N_SHAPES)))
@@ -166,14 +188,15 @@ def fit_language_model(
     is_frequent = F.col("n") >= _least_frequent_count(counts, table_words)
     table = counts.where(is_frequent).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
     keys = table["key"].to_numpy().view(np.uint64)
-    vocabulary = Vocabulary(keys, table["n"].to_numpy(), shape_masses)
+    vocabulary = Vocabulary(keys, table["n"].to_numpy(), shape_masses, layout.n_symbols)
 
-    network = MaxEnt.from_counts(vocabulary.masses)
+    network = MaxEnt.from_counts(vocabulary.masses, layout)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    n_tasks = min(1 + n_tokens // (max(1, rounds) * _TASK_TOKENS), _MAX_TASKS)
+    n_tasks = min(1 + n_tokens // (max(1, rounds) * _TASK_TOKENS), max_tasks)
+    drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
     for number in range(rounds):
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number)
-        network = _train_round(share.coalesce(n_tasks), shared, network)
+        share = drawn.where(F.pmod("draw", F.lit(rounds)) == number).repartition(n_tasks, "draw")
+        _train_round(share.sortWithinPartitions("draw"), shared, network)
     shared.destroy()
     return LanguageModel(vocabulary, network, counts.where(~is_frequent), n_tokens, n_distinct)
 
@@ -185,7 +208,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     for each token, and shows what the context adds. `n_known` are the tokens seen in training.
 
     Null is the empty text, with one token. A model without training text knows no token. Each row
-    is scored alone, whatever its id.
+    is scored alone, whatever its id, and whole, in about 25 times its size of memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.network))
     base_mass = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
@@ -194,9 +217,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         """The scores if every word outside the table were unknown, and those words."""
         vocabulary, network = shared.value
         keys, bounds = _tokens(texts)
-        symbols, counts = vocabulary.look_up(keys)
+        symbols, features, counts = vocabulary.look_up(keys, bounds)
         smoothed = np.log10(counts + SMOOTHING)
-        scores = network.log10_probabilities(symbols, _depths(bounds))
+        scores = network.log10_probabilities(symbols, features)
         scores += smoothed - np.log10(vocabulary.masses[symbols])
         n_tokens, n_rare = np.diff(bounds), sums(counts == 0, bounds)
         rare = pa.LargeListArray.from_arrays(bounds_of(n_rare), keys[counts == 0].view(np.int64))

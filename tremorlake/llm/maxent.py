@@ -1,95 +1,114 @@
 """A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
 
-The probability of a symbol is that of its class times that of the symbol within the class, so a
-token costs two small softmaxes instead of one large one. Each feature of the context is hashed to a
-row of weights, for the members of a class together with that class.
+Symbols fall into classes, and these into larger ones. A symbol's probability is a product of one
+small softmax per level, instead of one over the whole vocabulary. Each feature of the context is
+hashed, together with the class that is being divided, to a row of weights.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from tremorlake.llm.arrays import mix
+from tremorlake.llm.arrays import combine, mix, owners_of
 
-WIDTH = 32
-N_SYMBOLS = WIDTH * WIDTH
-TABLE_BITS = 16
-
-# How far back the symbols of each feature lie: a bigram, a trigram and a skip-gram.
-FEATURES = ((1,), (1, 2), (2,))
-
-_FACTORS = mix(np.arange(1, len(FEATURES) + 2)).astype(np.uint32) | np.uint32(1)
+_ROW_FACTOR = np.uint32(mix(np.ones(1))[0] >> 32 | 1)
 _BATCH_TOKENS = 4096
 _MAX_LOGIT = 40
-_LEARNING_RATE, _PRIOR_COUNT, _DAMPING = 0.5, 50, 0.5
-_ONES = np.ones(WIDTH, np.float32)
+_LEARNING_RATE, _PRIOR_COUNT, _DAMPING = 1.0, 50, 0.5
+
+
+@dataclass(frozen=True)
+class Layout:
+    """`levels` softmaxes of an even `width`, and a table of 2 ** `table_bits` rows of weights."""
+
+    width: int = 32
+    levels: int = 3
+    table_bits: int = 17
+
+    @property
+    def n_symbols(self) -> int:
+        return self.width**self.levels
+
+
+def context_features(words: np.ndarray, is_common: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per feature, a 32-bit hash for each token, from the hashes of the whole words before it.
+
+    The features are the last word, the last two, and a skip-gram: the last common word, however
+    many others follow it. None reaches back into another text.
+    """
+    positions, starts = np.arange(len(words)), bounds[owners_of(bounds)]
+    common = np.append(-1, np.flatnonzero(is_common))
+    n_before = np.cumsum(is_common) - is_common
 
+    def word_at(earlier: np.ndarray) -> np.ndarray:
+        return words.take(earlier, mode="clip") * (earlier >= starts)
 
-def _contexts(symbols: np.ndarray, depths: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """A 32-bit hash per feature and token. `depths` are the tokens' positions in their texts."""
-    hashes = np.zeros((len(FEATURES), len(tokens)), np.uint32)
-    for feature, distances in enumerate(FEATURES):
-        for distance in distances:
-            earlier = symbols.take(tokens - distance, mode="clip")
-            earlier = np.where(depths[tokens] >= distance, earlier, N_SYMBOLS).astype(np.uint32)
-            mixed = (hashes[feature] + earlier + 1) * _FACTORS[feature]
-            hashes[feature] = mixed ^ (mixed >> 15)
-    return hashes
+    last = word_at(positions - 1)
+    features = [last, combine(last, word_at(positions - 2)), ~word_at(common[n_before])]
+    return (np.stack(features) >> np.uint64(32)).astype(np.uint32)
 
 
 @dataclass
 class MaxEnt:
-    """`biases` has a row for the members of each class, and a last one for the classes."""
+    """`biases` has a row per class, from the top level down. `seen` counts each row's updates."""
 
+    layout: Layout
     biases: np.ndarray
     weights: np.ndarray
     seen: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> "MaxEnt":
+    def from_counts(cls, counts: np.ndarray, layout: Layout = Layout()) -> "MaxEnt":
         """The model that knows no context yet, and predicts symbols in proportion to `counts`."""
-        by_class = counts.reshape(WIDTH, WIDTH)
-        masses = np.vstack([by_class, by_class.sum(axis=1)]) + 1e-12
+        width, n_rows = layout.width, 1 << layout.table_bits
+        levels = [counts.reshape(width**n, width, -1).sum(axis=2) for n in range(layout.levels)]
+        masses = np.vstack(levels) + 1e-12
         biases = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        n_rows = 1 << TABLE_BITS
-        return cls(biases, np.zeros((n_rows, WIDTH), np.float32), np.zeros(n_rows))
-
-    def _softmaxes(self, symbols: np.ndarray, depths: np.ndarray, tokens: np.ndarray):
-        """For the classes, then the members: the rows used, the probabilities, the right ones."""
-        classes, members = np.divmod(symbols[tokens], WIDTH)
-        contexts = _contexts(symbols, depths, tokens)
-        for bias_rows, targets in ((np.full(len(tokens), WIDTH), classes), (classes, members)):
-            rows = (contexts + bias_rows.astype(np.uint32)) * _FACTORS[-1] >> (32 - TABLE_BITS)
-            rows, logits = rows.astype(np.intp), self.biases.take(bias_rows, axis=0)
+        return cls(layout, biases, np.zeros((n_rows, width), np.float32), np.zeros(n_rows))
+
+    def _softmaxes(self, symbols: np.ndarray, features: np.ndarray):
+        """For each level: the rows used, the probabilities, and where the right ones are."""
+        width, classes = self.layout.width, np.zeros(len(symbols), np.uint32)
+        for below in reversed(range(self.layout.levels)):
+            rows = (features + classes) * _ROW_FACTOR >> (32 - self.layout.table_bits)
+            rows, logits = rows.astype(np.intp), self.biases.take(classes, axis=0)
             for feature_rows in rows:
                 logits += self.weights.take(feature_rows, axis=0)
             np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-            logits *= (1 / (logits @ _ONES))[:, None]
-            yield rows, logits, (np.arange(len(tokens)), targets)
+            logits *= (1 / (logits @ np.ones(width, np.float32)))[:, None]
+            targets = symbols // width**below % width
+            yield rows, logits, (np.arange(len(symbols)), targets)
+            classes = (classes * width + 1 + targets).astype(np.uint32)
 
-    def log10_probabilities(self, symbols: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    def log10_probabilities(self, symbols: np.ndarray, features: np.ndarray) -> np.ndarray:
         result = np.zeros(len(symbols))
         for start in range(0, len(symbols), _BATCH_TOKENS):
-            tokens = np.arange(start, min(start + _BATCH_TOKENS, len(symbols)))
-            for _, probabilities, right in self._softmaxes(symbols, depths, tokens):
+            tokens = slice(start, start + _BATCH_TOKENS)
+            for _, probabilities, right in self._softmaxes(symbols[tokens], features[:, tokens]):
                 result[tokens] += np.log10(probabilities[right].astype(float))
         return result
 
-    def learn(self, symbols: np.ndarray, depths: np.ndarray) -> None:
+    def learn(self, symbols: np.ndarray, features: np.ndarray) -> None:
         """One pass of mini-batch gradient descent. A row's steps shrink the more it is seen."""
-        # Two weights as one complex number halve the work of the scattered update.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         n_batches = -(-len(symbols) // _BATCH_TOKENS)
         for batch in range(n_batches):
             tokens = np.arange(batch, len(symbols), n_batches)
-            for rows, errors, right in self._softmaxes(symbols, depths, tokens):
+            for rows, errors, right in self._softmaxes(symbols[tokens], features[:, tokens]):
                 errors[right] -= 1
                 before = self.seen[rows]
                 np.add.at(self.seen, rows.ravel(), 1.0)
                 after = self.seen[rows]
                 inertia = np.sqrt(after + _PRIOR_COUNT) / _LEARNING_RATE
                 inertia += _DAMPING * (after - before)
-                for feature_rows, rates in zip(rows, (-1 / inertia).astype(np.float32)):
-                    steps = (errors * rates[:, None]).view(np.complex64)
-                    cells = feature_rows[:, None] * len(columns) + columns
-                    np.add.at(pairs, cells.ravel(), steps.ravel())
+                rates, alone = (-1 / inertia).astype(np.float32), after - before == 1
+                for feature in range(len(rows)):
+                    self._add(rows[feature], errors * rates[feature, :, None], alone[feature])
+
+    def _add(self, rows: np.ndarray, steps: np.ndarray, alone: np.ndarray) -> None:
+        """Add to rows of weights. Only those that the batch uses more than once are scattered."""
+        once, shared = np.flatnonzero(alone), np.flatnonzero(~alone)
+        self.weights[rows[once]] = self.weights.take(rows[once], axis=0) + steps.take(once, axis=0)
+        # Two weights as one complex number halve the work.
+        pairs, steps = self.weights.view(np.complex64), steps.view(np.complex64)
+        cells = rows[shared, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+        np.add.at(pairs.ravel(), cells.ravel(), steps.take(shared, axis=0).ravel())
