@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import bag, frame, odd_rows, prose
+from tremorlake.llm import near_duplicates
 from tremorlake.llm.minhash import MAX_DEPTH, Similarity, shingle_sets, signatures
 from tremorlake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tremorlake.llm.texts import Texts
@@ -46,6 +47,41 @@ def test_components_equal_brute_force(spark, task_members):
     assert bag(groups.collect()) == bag(brute_force(rows, 2))
 
 
+@pytest.mark.parametrize("n_fillers", [10**9, 60])
+def test_pages_around_a_template_are_not_shuffled_per_pair(spark, monkeypatch, n_fillers):
+    """With few different filler words, no shingle is a page's own."""
+    rng, map_groups, n_texts = random.Random(5), near_duplicates.map_groups, []
+
+    def counting(rows, *arguments):
+        n_texts[-1] += rows.count() if "text" in rows.columns else 0
+        return map_groups(rows, *arguments)
+
+    def page() -> str:
+        filling = (f"f{rng.randrange(n_fillers)}" for _ in range(43))
+        return " ".join([*(f"t{n}" for n in range(200)), *filling])
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    for n_pages in (200, 400):
+        texts = [page() for _ in range(n_pages)]
+        rows = list(enumerate([*texts, *(edited(rng, text, 3) for text in texts[50:55])]))
+        n_texts.append(0)
+        groups = group_near_duplicates(frame(spark, rows), Similarity(2))
+        assert bag(groups.collect()) == bag(brute_force(rows, 2))
+        assert n_texts[-1] <= 10 * n_pages
+    assert n_texts[1] <= 2.5 * n_texts[0]
+
+
+def test_the_default_recall_holds_from_end_to_end_at_the_threshold(spark):
+    # Each pair has 80 of its 100 five-word shingles in common.
+    texts = [
+        " ".join(f"{pair}_{n}" for n in range(first, first + 94))
+        for pair in range(3000)
+        for first in (0, 10)
+    ]
+    groups = group_near_duplicates(frame(spark, list(enumerate(texts))))
+    assert groups.where("component_id != doc_id - doc_id % 2").count() <= 3
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(10)
     base, other = prose(rng, 400), prose(rng, 400)

@@ -4,16 +4,19 @@
    shuffle. A set that is alone in all its nodes is done.
 2. Each remaining set is compared with one pivot, the first member of most of its nodes. This joins
    a large group of near copies with as many comparisons as it has members.
-3. A node is finished once all its members are connected. The others branch on, across the cluster
-   while they are large and then within a task, and small ones are compared exhaustively.
-4. A set that resembles members of another component visits that component, once, and is compared
-   with its members there. So the stray copies around a large group are not paired with all of it.
+3. A node is finished once all its members are connected, or have so many shingles of their own
+   that no two can be linked, like pages around one template. The others branch on, across the
+   cluster while they are large and then within a task, and small ones are compared exhaustively.
+4. Components that started from the same pivot share a venue. A set that resembles members of other
+   components visits their venue once, and is compared with all who are sought there. So texts
+   travel per block of a venue, never per pair.
 
 Signatures only propose visits. Every link is confirmed on the full shingle sets.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.arrays import cut_by_weight, dense_ids, ranges, reduce_groups, run_bounds, sums
+from tremorlake.llm.arrays import (
+    bounds_of,
+    cut_by_weight,
+    dense_ids,
+    owners_of,
+    ranges,
+    reduce_groups,
+    run_bounds,
+    sums,
+)
 from tremorlake.llm.minhash import MAX_DEPTH, SIGNATURE_LENGTH, Similarity, shingle_sets, signatures
 from tremorlake.llm.tasks import (
     CHUNK_BYTES,
@@ -43,22 +55,26 @@ _TOP_DEPTH = 5
 _LEAF_MEMBERS = 48
 _PAIRS_AT_ONCE = 1 << 16
 _SETS_AT_ONCE = 2048
+# This much of a digest names a set in a bigint.
+_MARK_BYTES = 8
 
 
 def _signatures_in(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return Texts.of(rows["signature"]).data.view(np.uint16).reshape(-1, SIGNATURE_LENGTH)
 
 
+def _digests(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes | None]:
+    sets = (shingles[start:end] for start, end in pairwise(bounds))
+    return [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
+
+
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: a digest of its shingle set (null if that is empty), its size and its signature."""
 
     def run(batches: Batches):
         for chunk, texts in text_chunks(batches, CHUNK_BYTES // 2):
             shingles, bounds = shingle_sets(texts, similarity.shingle_words)
-            digests = [
-                xxhash.xxh3_128_digest(shingles[start:end]) if end > start else None
-                for start, end in zip(bounds, bounds[1:])
-            ]
+            digests = _digests(shingles, bounds)
             minima = [row.tobytes() for row in signatures(shingles, bounds)]
             yield [chunk["doc_id"], chunk["variant"], digests, np.diff(bounds), minima]
 
@@ -85,64 +101,84 @@ def _descend(sets: DataFrame, similarity: Similarity, levels: int) -> DataFrame:
     return map_batches(sets.select(needed), run, "node bigint, id bigint")
 
 
-def _compare_tiles(rows: pa.Table, similarity: Similarity) -> Iterator[list]:
-    """The `label` of each visitor that is linked with a resident in its tile, and their `node`."""
+def _tile_links(
+    shingles: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n_residents: int, similarity
+) -> Iterator[tuple[int, int]]:
+    """Enough pairs of labels to connect each visitor with all residents that it is linked with.
+
+    The residents' sets come first, and `shingles` are numbered from 0.
+    """
+    sizes, theirs = np.diff(bounds), shingles[: bounds[n_residents]]
+    # Only a shingle that occurs under two labels can be common to sets that are not connected yet.
+    owners, any_owner = np.repeat(labels, sizes), np.zeros(len(shingles), labels.dtype)
+    any_owner[shingles] = owners
+    is_shared, marked = np.zeros((2, len(shingles)), bool)
+    is_shared[shingles[any_owner[shingles] != owners]] = True
+    n_shared, groups = sums(is_shared[shingles], bounds), labels.copy()
+    residents = slice(n_residents)
+    for visitor in range(n_residents, len(labels)):
+        most = np.minimum(n_shared[residents], n_shared[visitor])
+        possible = similarity.links(most, sizes[residents], sizes[visitor])
+        hosts = np.flatnonzero(possible & (most > 0) & (groups[residents] != groups[visitor]))
+        if not len(hosts):
+            continue
+        own = shingles[bounds[visitor] : bounds[visitor + 1]]
+        marked[own] = True
+        common = sums(marked[theirs[ranges(bounds[hosts], sizes[hosts])]], bounds_of(sizes[hosts]))
+        marked[own] = False
+        joined = np.unique(groups[hosts[similarity.links(common, sizes[hosts], sizes[visitor])]])
+        yield from ((group, groups[visitor]) for group in joined)
+        joined = np.append(joined, groups[visitor])
+        groups[np.isin(groups, joined)] = joined.min()
+
+
+def _compare_tiles(rows: pa.Table, similarity: Similarity) -> Iterator[np.ndarray]:
+    """The links of some tiles, as two columns of labels."""
     rows = rows.sort_by([("tile", "ascending"), ("outside", "ascending")])
     shingles, bounds = shingle_sets(Texts.of(rows["text"]), similarity.shingle_words)
-    shingles, sizes, outside = dense_ids(shingles), np.diff(bounds), rows["outside"].to_numpy()
-    marked, linked = np.zeros(len(shingles), bool), np.zeros(len(rows), bool)
-
-    def overlaps(first: int, end: int, other_first: int, other_end: int) -> np.ndarray:
-        """For each set in one range of rows, its shingles that occur in the other range."""
-        others = shingles[bounds[other_first] : bounds[other_end]]
-        marked[others] = True
-        found = marked[shingles[bounds[first] : bounds[end]]]
-        marked[others] = False
-        return sums(found, bounds[first : end + 1] - bounds[first])
-
-    tiles = run_bounds(rows["tile"].to_numpy())
-    for start, end in zip(tiles, tiles[1:]):
-        split = end - outside[start:end].sum()
-        if not start < split < end:
-            continue
-        # No resident shares more with a visitor than all of them together do.
-        most = overlaps(split, end, start, split)
-        smallest = np.maximum(most, sizes[start:split].min())
-        possible = (most > 0) & similarity.links(most, sizes[split:end], smallest)
-        for visitor in split + np.flatnonzero(possible):
-            common = overlaps(start, split, visitor, visitor + 1)
-            linked[visitor] = similarity.links(common, sizes[visitor], sizes[start:split]).any()
-    yield [rows[name].to_numpy()[linked] for name in ("node", "label")]
-
-
-def _confirm(
-    visits: DataFrame,
-    labels: DataFrame | None,
-    texts: DataFrame,
-    similarity: Similarity,
-    limit: int,
-) -> DataFrame:
-    """The edges `a`, `b` between components that the `visits` (`node`, `id`, `label`) prove.
+    labels, outside, links = rows["label"].to_numpy(), rows["outside"].to_numpy(), []
+    for start, end in pairwise(run_bounds(rows["tile"].to_numpy())):
+        own = dense_ids(shingles[bounds[start] : bounds[end]])
+        edges, n_residents = bounds[start : end + 1] - bounds[start], (~outside[start:end]).sum()
+        links += _tile_links(own, edges, labels[start:end], n_residents, similarity)
+    yield np.array(links, np.int64).reshape(-1, 2).T
+
 
-    `node` names the component that is visited: that set, and those that `labels` gives its name.
+def _confirm(present: DataFrame, texts: DataFrame, similarity: Similarity, limit: int) -> DataFrame:
+    """The edges `a`, `b` between the labels of sets that prove to be linked at a venue.
+
+    `present` has the venue as `node`, and each set's `id`, `label` and, for a visitor, `outside`.
     """
-    residents = hosts = visits.select("node", F.col("node").alias("id")).distinct()
-    if labels is not None:
-        residents = hosts.unionByName(labels.toDF("id", "node").join(hosts, "node", "left_semi"))
-    present = visits.withColumn("outside", F.lit(True)).unionByName(
-        residents.withColumns({"label": F.col("node"), "outside": F.lit(False)})
-    )
     present = materialize(present)
     sizes = present.groupBy("node").agg(
         F.count_if("outside").alias("n_outside"), F.count_if(~F.col("outside")).alias("n_inside")
     )
     tiles = _tiles(lookup_join(present, sizes, "node"), limit, among_outsiders=False)
-    tiles = tiles.select("id", "tile", "node", "label", "outside")
-    rows = tiles.join(texts.toDF("id", "text"), "id")
+    rows = tiles.select("id", "tile", "label", "outside").join(texts.toDF("id", "text"), "id")
     edges = map_groups(rows, "tile", lambda t: _compare_tiles(t, similarity), "a bigint, b bigint")
     return materialize(edges.distinct())
 
 
+def _with_shared_shingles(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add `n_shared`: how many of a set's shingles another of the `sets` may have, too."""
+
+    def run(batches: Batches):
+        for _, some in text_chunks(batches, 4 * CHUNK_BYTES):
+            shingles, bounds = shingle_sets(some, similarity.shingle_words)
+            heads = [(digest or b"")[:_MARK_BYTES] for digest in _digests(shingles, bounds)]
+            marks = [int.from_bytes(head, signed=True) for head in heads]
+            shingles, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+            yield [shingles.view(np.int64), np.array(marks)[owners_of(bounds)[firsts]], counts]
+
+    texts = texts.join(sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    counted = map_batches(texts, run, "shingle bigint, mark bigint, n bigint")
+    totals = counted.groupBy("shingle").agg(F.min("mark").alias("mark"), F.sum("n").alias("n"))
+    n_own = totals.where("n = 1").groupBy("mark").count()
+    mark = F.conv(F.hex(F.substring("digest", 1, _MARK_BYTES)), 16, -10).cast("bigint")
+    n_shared = (F.col("n_shingles") - F.zeroifnull("count")).alias("n_shared")
+    return sets.withColumn("mark", mark).join(n_own, "mark", "left").select(*sets.columns, n_shared)
+
+
 def _leaf_pairs(
     rows: np.ndarray, bounds: np.ndarray, outside: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -156,17 +192,16 @@ def _leaf_pairs(
 
 
 def _search_nodes(members: pa.Table, similarity: Similarity) -> Iterator[list]:
-    """Branch nodes until they are small, and list for each set the components that it should visit.
+    """Branch nodes until they are small, and list who visits which venue, and who is sought there.
 
     Of two similar sets, the one in the component with the greater label visits the other.
     """
-    ids, labels, sizes, outside, depths = (
-        members[name].to_numpy() for name in ("id", "label", "n_shingles", "outside", "depth")
-    )
+    names = ("id", "label", "venue", "n_shingles", "n_shared", "outside", "depth")
+    ids, labels, venues, sizes, n_shared, outside, depths = (members[n].to_numpy() for n in names)
     minima, paths = _signatures_in(members), members["node"].to_numpy().view(np.uint64)
     tiles, rows, descended = members["tile"].to_numpy(), np.arange(len(members)), 0
-    hosts, host_numbers = np.unique(labels, return_inverse=True)
-    visits = np.zeros(0, np.int64)
+    places, place_numbers = np.unique(venues, return_inverse=True)
+    visits, is_sought = np.zeros(0, np.int64), np.zeros(len(members), bool)
     while len(rows):
         order = np.lexsort([~outside[rows], paths, tiles[rows]])
         paths, rows = paths[order], rows[order]
@@ -180,47 +215,60 @@ def _search_nodes(members: pa.Table, similarity: Similarity) -> Iterator[list]:
         leaves = is_open & is_leaf
         leaf_bounds = run_bounds(tiles[rows[leaves]], paths[leaves])
         for a, b in _leaf_pairs(rows[leaves], leaf_bounds, outside):
-            overlap = np.minimum(sizes[a], sizes[b])
+            overlap = np.minimum(n_shared[a], n_shared[b])
             possible = (labels[a] != labels[b]) & similarity.links(overlap, sizes[a], sizes[b])
             a, b = a[possible], b[possible]
             alike = (minima[a] == minima[b]).sum(axis=1) >= similarity.min_agreeing
             a, b = np.where(labels[a] > labels[b], (a, b), (b, a))[:, alike]
-            visits = np.union1d(visits, a * len(hosts) + host_numbers[b])
+            visits = np.union1d(visits, a * len(places) + place_numbers[b])
+            is_sought[b] = True
         going = is_open & ~is_leaf
         paths, rows = similarity.branch(paths[going], rows[going], minima)
         descended += 1
 
-    visitors, visited = np.divmod(visits, len(hosts))
-    bounds = run_bounds(visitors)
-    visitors = visitors[bounds[:-1]]
-    yield [ids[visitors], labels[visitors], pa.LargeListArray.from_arrays(bounds, hosts[visited])]
+    visitors, visited = np.divmod(visits, len(places))
+    involved = np.union1d(visitors, np.flatnonzero(is_sought))
+    bounds = np.append(np.searchsorted(visitors, involved), len(visitors))
+    sought_at = pa.array(venues[involved], mask=~is_sought[involved])
+    lists = pa.LargeListArray.from_arrays(bounds, places[visited])
+    yield [ids[involved], labels[involved], sought_at, lists]
 
 
-def _open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of the nodes that span several components. Outsiders are not in the largest."""
-    labelled = members.join(labels, "id", "left").select(
-        "node", "id", F.coalesce("label", "id").alias("label")
-    )
-    labelled = materialize(labelled)
+def _open_members(members: DataFrame) -> DataFrame:
+    """The members of the nodes that have several values of `side`, within which none need meet.
+
+    Outsiders are those who are not on a node's largest side.
+    """
+    members = materialize(members.select("node", "id", "side"))
     nodes = (
-        labelled.groupBy("node", "label")
+        members.groupBy("node", "side")
         .count()
         .groupBy("node")
         .agg(
-            F.max(F.struct("count", "label")).alias("largest"),
+            F.max(F.struct("count", "side")).alias("largest"),
             (F.sum("count") - F.max("count")).alias("n_outside"),
         )
     )
-    return lookup_join(labelled, nodes.where("n_outside > 0"), "node").select(
+    return lookup_join(members, nodes.where("n_outside > 0"), "node").select(
         "node",
         "id",
-        "label",
-        (F.col("label") != F.col("largest.label")).alias("outside"),
+        (~F.col("side").eqNullSafe(F.col("largest.side"))).alias("outside"),
         F.col("largest.count").alias("n_inside"),
         "n_outside",
     )
 
 
+def _profiles(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add to the sets that may still be linked the shingles that they share, and their `side`.
+
+    Two sets have at most the lesser `n_shared` in common. If that is too little for a set and its
+    like, it is too little for any two such sets. These get the side null, and others their label.
+    """
+    sized = _with_shared_shingles(suspects, texts, similarity).drop("digest")
+    is_tight = similarity.links(F.col("n_shared"), F.col("n_shingles"), F.col("n_shingles"))
+    return materialize(sized.withColumn("side", F.when(is_tight, F.col("label"))))
+
+
 def _tiles(members: DataFrame, task_members: int, among_outsiders: bool = True) -> DataFrame:
     """Copy members into bounded tiles, so that each outsider meets every member of its node.
 
@@ -238,17 +286,13 @@ def _tiles(members: DataFrame, task_members: int, among_outsiders: bool = True)
     return paired.where("own != other").withColumn("tile", tile)
 
 
-def _visits(
-    members: DataFrame,
-    sets: DataFrame,
-    labels: DataFrame,
-    similarity: Similarity,
-    task_members: int,
+def _meetings(
+    members: DataFrame, profiles: DataFrame, similarity: Similarity, task_members: int
 ) -> DataFrame:
-    """Sets (`id`, `label`) with the other components (`node`) that have a similar set in a leaf."""
+    """The visitors and residents of each venue, for `_confirm`: those who look alike in a leaf."""
     ready, depth = [], _TOP_DEPTH
     while True:
-        members = materialize(_open_members(members, labels).join(sets, "id"))
+        members = materialize(_open_members(members.join(profiles, "id")).join(profiles, "id"))
         is_large = (F.col("n_outside") > task_members) & F.lit(depth < MAX_DEPTH)
         ready.append(members.where(~is_large).withColumn("depth", F.lit(depth)))
         members = members.where(is_large)
@@ -256,11 +300,13 @@ def _visits(
             break
         members, depth = _descend(members, similarity, 1), depth + 1
     tiles = _tiles(reduce(DataFrame.unionByName, ready), task_members)
-    fields = "id bigint, label bigint, nodes array<bigint>"
+    fields = "id bigint, label bigint, sought_at bigint, visits array<bigint>"
     proposed = map_groups(tiles, "tile", lambda table: _search_nodes(table, similarity), fields)
-    nodes = F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes")
-    merged = proposed.groupBy("id", "label").agg(nodes)
-    return materialize(merged.select(F.explode("nodes").alias("node"), "id", "label"))
+    visits = F.array_distinct(F.flatten(F.collect_list("visits")))
+    venues = F.array_prepend(visits, F.max("sought_at")).alias("venues")
+    merged = proposed.groupBy("id", "label").agg(venues)
+    present = merged.select("id", "label", F.posexplode("venues").alias("number", "node")).dropna()
+    return present.select("node", "id", "label", (F.col("number") > 0).alias("outside"))
 
 
 def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity, task_members: int):
@@ -275,13 +321,21 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity, task_m
     )
     shared = broadcast_if_few(stars.select(F.col("id").alias("doc_id")), n_shared)
     texts = materialize(id_and_text(docs).join(shared, "doc_id", "left_semi").dropna())
-    to_pivots = stars.dropna().select("pivot", "id", "id").toDF("node", "id", "label")
-    parents = _confirm(to_pivots, None, texts, similarity, task_members).toDF("parent", "node")
+    to_pivots = stars.dropna().select("pivot", "id", "id", F.lit(True))
+    pivots = stars.dropna().select("pivot", "pivot", "pivot", F.lit(False)).distinct()
+    present = to_pivots.union(pivots).toDF("node", "id", "label", "outside")
+    parents = _confirm(present, texts, similarity, task_members).toDF("parent", "node")
     labels = follow_to_root(parents).select(F.col("node").alias("id"), F.col("root").alias("label"))
+    labelled = materialize(
+        stars.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+    )
 
-    visits = _visits(members.drop("pivot"), sets, labels, similarity, task_members)
-    edges = _confirm(visits, labels, texts, similarity, task_members)
-    labelled = stars.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    members = materialize(_open_members(members.join(labelled.toDF("id", "side"), "id")))
+    venues = stars.select("id", F.coalesce("pivot", "id")).toDF("label", "venue")
+    suspects = labelled.join(members, "id", "left_semi").join(venues, "label").join(sets, "id")
+    profiles = _profiles(materialize(suspects), texts, similarity)
+    present = _meetings(members.select("node", "id"), profiles, similarity, task_members)
+    edges = _confirm(present, texts, similarity, task_members)
     return with_components(labelled, "label", edges).select("id", "component")
 
 
@@ -296,7 +350,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, task_members: int) -> Data
             F.first("signature").alias("signature"),
         )
     )
-    components = _components(docs, sets.drop("digest"), similarity, task_members)
+    components = _components(docs, sets, similarity, task_members)
     by_digest = sets.join(components, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component")
     )
