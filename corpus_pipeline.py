@@ -1,20 +1,23 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
-shared folder and read again, so a failure costs one stage at most.
+shared folder and read again, so a failure costs one stage at most. A run removes each of these
+copies once the next is written.
 
 Null, empty and short texts go at the first stage, repeated rows at the second, and texts that
 consist of repeats at the third. Other columns pass through the first four stages as they are, but
 `n_chars` follows the text. An empty table gives an empty result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm import byte_bpe, decontamination, near_duplicates, quality, repeats
 from tremorlake.llm.pieces import vocabulary_path
 from tremorlake.llm.queries import BYTE_RANKS, read_corpus_table
-from tremorlake.sources.scratch import materialize
+from tremorlake.sources.scratch import run_in_stages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +60,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a dataset folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_in_stages(read_corpus_table(spark, sf_dir), stages)
