@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.analyses.sequences import network_links
 from tremorlake.operators.earthquakes import is_earthquake, is_located, typed_events
 from tremorlake.operators.graphs import with_components
+from tremorlake.operators.joins import lookup_join
 from tremorlake.operators.versions import latest_versions
 from tremorlake.schemas import RAW, RAW_COLUMNS
 from tremorlake.sources.folders import latest_run, mark_finished, next_run
@@ -24,19 +25,29 @@ def unify_catalog(raw: DataFrame, path: str) -> None:
     spark = raw.sparkSession
     folder = next_run(spark, path)
     with temporary_steps(spark):
-        current = materialize(latest_versions(raw))
-        entries = typed_events(current, "updated", "status").where(is_earthquake() & is_located())
-        ranks = entries.select("id", "updated", F.col("status").eqNullSafe(REVIEWED).alias("final"))
-        grouped = materialize(with_components(ranks, "id", network_links(entries)))
-        preferred = materialize(_preferred_entries(grouped))
-
-        ids = grouped.join(preferred, "component").select("id", "preferred_id")
-        ids.write.parquet(f"{folder}/preferred_ids")
-        events = current.join(preferred, F.col("id") == F.col("preferred_id"))
-        events.select(*RAW_COLUMNS, "num_entries").write.parquet(f"{folder}/events")
+        current = materialize(latest_versions(raw)).withColumn("row", F.struct(*RAW_COLUMNS))
+        entries = typed_events(current, "row").where(is_earthquake() & is_located())
+        linked = materialize(_linked_entries(entries))
+        # Nearly all entries have no link, and are their own preferred one.
+        judged = entries.select("row.*").join(linked, "id", "left").fillna(1, ["num_entries"])
+        judged = judged.withColumn("preferred_id", F.coalesce("preferred_id", "id"))
+        judged.select("id", "preferred_id").write.parquet(f"{folder}/preferred_ids")
+        events = judged.where("id = preferred_id").select(*RAW_COLUMNS, "num_entries")
+        events.write.parquet(f"{folder}/events")
     mark_finished(spark, folder)
 
 
+def _linked_entries(entries: DataFrame) -> DataFrame:
+    """The `preferred_id` and `num_entries` of each `id` that another network has reported, too."""
+    links = materialize(network_links(entries))
+    ranks = entries.select("id", "row.updated", F.col("row.status").eqNullSafe(REVIEWED))
+    ends = links.select(F.explode(F.array("a", "b")).alias("id"))
+    linked = ranks.toDF("id", "updated", "final").join(ends, "id", "left_semi")
+    grouped = materialize(with_components(linked, "id", links))
+    preferred = lookup_join(grouped, _preferred_entries(grouped), "component")
+    return preferred.select("id", "preferred_id", "num_entries")
+
+
 def _preferred_entries(grouped: DataFrame) -> DataFrame:
     """Two aggregates, since the id counts in the opposite direction to the other criteria."""
     ties = grouped.groupBy("component", "final", "updated").agg(
