@@ -13,6 +13,7 @@ from tremorlake.operators.statistics import top_region_years
 from tremorlake.plans import all_plans
 from tremorlake.session import build_session
 from tremorlake.sources.downloads import extract_catalog, read_raw_csv
+from tremorlake.sources.scratch import temporary_steps
 from tremorlake.sources.tables import RETENTION
 from tremorlake.sources.topic import Topic
 from tremorlake.sources.views import read_batch_view
@@ -146,4 +147,6 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
         return
     logging.basicConfig(level=logging.WARNING)
-    args.job(build_session(), args)
+    spark = build_session()
+    with temporary_steps(spark):
+        args.job(spark, args)
