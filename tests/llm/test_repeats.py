@@ -4,6 +4,7 @@ import re
 import pytest
 
 from tests.llm.corpus import bag, frame, odd_rows, prose
+from tremorlake.llm import repeats
 from tremorlake.llm.repeats import find_repeats, remove_repeats
 
 
@@ -38,6 +39,14 @@ def test_passages_equal_brute_force_however_they_are_sliced(spark, slice_copies)
     assert found(spark, rows, slice_copies=slice_copies) == bag(brute_force(rows, 100))
 
 
+def test_lots_that_may_send_one_record_per_anchor_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_RECORDS_PER_ANCHOR", 1)
+    rng = random.Random(5)
+    passages = [prose(rng, 40) for _ in range(5)]
+    rows = [(n, f"{prose(rng, 15)} {rng.choice(passages)}") for n in range(60)]
+    assert found(spark, rows) == bag(brute_force(rows, 100))
+
+
 def test_short_windows_over_a_small_alphabet(spark):
     rng = random.Random(7)
     rows = [(n, "".join(rng.choices("abé", k=rng.randrange(60)))) for n in range(300)]

@@ -42,6 +42,7 @@ SLICE_COPIES = 64
 
 _BLOCK_BYTES = 1 << 16
 _HELD_RECORDS = 1 << 19
+_RECORDS_PER_ANCHOR = 1 << 19
 _TEXT_PER_BUCKET = 1 << 22
 _BUCKET_BYTES = 1 << 24
 _INDEX_BYTES = 1 << 17
@@ -179,11 +180,16 @@ def _attached(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _route_windows(keyed: DataFrame, length: int, slice_copies: int, n_buckets: int) -> DataFrame:
-    """The windows whose anchor occurs more than once, with their routes."""
+    """The windows whose anchor occurs more than once, with their routes.
+
+    An anchor that is a little frequent in every lot is very frequent in all. So the more lots there
+    are, about one per bucket at most, the fewer records of an anchor each of them may send.
+    """
+    too_many = max(2, min(slice_copies // 2, _RECORDS_PER_ANCHOR // n_buckets))
 
     def send(records: np.ndarray) -> list:
         # An anchor that is frequent even here is sliced at once, and sends a single record.
-        frequent, others = _with_copies(records, max(2, slice_copies // 2))
+        frequent, others = _with_copies(records, too_many)
         notices = frequent[run_bounds(frequent["key"])[:-1]]
         notices["kind"] = _FREQUENT
         routed = _joined(_routed(frequent, slice_copies, partial=True))
