@@ -198,16 +198,16 @@ def test_rare_words_that_start_alike_are_different_contexts_in_any_row_order(spa
 
 
 def test_probabilities_equal_plain_softmaxes_and_add_up_to_one():
-    rng, layout = np.random.default_rng(0), Layout(width=4, levels=3, table_bits=10)
-    network, words = MaxEnt.from_counts(rng.random(64), layout), rng.integers(0, 40, 5000)
+    rng, layout = np.random.default_rng(0), Layout(width=4, table_bits=10)
+    network, words = MaxEnt.from_counts(rng.random(64) ** 4, layout), rng.integers(0, 40, 5000)
     features = context_features(mix(words), words < 5, np.array([0, 5000]))
     network.learn(words, features)
     scores = network.log10_probabilities(np.arange(64), np.repeat(features[:, 9:10], 64, axis=1))
     assert (10**scores).sum() == pytest.approx(1, abs=1e-4)
 
-    # Symbol 27 is member 3 of subclass 2 of class 1; these are the rows of their biases.
     levels, chance = network._softmaxes(np.array([27]), features[:, 9:10]), 1.0
-    for (rows, _, _), bias_row, target in zip(levels, (0, 2, 11), (1, 2, 3)):
+    cells = [divmod(path[27], 4) for path in network.paths if path[27] >= 0]
+    for (bias_row, target), (_, rows, _, _) in zip(cells, levels):
         logits = network.biases[bias_row] + network.weights[rows[:, 0]].sum(axis=0)
         chance *= math.exp(logits[target]) / sum(map(math.exp, logits))
     assert scores[27] == pytest.approx(math.log10(chance), abs=1e-5)

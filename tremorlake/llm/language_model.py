@@ -1,7 +1,7 @@
 """Scoring documents with a language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end of text.
-Every word counts in full as context. As targets, the most frequent ones (32,512 by default) are
+Every word counts in full as context. As targets, the most frequent ones (50,000 by default) are
 symbols of the maximum-entropy model (`maxent`). Any other word belongs to the symbol of its first
 two bytes, and shares that symbol's probability by its count. So all counts of the corpus take part,
 although only a bounded table of them is ever broadcast.
@@ -64,17 +64,15 @@ class Vocabulary:
     alike, and a rare one profits from what is learned about its neighbours.
     """
 
-    def __init__(
-        self, keys: np.ndarray, counts: np.ndarray, shape_masses: np.ndarray, n_symbols: int
-    ):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, shape_masses: np.ndarray, n_own: int):
         self._index, self.counts = HashIndex(keys), np.append(counts, 0)
-        own = counts[: n_symbols - _N_SHAPES] + SMOOTHING
+        own = counts[:n_own] + SMOOTHING
         shapes = (keys[: len(own)] % np.uint64(_N_SHAPES)).astype(np.int64)
         # Each shape keeps some probability for the words that were never seen.
         shared = shape_masses - np.bincount(shapes, own, _N_SHAPES) + SMOOTHING
         order = np.argsort(np.append(np.arange(_N_SHAPES), shapes), kind="stable")
         self._symbols = np.argsort(order)
-        self.masses = np.pad(np.append(shared, own)[order], (0, n_symbols - len(order)))
+        self.masses = np.append(shared, own)[order]
 
     def look_up(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each token's symbol, the features of its context, and its count (0 if not listed)."""
@@ -174,8 +172,8 @@ def fit_language_model(
     are broadcast, and the rest are joined when scoring. Up to `max_tasks` learn side by side. The
     order of the rows changes nothing.
     """
-    if layout.n_symbols <= _N_SHAPES or layout.width % 2:
-        raise ValueError(f"the layout needs an even width and more than {_N_SHAPES} symbols")
+    if layout.width % 2:
+        raise ValueError(f"classes need an even width, not {layout.width}")
     docs = id_and_text(docs)
     counts = materialize(_count_tokens(docs))
     shapes = counts.groupBy(F.pmod("key", F.lit(_N_SHAPES)))
@@ -188,7 +186,7 @@ def fit_language_model(
     is_frequent = F.col("n") >= _least_frequent_count(counts, table_words)
     table = counts.where(is_frequent).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
     keys = table["key"].to_numpy().view(np.uint64)
-    vocabulary = Vocabulary(keys, table["n"].to_numpy(), shape_masses, layout.n_symbols)
+    vocabulary = Vocabulary(keys, table["n"].to_numpy(), shape_masses, layout.n_words)
 
     network = MaxEnt.from_counts(vocabulary.masses, layout)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)

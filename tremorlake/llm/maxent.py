@@ -1,11 +1,14 @@
 """A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
 
-Symbols fall into classes, and these into larger ones. A symbol's probability is a product of one
-small softmax per level, instead of one over the whole vocabulary. Each feature of the context is
-hashed, together with the class that is being divided, to a row of weights.
+Symbols fall into classes of about equal frequency, and these into larger ones. A symbol's
+probability is a product of one small softmax per level, instead of one over the whole vocabulary,
+and frequent symbols are reached after few levels. Each feature of the context is hashed, together
+with the class that is being divided, to a row of weights.
 """
 
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -14,20 +17,17 @@ from tremorlake.llm.arrays import combine, mix, owners_of
 _ROW_FACTOR = np.uint32(mix(np.ones(1))[0] >> 32 | 1)
 _BATCH_TOKENS = 4096
 _MAX_LOGIT = 40
+_NO_MEMBER = 1e-12
 _LEARNING_RATE, _PRIOR_COUNT, _DAMPING = 1.0, 50, 0.5
 
 
 @dataclass(frozen=True)
 class Layout:
-    """`levels` softmaxes of an even `width`, and a table of 2 ** `table_bits` rows of weights."""
+    """The words with a symbol of their own, the even `width` of a class, and the table's rows."""
 
-    width: int = 32
-    levels: int = 3
-    table_bits: int = 17
-
-    @property
-    def n_symbols(self) -> int:
-        return self.width**self.levels
+    n_words: int = 50_000
+    width: int = 16
+    table_bits: int = 18
 
 
 def context_features(words: np.ndarray, is_common: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -48,67 +48,87 @@ def context_features(words: np.ndarray, is_common: np.ndarray, bounds: np.ndarra
     return (np.stack(features) >> np.uint64(32)).astype(np.uint32)
 
 
+def _member_bounds(totals: list[float], start: int, end: int, width: int) -> list[int]:
+    """Divide a range of symbols into at most `width` of about equal mass, by its running totals."""
+    bounds = [start]
+    while (at := bounds[-1]) < end:
+        n_left = width + 1 - len(bounds)
+        fair = bisect_right(totals, totals[at] + (totals[end] - totals[at]) / n_left, at, end) - 1
+        bounds.append(end if n_left == 1 else max(at + 1, min(fair, end - n_left + 1)))
+    return bounds
+
+
 @dataclass
 class MaxEnt:
-    """`biases` has a row per class, from the top level down. `seen` counts each row's updates."""
+    """`biases` has a row per class, and `seen` counts the updates of each row of `weights`.
+
+    `paths` has, per level, the cell of `biases` that leads to each symbol, or -1 beyond its last.
+    """
 
     layout: Layout
+    paths: list[np.ndarray]
     biases: np.ndarray
     weights: np.ndarray
     seen: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, layout: Layout = Layout()) -> "MaxEnt":
-        """The model that knows no context yet, and predicts symbols in proportion to `counts`."""
-        width, n_rows = layout.width, 1 << layout.table_bits
-        levels = [counts.reshape(width**n, width, -1).sum(axis=2) for n in range(layout.levels)]
-        masses = np.vstack(levels) + 1e-12
-        biases = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(layout, biases, np.zeros((n_rows, width), np.float32), np.zeros(n_rows))
+        """The model that knows no context yet, and predicts symbols in proportion to `counts`.
+
+        These must be positive. Neighbouring symbols share their classes.
+        """
+        width, totals = layout.width, list(accumulate(counts.tolist(), initial=0.0))
+        classes, paths, biases = [(0, len(counts), 0)], [], []
+        for start, end, level in classes:
+            if level == len(paths):
+                paths.append(np.full(len(counts), -1, np.int32))
+            members = list(pairwise(_member_bounds(totals, start, end, width)))
+            for first, last in members:
+                paths[level][first:last] = len(biases)
+                biases.append((totals[last] - totals[first]) / (totals[end] - totals[start]))
+            biases += [_NO_MEMBER] * (width - len(members))
+            classes += [(first, last, level + 1) for first, last in members if last - first > 1]
+        biases, n_rows = np.log(np.float32(biases)).reshape(-1, width), 1 << layout.table_bits
+        return cls(layout, paths, biases, np.zeros((n_rows, width), np.float32), np.zeros(n_rows))
 
     def _softmaxes(self, symbols: np.ndarray, features: np.ndarray):
-        """For each level: the rows used, the probabilities, and where the right ones are."""
-        width, classes = self.layout.width, np.zeros(len(symbols), np.uint32)
-        for below in reversed(range(self.layout.levels)):
-            rows = (features + classes) * _ROW_FACTOR >> (32 - self.layout.table_bits)
-            rows, logits = rows.astype(np.intp), self.biases.take(classes, axis=0)
+        """Per level: the tokens that reach it, their rows, probabilities and right cells."""
+        width, tokens = self.layout.width, np.arange(len(symbols))
+        for path in self.paths:
+            tokens = tokens[path[symbols[tokens]] >= 0]
+            classes, members = np.divmod(path[symbols[tokens]].view(np.uint32), width)
+            hashes = (features.take(tokens, axis=1) + classes) * _ROW_FACTOR
+            rows = (hashes >> (32 - self.layout.table_bits)).astype(np.intp)
+            logits = self.biases.take(classes, axis=0)
             for feature_rows in rows:
                 logits += self.weights.take(feature_rows, axis=0)
             np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
             logits *= (1 / (logits @ np.ones(width, np.float32)))[:, None]
-            targets = symbols // width**below % width
-            yield rows, logits, (np.arange(len(symbols)), targets)
-            classes = (classes * width + 1 + targets).astype(np.uint32)
+            yield tokens, rows, logits, np.arange(0, logits.size, width) + members
 
     def log10_probabilities(self, symbols: np.ndarray, features: np.ndarray) -> np.ndarray:
-        result = np.zeros(len(symbols))
+        chances = np.ones(len(symbols))
         for start in range(0, len(symbols), _BATCH_TOKENS):
-            tokens = slice(start, start + _BATCH_TOKENS)
-            for _, probabilities, right in self._softmaxes(symbols[tokens], features[:, tokens]):
-                result[tokens] += np.log10(probabilities[right].astype(float))
-        return result
+            batch = slice(start, start + _BATCH_TOKENS)
+            for tokens, _, shares, right in self._softmaxes(symbols[batch], features[:, batch]):
+                chances[batch][tokens] *= shares.take(right)
+        return np.log10(chances)
 
     def learn(self, symbols: np.ndarray, features: np.ndarray) -> None:
         """One pass of mini-batch gradient descent. A row's steps shrink the more it is seen."""
+        # Two weights as one complex number halve the work of the scattered update.
+        columns = list(self.weights.view(np.complex64).T)
         n_batches = -(-len(symbols) // _BATCH_TOKENS)
-        for batch in range(n_batches):
-            tokens = np.arange(batch, len(symbols), n_batches)
-            for rows, errors, right in self._softmaxes(symbols[tokens], features[:, tokens]):
-                errors[right] -= 1
-                before = self.seen[rows]
+        for number in range(n_batches):
+            batch = (np.ascontiguousarray(a[..., number::n_batches]) for a in (symbols, features))
+            for _, rows, errors, right in self._softmaxes(*batch):
+                errors.ravel()[right] -= 1
+                before = self.seen.take(rows)
                 np.add.at(self.seen, rows.ravel(), 1.0)
-                after = self.seen[rows]
+                after = self.seen.take(rows)
                 inertia = np.sqrt(after + _PRIOR_COUNT) / _LEARNING_RATE
                 inertia += _DAMPING * (after - before)
-                rates, alone = (-1 / inertia).astype(np.float32), after - before == 1
-                for feature in range(len(rows)):
-                    self._add(rows[feature], errors * rates[feature, :, None], alone[feature])
-
-    def _add(self, rows: np.ndarray, steps: np.ndarray, alone: np.ndarray) -> None:
-        """Add to rows of weights. Only those that the batch uses more than once are scattered."""
-        once, shared = np.flatnonzero(alone), np.flatnonzero(~alone)
-        self.weights[rows[once]] = self.weights.take(rows[once], axis=0) + steps.take(once, axis=0)
-        # Two weights as one complex number halve the work.
-        pairs, steps = self.weights.view(np.complex64), steps.view(np.complex64)
-        cells = rows[shared, None] * pairs.shape[1] + np.arange(pairs.shape[1])
-        np.add.at(pairs.ravel(), cells.ravel(), steps.take(shared, axis=0).ravel())
+                for feature_rows, rates in zip(rows, (-1 / inertia).astype(np.float32)):
+                    steps = (errors * rates[:, None]).view(np.complex64)
+                    for column, step in zip(columns, steps.T):
+                        np.add.at(column, feature_rows, step)
