@@ -6,15 +6,16 @@ symbols of the maximum-entropy model (`maxent`). Any other word belongs to the s
 two bytes, and shares that symbol's probability by its count. So all counts of the corpus take part,
 although only a bounded table of them is ever broadcast.
 
-Training goes through the corpus once, in a few rounds. In a round each task makes gradient updates
-on its own texts, and Spark averages the changes to each row by how often it was used. A hash of id
-and text decides the round, the task and the order of a text.
+Training goes through the corpus once, in a few rounds. In a round each shard of texts makes
+its own gradient updates, and Spark averages the changes to each row by how often it was used. A
+hash of id and text decides the round, the shard and the order of a text.
 """
 
 import copy
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tremorlake.llm.arrays import HashIndex, Tally, bounds_of, run_bounds, sums
 from tremorlake.llm.maxent import Layout, MaxEnt, context_features
 from tremorlake.llm.tasks import (
+    CHUNK_BYTES,
     Batches,
     annotate,
     id_and_text,
@@ -36,14 +38,15 @@ from tremorlake.sources.scratch import materialize
 
 ROUNDS = 3
 TABLE_WORDS = 1 << 18
-MAX_TASKS = 4096
+MAX_SHARDS = 4096
 SMOOTHING = 0.5
 
 _N_SHAPES = 256
 _COMMON_WORDS = 64
 _END = np.uint64(0x5EED0F7E87E0D000)
 _TALLY_ENTRIES = 1 << 22
-_TASK_TOKENS = 3_000_000
+_SHARD_TOKENS = 3_000_000
+_PARTITIONS_PER_SHARD = 4
 _BLOCK_ROWS = 512
 _CHANGES = "block bigint, rows binary, changes binary, uses binary"
 
@@ -131,28 +134,48 @@ def _unpacked(table: pa.Table, width: int) -> tuple[np.ndarray, ...]:
 
 
 def _average(table: pa.Table, width: int):
-    """Per row: the mean of the tasks' changes by their uses, and the sum of the uses."""
+    """Per row: the mean of the shards' changes by their uses, and the sum of the uses."""
     rows, changes, uses = _unpacked(table, width)
     rows, which = np.unique(rows, return_inverse=True)
     total = np.bincount(which, uses)
-    # These sums are exact in doubles, so the order in which the tasks arrive does not matter.
+    # These sums are exact in doubles, so the order in which the shards arrive does not matter.
     moved = np.column_stack([np.bincount(which, uses * c.astype(float)) for c in changes.T])
     yield _packed(rows, moved / total[:, None], total)
 
 
+def _by_shard(batches: Batches) -> Batches:
+    for batch in batches:
+        for start, end in pairwise(run_bounds(batch["shard"].to_numpy())):
+            yield batch[start:end]
+
+
+def _even_chunks(batches: Batches) -> Iterator[Texts]:
+    """Chunks of texts whose borders do not depend on those of the batches."""
+    held, size = [], 0
+    for text in (text.as_py() or "" for batch in batches for text in batch["text"]):
+        held.append(text)
+        if (size := size + len(text) + 1) >= CHUNK_BYTES:
+            yield Texts.of(held)
+            held, size = [], 0
+    if held:
+        yield Texts.of(held)
+
+
 def _train_round(docs: DataFrame, vocabulary, network: MaxEnt) -> None:
     current, width = docs.sparkSession.sparkContext.broadcast(network), network.layout.width
 
     def run(batches: Batches):
-        own, before = copy.deepcopy(current.value), current.value
-        for _, texts in text_chunks(batches):
-            own.learn(*vocabulary.value.look_up(*_tokens(texts))[:2])
-        uses = own.seen - before.seen
-        rows = np.flatnonzero(uses)
-        yield _packed(rows, own.weights[rows] - before.weights[rows], uses[rows])
-
-    per_task = map_batches(docs.select("text"), run, _CHANGES)
-    averaged = map_groups(per_task, "block", lambda table: _average(table, width), _CHANGES)
+        before = current.value
+        for _, parts in groupby(_by_shard(batches), lambda part: part["shard"][0]):
+            own = copy.deepcopy(before)
+            for texts in _even_chunks(parts):
+                own.learn(*vocabulary.value.look_up(*_tokens(texts))[:2])
+            uses = own.seen - before.seen
+            rows = np.flatnonzero(uses)
+            yield _packed(rows, own.weights[rows] - before.weights[rows], uses[rows])
+
+    per_shard = map_batches(docs.select("shard", "text"), run, _CHANGES)
+    averaged = map_groups(per_shard, "block", lambda table: _average(table, width), _CHANGES)
     rows, changes, uses = _unpacked(averaged.toArrow(), width)
     current.destroy()
     network.weights[rows] += changes
@@ -164,13 +187,13 @@ def fit_language_model(
     layout: Layout = Layout(),
     rounds: int = ROUNDS,
     table_words: int = TABLE_WORDS,
-    max_tasks: int = MAX_TASKS,
+    max_shards: int = MAX_SHARDS,
 ) -> LanguageModel:
     """Count and learn from every token of `docs`. Null is the empty text, with its end alone.
 
     `layout` sets the vocabulary, its classes and the table of weights. At most `table_words` counts
-    are broadcast, and the rest are joined when scoring. Up to `max_tasks` learn side by side. The
-    order of the rows changes nothing.
+    are broadcast, and the rest are joined when scoring. Up to `max_shards` learn side by side. The
+    order and partitioning of the rows change nothing.
     """
     if layout.width % 2:
         raise ValueError(f"classes need an even width, not {layout.width}")
@@ -190,11 +213,14 @@ def fit_language_model(
 
     network = MaxEnt.from_counts(vocabulary.masses, layout)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    n_tasks = min(1 + n_tokens // (max(1, rounds) * _TASK_TOKENS), max_tasks)
+    n_shards = min(1 + n_tokens // (max(1, rounds) * _SHARD_TOKENS), max_shards)
     drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    dealt = drawn.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
     for number in range(rounds):
-        share = drawn.where(F.pmod("draw", F.lit(rounds)) == number).repartition(n_tasks, "draw")
-        _train_round(share.sortWithinPartitions("draw"), shared, network)
+        share = dealt.where(F.pmod("draw", F.lit(rounds)) == number)
+        # With spare partitions, two shards seldom fall to the same task.
+        share = share.repartition(_PARTITIONS_PER_SHARD * n_shards, "shard")
+        _train_round(share.sortWithinPartitions("shard", "draw"), shared, network)
     shared.destroy()
     return LanguageModel(vocabulary, network, counts.where(~is_frequent), n_tokens, n_distinct)
 
