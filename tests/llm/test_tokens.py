@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, frame, odd_rows, prose
 from tremorlake.llm.byte_bpe import decode_documents, encode_documents, round_trip
-from tremorlake.llm.pieces import PieceCache, vocabulary_path
+from tremorlake.llm.pieces import IdCache, PieceCache, TokenizersFile, vocabulary_path
+from tremorlake.llm.texts import Texts
 from tremorlake.llm.token_counts import count_tokens
 from tremorlake.llm.token_files import read_tokens, write_tokens
 
@@ -135,3 +136,21 @@ def test_a_full_cache_still_answers():
     for size in range(1, 30):
         pieces = [b"x" * n for n in range(size)]
         assert cache.get(pieces) == list(range(size))
+
+
+def test_a_crowded_id_cache_never_confuses_two_pieces():
+    rng, asked = random.Random(1), []
+    cache = IdCache(lambda pieces: asked.extend(pieces) or list(map(list, pieces)), capacity=8)
+    for size in [0, 30, *[3] * 200]:
+        words = ["".join(rng.choices("ab", k=rng.choice([1, 1, 2, 90]))) for _ in range(size)]
+        ids = cache.ids(Texts.of([" ".join(words), ""]).words())
+        assert ids[0].view("<u4").tolist() == list("".join(words).encode())
+    assert len(asked) < 500
+
+
+def test_latin_words_that_go_straight_to_the_model_get_the_librarys_ids():
+    rng, name = random.Random(2), "word_bpe_49k.json"
+    letters = [chr(code) for code in (*range(0x41, 0x7B), *range(0xAA, 0x100))]
+    words = letters + ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(5000)]
+    tokenizer = TokenizersFile(Path(vocabulary_path(name)).read_bytes())
+    assert tokenizer.encode(list(map(str.encode, words))) == list(map(library_encoder(name), words))

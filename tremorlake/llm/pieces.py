@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
@@ -19,11 +20,14 @@ from tremorlake.llm.texts import NOT_WHITE, Spans, Texts, byte_set
 from tremorlake.sources.folders import locate
 
 CACHE_ENTRIES = 900_000
+ID_CACHE_ENTRIES = 1 << 21
 _CACHED_BYTES = 64
+_ENTRY_BYTES = 24
 
 _BLANK = "▁"
 _MARKS = byte_set(rb"[.,;:!?]")
 _ASCII_LETTERS = byte_set(rb"[A-Za-z]")
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # The parts of a tokenizer file under which white space only ever separates words.
 _WORD_NORMALIZERS = (
     {"type": "NFC"},
@@ -79,10 +83,57 @@ class PieceCache:
         return values
 
 
+def _packed(lists: list[list[int]]) -> pa.Array:
+    ids = np.fromiter(chain.from_iterable(lists), "<u4")
+    return Texts(ids.view(np.uint8), 4 * bounds_of(list(map(len, lists)))).to_arrow()
+
+
 def packed_ids(lists: list[list[int]]) -> list[bytes]:
     """Each list of ids as little-endian 32-bit integers."""
-    ids = np.fromiter(chain.from_iterable(lists), "<u4")
-    return Texts(ids.view(np.uint8), 4 * bounds_of(list(map(len, lists)))).to_arrow().to_pylist()
+    return _packed(lists).to_pylist()
+
+
+class IdCache:
+    """A worker's memory of the ids of pieces, in arrays, so that a hit costs no Python object.
+
+    A piece's hash leads to one entry, whose bytes are then compared. A full cache starts afresh.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list], capacity: int = ID_CACHE_ENTRIES):
+        self._encode, self._slots = encode, np.zeros(4 * capacity, np.int32)
+        self._shelves = [
+            Texts(np.zeros(_ENTRY_BYTES * capacity, np.uint8), np.zeros(capacity + 1, np.int64))
+            for _ in ("pieces", "ids")
+        ]
+        # Unused slots lead to the first entry, the empty piece.
+        self._size = 1
+
+    def ids(self, pieces: Spans) -> Texts:
+        """The ids of each text's pieces, as little-endian 32-bit integers."""
+        different, which = pieces.distinct()
+        spelled = Texts.of(different)
+        slots = (spelled.cut(spelled.offsets[:-1]).hashes() % len(self._slots)).astype(np.int64)
+        held_pieces, held_ids = (
+            Texts(shelf.data, shelf.offsets[: self._size + 1]).to_arrow().take(self._slots[slots])
+            for shelf in self._shelves
+        )
+        missing = np.flatnonzero(pc.not_equal(held_pieces, different).to_numpy(False))
+        new_pieces, rows = different.take(missing), np.arange(len(different))
+        new_ids = _packed(self._encode(new_pieces.to_numpy(False).tolist()))
+        self._remember(slots[missing], Texts.of(new_pieces), Texts.of(new_ids))
+        rows[missing] = len(different) + np.arange(len(missing))
+        ids = Texts.of(pa.concat_arrays([held_ids, new_ids]).take(rows[which]))
+        return Texts(ids.data, ids.offsets[pieces.bounds])
+
+    def _remember(self, slots: np.ndarray, *entries: Texts) -> None:
+        first, end = self._size, self._size + len(slots)
+        for shelf, new in zip(self._shelves, entries):
+            offsets = shelf.offsets[first] + new.offsets
+            if end > len(shelf) or offsets[-1] > len(shelf.data):
+                self._slots[:], self._size = 0, 1
+                return
+            shelf.offsets[first : end + 1], shelf.data[offsets[0] : offsets[-1]] = offsets, new.data
+        self._slots[slots], self._size = np.arange(first, end), end
 
 
 def cached_ids(pieces: Spans, cache: PieceCache) -> Texts:
@@ -185,6 +236,16 @@ class TokenizersFile:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         return self._load()
 
+    @cached_property
+    def _model_letters(self) -> dict[int, str] | None:
+        """How each Latin letter reaches the model, if a word of them can go straight there."""
+        if not self._by_words or any(_LATIN_WORD.fullmatch(each.decode()) for each in self._added):
+            return None
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalize = normalizer.normalize_str if normalizer is not None else str
+        letters = filter(_LATIN_WORD.match, map(chr, range(256)))
+        return {ord(each): splitter.pre_tokenize_str(normalize(each))[0][0] for each in letters}
+
     def split(self, texts: Texts) -> Spans:
         if self._by_words:
             inside = texts.flags(NOT_WHITE)
@@ -211,8 +272,14 @@ class TokenizersFile:
 
     def encode(self, pieces: list[bytes]) -> list[list[int]]:
         strings = [piece.decode(errors="replace") for piece in pieces]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        letters, merge = self._model_letters, self._tokenizer.model.tokenize
+        is_word = list(map(_LATIN_WORD.fullmatch, strings)) if letters else [None] * len(strings)
+        others = [string for string, word in zip(strings, is_word) if not word]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [
+            [part.id for part in merge(string.translate(letters))] if word else next(encodings).ids
+            for string, word in zip(strings, is_word)
+        ]
 
 
 Tokenizer = SentencePieceFile | TokenizersFile

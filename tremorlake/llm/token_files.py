@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tremorlake.llm.arrays import bounds_of
-from tremorlake.llm.pieces import PieceCache, Tokenizer, cached_ids, load_tokenizer, packed_ids
+from tremorlake.llm.pieces import IdCache, Tokenizer, load_tokenizer
 from tremorlake.llm.tasks import Batches, id_and_text, map_batches, sample_excerpts, text_chunks
 from tremorlake.llm.texts import Texts
 
@@ -56,15 +56,12 @@ class Serializer:
         self._tokenizer, self._end_id = tokenizer, end_id
         self.id_bytes = 2 if max(tokenizer.n_ids, end_id + 1) <= 1 << 16 else 4
 
-    def _encode(self, pieces: list[bytes]) -> list[bytes]:
-        return packed_ids(self._tokenizer.encode(pieces))
-
     @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(self._encode)
+    def _cache(self) -> IdCache:
+        return IdCache(self._tokenizer.encode)
 
     def serialize(self, texts: Texts) -> Texts:
-        packed = cached_ids(self._tokenizer.split(texts), self._cache)
+        packed = self._cache.ids(self._tokenizer.split(texts))
         ids = packed.data.view("<u4").astype(f"<u{self.id_bytes}")
         ids = np.insert(ids, packed.offsets[1:] // 4, self._end_id)
         return Texts(ids.view(np.uint8), self.id_bytes * bounds_of(packed.lengths // 4 + 1))
