@@ -1,7 +1,9 @@
 """Messages that move between stores: cutovers, quarantine replays and reopened views."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -9,10 +11,11 @@ from tests.support import at, frame, rows_of, write_rows
 from tremorlake.jobs.layers import Layers
 from tremorlake.operators.messages import quarantine_events, repair_events
 from tremorlake.schemas import MEASURES, MESSAGES, STATS
+from tremorlake.sources.dataset import Playback
 from tremorlake.sources.tables import AppendTable, KeyedTable
 from tremorlake.sources.views import close_batch_view, open_batch_view, save_batch_view
 from tremorlake.streaming.replay import RecoveringSpeedLayer
-from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all
+from tremorlake.streaming.sinks import AVAILABLE_NOW, PROMPTLY, await_all
 
 DAY = 86_400
 STORED = [("Arda", "2019", 2, 4.0, 4.5, 0)]
@@ -63,6 +66,36 @@ def test_a_cutover_counts_each_message_once_whenever_it_stops(spark, tmp_path, m
     assert (answer(), layers.speed.read().count()) == ((6, 5.0, 9.0, 3), 1)
 
 
+def test_cutovers_beside_a_running_stream_never_show_a_message_twice_or_not_at_all(spark, tmp_path):
+    layers, n_deliveries = Layers(spark, str(tmp_path)), 20
+    layers.create(frame(spark, STORED, STATS))
+    rows = [(0, n, at(n), message()) for n in range(n_deliveries)]
+    playback, counted = Playback(frame(spark, rows, MESSAGES).coalesce(1), "sent_at"), [0]
+
+    def feed() -> None:
+        for n in range(1, n_deliveries + 1):
+            playback.deliver(at(n))
+            counting.processAllAvailable()
+            counted.append(n)
+
+    counting, readers = layers.count(playback.stream, PROMPTLY), []
+    try:
+        with ThreadPoolExecutor(1) as pool:
+            feeding = pool.submit(feed)
+            while not feeding.done():
+                for step in (partial(layers.absorb, date(2025, 3, 2)), layers.trim):
+                    step()
+                    readers.append((counted[-1], layers.merged(), counted[-1] + 1))
+            feeding.result()
+    finally:
+        counting.stop()
+    layers.cut_over(date(2025, 3, 2))
+    for least, merged, most in readers[-8:]:
+        assert least <= merged.first().num_quakes - 2 <= most
+    assert layers.speed.read().isEmpty()
+    assert layers.serving.read().first().num_quakes == 2 + n_deliveries
+
+
 def test_the_last_rewrite_of_a_step_counts_and_takes_no_new_number(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.commit(spark.range(1), version=1)

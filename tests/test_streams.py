@@ -317,6 +317,9 @@ def test_the_topic_is_read_once_and_a_stop_between_the_sinks_loses_nothing(
     assert rows_of(quarantined) == records[1:] * 2
     assert rows_of(keyed_view(spark, str(tmp_path / "speed")).read())[0][3:] == (2, 2)
 
+    await_all(speed_layer(speed_name="shares the quarantine"))
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 8
+
 
 def test_a_table_is_never_continued_from_the_wrong_checkpoint(tmp_path, speed_layer):
     await_all(speed_layer("a"))

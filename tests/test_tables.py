@@ -105,6 +105,20 @@ def test_a_rewrite_and_a_merge_that_overlap_keep_each_others_changes(spark, tmp_
     assert rows_of(table.read()) == rows_of(spark.range(2, 9))
 
 
+def test_a_rewrite_that_ends_during_a_listing_is_not_taken_for_replaced(spark, tmp_path):
+    stream, trimmer = (AppendTable(spark, str(tmp_path), **AT_ONCE) for _ in range(2))
+    stream.commit(spark.range(2), 1)
+
+    def overtaken_listing(*version):
+        listed = AppendTable._commits(stream, *version)
+        trimmer.rewrite(spark.range(1), 1)
+        return listed
+
+    stream._commits = overtaken_listing
+    stream.commit(spark.range(5, 6), 2)
+    assert rows_of(trimmer.read()) == [(0,), (5,)]
+
+
 def test_added_counts_sum_up_over_a_base_and_through_merges(spark, tmp_path):
     def counts(**values):
         rows = [(key, key.upper(), n) for key, n in values.items()]

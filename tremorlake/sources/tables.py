@@ -43,6 +43,16 @@ class Commit(NamedTuple):
 _own_commits: dict[str, dict[Commit, float | None]] = defaultdict(dict)
 
 
+def _current(commits: list[Commit]) -> list[Commit]:
+    """The newest base, if there is one, and the later folders that no merge has replaced."""
+    base, later = sorted(commit for commit in commits if commit.kind == _BASE)[-1:], []
+    for commit in sorted(commits, key=lambda commit: (-commit.version, commit.start)):
+        is_merged = later and commit.version >= later[0].start
+        if not is_merged and (not base or commit.version > base[0].version):
+            later.insert(0, commit)
+    return base + later
+
+
 class AppendTable:
     """A table to which each step adds rows, in files that are sorted by `order`.
 
@@ -120,26 +130,20 @@ class AppendTable:
         return [Commit(int(end), int(start), kind, attempt) for kind, end, start, attempt in parts]
 
     def _visible(self, before: int | None = None) -> list[Commit]:
-        """The newest base, if there is one, and the later folders that no merge has replaced."""
         commits = [c for c in self._commits() if before is None or c.version < before]
         if not commits:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        base, later = sorted(commit for commit in commits if commit.kind == _BASE)[-1:], []
-        for commit in sorted(commits, key=lambda commit: (-commit.version, commit.start)):
-            is_merged = later and commit.version >= later[0].start
-            if not is_merged and (not base or commit.version > base[0].version):
-                later.insert(0, commit)
-        return base + later
+        return _current(commits)
 
     def _step(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        visible = self._visible() if self.exists() else []
+        visible = _current(self._commits())
         upcoming = visible[-1].version + 1 if visible else 0
         version = upcoming if version is None else version
         if version < upcoming:
             return
         if kind != _BASE and {commit.kind for commit in visible} - {_BASE, kind}:
             raise ValueError(f"{self.path} cannot take both new rows and additions to its counters")
-        self._expire(visible)
+        self._expire()
         own = self._write(rows.withColumn("step", F.lit(version)), version, kind, version)
         deltas = [commit for commit in (*visible, own) if commit.kind != _BASE]
         if kind != _BASE and len(deltas) > self._max_deltas:
@@ -161,10 +165,12 @@ class AppendTable:
         _own_commits[self.path][commit] = None
         return commit
 
-    def _expire(self, visible: list[Commit] | None = None) -> None:
+    def _expire(self) -> None:
         """Remove the folders of this process that were found replaced a retention time ago."""
         own, now = _own_commits[self.path], time.monotonic()
-        for commit in set(own) - set(self._visible() if visible is None else visible):
+        # Taken before the listing, which may miss a folder that another thread is just finishing.
+        finished = set(own)
+        for commit in finished - set(_current(self._commits())):
             own[commit] = replaced_at = own.get(commit) or now
             if now - replaced_at >= self._retention.total_seconds() and own.pop(commit, None):
                 location, file_system = locate(self.spark, self._folder(commit))
