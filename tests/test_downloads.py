@@ -58,6 +58,8 @@ def test_whole_and_cut_off_lines_read_like_a_strict_csv_reader(spark, tmp_path):
     path = landed(spark, tmp_path / "raw", {"a.csv": ["header", *lines]}, rows_per_file=200)
     expected = [padded(next(csv.reader([line]))) for line in lines if line.strip(" ")]
     assert in_order(rows_of(read_raw_csv(spark, path))) == in_order(expected)
+    some = read_raw_csv(spark, path, columns=["place", "event_time", "mag"])
+    assert in_order(rows_of(some)) == in_order((row[13], row[0], row[4]) for row in expected)
 
 
 def test_exactly_the_first_line_of_each_download_is_skipped(spark, tmp_path):
@@ -164,6 +166,8 @@ def test_plain_downloads_with_types_and_backslash_escapes(spark, tmp_path):
     (row,) = read_raw_csv(spark, str(tmp_path), typed=True, escape="\\").collect()
     assert row[:7] == ("2019", 10.0, 2.0, None, None, "mb", None)
     assert row.net == 'a"b'
+    some = read_raw_csv(spark, str(tmp_path), typed=True, escape="\\", columns=["net", "latitude"])
+    assert some.first() == ('a"b', 10.0)
 
 
 def test_dropping_the_raw_table_leaves_the_files(spark, tmp_path):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.operators.cleaning import dropped_rows, row_outcome
+from tremorlake.operators.cleaning import EVENT_FIELDS, dropped_rows, row_outcome
 from tremorlake.operators.statistics import catalog_stats, fold_in
 from tremorlake.operators.versions import latest_versions, newer_versions, without_headers
 from tremorlake.schemas import RAW_COLUMNS, STATS_COLUMNS
@@ -30,13 +30,14 @@ def batch_pipeline(
     view_path: str | None = None,
 ) -> DataFrame:
     """Replace the batch view from a folder of downloads, and upsert it into the serving table."""
-    stats = catalog_stats(read_raw_csv(spark, raw_path))
+    stats = catalog_stats(read_raw_csv(spark, raw_path, columns=EVENT_FIELDS))
     return publish_serving(save_batch_view(stats, view_table, view_path), serving_path)
 
 
 def reload_year(spark: SparkSession, raw_path: str, view_table: str, year: str) -> DataFrame:
     """Compute one year of the batch view from new downloads alone; other years are not touched."""
-    downloaded = read_raw_csv(spark, raw_path).where(F.col("event_time").startswith(year))
+    raw = read_raw_csv(spark, raw_path, columns=EVENT_FIELDS)
+    downloaded = raw.where(F.col("event_time").startswith(year))
     return replace_batch_year(catalog_stats(downloaded), view_table, year)
 
 
@@ -76,7 +77,7 @@ class IncrementalView:
         return self._table.read().select(*STATS_COLUMNS, "num_added")
 
     def _fold(self, batch: DataFrame) -> DataFrame:
-        stats = catalog_stats(rows_of_downloads(batch))
+        stats = catalog_stats(rows_of_downloads(batch, columns=EVENT_FIELDS))
         added = materialize(stats.withColumn("num_added", F.col("num_quakes")))
         num_added = F.sum("num_added").alias("num_added")
         return fold_in(self._table.read(), added, self._table.key, num_added)

@@ -21,6 +21,8 @@ from tremorlake.functions.numbers import parse_integer, parse_number
 from tremorlake.schemas import HEADER_TIME, RAW_TYPES
 
 KEPT = "kept"
+# The raw columns that the batch view is made from.
+EVENT_FIELDS = ("event_time", "mag", "place")
 
 
 def drop_header_rows(raw: DataFrame) -> DataFrame:
@@ -31,9 +33,8 @@ def drop_header_rows(raw: DataFrame) -> DataFrame:
 def cast_declared_types(raw: DataFrame) -> DataFrame:
     """Give the number columns their declared types. An unreadable number becomes null."""
     parsers = {"double": parse_number, "int": parse_integer}
-    return raw.withColumns(
-        {name: parsers[kind](F.col(name)) for name, kind in RAW_TYPES.items() if kind in parsers}
-    )
+    numbers = [name for name in raw.columns if RAW_TYPES.get(name) in parsers]
+    return raw.withColumns({name: parsers[RAW_TYPES[name]](F.col(name)) for name in numbers})
 
 
 def project_events(raw: DataFrame, *extra: str | Column) -> DataFrame:

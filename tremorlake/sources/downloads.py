@@ -5,7 +5,7 @@ too many fields, misreads an open quote at a line's end, and skips the first lin
 instead of the first. So the files are scanned as text, once, and each line is split at its commas.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,46 +61,61 @@ def _lines(
     return lines
 
 
-def rows_of_downloads(lines: DataFrame, escape: str = '"') -> DataFrame:
+def _fields(field_pattern: str, columns: Sequence[str]) -> Column:
+    """The fields of `line` for these columns. The others are skipped without being copied."""
+    line = F.concat(F.lit(","), "line")
+    if list(columns) == RAW_COLUMNS:
+        return F.regexp_extract_all(line, F.lit(field_pattern), 1)
+    up_to = [f"^(?:{field_pattern}){{{RAW_COLUMNS.index(name) + 1}}}" for name in columns]
+    return F.array(*[F.regexp_extract(line, pattern, 1) for pattern in up_to])
+
+
+def rows_of_downloads(
+    lines: DataFrame, escape: str = '"', columns: Sequence[str] = RAW_COLUMNS
+) -> DataFrame:
     """The raw rows of scanned lines, such as a micro-batch of `stream_downloads`, as they came.
 
     Each column unquotes its own field, so Spark prunes that work for the columns that go unused.
     """
     field_pattern, escaped = _DIALECTS[escape]
-    columns = [
+    unquoted = [
         f"""nullif(
             IF(
                 startswith(get(fields, {index}), '"'),
                 regexp_replace(substr(get(fields, {index}), 2), r'{escaped}', '$1'),
                 get(fields, {index})
             ), '') AS {name}"""
-        for index, name in enumerate(RAW_COLUMNS)
+        for index, name in enumerate(columns)
     ]
     others = lines.drop("value", "starts_file").columns
     line = F.col("value")
     line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(field_pattern), 1)
     is_first = F.col("starts_file") & (row_in_task() == 0)
     return (
         lines.select(line.alias("line"), is_first.alias("is_first"), *others)
         .where(~F.col("is_first") & (F.trim("line") != ""))
-        .select(once(fields.alias("fields")), *others)
-        .selectExpr(*columns, *others)
+        .select(once(_fields(field_pattern, columns).alias("fields")), *others)
+        .selectExpr(*unquoted, *others)
     )
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, typed: bool = False, escape: str = '"'
+    spark: SparkSession,
+    path: str,
+    typed: bool = False,
+    escape: str = '"',
+    columns: Sequence[str] = RAW_COLUMNS,
 ) -> DataFrame:
     """Read a folder of downloads, or the last extract in it, skipping each file's first line.
 
     One line is one row, bound by position; surplus fields are ignored and missing ones are null.
     All columns are text unless `typed` is set. Quotes inside a field are doubled; pass a
-    backslash as `escape` for feeds that escape them that way.
+    backslash as `escape` for feeds that escape them that way. Given a few `columns`, a line is
+    read only up to the last of them.
     """
     folder = latest_run(spark, path)
     lines = _lines(spark, lambda own: own.read.options(**_TEXT_OPTIONS).text(folder))
-    raw = rows_of_downloads(lines, escape)
+    raw = rows_of_downloads(lines, escape, columns)
     return cast_declared_types(raw) if typed else raw
 
 
