@@ -66,7 +66,7 @@ def _fields(field_pattern: str, columns: Sequence[str]) -> Column:
     line = F.concat(F.lit(","), "line")
     if list(columns) == RAW_COLUMNS:
         return F.regexp_extract_all(line, F.lit(field_pattern), 1)
-    up_to = [f"^(?:{field_pattern}){{{RAW_COLUMNS.index(name) + 1}}}" for name in columns]
+    up_to = [f"^(?>{field_pattern}){{{RAW_COLUMNS.index(name) + 1}}}" for name in columns]
     return F.array(*[F.regexp_extract(line, pattern, 1) for pattern in up_to])
 
 
