@@ -205,9 +205,9 @@ def test_probabilities_equal_plain_softmaxes_and_add_up_to_one():
     scores = network.log10_probabilities(np.arange(64), np.repeat(features[:, 9:10], 64, axis=1))
     assert (10**scores).sum() == pytest.approx(1, abs=1e-4)
 
-    levels, chance = network._softmaxes(np.array([27]), features[:, 9:10]), 1.0
+    levels, chance = network._levels(np.array([27]), features[:, 9:10]), 1.0
     cells = [divmod(path[27], 4) for path in network.paths if path[27] >= 0]
-    for (bias_row, target), (_, rows, _, _) in zip(cells, levels):
+    for (bias_row, target), (_, _, rows, _) in zip(cells, levels):
         logits = network.biases[bias_row] + network.weights[rows[:, 0]].sum(axis=0)
         chance *= math.exp(logits[target]) / sum(map(math.exp, logits))
     assert scores[27] == pytest.approx(math.log10(chance), abs=1e-5)

@@ -46,7 +46,6 @@ _COMMON_WORDS = 64
 _END = np.uint64(0x5EED0F7E87E0D000)
 _TALLY_ENTRIES = 1 << 22
 _SHARD_TOKENS = 3_000_000
-_PARTITIONS_PER_SHARD = 4
 _BLOCK_ROWS = 512
 _CHANGES = "block bigint, rows binary, changes binary, uses binary"
 
@@ -215,11 +214,10 @@ def fit_language_model(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     n_shards = min(1 + n_tokens // (max(1, rounds) * _SHARD_TOKENS), max_shards)
     drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
-    dealt = drawn.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
+    dealt = drawn.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)).cast("int"))
     for number in range(rounds):
         share = dealt.where(F.pmod("draw", F.lit(rounds)) == number)
-        # With spare partitions, two shards seldom fall to the same task.
-        share = share.repartition(_PARTITIONS_PER_SHARD * n_shards, "shard")
+        share = share.repartitionById(n_shards, "shard")
         _train_round(share.sortWithinPartitions("shard", "draw"), shared, network)
     shared.destroy()
     return LanguageModel(vocabulary, network, counts.where(~is_frequent), n_tokens, n_distinct)

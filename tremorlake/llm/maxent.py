@@ -16,7 +16,8 @@ from tremorlake.llm.arrays import combine, mix, owners_of
 
 _ROW_FACTOR = np.uint32(mix(np.ones(1))[0] >> 32 | 1)
 _BATCH_TOKENS = 4096
-_MAX_LOGIT = 40
+# Both keep 32-bit floats finite and above zero.
+_MAX_LOGIT, _MAX_WEIGHT = 40, 20
 _NO_MEMBER = 1e-12
 _LEARNING_RATE, _PRIOR_COUNT, _DAMPING = 1.0, 50, 0.5
 
@@ -70,6 +71,7 @@ class MaxEnt:
     biases: np.ndarray
     weights: np.ndarray
     seen: np.ndarray
+    _factors: np.ndarray | None = None
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, layout: Layout = Layout()) -> "MaxEnt":
@@ -91,44 +93,58 @@ class MaxEnt:
         biases, n_rows = np.log(np.float32(biases)).reshape(-1, width), 1 << layout.table_bits
         return cls(layout, paths, biases, np.zeros((n_rows, width), np.float32), np.zeros(n_rows))
 
-    def _softmaxes(self, symbols: np.ndarray, features: np.ndarray):
-        """Per level: the tokens that reach it, their rows, probabilities and right cells."""
+    def _levels(self, symbols: np.ndarray, features: np.ndarray):
+        """Per level: the tokens that reach it, their classes, rows of weights and right cells."""
         width, tokens = self.layout.width, np.arange(len(symbols))
         for path in self.paths:
-            tokens = tokens[path[symbols[tokens]] >= 0]
-            classes, members = np.divmod(path[symbols[tokens]].view(np.uint32), width)
-            hashes = (features.take(tokens, axis=1) + classes) * _ROW_FACTOR
+            cells = path.take(symbols)
+            if len(going := np.flatnonzero(cells >= 0)) < len(cells):
+                arrays = (cells, tokens, symbols, features)
+                cells, tokens, symbols, features = (each.take(going, axis=-1) for each in arrays)
+            classes = cells // width
+            hashes = (features + classes.view(np.uint32)) * _ROW_FACTOR
             rows = (hashes >> (32 - self.layout.table_bits)).astype(np.intp)
-            logits = self.biases.take(classes, axis=0)
-            for feature_rows in rows:
-                logits += self.weights.take(feature_rows, axis=0)
-            np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-            logits *= (1 / (logits @ np.ones(width, np.float32)))[:, None]
-            yield tokens, rows, logits, np.arange(0, logits.size, width) + members
+            yield tokens, classes, rows, (np.arange(len(cells)) - classes) * width + cells
 
     def log10_probabilities(self, symbols: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The weights are exponentiated once, so that each softmax only multiplies rows."""
+        if self._factors is None:
+            self._factors = np.exp(np.clip(self.weights, -_MAX_WEIGHT, _MAX_WEIGHT))
+        priors, ones = np.exp(self.biases), np.ones(self.layout.width, np.float32)
         chances = np.ones(len(symbols))
         for start in range(0, len(symbols), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            for tokens, _, shares, right in self._softmaxes(symbols[batch], features[:, batch]):
-                chances[batch][tokens] *= shares.take(right)
+            for tokens, classes, rows, right in self._levels(symbols[batch], features[:, batch]):
+                masses = priors.take(classes, axis=0)
+                for feature_rows in rows:
+                    masses *= self._factors.take(feature_rows, axis=0)
+                chances[batch][tokens] *= masses.take(right).astype(float) / (masses @ ones)
         return np.log10(chances)
 
     def learn(self, symbols: np.ndarray, features: np.ndarray) -> None:
         """One pass of mini-batch gradient descent. A row's steps shrink the more it is seen."""
-        # Two weights as one complex number halve the work of the scattered update.
-        columns = list(self.weights.view(np.complex64).T)
-        n_batches = -(-len(symbols) // _BATCH_TOKENS)
+        self._factors, n_batches = None, -(-len(symbols) // _BATCH_TOKENS)
         for number in range(n_batches):
             batch = (np.ascontiguousarray(a[..., number::n_batches]) for a in (symbols, features))
-            for _, rows, errors, right in self._softmaxes(*batch):
-                errors.ravel()[right] -= 1
-                before = self.seen.take(rows)
-                np.add.at(self.seen, rows.ravel(), 1.0)
-                after = self.seen.take(rows)
-                inertia = np.sqrt(after + _PRIOR_COUNT) / _LEARNING_RATE
-                inertia += _DAMPING * (after - before)
-                for feature_rows, rates in zip(rows, (-1 / inertia).astype(np.float32)):
-                    steps = (errors * rates[:, None]).view(np.complex64)
-                    for column, step in zip(columns, steps.T):
-                        np.add.at(column, feature_rows, step)
+            for _, classes, rows, right in self._levels(*batch):
+                self._descend(classes, rows, right)
+
+    def _descend(self, classes: np.ndarray, rows: np.ndarray, right: np.ndarray) -> None:
+        logits = self.biases.take(classes, axis=0)
+        for feature_rows in rows:
+            logits += self.weights.take(feature_rows, axis=0)
+        # The errors stay multiplied by `totals`, and the rates make up for that.
+        errors = np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        totals = errors @ np.ones(self.layout.width, np.float32)
+        errors.ravel()[right] -= totals
+
+        before = self.seen.take(rows)
+        np.add.at(self.seen, rows.ravel(), 1.0)
+        after = self.seen.take(rows)
+        inertia = np.sqrt(after.astype(np.float32) + _PRIOR_COUNT) / _LEARNING_RATE
+        inertia += _DAMPING * (after - before).astype(np.float32)
+        for feature_rows, rates in zip(rows, -1 / (inertia * totals)):
+            # Two weights as one complex number halve the work of the scattered update.
+            steps = (errors * rates[:, None]).view(np.complex64)
+            for column, step in zip(self.weights.view(np.complex64).T, steps.T):
+                np.add.at(column, feature_rows, step)
