@@ -122,7 +122,8 @@ def encode_documents(docs: DataFrame, ranks_path: str, with_offsets: bool = Fals
     `ranks_path` is a `.tiktoken` file. There are no special tokens: their strings are plain text.
     The ids are decoded again, and the job fails rather than return any that lose a byte.
 
-    Null is the empty text, which has no ids. Each row is encoded alone, whatever its id.
+    Null is the empty text, which has no ids. Each row is encoded alone, whatever its id, and whole,
+    in about 25 times its size of memory.
     """
     bpe = _shared(docs.sparkSession, ranks_path)
 

@@ -375,6 +375,7 @@ def group_near_duplicates(
 
     A null or blank text has no shingles and no links. Rows that share an id may be linked through
     it. A row without an id takes the component of an equal set, if one has an id; else it is kept.
+    A text is shingled whole, in about 15 times its size of memory.
     """
     return _grouped(docs, similarity, task_members).drop("variant")
 

@@ -58,7 +58,8 @@ def count_tokens(
     tokens, truncation or padding. The table of `table_entries` is drawn from at most `sample_docs`
     documents. It is only a cache: neither number changes any count.
 
-    Null is the empty text, which has no tokens. Each row is counted alone, whatever its id.
+    Null is the empty text, which has no tokens. Each row is counted alone, whatever its id, and
+    whole, in about 20 times its size of memory.
     """
     spark = docs.sparkSession
     sample = sample_texts(docs, sample_docs, _SAMPLE_DOC_BYTES)
