@@ -5,6 +5,7 @@ import pytest
 from tests.support import rows_of, write_rows
 from tremorlake import cli
 from tremorlake.sources.scratch import unique_name
+from tremorlake.sources.tables import AppendTable
 
 
 @pytest.fixture
@@ -30,13 +31,22 @@ def test_all_layers_from_the_command_line(spark, run, tmp_path):
     run("extract @downloads @raw")
     top = run(f"batch @raw --table {unique_name('stats')} --table-path @view --serving @serving")
     assert "|Arda|2019|2|4.5|5.0|1|" in top
-    run("submit @forms --topic-folder @topic --rejects @rejects")
+    for _ in range(2):
+        run("submit @forms --topic-folder @topic --rejects @rejects --run-id march")
     run("speed --topic-folder @topic --speed @speed --quarantine @bad --trigger available-now")
     assert "|Arda|2019|3|4.50|5.0|2|" in run("lookup Arda 2019 --serving @serving --speed @speed")
     run("reports @forms --serving @serving --speed @speed --output @reports")
     assert rows_of(spark.read.parquet(f"{tmp_path}/reports").select("num_quakes")) == [(3,)]
 
 
+def test_expired_folders_are_listed_and_left_alone(spark, run, tmp_path):
+    for _ in range(2):
+        AppendTable(spark, str(tmp_path / "table")).replace(spark.range(1))
+    assert run("expired @table") == ""
+    (folder,) = run("expired @table --retention-minutes 0").split()
+    assert "step=0-" in folder and os.path.isdir(folder)
+
+
 def test_plans_are_listed_and_run(run, data_dir):
     assert "top_region_years:Listthe20busiest" in run("plans")
     assert "|kept|" in run(f"run catalog_drop_reasons {data_dir}")

@@ -1,3 +1,4 @@
+import time
 from datetime import timedelta
 from types import SimpleNamespace
 
@@ -59,7 +60,7 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
 def test_compaction_keeps_the_content_and_removes_only_own_folders(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, old=0))
     # As if another process had written that.
-    del tables._own_commits[str(tmp_path)]
+    tables._own_folders.clear()
     table = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=1, **AT_ONCE)
     for step in range(1, 7):
         table.commit(pairs(spark, last=step, **{f"k{step}": step}))
@@ -67,23 +68,22 @@ def test_compaction_keeps_the_content_and_removes_only_own_folders(spark, tmp_pa
     assert dict(rows_of(table.read(before=6)))["last"] == 5
     folders = {path.parent.name + path.name[len("step=")] for path in tmp_path.glob("*/step=*")}
     assert folders == {"base0", "base4", "delta5", "delta6", "base6"}
+    assert len(table.expired()) == 4 and not KeyedTable(spark, str(tmp_path), ["key"]).expired()
 
 
 def test_a_reader_outlives_a_hundred_steps_until_the_retention_ends(spark, tmp_path, monkeypatch):
-    clock = SimpleNamespace(now=1.0, monotonic=lambda: clock.now)
-    monkeypatch.setattr(tables, "time", clock)
     table = KeyedTable(spark, str(tmp_path), ["id"], retention=timedelta(minutes=30))
 
     def write(*steps: int) -> None:
         for step in steps:
-            clock.now += 10
             table.commit(spark.sql(f"SELECT {step % 3} AS id, {step} AS n"))
 
     write(*range(16))
     held, (file, *_) = table.read(), table.read().inputFiles()
     write(*range(16, 116))
     assert rows_of(held) == [(0, 15), (1, 13), (2, 14)]
-    clock.now += 30 * 60
+    later = SimpleNamespace(time=lambda: time.time() + 30 * 60)
+    monkeypatch.setattr("tremorlake.sources.folders.time", later)
     write(116)
     assert not matching(spark, file) and len(list(tmp_path.glob("*/step=*"))) <= 18
     assert rows_of(table.read()) == [(0, 114), (1, 115), (2, 116)]
@@ -109,8 +109,8 @@ def test_a_rewrite_that_ends_during_a_listing_is_not_taken_for_replaced(spark, t
     stream, trimmer = (AppendTable(spark, str(tmp_path), **AT_ONCE) for _ in range(2))
     stream.commit(spark.range(2), 1)
 
-    def overtaken_listing(*version):
-        listed = AppendTable._commits(stream, *version)
+    def overtaken_listing(*version, **age):
+        listed = AppendTable._commits(stream, *version, **age)
         trimmer.rewrite(spark.range(1), 1)
         return listed
 

@@ -14,7 +14,7 @@ from tremorlake.plans import all_plans
 from tremorlake.session import build_session
 from tremorlake.sources.downloads import extract_catalog, read_raw_csv
 from tremorlake.sources.scratch import temporary_steps
-from tremorlake.sources.tables import RETENTION
+from tremorlake.sources.tables import RETENTION, AppendTable
 from tremorlake.sources.topic import Topic
 from tremorlake.sources.views import read_batch_view
 from tremorlake.streaming.sinks import AVAILABLE_NOW, DEFAULT_TRIGGER, await_all
@@ -67,6 +67,13 @@ def reports(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(answers, args.output)
 
 
+def expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table that earlier runs replaced and that no reader needs any more."""
+    table = AppendTable(spark, args.table_path, retention=timedelta(minutes=args.retention_minutes))
+    for folder in table.expired():
+        print(folder)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a plan over a dataset folder."""
     _deliver(all_plans()[args.plan](spark, args.data_dir), args.output)
@@ -84,6 +91,13 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="a new Parquet folder; by default a few rows are shown")
     named = argparse.ArgumentParser(add_help=False)
     named.add_argument("--run-id", help="names this run, so that a retry appends nothing twice")
+    retained = argparse.ArgumentParser(add_help=False)
+    retained.add_argument(
+        "--retention-minutes",
+        type=float,
+        default=RETENTION / timedelta(minutes=1),
+        help="how long a reader may keep the state of the table that it opened",
+    )
 
     parser = argparse.ArgumentParser(prog="tremorlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -110,18 +124,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("forms", help="a table with region, year and magnitude as text")
     options.add_argument("--rejects", required=True, help="where rejected forms are appended")
 
-    options = command(speed, topic)
+    options = command(speed, topic, retained)
     options.add_argument("--speed", required=True, help="the folder of the speed table")
     options.add_argument("--quarantine", required=True, help="where bad messages are appended")
     options.add_argument(
         "--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or '{AVAILABLE_NOW}' to catch up"
     )
-    options.add_argument(
-        "--retention-minutes",
-        type=float,
-        default=RETENTION / timedelta(minutes=1),
-        help="how long a reader may keep the state of the speed table that it opened",
-    )
+
+    options = command(expired, retained)
+    options.add_argument("table_path", help="the folder of a serving, speed or other stored table")
 
     options = command(lookup, stores)
     options.add_argument("region")

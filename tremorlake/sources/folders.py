@@ -4,6 +4,9 @@ Output is replaced by writing a new numbered folder next to the old ones, never
 path. Readers of the old output are not disturbed, and a mistyped path destroys nothing.
 """
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS = "_SUCCESS"
@@ -25,10 +28,14 @@ def _absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order."""
+def matching(spark: SparkSession, pattern: str, min_age: timedelta | None = None) -> list[str]:
+    """The paths that match a glob pattern and have not changed for `min_age`, in order."""
     location, file_system = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    found = list(file_system.globStatus(location) or [])
+    if min_age:
+        latest_millis = 1000 * (time.time() - min_age.total_seconds())
+        found = [status for status in found if status.getModificationTime() <= latest_millis]
+    return sorted(status.getPath().toString() for status in found)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

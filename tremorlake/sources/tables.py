@@ -6,13 +6,11 @@ and a step whose number is already taken is skipped. One writer at a time commit
 
 A DataFrame from `read` is a snapshot, since no file is ever changed. Folders that a later write
 has replaced stay for the writer's `retention`, so readers outlive any number of writes for that
-long. After it the process that wrote them removes them; those of other processes stay.
+long. After it the process that wrote them removes them, and `expired` lists any others.
 """
 
 import re
-import time
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
@@ -39,8 +37,8 @@ class Commit(NamedTuple):
     attempt: str
 
 
-# Per table, the folders that this process wrote, and since when each has been replaced.
-_own_commits: dict[str, dict[Commit, float | None]] = defaultdict(dict)
+# What this process has written, and so may remove.
+_own_folders: set[str] = set()
 
 
 def _current(commits: list[Commit]) -> list[Commit]:
@@ -112,6 +110,11 @@ class AppendTable:
         own = [c for c in self._commits(version) if c.kind != _BASE and c.start == version]
         return self._scan(own[:1]).drop("step")
 
+    def expired(self) -> list[str]:
+        """The folders that were replaced over a retention time ago, and are safe to remove."""
+        old = self._commits(min_age=self._retention)
+        return [self._folder(commit) for commit in sorted(set(old) - set(_current(old)))]
+
     def _combine(self, commits: list[Commit]) -> DataFrame:
         first, *later = commits
         if first.kind != _BASE or not later:
@@ -124,9 +127,9 @@ class AppendTable:
     def _scan(self, commits: list[Commit]) -> DataFrame:
         return self.spark.read.orc([self._folder(commit) for commit in commits])
 
-    def _commits(self, version: int | str = "*") -> list[Commit]:
+    def _commits(self, version: int | str = "*", min_age: timedelta | None = None) -> list[Commit]:
         pattern = f"{self.path}/{{{_BASE},{_DELTA},{_ADDED}}}/step={version}-*/{SUCCESS}"
-        parts = (_MARKER.search(marker).groups() for marker in matching(self.spark, pattern))
+        parts = (_MARKER.search(path).groups() for path in matching(self.spark, pattern, min_age))
         return [Commit(int(end), int(start), kind, attempt) for kind, end, start, attempt in parts]
 
     def _visible(self, before: int | None = None) -> list[Commit]:
@@ -162,19 +165,14 @@ class AppendTable:
         commit = Commit(version, start, kind, uuid.uuid4().hex)
         rows = rows.sortWithinPartitions(*self._order) if self._order else rows
         marked_writer(rows).orc(self._folder(commit))
-        _own_commits[self.path][commit] = None
+        _own_folders.add(self._folder(commit))
         return commit
 
     def _expire(self) -> None:
-        """Remove the folders of this process that were found replaced a retention time ago."""
-        own, now = _own_commits[self.path], time.monotonic()
-        # Taken before the listing, which may miss a folder that another thread is just finishing.
-        finished = set(own)
-        for commit in finished - set(_current(self._commits())):
-            own[commit] = replaced_at = own.get(commit) or now
-            if now - replaced_at >= self._retention.total_seconds() and own.pop(commit, None):
-                location, file_system = locate(self.spark, self._folder(commit))
-                file_system.delete(location, True)
+        for folder in _own_folders.intersection(self.expired()):
+            _own_folders.discard(folder)
+            location, file_system = locate(self.spark, folder)
+            file_system.delete(location, True)
 
 
 class KeyedTable(AppendTable):
