@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame with `doc_id` (an integer) and `text`, and ignore other columns unless they
-say otherwise. Spark partitions and shuffles the work; inside a task it runs on NumPy and Arrow.
-Nothing else in the library depends on this package.
+They take documents (an integer `doc_id` and `text`) or conversations (see `conversations`), and
+ignore other columns unless they say otherwise. Spark partitions and shuffles the work; inside a
+task it runs on column expressions, NumPy and Arrow. Nothing else in the library depends on this
+package.
 """

@@ -328,6 +328,7 @@ def find_repeats(
 
     Null is the empty text. Rows without an id come last. Rows with equal id and text are one
     document, and get the same result; other rows that share an id are ordered by their text's hash.
+    A long text is searched for anchors in blocks of 64 KB, and is held whole only to be cut.
     """
 
     def run(batches: Batches):
