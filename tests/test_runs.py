@@ -1,5 +1,10 @@
 """Named runs: every submitted form is a new event, and a retry adds nothing."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -8,8 +13,9 @@ from tests.support import frame, rows_of
 from tremorlake.jobs.serving import publish_forms
 from tremorlake.plans.drills import PlannedStop, stop
 from tremorlake.sources.runs import append_run
+from tremorlake.sources.scratch import unique_name
 from tremorlake.sources.topic import Topic, publish_events, read_messages
-from tremorlake.sources.views import keyed_view
+from tremorlake.sources.views import keyed_view, load_keyed_view
 from tremorlake.streaming.sinks import AVAILABLE_NOW, await_all
 from tremorlake.streaming.speed import speed_pipeline
 
@@ -84,3 +90,66 @@ def test_rows_are_not_appended_where_no_reader_would_see_them(spark, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="file sink"):
         append_run(spark.range(1), str(tmp_path))
+
+
+@contextmanager
+def held_in_mid_write(rows, write, folder):
+    """Start `write(rows)`, and hold its tasks after their last row until the block ends."""
+    reached, released = folder / unique_name("reached"), folder / unique_name("released")
+
+    def hold(batches):
+        yield from batches
+        reached.touch()
+        while not released.exists():
+            time.sleep(0.05)
+
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(write, rows.mapInArrow(hold, rows.schema))
+        while not reached.exists() and not writing.done():
+            time.sleep(0.05)
+        try:
+            yield
+        finally:
+            released.touch()
+        writing.result()
+
+
+@pytest.mark.parametrize(
+    "run_ids, n_copies", [([None, None], 2), (["a", "b"], 2), (["a", None], 2), (["a", "a"], 1)]
+)
+def test_overlapping_runs_all_count_and_overlapping_attempts_once(
+    spark, tmp_path, run_ids, n_copies
+):
+    rows, path = spark.range(5, numPartitions=1), str(tmp_path / "rows")
+    with held_in_mid_write(rows, partial(append_run, path=path, run_id=run_ids[0]), tmp_path):
+        append_run(rows, path, run_ids[1])
+        assert spark.read.parquet(path).count() == 5
+    assert rows_of(spark.read.parquet(path)) == sorted(rows_of(rows) * n_copies)
+    assert not list((tmp_path / "rows" / "_runs").rglob("part-*"))
+
+
+def test_an_attempt_that_finishes_after_its_predecessor_adds_nothing(spark, tmp_path):
+    rows, path = spark.range(5, numPartitions=1), str(tmp_path / "rows")
+    attempt = partial(append_run, path=path, run_id="a")
+    with ExitStack() as finishes_last, held_in_mid_write(rows, attempt, tmp_path):
+        finishes_last.enter_context(held_in_mid_write(rows, attempt, tmp_path))
+    assert rows_of(spark.read.parquet(path)) == rows_of(rows)
+
+
+def test_a_retry_may_deliver_the_files_that_a_slow_attempt_is_about_to(spark, tmp_path):
+    rows, path = spark.range(6, numPartitions=3), str(tmp_path / "rows")
+    append_run(rows, path, "a", progress=lambda *_: append_run(rows, path, "a"))
+    assert rows_of(spark.read.parquet(path)) == rows_of(rows)
+
+
+def test_a_load_that_another_has_overtaken_fails_instead_of_losing_one(spark, tmp_path):
+    def load(key: str):
+        return frame(spark, [(key, 1)], "region_year string, num_quakes bigint")
+
+    table = keyed_view(spark, str(tmp_path / "table"))
+    load_keyed_view(load("first"), table.path)
+    with pytest.raises(RuntimeError, match="another writer"):
+        with held_in_mid_write(load("slow"), table.commit, tmp_path):
+            load_keyed_view(load("quick"), table.path)
+    assert rows_of(table.read()) == [("first", 1), ("quick", 1)]
+    assert len(rows_of(load_keyed_view(load("slow"), table.path))) == 3

@@ -1,25 +1,23 @@
 """Appending under a run id, so that a run which is tried again adds nothing twice.
 
-A named run first writes all its rows to a hidden folder inside the destination. Once that is
-complete, the files move into the open one by one. A retry writes the rows anew if the first part
-did not finish, and otherwise moves the files that are left. What the rows hold plays no part: equal
-rows in two runs are appended twice. One attempt of a run may be under way at a time.
+An attempt first writes all its rows to a hidden folder of its own inside the destination. The first
+attempt of a run to finish that is chosen, and its files move into the open one by one. Every other
+attempt, be it later or overlapping, only moves the files that are left. What the rows hold plays
+no part: equal rows in two runs are appended twice.
+
+Any number of runs may append to one folder at once. The choice between attempts is a rename, so
+where that is not atomic, as on S3, two attempts of one run must not finish at the same moment.
 """
 
 import hashlib
 import time
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.sources.folders import (
-    has_runs,
-    latest_run,
-    locate,
-    marked_writer,
-    matching,
-    next_run,
-)
+from tremorlake.sources.folders import locate, make_folder, matching
+from tremorlake.sources.scratch import unique_name
 
 # Called with the number of files that this attempt has delivered, and of those it has to.
 Progress = Callable[[int, int], None]
@@ -30,20 +28,50 @@ def folder_for(name: str) -> str:
     return hashlib.sha256(name.encode()).hexdigest()[:32]
 
 
-def _waiting_files(rows: DataFrame, path: str, run_id: str, **saving: str) -> list[str]:
-    spark, attempts = rows.sparkSession, f"{path}/_runs/{folder_for(run_id)}"
-    if not has_runs(spark, attempts):
-        marked_writer(rows).save(next_run(spark, attempts), **saving)
-    return matching(spark, f"{latest_run(spark, attempts)}/part-*")
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    location, file_system = locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def _chosen_attempt(spark: SparkSession, run: str) -> str | None:
+    claims = matching(spark, f"{run}/chosen/attempt_*")
+    return claims[0].rpartition("/")[2] if claims else None
+
+
+def _attempt(rows: DataFrame, run: str, **saving: str) -> str:
+    """Write `rows` and claim the run for them. Returns the attempt that was first to do so."""
+    spark, own, claim = rows.sparkSession, unique_name("attempt"), f"{run}/{unique_name('claim')}"
+    rows.write.save(f"{run}/{own}", **saving)
+    make_folder(spark, f"{claim}/{own}")
+    # Only the first claim gets this name. A later one is refused, or lands inside the first.
+    source, file_system = locate(spark, claim)
+    file_system.rename(source, locate(spark, f"{run}/chosen")[0])
+    if not (chosen := _chosen_attempt(spark, run)):
+        raise OSError(f"could not claim {run}")
+    if chosen != own:
+        _remove_own(spark, f"{run}/{own}")
+    return chosen
+
+
+def _waiting_files(rows: DataFrame, run: str, **saving: str) -> list[str]:
+    chosen = _chosen_attempt(rows.sparkSession, run) or _attempt(rows, run, **saving)
+    return matching(rows.sparkSession, f"{run}/{chosen}/part-*")
 
 
 def _move_into(spark: SparkSession, file: str, path: str) -> None:
+    """Move a file, unless another attempt has done so."""
     source, file_system = locate(spark, file)
     target, _ = locate(spark, f"{path}/{source.getName()}")
-    # A stream ignores files that are much older than those it has seen.
-    file_system.setTimes(source, int(time.time() * 1000), -1)
-    if not file_system.exists(target) and not file_system.rename(source, target):
-        raise OSError(f"could not move {file} into {path}")
+    cause = None
+    try:
+        # A stream ignores files that are much older than those it has seen.
+        file_system.setTimes(source, int(time.time() * 1000), -1)
+        if file_system.exists(target) or file_system.rename(source, target):
+            return
+    except Py4JJavaError as error:
+        cause = error
+    if not file_system.exists(target):
+        raise OSError(f"could not move {file} into {path}") from cause
 
 
 def append_run(
@@ -58,14 +86,14 @@ def append_run(
     spark = rows.sparkSession
     if matching(spark, f"{path}/_spark_metadata"):
         raise ValueError(f"{path} is a stream's file sink, whose readers would miss these rows")
-    if run_id is None:
-        rows.write.save(path, format, "append", **options)
-        return
-    files = _waiting_files(rows, path, run_id, format=format, **options)
+    run = f"{path}/_runs/{unique_name('unnamed') if run_id is None else folder_for(run_id)}"
+    files = _waiting_files(rows, run, format=format, **options)
     for done, file in enumerate(files, 1):
         _move_into(spark, file, path)
         if progress:
             progress(done, len(files))
+    if run_id is None:
+        _remove_own(spark, run)
 
 
 def send_run(
@@ -78,10 +106,10 @@ def send_run(
     """Hand `rows` to a sink without transactions, a wave of tasks at a time.
 
     Sent rows move into the Parquet folder `sent_path`. A retry goes on from there, so it repeats
-    at most the wave that was under way when the run stopped.
+    at most the wave that was under way when the run stopped. Its attempts must not overlap.
     """
     spark = rows.sparkSession
-    files = _waiting_files(rows, sent_path, run_id, format="parquet")
+    files = _waiting_files(rows, f"{sent_path}/_runs/{folder_for(run_id)}", format="parquet")
     for start in range(0, len(files), wave_size := spark.sparkContext.defaultParallelism):
         wave = files[start : start + wave_size]
         send(spark.read.schema(rows.schema).parquet(*wave))

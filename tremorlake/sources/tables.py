@@ -2,7 +2,8 @@
 
 Every step is an ordinary ORC write into a new numbered folder, and it counts once Spark's
 `_SUCCESS` marker is there. A step that stopped midway is thus invisible and can be run again,
-and a step whose number is already taken is skipped. One writer at a time commits steps.
+and a step whose number is already taken is skipped. One writer at a time commits steps. As a
+guard, not a lock, a step fails if another writer has taken its number while it was being written.
 
 A DataFrame from `read` is a snapshot, since no file is ever changed. Folders that a later write
 has replaced stay for the writer's `retention`, so readers outlive any number of writes for that
@@ -18,7 +19,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.sources.folders import SUCCESS, locate, marked_writer, matching, size_in_bytes
+from tremorlake.sources.folders import (
+    SUCCESS,
+    locate,
+    mark_finished,
+    matching,
+    size_in_bytes,
+    unmarked_writer,
+)
 
 RETENTION = timedelta(hours=1)
 MAX_DELTAS = 16
@@ -93,7 +101,7 @@ class AppendTable:
         It takes no new number. An append table may commit and merge steps meanwhile: each row
         knows its step, so neither writer undoes the other.
         """
-        self._write(rows.withColumn("step", F.lit(version)), version, _BASE)
+        self._finish(self._write(rows.withColumn("step", F.lit(version)), version, _BASE))
         self._expire()
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -148,6 +156,9 @@ class AppendTable:
             raise ValueError(f"{self.path} cannot take both new rows and additions to its counters")
         self._expire()
         own = self._write(rows.withColumn("step", F.lit(version)), version, kind, version)
+        if self.version() not in (None, upcoming - 1):
+            raise RuntimeError(f"another writer has committed to {self.path}; run the step again")
+        self._finish(own)
         deltas = [commit for commit in (*visible, own) if commit.kind != _BASE]
         if kind != _BASE and len(deltas) > self._max_deltas:
             self._merge([*visible, own] if self._merges_into_base else deltas)
@@ -157,17 +168,20 @@ class AppendTable:
         modest = (n for n, size in enumerate(sizes) if size <= _SIZE_RATIO * sum(sizes[n + 1 :]))
         parts = commits[next(modest, -2) :]
         rows = self._combine(parts).hint("rebalance")
-        self._write(rows, parts[-1].version, parts[0].kind, parts[0].start)
+        self._finish(self._write(rows, parts[-1].version, parts[0].kind, parts[0].start))
 
     def _write(self, rows: DataFrame, version: int, kind: str, start: int = 0) -> Commit:
         if kind == _BASE:
             start = max((c.start + 1 for c in self._commits(version) if c.kind == kind), default=0)
         commit = Commit(version, start, kind, uuid.uuid4().hex)
         rows = rows.sortWithinPartitions(*self._order) if self._order else rows
-        marked_writer(rows).orc(self._folder(commit))
-        _own_folders.add(self._folder(commit))
+        unmarked_writer(rows).orc(self._folder(commit))
         return commit
 
+    def _finish(self, commit: Commit) -> None:
+        mark_finished(self.spark, self._folder(commit))
+        _own_folders.add(self._folder(commit))
+
     def _expire(self) -> None:
         for folder in _own_folders.intersection(self.expired()):
             _own_folders.discard(folder)
