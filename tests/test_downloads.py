@@ -62,6 +62,19 @@ def test_whole_and_cut_off_lines_read_like_a_strict_csv_reader(spark, tmp_path):
     assert in_order(rows_of(some)) == in_order((row[13], row[0], row[4]) for row in expected)
 
 
+@pytest.mark.parametrize("escape", ['"', "\\"])
+def test_a_few_columns_read_like_all_of_them_whatever_the_bytes(spark, tmp_path, escape):
+    # Deliberately corrupted lines, made up for the test, with stray quotes and broken UTF-8.
+    chance, bits = random.Random(4), [b",", b"a", b'"', b',"', b"\\", b"\r", b"\xe9", "é".encode()]
+    weights = [12, 6, 1, 1, 1, 1, 1, 1]
+    lines = [b"".join(chance.choices(bits, weights, k=chance.randint(0, 50))) for _ in range(3000)]
+    (tmp_path / "a.csv").write_bytes(b"\r\n".join([b"header", b"caf\xe9", *lines]))
+    columns = ["event_time", "mag", "place", "magsource"]
+    expected = rows_of(read_raw_csv(spark, str(tmp_path), escape=escape).select(columns))
+    assert rows_of(read_raw_csv(spark, str(tmp_path), escape=escape, columns=columns)) == expected
+    assert ("caf\ufffd", None, None, None) in expected
+
+
 def test_exactly_the_first_line_of_each_download_is_skipped(spark, tmp_path):
     files = {
         "header.csv": [HEADER_LINE, "a", "", "time,latitude", "b"],

@@ -35,10 +35,14 @@ _NO_PACKING = {
     "spark.sql.files.openCostInBytes": str(2**40),
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
 }
-# Per escape character: a field, without its closing quote, and an escaped character within quotes.
+# Per escape character: a field, without its closing quote, and the SQL that undoes the escapes.
+# The usual dialect needs no pattern for that; 22 of them make a method too long for the JIT.
 _DIALECTS = {
-    '"': (r',("(?:[^"]++|"")*+|[^,]*+)[^,]*+', r'"(")'),
-    "\\": (r'(?s),("(?:[^"\\]++|\\.?)*+|[^,]*+)[^,]*+', r'\\(["\\])'),
+    '"': (r',("(?:[^"]++|"")*+|[^,]*+)[^,]*+', """replace({}, '""', '"')"""),
+    "\\": (
+        r'(?s),("(?:[^"\\]++|\\.?)*+|[^,]*+)[^,]*+',
+        r"""regexp_replace({}, r'\\(["\\])', '$1')""",
+    ),
 }
 
 
@@ -61,6 +65,12 @@ def _lines(
     return lines
 
 
+def _without_return(line: Column) -> Column:
+    """The line without a final carriage return. Counting characters would trip on broken UTF-8."""
+    size = F.octet_length(line) - line.endswith("\r").cast("int")
+    return F.substr(line.cast("binary"), F.lit(1), size).cast("string")
+
+
 def _fields(field_pattern: str, columns: Sequence[str]) -> Column:
     """The fields of `line` for these columns. The others are skipped without being copied."""
     line = F.concat(F.lit(","), "line")
@@ -77,19 +87,18 @@ def rows_of_downloads(
 
     Each column unquotes its own field, so Spark prunes that work for the columns that go unused.
     """
-    field_pattern, escaped = _DIALECTS[escape]
+    field_pattern, unescaped = _DIALECTS[escape]
     unquoted = [
         f"""nullif(
             IF(
                 startswith(get(fields, {index}), '"'),
-                regexp_replace(substr(get(fields, {index}), 2), r'{escaped}', '$1'),
+                {unescaped.format(f"substr(get(fields, {index}), 2)")},
                 get(fields, {index})
             ), '') AS {name}"""
         for index, name in enumerate(columns)
     ]
     others = lines.drop("value", "starts_file").columns
-    line = F.col("value")
-    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    line = _without_return(F.col("value"))
     is_first = F.col("starts_file") & (row_in_task() == 0)
     return (
         lines.select(line.alias("line"), is_first.alias("is_first"), *others)
