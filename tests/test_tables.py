@@ -109,12 +109,12 @@ def test_a_rewrite_that_ends_during_a_listing_is_not_taken_for_replaced(spark, t
     stream, trimmer = (AppendTable(spark, str(tmp_path), **AT_ONCE) for _ in range(2))
     stream.commit(spark.range(2), 1)
 
-    def overtaken_listing(*version, **age):
-        listed = AppendTable._commits(stream, *version, **age)
+    def overtaken_listing():
+        listed = AppendTable._listed(stream)
         trimmer.rewrite(spark.range(1), 1)
         return listed
 
-    stream._commits = overtaken_listing
+    stream._listed = overtaken_listing
     stream.commit(spark.range(5, 6), 2)
     assert rows_of(trimmer.read()) == [(0,), (5,)]
 
@@ -225,3 +225,25 @@ def test_stages_leave_only_the_last_result_and_their_input(spark):
 
     assert rows_of(run_in_stages(source, [doubled] * 3)) == [(0,), (16,), (8,)]
     assert [bool(matching(spark, file)) for file in files] == [True] + [False] * 5
+
+
+def test_a_step_does_not_look_into_the_folders_that_are_only_retained(spark, tmp_path, monkeypatch):
+    table, markers = AppendTable(spark, str(tmp_path)), []
+    table.commit(spark.range(2), version=400)
+    # As if that folder had merged 400 steps, and a later merge had stopped midway.
+    next(tmp_path.glob("delta/*")).rename(tmp_path / "delta/step=400-1-merged")
+    for step in range(1, 401):
+        (tmp_path / f"delta/step={step}-{step}-single").mkdir()
+        (tmp_path / f"delta/step={step}-{step}-single/_SUCCESS").touch()
+    (tmp_path / "delta/step=400-0-stopped").mkdir()
+
+    def watched(*arguments):
+        found = matching(*arguments)
+        markers.extend(path for path in found if path.endswith("_SUCCESS"))
+        return found
+
+    monkeypatch.setattr(tables, "matching", watched)
+    table.commit(spark.range(2, 3))
+    assert rows_of(table.read()) == [(0,), (1,), (2,)] and table.expired() == []
+    assert len(markers) < 10
+    assert len(AppendTable(spark, str(tmp_path), **AT_ONCE).expired()) == 400

@@ -6,6 +6,7 @@ path. Readers of the old output are not disturbed, and a mistyped path destroys
 
 import time
 from datetime import timedelta
+from itertools import compress
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -18,7 +19,7 @@ _RUN_PATTERN = _RUN_PREFIX + "[0-9]" * _RUN_DIGITS
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's object for `path`, and the file system that it lies on."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
@@ -31,11 +32,15 @@ def _absolute(spark: SparkSession, path: str) -> str:
 def matching(spark: SparkSession, pattern: str, min_age: timedelta | None = None) -> list[str]:
     """The paths that match a glob pattern and have not changed for `min_age`, in order."""
     location, file_system = locate(spark, pattern)
-    found = list(file_system.globStatus(location) or [])
-    if min_age:
-        latest_millis = 1000 * (time.time() - min_age.total_seconds())
-        found = [status for status in found if status.getModificationTime() <= latest_millis]
-    return sorted(status.getPath().toString() for status in found)
+    if not (found := file_system.globStatus(location)):
+        return []
+    # As one text, since each value that is fetched from the JVM costs a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    names = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+    if not min_age:
+        return sorted(names)
+    latest_millis = 1000 * (time.time() - min_age.total_seconds())
+    return sorted(compress(names, (one.getModificationTime() <= latest_millis for one in found)))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -7,12 +7,13 @@ guard, not a lock, a step fails if another writer has taken its number while it
 
 A DataFrame from `read` is a snapshot, since no file is ever changed. Folders that a later write
 has replaced stay for the writer's `retention`, so readers outlive any number of writes for that
-long. After it the process that wrote them removes them, and `expired` lists any others.
+long. After it the process that wrote them removes them, and `expired` lists any others. A stream
+thus leaves hundreds of folders, so their names decide which few markers are looked up.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -32,7 +33,7 @@ RETENTION = timedelta(hours=1)
 MAX_DELTAS = 16
 
 _BASE, _DELTA, _ADDED = "base", "delta", "added"
-_MARKER = re.compile(rf"/(\w+)/step=(\d+)-(\d+)-(\w+)/{SUCCESS}$")
+_FOLDER = re.compile(rf"/(\w+)/step=(\d+)-(\d+)-(\w+)(?:/{SUCCESS})?$")
 _SIZE_RATIO = 4
 
 
@@ -44,12 +45,23 @@ class Commit(NamedTuple):
     kind: str
     attempt: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.kind}/step={self.version}-{self.start}-{self.attempt}"
+
+    def replaces(self, other: "Commit") -> bool:
+        """Whether readers have no use for `other` once this folder is finished."""
+        if other.kind == _BASE:
+            return self.kind == _BASE and other[:2] < self[:2]
+        is_wider = self.start <= other.start and self[:2] != other[:2]
+        return other.version <= self.version and (self.kind == _BASE or is_wider)
+
 
 # What this process has written, and so may remove.
 _own_folders: set[str] = set()
 
 
-def _current(commits: list[Commit]) -> list[Commit]:
+def _current(commits: Collection[Commit]) -> list[Commit]:
     """The newest base, if there is one, and the later folders that no merge has replaced."""
     base, later = sorted(commit for commit in commits if commit.kind == _BASE)[-1:], []
     for commit in sorted(commits, key=lambda commit: (-commit.version, commit.start)):
@@ -81,7 +93,7 @@ class AppendTable:
 
     def version(self) -> int | None:
         """The number of the last finished step, or None before the first."""
-        return max((commit.version for commit in self._commits()), default=None)
+        return max((commit.version for commit in self._finished()), default=None)
 
     def exists(self) -> bool:
         """Whether any step has finished."""
@@ -115,13 +127,15 @@ class AppendTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that a step within the retention committed."""
-        own = [c for c in self._commits(version) if c.kind != _BASE and c.start == version]
+        own = self._find(f"{{{_DELTA},{_ADDED}}}/step={version}-{version}-*/{SUCCESS}")
         return self._scan(own[:1]).drop("step")
 
     def expired(self) -> list[str]:
         """The folders that were replaced over a retention time ago, and are safe to remove."""
-        old = self._commits(min_age=self._retention)
-        return [self._folder(commit) for commit in sorted(set(old) - set(_current(old)))]
+        listed = self._listed()
+        replacing = [c for c in listed if c.kind == _BASE or c.start < c.version]
+        old = _current(self._marked(replacing, self._retention))
+        return [self._folder(c) for c in sorted(listed) if any(new.replaces(c) for new in old)]
 
     def _combine(self, commits: list[Commit]) -> DataFrame:
         first, *later = commits
@@ -130,24 +144,38 @@ class AppendTable:
         return self._scan([first]).unionByName(self._scan(later).where(f"step > {first.version}"))
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.kind}/step={commit.version}-{commit.start}-{commit.attempt}"
+        return f"{self.path}/{commit.name}"
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         return self.spark.read.orc([self._folder(commit) for commit in commits])
 
-    def _commits(self, version: int | str = "*", min_age: timedelta | None = None) -> list[Commit]:
-        pattern = f"{self.path}/{{{_BASE},{_DELTA},{_ADDED}}}/step={version}-*/{SUCCESS}"
-        parts = (_MARKER.search(path).groups() for path in matching(self.spark, pattern, min_age))
+    def _find(self, pattern: str, min_age: timedelta | None = None) -> list[Commit]:
+        paths = matching(self.spark, f"{self.path}/{pattern}", min_age)
+        parts = (found.groups() for found in map(_FOLDER.search, paths) if found)
         return [Commit(int(end), int(start), kind, attempt) for kind, end, start, attempt in parts]
 
+    def _listed(self) -> list[Commit]:
+        """All folders, finished or not."""
+        return self._find(f"{{{_BASE},{_DELTA},{_ADDED}}}/step=*")
+
+    def _marked(self, commits: list[Commit], min_age: timedelta | None = None) -> list[Commit]:
+        names = ",".join(commit.name for commit in commits)
+        return self._find(f"{{{names}}}/{SUCCESS}", min_age) if commits else []
+
+    def _finished(self, before: int | None = None) -> list[Commit]:
+        """The current folders. One without its marker gives way to those that it would replace."""
+        listed = {c for c in self._listed() if before is None or c.version < before}
+        while unfinished := set(current := _current(listed)) - set(self._marked(current)):
+            listed -= unfinished
+        return current
+
     def _visible(self, before: int | None = None) -> list[Commit]:
-        commits = [c for c in self._commits() if before is None or c.version < before]
-        if not commits:
+        if not (commits := self._finished(before)):
             raise FileNotFoundError(f"no finished write in {self.path}")
-        return _current(commits)
+        return commits
 
     def _step(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        visible = _current(self._commits())
+        visible = self._finished()
         upcoming = visible[-1].version + 1 if visible else 0
         version = upcoming if version is None else version
         if version < upcoming:
@@ -157,6 +185,7 @@ class AppendTable:
         self._expire()
         own = self._write(rows.withColumn("step", F.lit(version)), version, kind, version)
         if self.version() not in (None, upcoming - 1):
+            self._remove_own(self._folder(own))
             raise RuntimeError(f"another writer has committed to {self.path}; run the step again")
         self._finish(own)
         deltas = [commit for commit in (*visible, own) if commit.kind != _BASE]
@@ -172,7 +201,7 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str, start: int = 0) -> Commit:
         if kind == _BASE:
-            start = max((c.start + 1 for c in self._commits(version) if c.kind == kind), default=0)
+            start = max((c.start + 1 for c in self._find(f"{_BASE}/step={version}-*")), default=0)
         commit = Commit(version, start, kind, uuid.uuid4().hex)
         rows = rows.sortWithinPartitions(*self._order) if self._order else rows
         unmarked_writer(rows).orc(self._folder(commit))
@@ -184,9 +213,12 @@ class AppendTable:
 
     def _expire(self) -> None:
         for folder in _own_folders.intersection(self.expired()):
-            _own_folders.discard(folder)
-            location, file_system = locate(self.spark, folder)
-            file_system.delete(location, True)
+            self._remove_own(folder)
+
+    def _remove_own(self, folder: str) -> None:
+        _own_folders.discard(folder)
+        location, file_system = locate(self.spark, folder)
+        file_system.delete(location, True)
 
 
 class KeyedTable(AppendTable):
