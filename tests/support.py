@@ -2,6 +2,10 @@
 
 import math
 import os
+import threading
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -126,3 +130,30 @@ def rows_scanned(result: DataFrame) -> int:
     """How many rows the scans of a collected result have read. Needs adaptive execution off."""
     scans = result._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output once in each job, as it does for a lost executor.
+
+    Fails unless that has made Spark attempt some stage again.
+    """
+    status, outputs = spark.sparkContext.statusTracker(), spark._jsc.sc().env().mapOutputTracker()
+    ended, disturbed = threading.Event(), set()
+
+    def lose() -> None:
+        while not ended.wait(0.002):
+            if started := set(status.getActiveJobsIds()) - disturbed:
+                outputs.removeOutputsOnExecutor("driver")
+                disturbed.update(started)
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            ended.set()
+        losing.result()
+    jobs = filter(None, map(status.getJobInfo, disturbed))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert any(stage.currentAttemptId for stage in stages)
