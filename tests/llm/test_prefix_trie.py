@@ -1,12 +1,14 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpus import bag
+from tremorlake.llm import prefix_trie
 from tremorlake.llm.bitmaps import bits_of, walk
 from tremorlake.llm.prefix_trie import build_prefix_trie
 from tremorlake.llm.reports import sharing_report
@@ -55,6 +57,14 @@ def test_the_trie_equals_brute_force_however_it_is_cut(spark, settings, shard_tu
     assert sorted(sum(lists, [])) == sorted(expected) and max(map(len, lists)) <= shard_turns
 
 
+def test_no_window_holds_the_turns_of_a_long_conversation(spark):
+    bands = prefix_trie._bands(table(spark, [(1, n, "user", "hi") for n in range(50)]), 4)
+    plan = bands._jdf.queryExecution().optimizedPlan().toString()
+    read_by_window = re.search(r"Window .*\n(.*)", plan)[1]
+    assert "high" in read_by_window and "steps" not in read_by_window
+    assert len({row.stem for row in bands.collect()}) == 13
+
+
 def test_repeats_ties_null_ids_and_a_long_text(spark):
     long = "é" * 2_000_000
     rows = [(c, 0, "user", long) for c in (1, 1, 2)] + [(None, 0, "user", "lost")]

@@ -72,17 +72,27 @@ def _bands(conversations: DataFrame, band_turns: int) -> DataFrame:
         F.sort_array(F.collect_list(step)).alias("steps"),
         *[F.bit_xor(half).alias(half) for half in _HALVES],
     )
+    path = F.col("steps.key").alias("path")
+    rooted = _with_stems(materialize(bands), band_turns)
+    return rooted.select("conv_id", "depth", "n_turns", "stem", path, "steps.n_chars")
+
+
+def _with_stems(bands: DataFrame, band_turns: int) -> DataFrame:
+    """Add the key of all turns before each band. A window sees one key per band, not its turns."""
     so_far = Window.partitionBy("conv_id").orderBy("depth")
     stem = _as_key(*[F.bit_xor(half).over(so_far).bitwiseXOR(F.col(half)) for half in _HALVES])
-    path = F.col("steps.key").alias("path")
-    return bands.select("conv_id", "depth", "n_turns", stem.alias("stem"), path, "steps.n_chars")
+    long_ones = bands.where(F.col("n_turns") > band_turns)
+    stems = long_ones.select("conv_id", "depth", stem.alias("stem"))
+    firsts = bands.where("depth = 0").withColumn("stem", F.lit(bytes(_KEY_BYTES)))
+    return firsts.unionByName(bands.where("depth > 0").join(stems, ["conv_id", "depth"]))
 
 
 def _without_turns(conv_ids: DataFrame, bands: DataFrame) -> DataFrame:
     """An empty band for each of the conversations that have none."""
     known = conv_ids.select(F.col("conv_id").cast("bigint")).dropna().distinct()
     empty = [F.lit(0), F.lit(0), F.lit(bytes(_KEY_BYTES)), F.array(), F.array()]
-    return known.join(bands, "conv_id", "left_anti").select("conv_id", *empty).toDF(*bands.columns)
+    absent = known.join(bands.where("depth = 0"), "conv_id", "left_anti")
+    return absent.select("conv_id", *empty).toDF(*bands.columns)
 
 
 def _shard_nodes(bands: list[tuple]) -> Iterator[tuple]:
@@ -245,7 +255,7 @@ def build_prefix_trie(
     all kept. See `clean_turns` for other nulls. Without conversations there is no node, not even
     the root. A text costs one pass over its bytes, and turns are compared by 128-bit hashes.
     """
-    bands = materialize(_bands(conversations, band_turns))
+    bands = _bands(conversations, band_turns)
     if conv_ids is not None:
         bands = bands.unionByName(_without_turns(conv_ids, bands))
     found = materialize(_walk_shards(bands, shard_turns))
