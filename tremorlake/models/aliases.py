@@ -6,12 +6,13 @@ threshold is weighed on all three. It is found by its spelling or at one of the
 so names are not paired just for sharing a common cell or town.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.fields import derive_town, non_empty
 from tremorlake.operators.aliases import resolve_aliases
 from tremorlake.operators.earthquakes import has_epicenter
+from tremorlake.operators.joins import shuffle_join
 from tremorlake.operators.ordered import sum_before, with_running
 from tremorlake.operators.spelling import MAX_EDITS, close_names
 from tremorlake.sources.scratch import materialize
@@ -87,25 +88,27 @@ def _by_places(marks: DataFrame, names: DataFrame) -> DataFrame:
     """The more frequent names that could reach the threshold on places alone.
 
     Such a target may miss only so much of a name's marks. It must therefore have one of the rarest
-    marks that together weigh more than that.
+    marks that together weigh more than that. A name with only one kind of mark has no such target.
     """
     mark = ["kind", "mark"]
-    weighted = materialize(marks.join(names.select("name", "weight"), "name"))
-    totals = marks.groupBy("name", "kind").agg(F.sum("count").alias("total"))
+    weighted = materialize(shuffle_join(marks, names.select("name", "weight"), "name"))
+    totals = (
+        marks.groupBy("name", "kind")
+        .agg(F.sum("count").alias("total"))
+        .withColumn("num_kinds", F.count("*").over(Window.partitionBy("name")))
+        .where(F.col("num_kinds") == len(_PLACE_KINDS))
+    )
     holders = materialize(marks.groupBy(*mark).agg(F.count("*").alias("holders")))
     kind_weight = F.create_map(*[F.lit(x) for kind in _PLACE_KINDS for x in (kind, WEIGHTS[kind])])
-    shares = (
-        weighted.join(holders, mark)
-        .join(totals, ["name", "kind"])
-        .withColumn("share", kind_weight[F.col("kind")] * F.col("count") / F.col("total"))
-    )
+    counted = shuffle_join(shuffle_join(weighted, holders, mark), totals, ["name", "kind"])
+    share = kind_weight[F.col("kind")] * F.col("count") / F.col("total")
+    shares = counted.withColumn("share", share)
     ordered = with_running(shares, ["name"], ["holders", *mark], rarer=sum_before("share"))
     spare = sum(WEIGHTS[kind] for kind in _PLACE_KINDS) - MIN_SCORE
     rarest = ordered.where(F.col("rarer") <= spare + 1e-9).select("name", "weight", *mark)
     targets = weighted.select("name", "weight", *mark).toDF("target_name", "target_quakes", *mark)
     return (
-        rarest.toDF("alias_name", "num_quakes", *mark)
-        .join(targets, mark)
+        shuffle_join(rarest.toDF("alias_name", "num_quakes", *mark), targets, mark)
         .where(F.col("target_quakes") > F.col("num_quakes"))
         .select(*_NOMINEE)
     )
@@ -113,13 +116,17 @@ def _by_places(marks: DataFrame, names: DataFrame) -> DataFrame:
 
 def _by_spelling(names: DataFrame) -> DataFrame:
     """The more frequent names within two edits."""
-    close = close_names(names.select("text").distinct(), names, every=True)
+    # Many names have the same text, which is searched only once.
+    texts = names.select("text").distinct()
+    known = texts.withColumns({"name": F.col("text"), "weight": F.lit(0)})
+    close = close_names(texts, known, every=True).select("text", "name").toDF("text", "close_text")
+    sides = names.select("text", "name", "weight")
+    aliases = shuffle_join(close.distinct(), sides.toDF("text", "alias_name", "num_quakes"), "text")
+    targets = sides.toDF("close_text", "target_name", "target_quakes")
     return (
-        names.select("text", F.col("name").alias("alias_name"), F.col("weight").alias("num_quakes"))
-        .join(close.distinct(), "text")
-        .where(F.col("weight") > F.col("num_quakes"))
-        .select("alias_name", "name", "num_quakes", "weight")
-        .toDF(*_NOMINEE)
+        shuffle_join(aliases, targets, "close_text")
+        .where(F.col("target_quakes") > F.col("num_quakes"))
+        .select(*_NOMINEE)
     )
 
 
@@ -134,9 +141,9 @@ def _overlaps(nominees: DataFrame, marks: DataFrame) -> DataFrame:
         shared = F.sum(F.when(F.col("is_shared"), count)) / F.sum(count)
         return F.coalesce(shared, F.lit(0.0)).alias(kind)
 
+    at_alias = shuffle_join(nominees, marks.withColumnRenamed("name", "alias_name"), "alias_name")
     return (
-        nominees.join(marks.withColumnRenamed("name", "alias_name"), "alias_name")
-        .join(at_target, ["target_name", "kind", "mark"], "left")
+        shuffle_join(at_alias, at_target, ["target_name", "kind", "mark"], "left")
         .groupBy(*_NOMINEE)
         .agg(*[share(kind) for kind in _PLACE_KINDS])
     )

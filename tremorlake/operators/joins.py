@@ -22,6 +22,22 @@ def lookup_join(
     return rows.join(materialize(table), key, how)
 
 
+def shuffle_join(
+    left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """A join of which neither side passes through the driver, however small Spark thinks it is.
+
+    Spark judges a side by the compressed files that it comes from, and overlooks that `explode`
+    multiplies rows. It would broadcast gigabytes that stem from a small stored table.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
+def scatter(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal `rows` out over all tasks, for work that is large compared with their bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def few_keys(rows: DataFrame, key: str) -> list | None:
     """The values of `key`, if the rows are few enough for a filter to list them."""
     found = rows.select(key).take(FILTER_KEYS + 1)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.operators.joins import scatter, shuffle_join
 from tremorlake.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -49,11 +50,11 @@ def candidate_names(wanted: DataFrame, known: DataFrame, every: bool = False) ->
         found.append(_short_candidates(wanted, known, every))
         wanted, known = _sought_segments(wanted), _segments(known)
         crowded = materialize(known.groupBy("context").count().where(F.col("count") > _CROWDED))
-        sparse = known.join(crowded, "context", "left_anti")
-        found.append(wanted.join(sparse, "context").select("text", "known"))
+        sparse = shuffle_join(known, crowded, "context", "left_anti")
+        found.append(shuffle_join(wanted, sparse, "context").select("text", "known"))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        known = known.join(crowded, "context", "left_semi")
+        known = shuffle_join(known, crowded, "context", "left_semi")
         for _ in ("start", "end"):
             wanted, known = _without_common_start(wanted, known)
         wanted, known = materialize(wanted.distinct()), materialize(known)
@@ -68,7 +69,7 @@ def _remainders(names: DataFrame, max_length: int) -> DataFrame:
     length = F.length("rest")
     without_first = F.overlay("rest", F.lit(""), "first", 1)
     return (
-        names.where(length <= max_length)
+        scatter(names.where(length <= max_length), "context", "rest")
         .withColumns({"length": length})
         .withColumn("first", _each(1, length + 1))
         .withColumn("second", _each(F.col("first"), F.greatest("first", length)))
@@ -81,8 +82,10 @@ def _short_candidates(wanted: DataFrame, known: DataFrame, every: bool) -> DataF
     if not every:
         # One name per remainder and pair of positions, which bounds the partners of any remainder.
         known = known.groupBy(*key, "length", "first", "second").agg(F.min("known").alias("known"))
-    remainders = _remainders(wanted, _SHORT + MAX_EDITS).select("text", *key)
-    return remainders.join(known, key).select("text", "known")
+    # A hash is shorter to shuffle. If two collide, one more pair is compared.
+    hashed = F.xxhash64(*key).alias("hash")
+    remainders = _remainders(wanted, _SHORT + MAX_EDITS).select("text", hashed)
+    return shuffle_join(remainders, known.select("known", hashed), "hash").select("text", "known")
 
 
 def _without_segment(shift: Column | int) -> list[Column]:
@@ -132,9 +135,10 @@ def _without_common_start(wanted: DataFrame, known: DataFrame) -> tuple[DataFram
     size, cut = F.length("start"), F.col("cut")
     slack = F.when(F.col("rest").startswith(F.col("start")), 0).otherwise(MAX_EDITS)
     wanted = (
-        wanted.join(starts, "context")
+        shuffle_join(wanted, starts, "context")
         .withColumn("cut", _each(F.greatest(size - slack, F.lit(0)), size + slack))
         .where(F.levenshtein(F.left("rest", cut), "start", MAX_EDITS) >= 0)
         .select("text", "context", reversed_after(cut))
     )
-    return wanted, known.join(starts, "context").select("known", "context", reversed_after(size))
+    known = shuffle_join(known, starts, "context")
+    return wanted, known.select("known", "context", reversed_after(size))
