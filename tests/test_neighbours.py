@@ -15,6 +15,7 @@ from tests.support import (
     rows_of,
     write_dataset,
 )
+from tremorlake.analyses import aftershocks
 from tremorlake.analyses.aftershocks import mean_log_delays
 from tremorlake.functions.instants import DAY_MILLIS, HOUR_MILLIS, WEEK_MILLIS
 from tremorlake.models import triggering
@@ -136,3 +137,25 @@ def test_a_swarm_is_not_paired_with_itself(spark, tmp_path):
     num_matches, num_pairs = found.matches.agg(F.count("*"), F.sum("size")).first()
     assert num_pairs == size * size
     assert num_matches < 10 * size
+
+
+def test_events_that_the_strongest_cover_are_not_searched_again(spark, swarms, monkeypatch):
+    searched = []
+
+    def counting_cells(events, grid):
+        searched.append(events.count())
+        return neighbours.EventCells(events, grid)
+
+    monkeypatch.setattr(aftershocks, "EventCells", counting_cells)
+    monkeypatch.setattr(aftershocks, "_FIRST_TIER", 10)
+    name = "catalog_decluster"
+    assert_matches_sql(all_plans()[name](spark, swarms), name, swarms)
+    assert len(searched) == 3 and searched[-1] < searched[0] / 3
+
+
+def test_a_full_cell_that_few_probes_reach_is_not_cut_into_blocks(spark, swarms, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_LIMIT", 12)
+    points = neighbours.as_points(located_earthquakes(read_catalog(spark, swarms)))
+    probes = points.orderBy("id").limit(12)
+    found = neighbours.find_neighbours(probes, points, neighbours.Reach(50, 0, WEEK_MILLIS))
+    assert found.members.isEmpty() and found.singles.count() > 12

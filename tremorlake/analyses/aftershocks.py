@@ -34,8 +34,9 @@ OMORI_P_RANGE = (0.2, 3.0)
 OMORI_MIN_FOLLOWERS = 5
 _LOG_TERMS = 10
 
-# These affect speed in swarms only, never the result.
+# These affect speed only, never the result.
 _DECLUSTER_GRID = Grid(160, 180 * DAY_MILLIS)
+_FIRST_TIER, _TIER_GROWTH = 20_000, 16
 _LEADER_GRID, _LEADERS_PER_CELL = Grid(20, DAY_MILLIS), 32
 _LOOK_BACK_GROWTH, _MAX_SHORTER_LOOKS = 64, 3
 
@@ -124,25 +125,26 @@ def _omori_exponent(mean_log: Column) -> Column:
 def decluster(quakes: DataFrame) -> DataFrame:
     """Mark the events that an earlier, no weaker one covers, and name the strongest of those.
 
-    The windows are those of Gardner and Knopoff (1974) and grow with the magnitude. In a swarm
-    the locally strongest events go first. They settle nearly every event, and all others then
-    have to look only at the few for which they could still do better.
+    The windows are those of Gardner and Knopoff (1974) and grow with the magnitude. The events
+    search in tiers, the strongest first, and what one tier covers is settled. The denser a catalog
+    is, the more the few strongest settle, and the less is left for the many weak ones to look at.
     """
     # An event can only be covered by one with a lesser number, and the least such number wins.
+    number = F.col("number")
     points = numbered(as_points(quakes), F.desc("mag"), "millis", "id")
-    events = points.withColumn("grade", F.col("number"))
+    events, waiting, settled = points.drop("mag").withColumn("grade", number), points, []
     cells = EventCells(events, _DECLUSTER_GRID)
-    if cells.is_crowded:
-        strongest_first = Window.partitionBy(_LEADER_GRID.cell()).orderBy("number")
-        ranked = points.withColumn("rank", F.row_number().over(strongest_first))
-        leaders = materialize(ranked.where(F.col("rank") <= _LEADERS_PER_CELL).drop("rank"))
-        events = materialize(_after_covering(events, cells, leaders))
+    for last in _tier_ends(points, cells):
+        events = materialize(_after_tier(events, cells, waiting.where(number <= last)))
+        is_settled = F.col("grade") <= last
+        settled.append(events.where(is_settled))
+        events, waiting = events.where(~is_settled), points.where(number > last)
         cells = EventCells(events, _DECLUSTER_GRID)
 
-    is_independent = F.col("grade") == F.col("number")
-    names = points.select(F.col("number").alias("grade"), F.col("id").alias("mainshock_id"))
+    is_independent = F.col("grade") == number
+    names = points.select(number.alias("grade"), F.col("id").alias("mainshock_id"))
     return (
-        _after_covering(events, cells, points)
+        reduce(DataFrame.unionByName, settled, _after_tier(events, cells, waiting))
         .join(names, "grade")
         .select(
             "id",
@@ -152,12 +154,48 @@ def decluster(quakes: DataFrame) -> DataFrame:
     )
 
 
-def _after_covering(events: DataFrame, cells: EventCells, probes: DataFrame) -> DataFrame:
-    """Lower each event's `grade` to the least number among the `probes` that cover it."""
+def _tier_ends(points: DataFrame, cells: EventCells) -> list[int]:
+    """The last `number` of each tier but the weakest. The first is too small to crowd a cell."""
+    share, shares = _FIRST_TIER / max(points.count(), 1), []
+    if cells.is_crowded:
+        share = min(share, 1 / (_TIER_GROWTH * cells.crowding))
+    while share < 0.5:
+        shares.append(share)
+        share *= _TIER_GROWTH
+    return [int(end) for end in points.approxQuantile("number", shares, 1e-4)] if shares else []
+
+
+def _covered_reach() -> Reach:
     mag = F.col("mag")
     days = F.pow(10.0, F.when(mag < 6.5, 0.5409 * mag - 0.547).otherwise(0.032 * mag + 2.7389))
     km = F.pow(10.0, 0.1238 * mag + 0.983)
-    found = cells.find(probes, Reach(km, 1, F.floor(days * DAY_MILLIS), F.col("number") + 1))
+    return Reach(km, 1, F.floor(days * DAY_MILLIS), F.col("number") + 1)
+
+
+def _after_tier(events: DataFrame, cells: EventCells, probes: DataFrame) -> DataFrame:
+    """`_after_covering`, where in a swarm the locally strongest `probes` go first.
+
+    They settle nearly every event, and all others then have to look only at the few for which they
+    could still do better.
+    """
+    if cells.crowded_for(probes, _covered_reach()) is not None:
+        local, rank = Window.partitionBy(_LEADER_GRID.cell()), F.col("rank")
+        leaders = materialize(
+            probes.withColumn("rank", F.row_number().over(local.orderBy("number")))
+            .where(rank <= _LEADERS_PER_CELL)
+            .withColumn("is_swarm", F.max(rank).over(local) == _LEADERS_PER_CELL)
+            .where(F.col("is_swarm"))
+            .select(probes.columns)
+        )
+        if not leaders.isEmpty():
+            events = materialize(_after_covering(events, cells, leaders))
+            cells = EventCells(events, _DECLUSTER_GRID)
+    return _after_covering(events, cells, probes)
+
+
+def _after_covering(events: DataFrame, cells: EventCells, probes: DataFrame) -> DataFrame:
+    """Lower each event's `grade` to the least number among the `probes` that cover it."""
+    found = cells.find(probes, _covered_reach())
 
     least = F.min("probe_number").alias("probe_number")
     covers = found.singles.select("number", "probe_number")
