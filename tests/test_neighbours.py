@@ -159,3 +159,25 @@ def test_a_full_cell_that_few_probes_reach_is_not_cut_into_blocks(spark, swarms,
     probes = points.orderBy("id").limit(12)
     found = neighbours.find_neighbours(probes, points, neighbours.Reach(50, 0, WEEK_MILLIS))
     assert found.members.isEmpty() and found.singles.count() > 12
+
+
+def test_busy_cells_are_tallied_exactly_and_without_pairs(spark, swarms, monkeypatch):
+    n_matches = []
+
+    def counting_search(*search):
+        found = neighbours.find_neighbours(*search)
+        n_matches.append(found.matches.count())
+        return found
+
+    monkeypatch.setattr(triggering, "find_neighbours", counting_search)
+    quakes = located_earthquakes(read_catalog(spark, swarms))
+    monkeypatch.setattr(neighbours, "BUSY_FROM", 1_000)
+    event_by_event = rows_of(triggering.count_predecessors(quakes))
+    monkeypatch.setattr(neighbours, "BUSY_FROM", 5)
+    monkeypatch.setattr(neighbours, "LOT_PROBES", 300)
+    assert rows_of(triggering.count_predecessors(quakes)) == event_by_event
+    assert n_matches[1] < n_matches[0] / 5
+
+    # Single events, tallies and blocks side by side.
+    monkeypatch.setattr(neighbours, "CELL_LIMIT", 50)
+    assert rows_of(triggering.count_predecessors(quakes)) == event_by_event
