@@ -11,6 +11,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     instant,
+    plan_text,
     raw_row,
     rows_of,
     write_dataset,
@@ -153,6 +154,46 @@ def test_events_that_the_strongest_cover_are_not_searched_again(spark, swarms, m
     assert len(searched) == 3 and searched[-1] < searched[0] / 3
 
 
+def test_declustering_computes_each_earthquake_once_and_scans_the_ids_once(spark, swarms, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda mag: calls.add(1) or mag, "double")
+    quakes = located_earthquakes(read_catalog(spark, swarms))
+    result = aftershocks.decluster(quakes.withColumn("mag", counted("mag")))
+    assert len(result.collect()) == calls.value
+    assert "ReusedExchange" in plan_text(result)
+
+
+@pytest.mark.parametrize("limit, n_counts", [(1_024, 1), (12, 2)])
+def test_only_parts_of_crowded_cells_are_counted_again(spark, swarms, monkeypatch, limit, n_counts):
+    monkeypatch.setattr(neighbours, "CELL_LIMIT", limit)
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: calls.add(1) or x, "double")
+    points = neighbours.as_points(located_earthquakes(read_catalog(spark, swarms)))
+    events, reach = points.withColumn("x", counted("x")), neighbours.Reach(50, 0, WEEK_MILLIS)
+    whole = neighbours.EventCells(events, reach.grid())
+    part = neighbours.EventCells(events, reach.grid()).taken_from(whole)
+    assert (part.crowded_for(points, reach) is not None) == whole.is_crowded
+    assert calls.value == n_counts * points.count()
+
+
+def test_tiers_cope_with_repeated_missing_and_no_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(aftershocks, "_FIRST_TIER", 1)
+    # Made-up events an hour apart, some of them damaged on purpose.
+    events = [("a", 5), ("b", 6), ("c", 6), ("d", 4), (None, 9), ("", 9), ("e", None), ("f", 3)]
+    rows = [
+        raw_row(id=name, mag=mag, event_time=instant(START + n * HOUR_MILLIS))
+        for n, (name, mag) in enumerate(events)
+    ]
+    rows += [*rows, raw_row(id="g", latitude=None), raw_row(id="d", mag=9, updated=None)]
+    plan = all_plans()["catalog_decluster"]
+    assert rows_of(plan(spark, write_dataset(tmp_path / "odd", quake_catalog=rows))) == [
+        *[(name, True, None) for name in "ab"],
+        *[(name, False, "b") for name in "cdf"],
+    ]
+    assert plan(spark, write_dataset(tmp_path / "empty")).isEmpty()
+
+
 def test_a_full_cell_that_few_probes_reach_is_not_cut_into_blocks(spark, swarms, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_LIMIT", 12)
     points = neighbours.as_points(located_earthquakes(read_catalog(spark, swarms)))

@@ -83,3 +83,11 @@ def test_positions_count_through_a_group_that_fills_several_slices(spark, settin
     expected = [(key, -n, n, size) for key, size in sizes.items() for n in range(size)]
     rows = frame(spark, [row[:2] for row in expected], "key string, value int")
     assert set(rows_of(ordered.with_positions(rows, "key", rows["value"].desc()))) == set(expected)
+
+
+def test_rough_quantiles_cut_numbered_rows_near_their_shares(spark):
+    rows = ordered.numbered(spark.range(8_000).selectExpr("-id AS value"), "value")
+    shares = [0.01, 0.16, 0.4]
+    ends = ordered.rough_quantiles(rows, 8_000, shares)
+    below = [rows.where(rows["number"] < end).count() / 8_000 for end in ends]
+    assert len(rows.inputFiles()) > 1 and below == pytest.approx(shares, rel=0.3)

@@ -22,8 +22,8 @@ from tremorlake.operators.neighbours import (
     find_neighbours,
     in_one_bin,
 )
-from tremorlake.operators.ordered import numbered
-from tremorlake.sources.scratch import materialize
+from tremorlake.operators.ordered import numbered, rough_quantiles
+from tremorlake.sources.scratch import materialize, materialize_measured
 
 FOLLOWER_KM = 50
 PARENT_KM = 20
@@ -129,40 +129,42 @@ def decluster(quakes: DataFrame) -> DataFrame:
     search in tiers, the strongest first, and what one tier covers is settled. The denser a catalog
     is, the more the few strongest settle, and the less is left for the many weak ones to look at.
     """
+    # Stored, because a sort computes its input twice: first to sample it.
+    points, n_points = materialize_measured(as_points(quakes), F.count("*"))
     # An event can only be covered by one with a lesser number, and the least such number wins.
     number = F.col("number")
-    points = numbered(as_points(quakes), F.desc("mag"), "millis", "id")
-    events, waiting, settled = points.drop("mag").withColumn("grade", number), points, []
+    points = numbered(points, F.desc("mag"), "millis", "id")
+    events, waiting, settled = points.drop("id", "mag").withColumn("grade", number), points, []
     cells = EventCells(events, _DECLUSTER_GRID)
-    for last in _tier_ends(points, cells):
-        events = materialize(_after_tier(events, cells, waiting.where(number <= last)))
-        is_settled = F.col("grade") <= last
-        settled.append(events.where(is_settled))
-        events, waiting = events.where(~is_settled), points.where(number > last)
-        cells = EventCells(events, _DECLUSTER_GRID)
-
-    is_independent = F.col("grade") == number
-    names = points.select(number.alias("grade"), F.col("id").alias("mainshock_id"))
-    return (
-        reduce(DataFrame.unionByName, settled, _after_tier(events, cells, waiting))
-        .join(names, "grade")
-        .select(
-            "id",
-            is_independent.alias("is_independent"),
-            F.when(~is_independent, F.col("mainshock_id")).alias("mainshock_id"),
-        )
+    ends = _tier_ends(points, n_points, cells)
+    for last in ends:
+        covers = materialize(_after_tier(events, cells, waiting.where(number <= last)))
+        settled.append(covers)
+        events, waiting = events.where(number > last), points.where(number > last)
+        events = _after_covering(events, covers).where(F.col("grade") > last)
+        # The weakest tier reads its events only once, unless they are crowded.
+        if last < ends[-1] or cells.is_crowded:
+            events = materialize(events)
+        cells = EventCells(events, _DECLUSTER_GRID).taken_from(cells)
+
+    # With the filter that one of the joins would add, both share a single scan and shuffle.
+    names = points.select("number", "id").where(number.isNotNull())
+    covers = reduce(DataFrame.unionByName, settled, _after_tier(events, cells, waiting))
+    mainshocks = covers.toDF("covered", "number").join(names, "number").select("covered", "id")
+    return names.join(mainshocks.toDF("number", "mainshock_id"), "number", "left").select(
+        "id", F.col("mainshock_id").isNull().alias("is_independent"), "mainshock_id"
     )
 
 
-def _tier_ends(points: DataFrame, cells: EventCells) -> list[int]:
+def _tier_ends(points: DataFrame, n_points: int, cells: EventCells) -> list[int]:
     """The last `number` of each tier but the weakest. The first is too small to crowd a cell."""
-    share, shares = _FIRST_TIER / max(points.count(), 1), []
+    share, shares = _FIRST_TIER / max(n_points, 1), []
     if cells.is_crowded:
         share = min(share, 1 / (_TIER_GROWTH * cells.crowding))
     while share < 0.5:
         shares.append(share)
         share *= _TIER_GROWTH
-    return [int(end) for end in points.approxQuantile("number", shares, 1e-4)] if shares else []
+    return rough_quantiles(points, n_points, shares)
 
 
 def _covered_reach() -> Reach:
@@ -173,7 +175,7 @@ def _covered_reach() -> Reach:
 
 
 def _after_tier(events: DataFrame, cells: EventCells, probes: DataFrame) -> DataFrame:
-    """`_after_covering`, where in a swarm the locally strongest `probes` go first.
+    """The `_covers` of a tier, where in a swarm the locally strongest `probes` go first.
 
     They settle nearly every event, and all others then have to look only at the few for which they
     could still do better.
@@ -188,13 +190,14 @@ def _after_tier(events: DataFrame, cells: EventCells, probes: DataFrame) -> Data
             .select(probes.columns)
         )
         if not leaders.isEmpty():
-            events = materialize(_after_covering(events, cells, leaders))
-            cells = EventCells(events, _DECLUSTER_GRID)
-    return _after_covering(events, cells, probes)
+            led = materialize(_covers(cells, leaders))
+            cells = EventCells(materialize(_after_covering(events, led)), _DECLUSTER_GRID)
+            return _covers(cells, probes, led)
+    return _covers(cells, probes)
 
 
-def _after_covering(events: DataFrame, cells: EventCells, probes: DataFrame) -> DataFrame:
-    """Lower each event's `grade` to the least number among the `probes` that cover it."""
+def _covers(cells: EventCells, probes: DataFrame, *known: DataFrame) -> DataFrame:
+    """The `number` of each event that `probes` or `known` ones cover, and their least number."""
     found = cells.find(probes, _covered_reach())
 
     least = F.min("probe_number").alias("probe_number")
@@ -202,8 +205,13 @@ def _after_covering(events: DataFrame, cells: EventCells, probes: DataFrame) ->
     if cells.is_crowded:
         in_blocks = lookup_join(found.members, found.blocks.groupBy("block").agg(least), "block")
         covers = covers.unionByName(in_blocks.select(covers.columns))
+    return reduce(DataFrame.unionByName, known, covers).groupBy("number").agg(least)
+
+
+def _after_covering(events: DataFrame, covers: DataFrame) -> DataFrame:
+    """Lower each event's `grade` to the number of the probe that `covers` names for it."""
     return (
-        events.join(covers.groupBy("number").agg(least), "number", "left")
+        events.join(covers, "number", "left")
         .withColumn("grade", F.least("grade", "probe_number"))
         .drop("probe_number")
     )

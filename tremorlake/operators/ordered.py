@@ -122,6 +122,16 @@ def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumn("number", F.monotonically_increasing_id()))
 
 
+def rough_quantiles(rows: DataFrame, n_rows: int, shares: list[float]) -> list[int]:
+    """Numbers below which about these `shares` of `numbered` rows lie, without reading the rows.
+
+    Each of their files holds one slice of the order, and the slices are of similar size.
+    """
+    n_slices = max(len(rows.inputFiles()), 1)
+    places = (divmod(share * n_slices, 1) for share in shares)
+    return [int(whole) * 2**ROW_BITS + int(part * n_rows / n_slices) for whole, part in places]
+
+
 def with_positions(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """Add each row's `position`, from 0, in its group of non-null `key`, and the `group_size`.
 
