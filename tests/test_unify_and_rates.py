@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, frame, instant, raw_row, rows_of, write_dataset
 from tremorlake.analyses.rates import rate_map
 from tremorlake.analyses.sequences import network_links
+from tremorlake.jobs import unify
 from tremorlake.jobs.unify import read_preferred_ids, read_unified_catalog, unify_catalog
 from tremorlake.operators import neighbours
 from tremorlake.operators.earthquakes import located_earthquakes
@@ -61,6 +62,48 @@ def test_swarms_of_several_networks_are_linked_without_pairing_them(spark, tmp_p
     assert assert_matches_sql(result, "unified_event_catalog", folder) == 202
 
 
+def test_only_entries_near_another_network_are_searched(spark, tmp_path, monkeypatch):
+    searched = []
+
+    def noting_search(entries):
+        searched.extend(row.id for row in entries.collect())
+        return network_links(entries)
+
+    monkeypatch.setattr(unify, "network_links", noting_search)
+    # The date line, the equator and the end of a cell's period lie between these two.
+    rows = [
+        raw_row(id="a", net="aa", latitude=0.2, longitude=179.8, event_time=instant(START - 8_000)),
+        raw_row(id="b", net="bb", latitude=-0.2, longitude=-180, event_time=instant(START + 8_000)),
+    ]
+    rows += [raw_row(id=n, event_time=instant(START + 1_000 * n)) for n in range(50)]
+    folder = write_dataset(tmp_path, quake_catalog=rows)
+    result = unified_event_catalog(spark, folder)
+    assert assert_matches_sql(result, "unified_event_catalog", folder) == 51
+    assert sorted(searched) == ["a", "b"]
+
+
+def test_both_tables_cope_with_repeated_missing_and_no_rows(spark, tmp_path):
+    rows = [
+        raw_row(id="a", updated=None),
+        raw_row(id="b", net="bb", place=None),
+        raw_row(id="no network", net=None),
+        raw_row(id="no epicenter", net="cc", latitude=None),
+        raw_row(id="blast", net="cc"),
+        raw_row(id="blast", net="cc", updated="2030", type="explosion"),
+        raw_row(id=None, net="cc"),
+        raw_row(id="", net="cc"),
+    ]
+    path = str(tmp_path)
+    unify_catalog(frame(spark, rows * 2, RAW), path)
+    assert set(rows_of(read_unified_catalog(spark, path))) == {(*rows[1], 2), (*rows[2], 1)}
+    preferred = [("a", "b"), ("b", "b"), ("no network", "no network")]
+    assert rows_of(read_preferred_ids(spark, path)) == preferred
+
+    unify_catalog(frame(spark, [], RAW), path)
+    assert read_unified_catalog(spark, path).isEmpty() and read_preferred_ids(spark, path).isEmpty()
+    assert read_preferred_ids(spark, path).columns == ["id", "preferred_id"]
+
+
 def test_each_event_spreads_a_weight_of_one_also_at_the_poles_and_the_date_line(spark, tmp_path):
     latitudes = [-90, -89.3, -88.66, -88.6, -70, 0, 0.25, 85, 88.64, 90]
     places = [(lat, lon) for lat in latitudes for lon in (-180, -0.1, 179.8)]

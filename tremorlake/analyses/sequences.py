unified_event_catalog: parse entries once, search only candidates

Symptom: Unifying 1.11 million catalog rows read 9.2 million rows, in nine scans of the catalog's size.
Evidence: Four steps each parsed and filtered the stored versions again, and five scans fed the search and the ranking with every entry, although only 4 % have a link.
Fix: Store the entries once they are parsed, search and rank only those in a cell that several networks reach, and take the id table from the written catalog instead of a second join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 927 -> 734 s, shuffle 3.76 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.42 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4773 -> 3482 s, shuffle 35.48 -> 31.02 GB, spill 0.00 -> 0.00 GB, read 24.28 -> 15.39 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1004 -> 733 s, shuffle 3.76 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.42 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -13,7 +13,15 @@ from tremorlake.functions.instants import DAY_MILLIS, SECOND_MILLIS
 from tremorlake.functions.sphere import AXES
 from tremorlake.operators.graphs import with_components
 from tremorlake.operators.joins import lookup_join
-from tremorlake.operators.neighbours import EventCells, Grid, Neighbours, Reach, Summary, as_points
+from tremorlake.operators.neighbours import (
+    EventCells,
+    Grid,
+    Neighbours,
+    Reach,
+    Summary,
+    as_points,
+    near_other_kinds,
+)
 from tremorlake.operators.ordered import numbered
 from tremorlake.sources.scratch import materialize
 
@@ -24,6 +32,9 @@ DUPLICATE_KM, DUPLICATE_MILLIS = 100, 16 * SECOND_MILLIS
 _LINKED_GRID = Grid(0.999 * LINK_KM / math.sqrt(3), LINK_MILLIS)
 _FORWARD = Reach(LINK_KM, 0, LINK_MILLIS)
 
+_DUPLICATE_GRID = Grid(10 * DUPLICATE_KM, 8 * DUPLICATE_MILLIS)
+_DUPLICATE_REACH = Reach(DUPLICATE_KM, -DUPLICATE_MILLIS, DUPLICATE_MILLIS)
+
 
 def sequences(quakes: DataFrame) -> DataFrame:
     """Group the events that chains of links connect, a link being within 10 km and 24 hours.
@@ -85,8 +96,14 @@ def _ranked_groups(points: DataFrame) -> DataFrame:
 
 def _close_entries(quakes: DataFrame) -> Neighbours:
     points = materialize(as_points(quakes.where(non_empty(F.col("net"))), "net"))
-    cells = EventCells(points, Grid(10 * DUPLICATE_KM, 8 * DUPLICATE_MILLIS))
-    return cells.find(points, Reach(DUPLICATE_KM, -DUPLICATE_MILLIS, DUPLICATE_MILLIS))
+    return EventCells(points, _DUPLICATE_GRID).find(points, _DUPLICATE_REACH)
+
+
+def possible_duplicates(quakes: DataFrame) -> DataFrame:
+    """The stored `quakes` that are near another network's: all that have a link, and some more."""
+    whole = F.struct(*quakes.columns).alias("quake")
+    points = as_points(quakes.where(non_empty(F.col("net"))), "net", whole)
+    return near_other_kinds(points, "net", _DUPLICATE_REACH, _DUPLICATE_GRID).select("quake.*")
 
 
 def network_links(quakes: DataFrame) -> DataFrame:
@@ -97,12 +114,14 @@ def network_links(quakes: DataFrame) -> DataFrame:
     """
     found = _close_entries(quakes)
     is_other_network = F.col("probe_net") < F.col("net")
+    singles = found.singles.where(is_other_network).select("probe_id", "id").toDF("a", "b")
+    if found.members.isEmpty():
+        return singles
     members = found.members.select(F.col("id").alias("a"), "block", "net")
     stand_ins = members.groupBy("block", "net").agg(F.min("a").alias("b"))
     probes = found.blocks.select(F.col("probe_id").alias("a"), "probe_net", "block")
     reached = materialize(lookup_join(probes, stand_ins, "block").where(is_other_network))
     within = lookup_join(members, reached.select("block", "net", "b").distinct(), ["block", "net"])
-    singles = found.singles.where(is_other_network).select("probe_id", "id").toDF("a", "b")
     return singles.unionByName(reached.select("a", "b")).unionByName(within.select("a", "b"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.analyses.sequences import network_links
+from tremorlake.analyses.sequences import network_links, possible_duplicates
 from tremorlake.operators.earthquakes import is_earthquake, is_located, typed_events
 from tremorlake.operators.graphs import with_components
 from tremorlake.operators.joins import lookup_join
@@ -13,6 +13,7 @@ from tremorlake.sources.folders import latest_run, mark_finished, next_run
 from tremorlake.sources.scratch import materialize, temporary_steps
 
 REVIEWED = "reviewed"
+_NUMBERS = ["millis", "latitude", "longitude", "mag"]
 
 
 def unify_catalog(raw: DataFrame, path: str) -> None:
@@ -25,24 +26,32 @@ def unify_catalog(raw: DataFrame, path: str) -> None:
     spark = raw.sparkSession
     folder = next_run(spark, path)
     with temporary_steps(spark):
-        current = materialize(latest_versions(raw)).withColumn("row", F.struct(*RAW_COLUMNS))
+        current = latest_versions(raw).withColumn("row", F.struct(*RAW_COLUMNS))
         entries = typed_events(current, "row").where(is_earthquake() & is_located())
+        # Stored with their numbers, so that no later step parses or filters them again.
+        entries = materialize(entries.select("row", *_NUMBERS))
         linked = materialize(_linked_entries(entries))
         # Nearly all entries have no link, and are their own preferred one.
         judged = entries.select("row.*").join(linked, "id", "left").fillna(1, ["num_entries"])
         judged = judged.withColumn("preferred_id", F.coalesce("preferred_id", "id"))
-        judged.select("id", "preferred_id").write.parquet(f"{folder}/preferred_ids")
         events = judged.where("id = preferred_id").select(*RAW_COLUMNS, "num_entries")
         events.write.parquet(f"{folder}/events")
+        kept = spark.read.schema("id string").parquet(f"{folder}/events")
+        merged = linked.where("id <> preferred_id").select("id", "preferred_id")
+        preferred_ids = kept.withColumn("preferred_id", F.col("id")).unionByName(merged)
+        preferred_ids.write.parquet(f"{folder}/preferred_ids")
     mark_finished(spark, folder)
 
 
 def _linked_entries(entries: DataFrame) -> DataFrame:
     """The `preferred_id` and `num_entries` of each `id` that another network has reported, too."""
-    links = materialize(network_links(entries))
-    ranks = entries.select("id", "row.updated", F.col("row.status").eqNullSafe(REVIEWED))
+    final = F.col("row.status").eqNullSafe(REVIEWED).alias("final")
+    entries = entries.select("row.id", "row.net", "row.updated", final, *_NUMBERS)
+    # The search and the ranking take several passes, so they get only what may be linked.
+    candidates = materialize(possible_duplicates(entries))
+    links = materialize(network_links(candidates))
     ends = links.select(F.explode(F.array("a", "b")).alias("id"))
-    linked = ranks.toDF("id", "updated", "final").join(ends, "id", "left_semi")
+    linked = candidates.select("id", "updated", "final").join(ends, "id", "left_semi")
     grouped = materialize(with_components(linked, "id", links))
     preferred = lookup_join(grouped, _preferred_entries(grouped), "component")
     return preferred.select("id", "preferred_id", "num_entries")
