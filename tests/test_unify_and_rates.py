@@ -1,16 +1,25 @@
 """The unified catalog and the rate map, on made-up events."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, frame, instant, raw_row, rows_of, write_dataset
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    instant,
+    plan_text,
+    raw_row,
+    rows_of,
+    write_dataset,
+)
 from tremorlake.analyses.rates import rate_map
 from tremorlake.analyses.sequences import network_links
 from tremorlake.jobs import unify
 from tremorlake.jobs.unify import read_preferred_ids, read_unified_catalog, unify_catalog
-from tremorlake.operators import neighbours
+from tremorlake.operators import joins, neighbours
 from tremorlake.operators.earthquakes import located_earthquakes
 from tremorlake.operators.statistics import catalog_stats
 from tremorlake.plans.seismicity import earthquake_rate_map, unified_event_catalog
@@ -118,3 +127,29 @@ def test_each_event_spreads_a_weight_of_one_also_at_the_poles_and_the_date_line(
     assert result.agg(F.sum("yearly_rate"), F.sum("strong_rate")).first() == pytest.approx((3, 1.5))
     with pytest.raises(ValueError, match="reach"):
         rate_map(located_earthquakes(frame(spark, rows, RAW)), reach_km=10)
+
+
+def test_the_rate_map_picks_versions_from_eight_columns(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    rows = [raw_row(), raw_row(place="Elsewhere"), raw_row(updated="2018", type="explosion")]
+    plan = plan_text(earthquake_rate_map(spark, write_dataset(tmp_path, quake_catalog=rows)))
+    columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
+    assert columns == [*RAW_COLUMNS[:5], "id", "updated", "type"]
+
+
+@pytest.mark.parametrize("listed", [joins.FILTER_KEYS, 3])
+def test_each_detail_still_decides_if_an_event_counts(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr(joins, "FILTER_KEYS", listed)
+    # Made-up pairs of versions that differ in their type and in one column before it.
+    details = ["magtype", "nst", "gap", "dmin", "rms", "net", "place"]
+    types = [("earthquake", "explosion"), ("collapse", "earthquake"), (None, "earthquake")]
+    rows = [raw_row(id=None), raw_row(id=""), raw_row(id="no time", event_time=None)]
+    for detail in details:
+        for current, replaced in types:
+            same = {"id": len(rows), "longitude": len(rows), "updated": None, "depth": None}
+            rows.append(raw_row(**same, **{detail: "1"}, type=current))
+            rows.append(raw_row(**same, **{detail: None}, type=replaced))
+    folder = write_dataset(tmp_path, quake_catalog=rows * 2)
+    result = earthquake_rate_map(spark, folder)
+    assert_matches_sql(result, "earthquake_rate_map", folder)
+    assert result.agg(F.sum("yearly_rate")).first()[0] == pytest.approx(len(details) / 10)

earthquake_rate_map: keep unused columns out of the shuffle

Symptom: The rate map shuffled 179 MB for a catalog of 0.06 GB.
Evidence: 154 MB went into picking each event's current version from 15 text columns; seven of them matter only where otherwise tied versions disagree on being an earthquake.
Fix: Look those ties up first and blank the seven columns in all other rows; with more than 2,000 ties every row stays whole. No table is broadcast.
Effect: at 1 GB of input CPU 844 -> 881 s, shuffle 1.72 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.76 GB, longest task 26 -> 50 s, peak JVM execution memory of a task 369 -> 310 MB; at 6 GB of input CPU 4421 -> 4274 s, shuffle 10.45 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 4.53 GB, longest task 25 -> 44 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 891 -> 855 s, shuffle 1.72 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.92 GB, longest task 26 -> 48 s, peak JVM execution memory of a task 369 -> 310 MB.

@@ -10,11 +10,35 @@ from pyspark.sql import functions as F
 from tremorlake.functions.fields import derive_region, derive_year, non_empty
 from tremorlake.functions.instants import parse_instant
 from tremorlake.functions.numbers import parse_decimal, parse_number
+from tremorlake.operators.joins import few_keys
 from tremorlake.operators.versions import latest_versions
 
 EARTHQUAKE = "earthquake"
 MIN_MAGNITUDE, MAX_MAGNITUDE = -2, 10
 
+# The versions of an event are compared by the first of these lists, then the second, then `type`.
+_MAIN_COLUMNS = ["updated", "event_time", "latitude", "longitude", "depth", "mag"]
+_DETAILS = ["magtype", "nst", "gap", "dmin", "rms", "net", "place"]
+
+
+def without_details(raw: DataFrame) -> DataFrame:
+    """Blank the columns that a study of earthquakes' origins and magnitudes would only shuffle.
+
+    They matter to it in one case: they decide between versions that agree in the main columns, but
+    not in being an earthquake. Such rows are looked up first and stay whole, as do rows that share
+    their hash by chance. If there are too many to list, nothing is blanked.
+    """
+    main, is_quake = F.xxhash64("id", *_MAIN_COLUMNS), F.col("type").eqNullSafe(EARTHQUAKE)
+    disputed = (
+        raw.where(non_empty(F.col("id")))
+        .groupBy(main.alias("main"))
+        .agg((F.bool_or(is_quake) & ~F.bool_and(is_quake)).alias("is_disputed"))
+        .where(F.col("is_disputed"))
+    )
+    if (few := few_keys(disputed, "main")) is None:
+        return raw
+    return raw.withColumns({name: F.when(main.isin(few), F.col(name)) for name in _DETAILS})
+
 
 def current_events(raw: DataFrame) -> DataFrame:
     """One typed row per event. Unreadable values are null, and `millis` is the origin time."""
